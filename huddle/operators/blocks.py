@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from huddle.functions.geometry import to_matrix
 from huddle.operators.points import usable
-from huddle.runtime import default_settings
+from huddle.runtime import collect_small, default_settings
 
 BLOCK_VALUES = 400_000
 MAX_UNCOMBINED_VALUES = 1_000_000
@@ -52,6 +52,11 @@ class Block(NamedTuple):
         return Block(self.points.take(rows, axis=1), ids, weights, self.group)
 
 
+def only_group(block: Block, group: int) -> Block | None:
+    """A view that shows a model the blocks of one group."""
+    return block if block.group == group else None
+
+
 class PointBlocks:
     """The usable rows of a DataFrame as blocks. Inside a ``with`` statement they are cached between passes."""
 
@@ -85,6 +90,11 @@ class PointBlocks:
     def __exit__(self, *exception) -> None:
         self._cleanup.close()
 
+    def groups(self) -> list[int]:
+        """The group numbers that have points, ascending."""
+        found = self._blocks.select("group").distinct()
+        return sorted(row["group"] for row in collect_small(found, "groups"))
+
     def to_rows(self, columns_of: Callable[[Block], Sequence], schema: str) -> DataFrame:
         """One pass that turns each block into rows. ``columns_of`` returns one array per column of ``schema``."""
         width, struct = self.width, StructType.fromDDL(schema)

@@ -72,6 +72,11 @@ class Tally(NamedTuple):
         weight = self.weight[:, None]
         return np.divide(self.sums, weight, out=centroids.vectors.copy(), where=weight > 0)
 
+    def blended_means(self, centroids: Centroids, prior: np.ndarray) -> np.ndarray:
+        """Like ``means``, with each centroid counted as a member of weight ``prior``."""
+        sums, weight = self.sums + prior[:, None] * centroids.vectors, (self.weight + prior)[:, None]
+        return np.divide(sums, weight, out=centroids.vectors.copy(), where=self.weight[:, None] > 0)
+
 
 @dataclass(frozen=True, eq=False)
 class Fit:

@@ -1,0 +1,143 @@
+"""Fits that withstand faulty readings and poor starts."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from huddle.centroids import Centroids
+from huddle.functions.geometry import locate, sums_by_position, to_matrix, to_vectors
+from huddle.functions.vectors import vector_sum
+from huddle.operators.blocks import Block, PointBlocks
+from huddle.operators.lloyd import Fit, StopRule, Tally, require_points, tally
+from huddle.operators.seeding import farthest_points
+from huddle.runtime import small_table
+
+_DIGIT_VALUES = 1 << 16
+_MAX_BORDER_VALUES = 200_000
+
+
+def reseeding_fit(points: DataFrame, start: Centroids, id_col: str, stop: StopRule = StopRule()) -> DataFrame:
+    """Fit while moving empty clusters, in id order, to the distinct vectors that are farthest from their centroid.
+
+    A jump counts as a move and leaves that iteration's means alone. Returns one row per ``cluster_id`` with its
+    ``centroid``, ``n``, ``sse``, how many ``jumps`` it made, and the ``rounds`` of the fit.
+    """
+    fit, jumps = Fit.starting_at(start), np.zeros(len(start), np.int32)
+    with PointBlocks(points, start.width, id_col=id_col) as blocks:
+        while not stop.finished(fit):
+            found = tally(blocks, {0: fit.centroids}, with_sse=False)[0]
+            require_points(found.n.sum())
+            targets, empty = found.means(fit.centroids), np.flatnonzero(found.n == 0)
+            if len(empty):
+                for position, seed in zip(empty, farthest_points(blocks, fit.centroids.vectors, len(empty))):
+                    targets[position] = seed.features
+                    jumps[position] += 1
+            fit = fit.advance(found, targets)
+        final = tally(blocks, {0: fit.centroids})[0]
+    rows = zip(start.ids, fit.centroids.vectors, final.n, final.sse, jumps, [len(fit.steps)] * len(start))
+    schema = "cluster_id bigint, centroid array<double>, n bigint, sse double, jumps int, rounds int"
+    return small_table(points.sparkSession, rows, schema)
+
+
+def trimmed_fit(
+    points: DataFrame,
+    start: Centroids,
+    id_col: str,
+    stop: StopRule = StopRule(),
+    percent: int = 1,
+    max_border_values: int = _MAX_BORDER_VALUES,
+) -> DataFrame:
+    """Fit while leaving out exactly the farthest ``percent`` of the points, afresh in each iteration.
+
+    Among equally far points the highest ids go first; ids must be unique. Returns one row per ``cluster_id`` with its
+    ``centroid``, the ``n`` and ``sse`` of its untrimmed members, ``n_trimmed``, and the ``rounds`` of the fit.
+    """
+    if not 0 <= percent < 100:
+        raise ValueError(f"percent must be at least 0 and below 100, not {percent}")
+    fit, max_border = Fit.starting_at(start), max(1, max_border_values // start.width)
+    with PointBlocks(points, start.width, id_col=id_col) as blocks:
+        while True:
+            cut = _find_cut(blocks, fit.centroids.vectors, percent, max_border)
+            kept, trimmed = _tally_below(blocks, fit.centroids.vectors, cut)
+            if stop.finished(fit):
+                break
+            fit = fit.advance(kept)
+    rows = zip(start.ids, fit.centroids.vectors, kept.n, kept.sse, trimmed, [len(fit.steps)] * len(start))
+    schema = "cluster_id bigint, centroid array<double>, n bigint, sse double, n_trimmed bigint, rounds int"
+    return small_table(points.sparkSession, rows, schema)
+
+
+class _Cut(NamedTuple):
+    """Points whose key begins below ``prefix`` are kept, and so are the first ``keep`` that begin with it."""
+
+    prefix: tuple[int, ...]
+    keep: int
+
+
+def _key_digit(distances: np.ndarray, ids: np.ndarray, place: int) -> np.ndarray:
+    """One of eight 16-bit digits that sort like (distance, id). Non-negative doubles sort like their bits."""
+    word = distances.view(np.uint64) if place < 4 else ids.view(np.uint64) ^ np.uint64(1 << 63)
+    return ((word >> (48 - 16 * (place % 4))) & (_DIGIT_VALUES - 1)).view(np.int64)
+
+
+def _side(distances: np.ndarray, ids: np.ndarray, prefix: tuple[int, ...]) -> np.ndarray:
+    """-1, 0 or 1 for each point whose key begins below, with or above ``prefix``."""
+    side = np.zeros(len(ids), np.int64)
+    for place, digit in enumerate(prefix):
+        side = np.where(side == 0, np.sign(_key_digit(distances, ids, place) - digit), side)
+    return side
+
+
+def _next_digits(blocks: PointBlocks, centroids: np.ndarray, prefix: tuple[int, ...]) -> np.ndarray:
+    def add_block(block: Block, totals: list[np.ndarray]) -> None:
+        distances = locate(block.points, centroids)[1]
+        digits = _key_digit(distances, block.ids, len(prefix))[_side(distances, block.ids, prefix) == 0]
+        totals[0] += np.bincount(digits, minlength=_DIGIT_VALUES)
+
+    return blocks.add_up(add_block, [(_DIGIT_VALUES,)])[0].astype(np.int64)
+
+
+def _find_cut(blocks: PointBlocks, centroids: np.ndarray, percent: int, max_border: int) -> _Cut:
+    """Radix selection: fix one digit of the last kept key per pass, until few points share the digits so far."""
+    counts = _next_digits(blocks, centroids, ())
+    require_points(counts.sum())
+    cut = _Cut((), int(counts.sum() - counts.sum() * percent // 100))
+    while True:
+        digit = int(np.searchsorted(counts.cumsum(), cut.keep))
+        cut = _Cut((*cut.prefix, digit), cut.keep - int(counts[:digit].sum()))
+        if counts[digit] <= max_border:
+            return cut
+        if len(cut.prefix) == 8:
+            raise ValueError("the point ids are not unique")
+        counts = _next_digits(blocks, centroids, cut.prefix)
+
+
+def _tally_below(blocks: PointBlocks, centroids: np.ndarray, cut: _Cut) -> tuple[Tally, np.ndarray]:
+    """The tally of the kept points, and the trimmed count per cluster. Only border points are fetched singly."""
+    k, figures = len(centroids), 2 + blocks.width
+
+    def summarize(block: Block) -> list:
+        positions, distances = locate(block.points, centroids)
+        side = _side(distances, block.ids, cut.prefix)
+        values, border = [np.ones(block.size), distances, *block.points], np.flatnonzero(side == 0)
+        outer = np.delete(sums_by_position(values, (side + 1) * k + positions, 3 * k), np.s_[k : 2 * k], axis=0)
+        return [
+            np.concatenate([np.repeat([-1, 1], k), side[border]]),
+            np.concatenate([np.tile(np.arange(k), 2), positions[border]]),
+            np.concatenate([np.zeros(2 * k, np.int64), block.ids[border]]),
+            to_vectors(np.hstack([outer.T, [row[border] for row in values]])),
+        ]
+
+    partial = blocks.to_rows(summarize, "side long, position long, id long, figures array<double>")
+    rows = partial.groupBy("side", "position", "id").agg(vector_sum("figures", figures).alias("figures")).toArrow()
+    side, positions, ids = (rows[name].to_numpy() for name in ("side", "position", "id"))
+    values = to_matrix(rows["figures"].combine_chunks(), figures)
+    kept = np.zeros(len(side), bool)
+    kept[np.lexsort((ids, values[1], side))[: k + cut.keep]] = True
+    totals = sums_by_position(values[:, kept], positions[kept], k)
+    trimmed = np.bincount(positions[~kept], values[0, ~kept], k).astype(np.int64)
+    return Tally(totals[:, 0].astype(np.int64), totals[:, 0], totals[:, 2:], totals[:, 1]), trimmed

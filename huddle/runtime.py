@@ -22,19 +22,31 @@ def local_session(cores: int | str = "*", extra: Mapping[str, str] | None = None
     return builder.config(map={**options, **(extra or {})}).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path below the shared folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate data that ``spark.checkpoint.dir`` names.
 
     Only a local session may leave that unset, because only there do all tasks see the same temporary folder.
     """
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="huddle-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/huddle/{purpose}-{uuid.uuid4().hex}"
+        folder = tempfile.mkdtemp(prefix="huddle-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder."""
+    return f"{shared_folder(spark)}/huddle/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder. Unlike ``materialize``, this keeps their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
