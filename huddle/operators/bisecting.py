@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from huddle.centroids import Centroids
 from huddle.functions.geometry import all_distances, nearest, to_vectors
 from huddle.operators.blocks import Block, PointBlocks
-from huddle.operators.lloyd import StopRule, converge, require_points, tally
+from huddle.operators.lloyd import StopRule, converge, tally
+from huddle.operators.points import require_points
 from huddle.runtime import small_table
 
 _Path = tuple[tuple[np.ndarray, int], ...]

@@ -14,6 +14,7 @@ import numpy as np
 from huddle.centroids import Centroids, common_width
 from huddle.functions.geometry import nearest, own_distances, sums_by_position
 from huddle.operators.blocks import Block, PointBlocks
+from huddle.operators.points import require_points
 
 View = Callable[[Block], Block | None]
 """What one model sees of a block: a subset, a resample or nothing at all."""
@@ -164,12 +165,6 @@ def _cluster_figures(
     return figures
 
 
-def require_points(count: int) -> None:
-    """Refuse an input without usable points."""
-    if count == 0:
-        raise ValueError("there are no usable points")
-
-
 def iterate(
     blocks: PointBlocks,
     fits: Mapping[Hashable, Fit],

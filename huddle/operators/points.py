@@ -36,3 +36,9 @@ def unusable(points: DataFrame, width: int) -> DataFrame:
     """The rows that ``usable`` leaves out, with their ``fault``: ``missing``, ``wrong_width`` or ``not_finite``."""
     fault = F.when(F.isnull("features"), "missing").when(F.size("features") != width, "wrong_width")
     return points.where(~is_point("features", width)).withColumn("fault", fault.otherwise("not_finite"))
+
+
+def require_points(count: int) -> None:
+    """Refuse an input without usable points."""
+    if count == 0:
+        raise ValueError("there are no usable points")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from huddle.functions.columns import most_frequent
 from huddle.functions.vectors import coordinates, mean_from_sum, squared_distance
 from huddle.operators.assignment import assign, members
 from huddle.operators.ordering import exact_percentiles
-from huddle.operators.points import usable
+from huddle.operators.points import require_points, usable
 from huddle.operators.updates import cluster_stats
 
 _SKETCH_BITS = 14
@@ -37,6 +38,13 @@ def coordinate_stats(points: DataFrame, width: int, keys: Sequence[str] = ()) ->
     return grouped.select(*keys, "n", F.inline("dims"))
 
 
+def measure_coordinates(points: DataFrame, width: int, *figures: str) -> list[np.ndarray]:
+    """The named columns of ``coordinate_stats`` over all usable points, each as a vector."""
+    stats = coordinate_stats(usable(points, width), width).toArrow().sort_by("dim")
+    require_points(stats["n"][0].as_py())
+    return [stats[name].to_numpy() for name in figures]
+
+
 def coordinate_percentiles(points: DataFrame, names: Mapping[str, int], keys: Sequence[str] = ()) -> DataFrame:
     """Per group and ``dim`` of usable points: one exact percentile for each entry of ``names``."""
     values = points.select(*keys, F.posexplode("features").alias("dim", "coordinate"))

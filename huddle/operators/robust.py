@@ -12,7 +12,8 @@ from huddle.centroids import Centroids
 from huddle.functions.geometry import locate, sums_by_position, to_matrix, to_vectors
 from huddle.functions.vectors import vector_sum
 from huddle.operators.blocks import Block, PointBlocks
-from huddle.operators.lloyd import Fit, StopRule, Tally, require_points, tally
+from huddle.operators.lloyd import Fit, StopRule, Tally, tally
+from huddle.operators.points import require_points
 from huddle.operators.seeding import farthest_points
 from huddle.runtime import small_table
 

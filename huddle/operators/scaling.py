@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from huddle.centroids import Centroids
 from huddle.functions.vectors import coordinates, vector_literal
 from huddle.operators.kmeans import fit
-from huddle.operators.lloyd import StopRule, require_points
+from huddle.operators.lloyd import StopRule
 from huddle.operators.points import usable
-from huddle.operators.profiles import coordinate_stats
+from huddle.operators.profiles import measure_coordinates
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,10 +26,8 @@ class Scaler:
     @classmethod
     def measure(cls, points: DataFrame, width: int) -> Scaler:
         """Measure the usable points."""
-        stats = coordinate_stats(usable(points, width), width).toArrow().sort_by("dim")
-        require_points(stats["n"][0].as_py())
-        deviations = stats["stddev"].to_numpy()
-        return cls(stats["mean"].to_numpy(), np.where(deviations > 0, deviations, 1.0))
+        means, deviations = measure_coordinates(points, width, "mean", "stddev")
+        return cls(means, np.where(deviations > 0, deviations, 1.0))
 
     def standardize(self, vector: Column | str) -> Column:
         """A vector in standardized units."""

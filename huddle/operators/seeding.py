@@ -13,8 +13,9 @@ from huddle.centroids import MAX_MODEL_VALUES, Centroids
 from huddle.functions.draws import DEFAULT_SEED, draw_order
 from huddle.functions.geometry import all_distances, locate, to_vectors
 from huddle.operators.blocks import Block, PointBlocks
-from huddle.operators.lloyd import require_points, tally
-from huddle.operators.points import usable
+from huddle.operators.lloyd import tally
+from huddle.operators.points import require_points, usable
+from huddle.operators.profiles import measure_coordinates
 from huddle.runtime import small_table
 
 _HASH_BUCKETS = 1 << 16
@@ -80,6 +81,13 @@ def draw_distinct(
         rest = rows.join(F.broadcast(taken), "features", "left_anti")
 
 
+def along_diagonal(points: DataFrame, width: int, k: int) -> Centroids:
+    """k starts at even steps between the corners of the usable points' bounding box, which needs no ids."""
+    _check_k(k, width)
+    low, high = measure_coordinates(points, width, "min_value", "max_value")
+    return Centroids.of([low + (high - low) * (place + 0.5) / k for place in range(k)])
+
+
 def farthest_points(blocks: PointBlocks, centroids: np.ndarray, count: int) -> list[Seed]:
     """The ``count`` distinct vectors farthest from their nearest centroid, each with its lowest id, farthest first."""
 

@@ -14,9 +14,9 @@ from huddle.functions.draws import DEFAULT_SEED, poisson, uniform
 from huddle.functions.geometry import nearest
 from huddle.operators.blocks import Block, PointBlocks
 from huddle.operators.kmeans import Clustering, sweep
-from huddle.operators.lloyd import StopRule, converge, require_points, tally
-from huddle.operators.points import usable
-from huddle.operators.profiles import coordinate_stats
+from huddle.operators.lloyd import StopRule, converge, tally
+from huddle.operators.points import require_points
+from huddle.operators.profiles import measure_coordinates
 from huddle.operators.summaries import approximate_sweep, search_centroids
 from huddle.runtime import small_table
 
@@ -61,9 +61,7 @@ def gap_statistic(
     error, or else the largest k. A k that leaves no error has a null gap, and no larger k is chosen.
     """
     ks = sorted(set(ks))
-    ranges = coordinate_stats(usable(points, width), width).toArrow().sort_by("dim")
-    require_points(ranges["n"][0].as_py())
-    low, high = ranges["min_value"].to_numpy(), ranges["max_value"].to_numpy()
+    low, high = measure_coordinates(points, width, "min_value", "max_value")
     noises = [partial(_as_noise, low=low, high=high, stream=(seed, 2, number)) for number in range(noise_sets + 1)]
     sample = noises.pop()(Block(np.empty(0), np.arange(_NOISE_SAMPLE_ROWS))).points
     even = {k: Centroids.of(search_centroids(sample, np.ones(_NOISE_SAMPLE_ROWS), k, seed, restarts=3)) for k in ks}

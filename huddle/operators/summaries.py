@@ -18,7 +18,8 @@ from huddle.functions.draws import DEFAULT_SEED, uniform
 from huddle.functions.geometry import all_distances, locate, nearest, sums_by_position, to_vectors
 from huddle.operators.blocks import Block, PointBlocks
 from huddle.operators.kmeans import Clustering
-from huddle.operators.lloyd import StopRule, converge, require_points, tally
+from huddle.operators.lloyd import StopRule, converge, tally
+from huddle.operators.points import require_points
 from huddle.operators.seeding import Seed, as_centroids
 from huddle.runtime import small_table
 
