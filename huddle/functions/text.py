@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def split_fields(line: Column, separator: str = ",", limit: int = -1) -> Column:
-    """The fields of a line, without quoting and without trailing empty fields.
-
-    With a positive ``limit`` there are at most that many, and the last holds the rest of the line.
-    """
+def split_all(line: Column, separator: str = ",", limit: int = -1) -> Column:
+    """A line cut at every separator, without quoting. With a positive ``limit`` the last piece holds the rest."""
     if len(separator) != 1:
         raise ValueError(f"the separator must be one character, not {separator!r}")
+    return F.split(line, re.escape(separator), limit)
+
+
+def split_fields(line: Column, separator: str = ",") -> Column:
+    """The fields of a line, without trailing empty ones."""
     trimmed = F.rtrim(line, F.lit(separator))
-    pattern = "\\" + separator if separator in r".$|()[{^?*+\\" else separator
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, pattern, limit))
+    return (
+        F.when((line != "") & ~line.endswith(separator), split_all(line, separator))
+        .when(trimmed == "", F.array().cast("array<string>"))
+        .otherwise(split_all(trimmed, separator))
+    )
 
 
 def parse_number(token: Column) -> Column:
     """The value of a token in JVM double syntax, or null.
 
-    Spark's cast reads that syntax, but also ``nan`` and ``inf`` in any case, which the pattern shuts out.
+    Spark's cast reads that syntax, but also ``nan`` and ``inf`` in any case. All of those have an n, and of the
+    proper numbers only ``NaN`` and ``Infinity`` do.
     """
-    return F.when(token.rlike("[0-9]|NaN|Infinity"), token.try_cast("double"))
+    proper = ~(token.contains("n") | token.contains("N")) | token.contains("NaN") | token.contains("Infinity")
+    return F.when(proper, token.try_cast("double"))
 
 
 def is_blank(line: Column) -> Column:

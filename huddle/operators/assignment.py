@@ -74,7 +74,7 @@ def assign_from_table(points: DataFrame, table: DataFrame, page_values: int = MA
         page = Centroids.from_table(remaining.orderBy("cluster_id").limit(page_rows))
         remaining = table.where(F.col("cluster_id") > int(page.ids[-1]))
         best = F.least("_best", F.struct("sq_dist", "cluster_id"))
-        labelled = materialize(assign(labelled, page).withColumn("_best", best).drop("cluster_id", "sq_dist"), "labels")
+        labelled = materialize(assign(labelled, page).withColumn("_best", best).drop("cluster_id", "sq_dist"))
     return labelled.select("*", "_best.cluster_id", "_best.sq_dist").drop("_best")
 
 

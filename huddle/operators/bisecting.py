@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.centroids import Centroids
-from huddle.functions.geometry import all_distances, nearest, to_vectors
+from huddle.functions.geometry import all_distances, to_vectors
 from huddle.operators.blocks import Block, PointBlocks
-from huddle.operators.lloyd import StopRule, converge, tally
+from huddle.operators.lloyd import StopRule, converge
 from huddle.operators.points import require_points
+from huddle.operators.tallies import tally
 from huddle.runtime import small_table
 
 _Path = tuple[tuple[np.ndarray, int], ...]
@@ -67,7 +68,7 @@ def bisect(
 
 def _follow(block: Block, path: _Path) -> Block:
     for centroids, side in path:
-        rows = np.flatnonzero(nearest(block.points, centroids) == side)
+        rows = np.flatnonzero(block.nearest(centroids) == side)
         block = block if len(rows) == block.size else block.take(rows)
     return block
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from huddle.functions.geometry import to_matrix
+from huddle.functions.geometry import nearest, own_distances, to_matrix
+from huddle.functions.tiles import MAX_TILED_WIDTH, Tiles, spatial_order, worth_tiling
 from huddle.operators.points import usable
 from huddle.runtime import collect_small, default_settings
 
@@ -34,7 +35,8 @@ _BLOCK_SCHEMA = StructType().add("points", "binary").add("ids", "binary").add("w
 _SUM_SCHEMA = StructType().add("slot", "long").add("value", "double")
 
 
-class Block(NamedTuple):
+@dataclass(eq=False)
+class Block:
     """A width x n matrix of points, with the ids, weights and group number that were packed along, if any."""
 
     points: np.ndarray
@@ -46,11 +48,24 @@ class Block(NamedTuple):
     def size(self) -> int:
         return self.points.shape[1]
 
+    @cached_property
+    def tiles(self) -> Tiles:
+        return Tiles(self.points)
+
     def take(self, rows: np.ndarray) -> Block:
         """The block of the points with the given row numbers."""
         ids, weights = (None if values is None else values.take(rows) for values in (self.ids, self.weights))
         return Block(self.points.take(rows, axis=1), ids, weights, self.group)
 
+    def nearest(self, centroids: np.ndarray) -> np.ndarray:
+        """The position of each point's nearest centroid."""
+        return self.tiles.nearest(centroids) if worth_tiling(self.points, centroids) else nearest(self.points, centroids)
+
+    def locate(self, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The position of each point's nearest centroid, and the squared distance to it."""
+        positions = self.nearest(centroids)
+        return positions, own_distances(self.points, centroids, positions)
+
 
 def only_group(block: Block, group: int) -> Block | None:
     """A view that shows a model the blocks of one group."""
@@ -157,18 +172,20 @@ def _pack(batches: Iterator[pa.RecordBatch], width: int, block_rows: int) -> Ite
         ids, weights, groups = (
             table[name].to_numpy() if name in table.column_names else None for name in ("id", "weight", "group")
         )
-        block = Block(to_matrix(table["features"].combine_chunks(), width), ids, weights)
+        block = Block(np.hstack([to_matrix(chunk, width) for chunk in table["features"].chunks]), ids, weights)
         if groups is None:
-            yield _encode(block)
+            yield _encode(block, None)
             continue
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]):
-            yield _encode(block.take(np.arange(start, end))._replace(group=int(groups[start])))
+            yield _encode(block.take(np.arange(start, end)), groups[start])
 
 
-def _encode(block: Block) -> pa.RecordBatch:
+def _encode(block: Block, group: int | None) -> pa.RecordBatch:
+    if len(block.points) <= MAX_TILED_WIDTH:
+        block = block.take(spatial_order(block.points))
     arrays = {"points": block.points, "ids": block.ids, "weights": block.weights}
     cells = {name: pa.array([None if a is None else a.tobytes()], pa.binary()) for name, a in arrays.items()}
-    return pa.record_batch({**cells, "group": pa.array([block.group], pa.int64())})
+    return pa.record_batch({**cells, "group": pa.array([group], pa.int64())})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.columns import with_computed
-from huddle.functions.text import is_blank, parse_number, split_fields
+from huddle.functions.text import is_blank, parse_number, split_all, split_fields
 from huddle.functions.vectors import is_point
 from huddle.runtime import collect_small
 
@@ -30,14 +30,14 @@ def classify_lines(lines: DataFrame, positions: Sequence[int] = READING_FIELDS,
         raise ValueError(f"positions must be field numbers from 0, not {positions}")
     line, needed = F.coalesce("line", F.lit("")), max(positions) + 1
     values = [parse_number(F.get("_fields", position)) for position in positions]
-    parsed = lines.withColumn("_fields", split_fields(line, separator, needed + 1))
+    parsed = lines.withColumn("_fields", split_all(line, separator, needed + 1))
     parsed = parsed.withColumn("_values", F.array(*values))
     all_numbers = F.least(F.lit(True), *[F.get("_values", axis).isNotNull() for axis in range(len(positions))])
     outcome = (
         F.when(is_point("_values", len(positions)), "kept")
         .when(all_numbers, "kept_not_finite")
         .when(is_blank(line), "blank")
-        .when(F.size("_fields") < needed, "short")
+        .when(F.size(split_fields(line, separator)) < needed, "short")
         .otherwise("not_numeric")
     )
     results = {"outcome": outcome, "cleaned": project_fields("_fields", positions), "features": F.col("_values")}

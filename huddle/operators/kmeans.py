@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from huddle.centroids import Centroids, common_width
 from huddle.operators.assignment import assign_each
 from huddle.operators.blocks import PointBlocks
-from huddle.operators.lloyd import Fit, StopRule, Tally, converge, tally
+from huddle.operators.lloyd import Fit, StopRule, converge
 from huddle.operators.points import usable
+from huddle.operators.tallies import Tally, tally
 from huddle.runtime import small_table
 
 

@@ -5,19 +5,16 @@ Only per-cluster sums leave the tasks, and every pass starts from the cached blo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterator, Mapping
+from collections.abc import Hashable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
 import numpy as np
 
-from huddle.centroids import Centroids, common_width
-from huddle.functions.geometry import nearest, own_distances, sums_by_position
-from huddle.operators.blocks import Block, PointBlocks
+from huddle.centroids import Centroids
+from huddle.operators.blocks import PointBlocks
 from huddle.operators.points import require_points
-
-View = Callable[[Block], Block | None]
-"""What one model sees of a block: a subset, a resample or nothing at all."""
+from huddle.operators.tallies import Tally, View, tally
 
 
 class Step(NamedTuple):
@@ -59,26 +56,6 @@ class StopRule:
         return self.converged(fit) or (self.max_iterations is not None and len(fit.steps) >= self.max_iterations)
 
 
-class Tally(NamedTuple):
-    """What a pass found in each cluster of one model. Without point weights, ``weight`` equals ``n``."""
-
-    n: np.ndarray
-    weight: np.ndarray
-    sums: np.ndarray
-    sse: np.ndarray | None = None
-    switched: int | None = None
-
-    def means(self, centroids: Centroids) -> np.ndarray:
-        """The mean of each cluster. An empty one keeps its centroid."""
-        weight = self.weight[:, None]
-        return np.divide(self.sums, weight, out=centroids.vectors.copy(), where=weight > 0)
-
-    def blended_means(self, centroids: Centroids, prior: np.ndarray) -> np.ndarray:
-        """Like ``means``, with each centroid counted as a member of weight ``prior``."""
-        sums, weight = self.sums + prior[:, None] * centroids.vectors, (self.weight + prior)[:, None]
-        return np.divide(sums, weight, out=centroids.vectors.copy(), where=self.weight[:, None] > 0)
-
-
 @dataclass(frozen=True, eq=False)
 class Fit:
     """The state of one model. ``previous`` and ``sizes`` are the last iteration's, from before its move."""
@@ -105,66 +82,6 @@ class Fit:
         return Fit(self.start, self.centroids.moved_to(targets), self.centroids, found.n, (*self.steps, step))
 
 
-def tally(
-    blocks: PointBlocks,
-    models: Mapping[Hashable, Centroids],
-    *,
-    with_sse: bool = True,
-    earlier: Mapping[Hashable, Centroids | None] | None = None,
-    views: Mapping[Hashable, View] | None = None,
-    tie: float = 0.0,
-) -> dict[Hashable, Tally]:
-    """Assign every point under every model in one pass, and sum up each cluster.
-
-    For a model with ``earlier`` centroids, the points that those put in another cluster are counted too.
-    Neighbouring models with the same view share its result.
-    """
-    if common_width(models.values()) != blocks.width:
-        raise ValueError(f"the points have width {blocks.width}, which the centroids do not")
-    plans = []
-    for key, model in models.items():
-        before = (earlier or {}).get(key)
-        plans.append((model.vectors, None if before is None else before.vectors, (views or {}).get(key)))
-
-    def add_block(block: Block, totals: list[np.ndarray]) -> None:
-        seen, seen_through = block, None
-        for (centroids, before, view), total in zip(plans, totals):
-            if view is not seen_through:
-                seen, seen_through = view(block) if view else block, view
-            if seen is not None and seen.size:
-                total += _cluster_figures(seen, centroids, before, with_sse, tie)
-
-    totals = blocks.add_up(add_block, [(len(model), 4 + blocks.width) for model in models.values()])
-    return {
-        key: Tally(
-            n=total[:, 0].astype(np.int64),
-            weight=total[:, 1],
-            sums=total[:, 4:],
-            sse=total[:, 2] if with_sse else None,
-            switched=None if before is None else int(total[:, 3].sum()),
-        )
-        for key, (_, before, _), total in zip(models, plans, totals)
-    }
-
-
-def _cluster_figures(
-    block: Block, centroids: np.ndarray, before: np.ndarray | None, with_sse: bool, tie: float
-) -> np.ndarray:
-    """One row per cluster: count, weight, squared error, switched points, and then the coordinate sums."""
-    k, weights = len(centroids), block.weights
-    positions = nearest(block.points, centroids, tie)
-    figures = np.zeros((k, 4 + len(block.points)))
-    figures[:, 0] = np.bincount(positions, minlength=k)
-    figures[:, 1] = figures[:, 0] if weights is None else np.bincount(positions, weights, k)
-    if with_sse:
-        errors = own_distances(block.points, centroids, positions)
-        figures[:, 2] = np.bincount(positions, errors if weights is None else errors * weights, k)
-    if before is not None:
-        figures[:, 3] = np.bincount(positions[positions != nearest(block.points, before, tie)], minlength=k)
-    figures[:, 4:] = sums_by_position(block.points if weights is None else block.points * weights, positions, k)
-    return figures
-
-
 def iterate(
     blocks: PointBlocks,
     fits: Mapping[Hashable, Fit],

@@ -12,10 +12,11 @@ from huddle.centroids import Centroids
 from huddle.functions.draws import DEFAULT_SEED, uniform
 from huddle.operators.blocks import Block, PointBlocks
 from huddle.operators.kmeans import Clustering
-from huddle.operators.lloyd import Fit, StopRule, tally
+from huddle.operators.lloyd import Fit, StopRule
 from huddle.operators.points import require_points, usable
 from huddle.operators.seeding import as_centroids
 from huddle.operators.summaries import sample_by_distance, search_centroids
+from huddle.operators.tallies import tally
 
 _SEEDING_ROWS_PER_CLUSTER = 100
 

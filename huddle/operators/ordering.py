@@ -27,7 +27,7 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     Rows are numbered within sorted chunks, and each piece of a group is then shifted by the size of those before.
     """
     ordered = in_chunks(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
-    stored = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()), "sorted")
+    stored = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
     pieces = stored.groupBy(*keys, "_chunk").agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
     before = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_chunk")) - F.col("_size")
     shifts = pieces.select(*keys, "_chunk", (before - F.col("_first")).alias("_shift"))

@@ -6,15 +6,15 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from huddle.centroids import Centroids
-from huddle.functions.geometry import locate, sums_by_position, to_matrix, to_vectors
+from huddle.functions.geometry import sums_by_position, to_matrix, to_vectors
 from huddle.functions.vectors import vector_sum
 from huddle.operators.blocks import Block, PointBlocks
-from huddle.operators.lloyd import Fit, StopRule, Tally, tally
+from huddle.operators.lloyd import Fit, StopRule
 from huddle.operators.points import require_points
 from huddle.operators.seeding import farthest_points
+from huddle.operators.tallies import Tally, tally
 from huddle.runtime import small_table
 
 _DIGIT_VALUES = 1 << 16
@@ -95,7 +95,7 @@ def _side(distances: np.ndarray, ids: np.ndarray, prefix: tuple[int, ...]) -> np
 
 def _next_digits(blocks: PointBlocks, centroids: np.ndarray, prefix: tuple[int, ...]) -> np.ndarray:
     def add_block(block: Block, totals: list[np.ndarray]) -> None:
-        distances = locate(block.points, centroids)[1]
+        distances = block.locate(centroids)[1]
         digits = _key_digit(distances, block.ids, len(prefix))[_side(distances, block.ids, prefix) == 0]
         totals[0] += np.bincount(digits, minlength=_DIGIT_VALUES)
 
@@ -122,7 +122,7 @@ def _tally_below(blocks: PointBlocks, centroids: np.ndarray, cut: _Cut) -> tuple
     k, figures = len(centroids), 2 + blocks.width
 
     def summarize(block: Block) -> list:
-        positions, distances = locate(block.points, centroids)
+        positions, distances = block.locate(centroids)
         side = _side(distances, block.ids, cut.prefix)
         values, border = [np.ones(block.size), distances, *block.points], np.flatnonzero(side == 0)
         outer = np.delete(sums_by_position(values, (side + 1) * k + positions, 3 * k), np.s_[k : 2 * k], axis=0)

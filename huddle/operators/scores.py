@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from huddle.centroids import Centroids
-from huddle.functions.geometry import all_distances, nearest, slices, sums_by_position
+from huddle.functions.geometry import all_distances, slices, sums_by_position
 from huddle.operators.blocks import Block, PointBlocks
-from huddle.operators.lloyd import tally
+from huddle.operators.tallies import tally
 from huddle.runtime import small_table
 
 
@@ -32,7 +32,7 @@ def measure_shapes(blocks: PointBlocks, models: Mapping[Hashable, Centroids]) ->
 
     def add_block(block: Block, totals: list[np.ndarray]) -> None:
         for (centroids, means), total in zip(plans, totals):
-            positions = nearest(block.points, centroids)
+            positions = block.nearest(centroids)
             offsets = block.points - means.T.take(positions, axis=1)
             squares = np.einsum("ij,ij->j", offsets, offsets)
             total += sums_by_position([squares, np.sqrt(squares), *offsets], positions, len(means))
@@ -77,7 +77,7 @@ def silhouettes(blocks: PointBlocks, models: Mapping[Hashable, Centroids], key:
     def add_block(block: Block, totals: list[np.ndarray]) -> None:
         for number, (centroids, clusters) in enumerate(plans):
             if len(clusters.n) > 1:
-                own = np.searchsorted(clusters.positions, np.arange(len(centroids)))[nearest(block.points, centroids)]
+                own = np.searchsorted(clusters.positions, np.arange(len(centroids)))[block.nearest(centroids)]
                 for part in slices(block.size, len(clusters.n)):
                     totals[0][number] += _silhouette_sum(block.points[:, part], own[part], clusters)
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from huddle.centroids import MAX_MODEL_VALUES, Centroids
 from huddle.functions.draws import DEFAULT_SEED, draw_order
-from huddle.functions.geometry import all_distances, locate, to_vectors
+from huddle.functions.geometry import all_distances, to_vectors
 from huddle.operators.blocks import Block, PointBlocks
-from huddle.operators.lloyd import tally
 from huddle.operators.points import require_points, usable
 from huddle.operators.profiles import measure_coordinates
+from huddle.operators.tallies import tally
 from huddle.runtime import small_table
 
 _HASH_BUCKETS = 1 << 16
@@ -92,7 +92,7 @@ def farthest_points(blocks: PointBlocks, centroids: np.ndarray, count: int) -> l
     """The ``count`` distinct vectors farthest from their nearest centroid, each with its lowest id, farthest first."""
 
     def farthest_in(block: Block) -> list:
-        distances = locate(block.points, centroids)[1]
+        distances = block.locate(centroids)[1]
         rows = np.flatnonzero(distances >= np.unique(distances)[-count:][0])
         rows = rows[np.lexsort((block.ids[rows], -distances[rows]))]
         firsts = np.unique(block.points[:, rows].T, axis=0, return_index=True)[1]

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from huddle.centroids import Centroids, common_width
 from huddle.functions.draws import DEFAULT_SEED, poisson, uniform
-from huddle.functions.geometry import nearest
 from huddle.operators.blocks import Block, PointBlocks
 from huddle.operators.kmeans import Clustering, sweep
-from huddle.operators.lloyd import StopRule, converge, tally
+from huddle.operators.lloyd import StopRule, converge
 from huddle.operators.points import require_points
 from huddle.operators.profiles import measure_coordinates
 from huddle.operators.summaries import approximate_sweep, search_centroids
+from huddle.operators.tallies import tally
 from huddle.runtime import small_table
 
 # Jaccard similarities from which a cluster counts as found again, and up to which as dissolved (Hennig, 2007).
@@ -107,10 +107,10 @@ def bootstrap_stability(
         refitted = [fits[number].centroids.vectors for number in range(resamples)]
 
         def add_block(block: Block, totals: list[np.ndarray]) -> None:
-            totals[0] += np.bincount(nearest(block.points, original), minlength=k)
+            totals[0] += np.bincount(block.nearest(original), minlength=k)
             for draw, centroids, shared in zip(draws, refitted, totals[1]):
-                drawn = draw(block).points
-                shared += np.bincount(nearest(drawn, original) * k + nearest(drawn, centroids), minlength=k * k)
+                drawn = draw(block)
+                shared += np.bincount(drawn.nearest(original) * k + drawn.nearest(centroids), minlength=k * k)
 
         sizes, shared = blocks.add_up(add_block, [(k,), (resamples, k * k)])
     require_points(sizes.sum())

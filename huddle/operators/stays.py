@@ -21,7 +21,7 @@ def stays(labelled: DataFrame, source_col: str, time_col: str, id_col: str) -> D
     rows = labelled.dropna(subset=[source_col, time_col, "cluster_id"]).select(
         F.col(source_col).alias("source"), F.col(time_col).alias("at"), F.col(id_col).alias("id"), "cluster_id"
     )
-    runs = materialize(_runs_within_chunks(in_chunks(rows, ["source", "at", "id"])), "runs")
+    runs = materialize(_runs_within_chunks(in_chunks(rows, ["source", "at", "id"])))
     stitched = runs.join(broadcast_if_small(_seams(runs)), ["source", "_chunk"], "left").select(
         "source",
         (F.col("run") + F.coalesce("runs_before", F.lit(0))).alias("stay_no"),

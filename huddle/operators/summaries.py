@@ -18,9 +18,10 @@ from huddle.functions.draws import DEFAULT_SEED, uniform
 from huddle.functions.geometry import all_distances, locate, nearest, sums_by_position, to_vectors
 from huddle.operators.blocks import Block, PointBlocks
 from huddle.operators.kmeans import Clustering
-from huddle.operators.lloyd import StopRule, converge, tally
+from huddle.operators.lloyd import StopRule, converge
 from huddle.operators.points import require_points
 from huddle.operators.seeding import Seed, as_centroids
+from huddle.operators.tallies import tally
 from huddle.runtime import small_table
 
 _SAMPLING_PASSES = 5
@@ -45,7 +46,7 @@ def sample_by_distance(blocks: PointBlocks, anchors: list[Seed], count: int, see
     centroids, stream = as_centroids(anchors).vectors if anchors else None, (seed, len(anchors))
 
     def draw_from(block: Block) -> list:
-        weights = 1.0 if centroids is None else locate(block.points, centroids)[1]
+        weights = 1.0 if centroids is None else block.locate(centroids)[1]
         keys = weights / -np.log(uniform(block.ids, *stream))
         rows = np.argpartition(-keys, min(count, block.size) - 1)[:count]
         rows = rows[keys[rows] > 0]
@@ -76,7 +77,7 @@ def summarize(blocks: PointBlocks, size: int, seed: int = DEFAULT_SEED, at_least
     centres, width = as_centroids(list(anchors.values())).vectors, blocks.width
 
     def add_block(block: Block, totals: list[np.ndarray]) -> None:
-        positions = nearest(block.points, centres)
+        positions = block.nearest(centres)
         offsets = block.points - centres.T.take(positions, axis=1)
         totals[0] += sums_by_position([np.ones(block.size), *offsets, *np.square(offsets)], positions, len(centres))
 

@@ -71,7 +71,7 @@ def refit_by_period(
     versions, setup = VersionedTable(points.sparkSession, folder), _setup({0: start}, stop)
     saved = versions.notes()
     _require_same_setup(saved, setup, folder)
-    model = Centroids.from_table(versions.newest()) if saved else start
+    model = Centroids.from_table(versions.read().where(F.col("period") == saved["period"])) if saved else start
     pending = points.where(period > date.fromisoformat(saved["period"]) if saved else period.isNotNull())
     periods = collect_small(usable(pending, start.width).select(period.alias("period")).distinct(), "periods")
     columns = "cluster_id bigint, centroid array<double>, n bigint, sse double, rounds int"
@@ -81,9 +81,9 @@ def refit_by_period(
         refitted = fit(points.where(period <= first_day), model, stop)
         version = refitted.clusters().withColumn("period", F.lit(first_day)).coalesce(1)
         version = version.select("period", "cluster_id", "centroid", "n", "sse", "rounds")
-        versions.add(version, period=first_day.isoformat(), setup=setup)
+        versions.append(version, period=first_day.isoformat(), setup=setup)
         model = refitted.centroids
-    return versions.all_rows()
+    return versions.read()
 
 
 def _setup(starts: Mapping[int, Centroids], stop: StopRule) -> str:

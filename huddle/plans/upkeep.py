@@ -91,7 +91,7 @@ class ClusterFigures:
         if figures._baseline.notes():
             raise ValueError(f"there are figures at {path} already")
         rows = members(points.select("features"), model).select(F.inline(F.array(_entry("", 1, n_before=F.lit(True)))))
-        figures._baseline.add(_add_entries(rows, model.width), model=model.to_json())
+        figures._baseline.replace(_add_entries(rows, model.width), model=model.to_json())
         return figures
 
     @property
@@ -102,23 +102,24 @@ class ClusterFigures:
     def apply(self, changes: DataFrame, original_points: DataFrame) -> None:
         """Bring the figures up to date. ``original_points`` are those of ``create``, to look the changed ones up."""
         model = self.model
-        newer = assign(newer_changes(changes, self._changed.notes() and self._changed.read()), model)
+        applied = None if self._changed.notes() is None else self._changed.read()
+        newer = assign(newer_changes(changes, applied), model)
         touched = original_points.join(broadcast_if_small(changes.select("point_id")), "point_id", "left_semi")
         before = members(touched, model).selectExpr("point_id", "features old_features", "cluster_id old_cluster_id")
         self._changed.upsert(newer.join(before, "point_id", "left").drop("sq_dist"))
         moved = ~F.col("cluster_id").eqNullSafe(F.col("old_cluster_id"))
         both = F.inline(F.array(_entry("old_", -1, n_left=moved), _entry("", 1, n_joined=moved)))
         entries = self._changed.read().select(both).where(F.isnotnull("cluster_id"))
-        self._figures.add(_add_entries(entries.unionByName(self._baseline.newest()), model.width), updated=True)
+        self._figures.replace(_add_entries(entries.unionByName(self._baseline.read()), model.width))
 
     def read(self) -> DataFrame:
         """Per ``cluster_id``: ``n_before``, ``n_left``, ``n_joined``, ``n_after`` and the ``mean``.
 
         A cluster without members has its centroid as its mean.
         """
-        model, stored = self.model, self._figures if self._figures.notes() else self._baseline
+        model, stored = self.model, self._baseline if self._figures.notes() is None else self._figures
         live_sum = F.when(F.col("n_after") > 0, F.col("total"))
-        totals = stored.newest().groupBy("cluster_id")
+        totals = stored.read().groupBy("cluster_id")
         totals = totals.agg(*[F.sum(name).alias(name) for name in _COUNTS], vector_sum(live_sum, model.width).alias("total"))
         clusters = model.to_table(self._spark).join(totals, "cluster_id", "left").fillna(0, _COUNTS)
         mean = F.coalesce(mean_from_sum("total", F.col("n_after")), "centroid")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from huddle.operators import seeding, summaries
 from huddle.operators.blocks import PointBlocks
 from huddle.operators.cleaning import k_values
-from huddle.operators.lloyd import tally
+from huddle.operators.tallies import tally
 from huddle.queries import inputs, sql
 from huddle.queries.inputs import POINT_WIDTH, xyz
 from huddle.runtime import small_table

@@ -29,9 +29,10 @@ FAR_FROM = 900.0
 
 def stream_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean raw lines as they arrive, passing each delivered line on only once and quarantining the dropped ones."""
-    output, raw = output or scratch_folder(spark, "stream-clean"), read_table(spark, data_dir, "raw_lines")
-    replay(raw, "received_at", lambda arrived: lines.cleaning_stream(arrived, f"{output}/table"), output)
-    return lines.read_kept(spark, f"{output}/table")
+    output = output or scratch_folder(spark, "stream-clean")
+    cleaned = lines.CleanedLines(spark, f"{output}/table")
+    replay(read_table(spark, data_dir, "raw_lines"), "received_at", cleaned.following, output)
+    return cleaned.kept()
 
 
 STREAM_CLEAN_SQL = f"SELECT DISTINCT line_id, cleaned FROM ({sql.KEPT_LINES})"
@@ -39,11 +40,10 @@ STREAM_CLEAN_SQL = f"SELECT DISTINCT line_id, cleaned FROM ({sql.KEPT_LINES})"
 
 def stream_label_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Label raw uploads on arrival with the model in service, from text to a table of points by cluster."""
-    output, raw = output or scratch_folder(spark, "stream-labels"), read_table(spark, data_dir, "raw_lines")
-    model = inputs.model(spark, data_dir)
-    replay(raw, "received_at", lambda arrived: lines.labelling_stream(arrived, model, f"{output}/table"), output)
-    labelled = lines.read_labelled(spark, f"{output}/table")
-    return labelled.select("line_id", "sensor_id", *xyz("features"), "cluster_id", "sq_dist")
+    output = output or scratch_folder(spark, "stream-labels")
+    labelled = lines.LabelledLines(spark, f"{output}/table", inputs.model(spark, data_dir))
+    replay(read_table(spark, data_dir, "raw_lines"), "received_at", labelled.following, output)
+    return labelled.read().select("line_id", "sensor_id", *xyz("features"), "cluster_id", "sq_dist")
 
 
 _DELIVERED = f"SELECT DISTINCT line_id AS id, sensor_id, features FROM ({sql.CLASSIFIED_LINES}) WHERE outcome = 'kept'"

@@ -43,19 +43,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/huddle/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder. Unlike ``materialize``, this keeps their order."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, so that every later use sees the same rows in the same order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to shared scratch space and read them back, so that every later use sees the same rows."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, except those that the session has set itself."""

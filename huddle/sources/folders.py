@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -65,19 +64,16 @@ class Journal:
         if not self._files.rename(draft, self._entry(len(self))):
             raise OSError(f"could not add an entry to {self._folder}; is another writer at work?")
 
-    def newest_first(self) -> Iterator[dict]:
-        """The entries from last to first, each read only when it is reached."""
-        for number in reversed(range(len(self))):
-            stream = self._files.open(self._entry(number))
-            try:
-                content = stream.readAllBytes()
-            finally:
-                stream.close()
-            yield json.loads(content)
-
     def last(self) -> dict | None:
         """The newest entry, if there is one."""
-        return next(self.newest_first(), None)
+        count = len(self)
+        if not count:
+            return None
+        stream = self._files.open(self._entry(count - 1))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def _entry(self, number: int):
         return self._folder.suffix(f"/{number:08d}.json")

@@ -7,7 +7,7 @@ place, so a stopped writer leaves at most a folder that no entry names.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,49 +18,67 @@ from huddle.sources.folders import Journal
 
 
 class VersionedTable:
-    """A series of complete Parquet folders, each with a few JSON ``notes``."""
+    """A table that is appended to or replaced in single steps, by one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-        self._journal = Journal(spark, f"{path}/journal")
+    A few JSON ``notes`` are committed in the same step, and carry over until they are given again. The rows of each
+    step are stored in one folder per value of the ``by`` columns.
+    """
 
-    def add(self, rows: DataFrame, **notes) -> None:
-        """Store rows as the newest version."""
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        self._journal.append({"folder": folder, "schema": rows.schema.jsonValue(), "notes": notes})
+    def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = ()):
+        self._spark, self._path, self._by = spark, path, list(by)
+        self._journal = Journal(spark, f"{path}/journal")
 
     def notes(self) -> dict | None:
-        """The notes of the newest version, or ``None`` if there is no version yet."""
+        """The current notes, or ``None`` if nothing was written yet."""
         entry = self._journal.last()
         return entry and entry["notes"]
 
-    def newest_first(self) -> Iterator[tuple[DataFrame, dict]]:
-        """The rows and the notes of each version."""
-        if not len(self._journal):
-            raise ValueError(f"there is no table at {self.path} yet")
-        for entry in self._journal.newest_first():
-            reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-            yield reader.parquet(f"{self.path}/{entry['folder']}"), entry["notes"]
+    def append(self, rows: DataFrame, **notes) -> int:
+        """Add rows as a new layer, and return how many layers there are."""
+        return self._commit(rows, notes, keep_earlier=True)
 
-    def newest(self) -> DataFrame:
-        """The rows of the newest version."""
-        return next(self.newest_first())[0]
+    def replace(self, rows: DataFrame, **notes) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(rows, notes, keep_earlier=False)
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later changes do not affect the result."""
+        entry = self._current()
+        return self._scan(entry, entry["folders"])
+
+    def layers(self) -> list[DataFrame]:
+        """The rows of each step since the table was last replaced, oldest first."""
+        entry = self._current()
+        return [self._scan(entry, [folder]) for folder in entry["folders"]]
+
+    def _commit(self, rows: DataFrame, notes: dict, keep_earlier: bool) -> int:
+        earlier, folder = self._journal.last() or {"folders": [], "notes": {}}, f"_step=s{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self._by).parquet(f"{self._path}/data/{folder}")
+        folders = [*earlier["folders"], folder] if keep_earlier else [folder]
+        self._journal.append({"folders": folders, "schema": rows.schema.jsonValue(), "notes": earlier["notes"] | notes})
+        return len(folders)
+
+    def _current(self) -> dict:
+        entry = self._journal.last()
+        if entry is None:
+            raise ValueError(f"there is no table at {self._path} yet")
+        return entry
 
-    def all_rows(self) -> DataFrame:
-        """The rows of all versions together."""
-        return reduce(DataFrame.unionByName, (rows for rows, _ in self.newest_first()))
+    def _scan(self, entry: dict, folders: list[str]) -> DataFrame:
+        schema, base = StructType.fromJson(entry["schema"]), f"{self._path}/data"
+        reader = self._spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
 
 
 class KeyedTable:
     """One row per non-null key, kept as a snapshot and the upserts since.
 
     An upsert writes only its own rows. Reading overlays them on the snapshot, and every ``compact_after`` upserts
-    they are folded into a new one. Notes carry over from change to change.
+    they are folded into a new one.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
-        self.keys, self._compact_after = list(keys), compact_after
+        self._keys, self._compact_after = list(keys), compact_after
         self._versions = VersionedTable(spark, path)
 
     def notes(self) -> dict | None:
@@ -68,29 +86,21 @@ class KeyedTable:
         return self._versions.notes()
 
     def replace(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the whole table, in one step for its readers."""
-        self._versions.add(rows, **{**(self.notes() or {}), **notes, "upserts": 0})
+        """Make ``rows`` the whole table."""
+        self._versions.replace(rows, **notes)
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Add rows with distinct keys, each in place of the stored row with its key."""
-        current = self.notes()
-        upserts = current["upserts"] + 1 if current else 0
-        self._versions.add(rows, **{**(current or {}), **notes, "upserts": upserts})
-        if upserts >= self._compact_after:
+        if self._versions.append(rows, **notes) > self._compact_after:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the result."""
-        layers = []
-        for rows, notes in self._versions.newest_first():
-            if notes["upserts"] == 0:
-                break
-            layers.append(rows.withColumn("_layer", F.lit(notes["upserts"])))
-        if not layers:
-            return rows
-        changes = newest = reduce(DataFrame.unionByName, layers)
-        if len(layers) > 1:
-            values = [F.max_by(name, "_layer").alias(name) for name in rows.columns if name not in self.keys]
-            newest = changes.groupBy(*self.keys).agg(*values)
-        untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(newest.drop("_layer")).select(*rows.columns)
+        snapshot, *upserts = self._versions.layers()
+        if not upserts:
+            return snapshot
+        changes = reduce(DataFrame.unionByName, [rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(upserts)])
+        values = [F.min_by(name, "_age").alias(name) for name in snapshot.columns if name not in self._keys]
+        newest = changes.groupBy(*self._keys).agg(*values) if len(upserts) > 1 else upserts[0]
+        untouched = snapshot.join(changes.select(*self._keys), self._keys, "left_anti")
+        return untouched.unionByName(newest).select(*snapshot.columns)

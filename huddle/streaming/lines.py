@@ -1,15 +1,13 @@
-"""Cleaning and labelling raw lines on arrival.
+"""Cleaning and labelling raw lines on arrival. Rows have a ``line_id`` and a ``line``.
 
-Rows have a ``line_id`` and a ``line``. A line that is delivered again counts once however late it comes, so every id
-stays in the state store: there is no watermark. The file sinks commit each batch exactly once.
+A line that is delivered again counts once however late it comes, so no watermark could ever clear its id from a
+state store. The output table already holds every id, and serves as that memory instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,55 +15,74 @@ from pyspark.sql.streaming import DataStreamWriter
 from huddle.centroids import Centroids
 from huddle.operators.assignment import assign
 from huddle.operators.cleaning import classify_lines, clean_lines, is_kept
+from huddle.runtime import broadcast_if_small
+from huddle.sources.versions import VersionedTable
 
-_CLEANED_SCHEMA = "line_id bigint, cleaned string, line string, outcome string, verdict string"
-_LABELLED_SCHEMA = "line_id bigint, sensor_id bigint, features array<double>, sq_dist double, cluster_id bigint"
 
+class OncePerLine:
+    """An append-only table of what ``convert`` makes of each line, which takes every ``line_id`` once.
 
-def first_deliveries(rows: DataFrame, id_col: str = "line_id") -> DataFrame:
-    """Each id once over the life of a stream.
-
-    Stateful deduplication has no map-side step, so copies are first thinned out where they are read. A line that is
-    resent without end then does not flood the one task that owns its id.
+    Ids above the highest so far are new for certain. Only the others are looked up, in the id column of the files
+    whose range can hold them. That also makes a batch that is repeated after a stop add nothing.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_col].to_numpy(zero_copy_only=False), return_index=True)[1])
+    def __init__(self, spark: SparkSession, path: str, by: Sequence[str], convert: Callable[[DataFrame], DataFrame]):
+        self._table, self._convert = VersionedTable(spark, path, by), convert
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([id_col])
+    def following(self, lines: DataFrame) -> DataStreamWriter:
+        """Append the lines of a stream."""
+        return lines.writeStream.foreachBatch(lambda batch, _: self.append(batch))
 
+    def read(self) -> DataFrame:
+        """All rows committed so far."""
+        return self._table.read()
+
+    def append(self, lines: DataFrame) -> None:
+        """Add the lines of one batch that are not in the table yet."""
+        rows = self._convert(lines).dropDuplicates(["line_id"]).persist()
+        try:
+            lowest, highest = rows.agg(F.min("line_id"), F.max("line_id")).first()
+            mark, fresh = (self._table.notes() or {}).get("highest_id"), rows
+            if mark is not None and lowest is not None and lowest <= mark:
+                suspects = broadcast_if_small(rows.select("line_id").where(F.col("line_id") <= mark))
+                stored = self.read().select("line_id").where(F.col("line_id").between(lowest, highest))
+                known = broadcast_if_small(stored.join(suspects, "line_id", "left_semi"))
+                fresh = rows.join(known, "line_id", "left_anti")
+            self._table.append(fresh, highest_id=max((i for i in (mark, highest) if i is not None), default=None))
+        finally:
+            rows.unpersist()
 
-def cleaning_stream(lines: DataFrame, output: str) -> DataStreamWriter:
-    """Append cleaned lines to ``<output>/verdict=kept``, and dropped ones unchanged to ``verdict=quarantined``."""
-    judged = classify_lines(lines).select(
-        "line_id",
-        F.when(is_kept(), F.col("cleaned")).alias("cleaned"),
-        F.when(~is_kept(), F.col("line")).alias("line"),
-        "outcome",
-    )
-    sorted_out = first_deliveries(judged).withColumn("verdict", F.when(is_kept(), "kept").otherwise("quarantined"))
-    return sorted_out.writeStream.format("parquet").partitionBy("verdict").option("path", output)
 
+class CleanedLines(OncePerLine):
+    """Raw lines sorted by ``verdict`` into cleaned ones, and dropped ones that are quarantined unchanged."""
 
-def read_kept(spark: SparkSession, output: str) -> DataFrame:
-    """The ``line_id`` and ``cleaned`` text that ``cleaning_stream`` has committed."""
-    return spark.read.schema(_CLEANED_SCHEMA).parquet(output).where("verdict = 'kept'").select("line_id", "cleaned")
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ["verdict"], _judge)
 
+    def kept(self) -> DataFrame:
+        """The ``line_id`` and the ``cleaned`` text of the kept lines."""
+        return self.read().where(F.col("verdict") == "kept").select("line_id", "cleaned")
 
-def read_quarantined(spark: SparkSession, output: str) -> DataFrame:
-    """The ``line_id``, ``line`` and ``outcome`` of what ``cleaning_stream`` has dropped."""
-    stored = spark.read.schema(_CLEANED_SCHEMA).parquet(output)
-    return stored.where("verdict = 'quarantined'").select("line_id", "line", "outcome")
+    def quarantined(self) -> DataFrame:
+        """The ``line_id``, ``line`` and ``outcome`` of the dropped lines."""
+        return self.read().where(F.col("verdict") == "quarantined").select("line_id", "line", "outcome")
 
 
-def labelling_stream(lines: DataFrame, model: Centroids, output: str) -> DataStreamWriter:
-    """Append each line that holds a finite point to a table by cluster, with its ``sensor_id`` and label."""
-    points = clean_lines(lines, finite_only=True).select("line_id", "sensor_id", "features")
-    labelled = assign(first_deliveries(points), model)
-    return labelled.writeStream.format("parquet").partitionBy("cluster_id").option("path", output)
+class LabelledLines(OncePerLine):
+    """The raw lines that hold a finite point, by cluster, with their ``sensor_id``, ``features`` and label."""
 
+    def __init__(self, spark: SparkSession, path: str, model: Centroids):
+        def label(lines: DataFrame) -> DataFrame:
+            return assign(clean_lines(lines, finite_only=True).select("line_id", "sensor_id", "features"), model)
 
-def read_labelled(spark: SparkSession, output: str) -> DataFrame:
-    """The points that ``labelling_stream`` has committed."""
-    return spark.read.schema(_LABELLED_SCHEMA).parquet(output)
+        super().__init__(spark, path, ["cluster_id"], label)
+
+
+def _judge(lines: DataFrame) -> DataFrame:
+    return classify_lines(lines).select(
+        "line_id",
+        F.when(is_kept(), F.col("cleaned")).alias("cleaned"),
+        F.when(~is_kept(), F.col("line")).alias("line"),
+        "outcome",
+        F.when(is_kept(), "kept").otherwise("quarantined").alias("verdict"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from huddle.centroids import Centroids
 from huddle.operators.blocks import PointBlocks, only_group
-from huddle.operators.lloyd import Tally, tally
+from huddle.operators.tallies import Tally, tally
 from huddle.runtime import small_table
 from huddle.sources.versions import KeyedTable
 
