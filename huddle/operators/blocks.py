@@ -26,7 +26,7 @@ from huddle.functions.tiles import MAX_TILED_WIDTH, Tiles, spatial_order, worth_
 from huddle.operators.points import usable
 from huddle.runtime import collect_small, default_settings
 
-BLOCK_VALUES = 400_000
+BLOCK_VALUES = 200_000
 MAX_UNCOMBINED_VALUES = 1_000_000
 
 # One block per Arrow batch lets the JVM send the next block while Python works on this one.

@@ -8,7 +8,8 @@ MODELS = "SELECT model_name AS model, cluster_id, centroid FROM model_centroids"
 LIVE = f"{MODELS} WHERE model_name = 'live'"
 
 K_LIST = r"""
-SELECT DISTINCT trim(line)::INT AS k FROM k_lines WHERE regexp_full_match(trim(line), '\+?0*[1-9][0-9]{0,8}')
+SELECT trim(line)::INT AS k, count(*) AS times_listed
+FROM k_lines WHERE regexp_full_match(trim(line), '\+?0*[1-9][0-9]{0,8}') GROUP BY k
 """
 
 # JVM double syntax.

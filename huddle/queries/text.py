@@ -119,7 +119,6 @@ def scan_k_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCAN_K_VALUES_SQL = f"""
-SELECT k, (SELECT count(*) FROM k_lines WHERE TRY_CAST(line AS INT) = k) AS times_listed, distinct_points,
-       k <= distinct_points AS is_feasible
+SELECT k, times_listed, distinct_points, k <= distinct_points AS is_feasible
 FROM ({sql.K_LIST}), (SELECT count(DISTINCT features) AS distinct_points FROM ({sql.POINTS}))
 """
