@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
+_POISSON_BITS = 13
 
 
 def draw_order(id_col: str, seed: int = DEFAULT_SEED) -> Column:
@@ -20,15 +20,23 @@ def draw_order(id_col: str, seed: int = DEFAULT_SEED) -> Column:
 
 def uniform(ids: np.ndarray, *stream: int) -> np.ndarray:
     """One number strictly between 0 and 1 per id. Different ``stream`` numbers give independent draws."""
-    offset = np.random.SeedSequence([part % 2**64 for part in stream]).generate_state(1, np.uint64)[0]
-    # The constants are those of the SplitMix64 generator (Steele, Lea and Flood, 2014).
-    bits = ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + offset
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    bits ^= bits >> 31
-    return ((bits >> 12).view(np.int64) + 0.5) * 2.0**-52
+    return (_random_bits(ids, stream, 52) + 0.5) * 2.0**-52
 
 
 def poisson(ids: np.ndarray, *stream: int) -> np.ndarray:
-    """How often each id occurs in a bootstrap resample: a Poisson count with mean 1."""
-    return np.searchsorted(_POISSON_CDF, uniform(ids, *stream))
+    """How often each id occurs in a bootstrap resample: a Poisson count with mean 1, as a float."""
+    chances = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+    quantiles = np.arange(12.0).repeat(np.diff(np.rint(chances * 2**_POISSON_BITS).astype(int), prepend=0))
+    return quantiles.take(_random_bits(ids, stream, _POISSON_BITS))
+
+
+def _random_bits(ids: np.ndarray, stream: tuple[int, ...], count: int) -> np.ndarray:
+    # The constants and shifts are those of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+    bits = ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits += np.random.SeedSequence([len(stream), *(part % 2**64 for part in stream)]).generate_state(1, np.uint64)
+    bits ^= bits >> 30
+    bits *= np.uint64(0xBF58476D1CE4E5B9)
+    bits ^= bits >> 27
+    bits *= np.uint64(0x94D049BB133111EB)
+    bits >>= 64 - count
+    return bits.view(np.int64)

@@ -22,7 +22,7 @@ from huddle.functions.vectors import is_point
 from huddle.operators.points import usable
 from huddle.runtime import SMALL_TABLE_ROWS, materialize
 
-MAX_CODEGEN_TERMS = 128
+MAX_CODEGEN_TERMS = 96
 
 
 def assign(points: DataFrame, centroids: Centroids) -> DataFrame:
@@ -38,11 +38,9 @@ def members(points: DataFrame, centroids: Centroids) -> DataFrame:
 def with_labels(points: DataFrame, models: Mapping[str, Centroids]) -> DataFrame:
     """Add ``<prefix>cluster_id`` and ``<prefix>sq_dist`` for each prefix in ``models``, in one scan."""
     width = common_width(models.values())
-    if sum(model.vectors.size for model in models.values()) > MAX_CODEGEN_TERMS:
+    if sum(map(len, models.values())) * (width + 1) > MAX_CODEGEN_TERMS:
         return _label_in_numpy(points, models, width)
-    for prefix, model in models.items():
-        points = _label_in_codegen(points, model, prefix)
-    return points
+    return _label_in_codegen(points, models, width)
 
 
 def assign_each(points: DataFrame, models: Mapping[Hashable, Centroids], key: str = "k") -> DataFrame:
@@ -102,25 +100,22 @@ def assign_two_nearest(points: DataFrame, centroids: Centroids) -> DataFrame:
     return _with_fields(rows, two_nearest(F.col("features").cast("array<double>")), two_nearest.returnType.names)
 
 
-def _label_in_codegen(points: DataFrame, centroids: Centroids, prefix: str) -> DataFrame:
+def _label_in_codegen(points: DataFrame, models: Mapping[str, Centroids], width: int) -> DataFrame:
     # SQL text is parsed in one call to the JVM, where a Column tree of this size would take hundreds.
-    axes = [f"_axis{axis}" for axis in range(centroids.width)]
-    distances = {
-        f"_distance{position}": " + ".join(f"({a} - {c!r}D) * ({a} - {c!r}D)" for a, c in zip(axes, vector))
-        for position, vector in enumerate(centroids.vectors.tolist())
-    }
-    winner = " ".join(f"WHEN {name} THEN {cluster}L" for name, cluster in zip(distances, centroids.ids))
-    measured = (
-        points.selectExpr("*", *[f"coalesce(double(get(features, {i})), 0D) AS {a}" for i, a in enumerate(axes)])
-        .selectExpr("*", *[f"{formula} AS {name}" for name, formula in distances.items()])
-        .selectExpr("*", f"least(double('Infinity'), {', '.join(distances)}) AS _least")
-    )
-    valid = is_point("features", centroids.width)
-    labels = {
-        f"{prefix}cluster_id": F.when(valid, F.expr(f"CASE _least {winner} END")),
-        f"{prefix}sq_dist": F.when(valid, F.col("_least")),
-    }
-    return with_computed(measured, labels, dropping=[*axes, *distances, "_least"])
+    axes = {f"_axis{axis}": f"coalesce(double(get(features, {axis})), 0D)" for axis in range(width)}
+    distances, minima, labels = {}, {}, {}
+    for number, (prefix, model) in enumerate(models.items()):
+        names, least = [f"_distance{number}_{position}" for position in range(len(model))], f"_least{number}"
+        for name, vector in zip(names, model.vectors.tolist()):
+            distances[name] = " + ".join(f"({a} - {c!r}D) * ({a} - {c!r}D)" for a, c in zip(axes, vector))
+        minima[least] = f"least(double('Infinity'), {', '.join(names)})"
+        winner = " ".join(f"WHEN {name} THEN {cluster_id}L" for name, cluster_id in zip(names, model.ids))
+        labels[f"{prefix}cluster_id"] = F.expr(f"if(_usable, CASE {least} {winner} END, NULL)")
+        labels[f"{prefix}sq_dist"] = F.expr(f"if(_usable, {least}, NULL)")
+    rows = points.withColumn("_usable", is_point("features", width))
+    for layer in (axes, distances, minima):
+        rows = rows.selectExpr("*", *[f"{formula} AS {name}" for name, formula in layer.items()])
+    return with_computed(rows, labels, dropping=["_usable", *axes, *distances, *minima])
 
 
 def _label_in_numpy(points: DataFrame, models: Mapping[str, Centroids], width: int) -> DataFrame:

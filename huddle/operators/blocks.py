@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import pairwise
 
@@ -57,6 +57,16 @@ class Block:
         ids, weights = (None if values is None else values.take(rows) for values in (self.ids, self.weights))
         return Block(self.points.take(rows, axis=1), ids, weights, self.group)
 
+    def in_spatial_order(self) -> Block:
+        """The same points with near ones side by side, if they are narrow enough for tiles."""
+        return self.take(spatial_order(self.points)) if len(self.points) <= MAX_TILED_WIDTH else self
+
+    def with_weights(self, weights: np.ndarray) -> Block:
+        """The same points, and so the same tiles, with other weights."""
+        weighted = replace(self, weights=weights)
+        weighted.tiles = self.tiles
+        return weighted
+
     def nearest(self, centroids: np.ndarray) -> np.ndarray:
         """The position of each point's nearest centroid."""
         return self.tiles.nearest(centroids) if worth_tiling(self.points, centroids) else nearest(self.points, centroids)
@@ -181,8 +191,7 @@ def _pack(batches: Iterator[pa.RecordBatch], width: int, block_rows: int) -> Ite
 
 
 def _encode(block: Block, group: int | None) -> pa.RecordBatch:
-    if len(block.points) <= MAX_TILED_WIDTH:
-        block = block.take(spatial_order(block.points))
+    block = block.in_spatial_order()
     arrays = {"points": block.points, "ids": block.ids, "weights": block.weights}
     cells = {name: pa.array([None if a is None else a.tobytes()], pa.binary()) for name, a in arrays.items()}
     return pa.record_batch({**cells, "group": pa.array([group], pa.int64())})

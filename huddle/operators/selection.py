@@ -107,10 +107,10 @@ def bootstrap_stability(
         refitted = [fits[number].centroids.vectors for number in range(resamples)]
 
         def add_block(block: Block, totals: list[np.ndarray]) -> None:
-            totals[0] += np.bincount(block.nearest(original), minlength=k)
+            positions = block.nearest(original)
+            totals[0] += np.bincount(positions, minlength=k)
             for draw, centroids, shared in zip(draws, refitted, totals[1]):
-                drawn = draw(block)
-                shared += np.bincount(drawn.nearest(original) * k + drawn.nearest(centroids), minlength=k * k)
+                shared += np.bincount(positions * k + block.nearest(centroids), draw(block).weights, k * k)
 
         sizes, shared = blocks.add_up(add_block, [(k,), (resamples, k * k)])
     require_points(sizes.sum())
@@ -132,10 +132,8 @@ def bootstrap_stability(
 
 def _as_noise(block: Block, low: np.ndarray, high: np.ndarray, stream: tuple[int, ...]) -> Block:
     axes = [low[axis] + (high[axis] - low[axis]) * uniform(block.ids, *stream, axis) for axis in range(len(low))]
-    return Block(np.array(axes))
+    return Block(np.array(axes)).in_spatial_order()
 
 
 def _resample(block: Block, stream: tuple[int, ...]) -> Block:
-    copies = poisson(block.ids, *stream)
-    rows = np.flatnonzero(copies)
-    return Block(block.points.take(rows, axis=1), weights=copies[rows].astype(np.float64))
+    return block.with_weights(poisson(block.ids, *stream))

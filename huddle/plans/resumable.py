@@ -20,7 +20,7 @@ from huddle.operators.lloyd import Fit, Step, StopRule, iterate
 from huddle.operators.points import usable
 from huddle.runtime import collect_small, small_table
 from huddle.sources.folders import Journal
-from huddle.sources.tables import write_table
+from huddle.sources.tables import write_model
 from huddle.sources.versions import VersionedTable
 
 
@@ -56,8 +56,8 @@ def resumable_sweep(
         for cluster in zip(state.centroids.ids, state.centroids.vectors)
     ]
     schema = "k int, cluster_id bigint, centroid array<double>, rounds int, rounds_this_run int"
-    centroids = small_table(points.sparkSession, rows, schema).coalesce(1)
-    return write_table(centroids, f"{folder}/centroids", overwrite=True)
+    centroids = small_table(points.sparkSession, rows, schema)
+    return write_model(centroids, f"{folder}/centroids", overwrite=True)
 
 
 def refit_by_period(

@@ -25,11 +25,11 @@ from huddle.operators.cleaning import READING_FIELDS, clean_lines, k_values, par
 from huddle.operators.kmeans import fit, sweep
 from huddle.operators.lloyd import StopRule
 from huddle.operators.seeding import as_centroids, draw_distinct, draw_rows, nested_starts
-from huddle.runtime import refuse_any, spread
+from huddle.runtime import refuse_any
 from huddle.sources import reports
 from huddle.sources.folders import Journal, exists, require_apart
-from huddle.sources.tables import write_table
-from huddle.sources.text import read_lines, write_lines
+from huddle.sources.tables import write_model, write_table
+from huddle.sources.text import read_lines, read_lines_in_parallel, write_lines
 
 
 @dataclass(frozen=True)
@@ -93,9 +93,9 @@ def cluster_job(
         labelled = members(points, clustering.centroids)
         stored = write_table(labelled, f"{output}/clusters", ["cluster_id"], overwrite=True)
     _replace_member_lists(stored, output, reports.list_layout(), [], options.member_lists)
-    clusters = clustering.clusters().coalesce(1)
+    clusters = clustering.clusters()
     reports.write_report(reports.cluster_report(clusters), f"{output}/report", overwrite=True)
-    return write_table(clusters, f"{output}/centroids", overwrite=True)
+    return write_model(clusters, f"{output}/centroids", overwrite=True)
 
 
 def sweep_job(
@@ -121,9 +121,9 @@ def sweep_job(
         write_table(bad_k_lines, f"{output}/k_quarantine", overwrite=True)
         stored = write_table(clustering.label(points, "previous"), f"{output}/clusters", ["k"], overwrite=True)
     _replace_member_lists(stored, output, reports.arrow_layout(), ["k"], options.member_lists)
-    clusters = clustering.clusters().coalesce(1)
+    clusters = clustering.clusters()
     reports.write_report(reports.sweep_report(clusters), f"{output}/report", overwrite=True)
-    return write_table(clusters, f"{output}/centroids", overwrite=True)
+    return write_model(clusters, f"{output}/centroids", overwrite=True)
 
 
 def clean_and_cluster_job(
@@ -177,7 +177,7 @@ def _text_if_bad() -> Column:
 @contextmanager
 def _parsed_text(spark: SparkSession, source: str, options: JobOptions) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The points and the rejected lines of a folder, parsed once for the length of a ``with`` block."""
-    parsed = parse_points(spread(read_lines(spark, source)), options.width)
+    parsed = parse_points(read_lines_in_parallel(spark, source), options.width)
     parsed = parsed.select("features", "status", _text_if_bad().alias("line")).persist()
     try:
         rejected = parsed.where(F.col("status") != "ok").select("line", "status")

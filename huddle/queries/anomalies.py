@@ -11,7 +11,7 @@ from huddle.operators.kmeans import fit
 from huddle.queries import inputs, sql
 from huddle.queries.inputs import HOLDOUT_FROM, LOOSE, xyz
 from huddle.runtime import scratch_folder
-from huddle.sources.tables import write_table
+from huddle.sources.tables import write_model
 
 _RADIUS = "list(sq_dist ORDER BY sq_dist)[(99 * count(*) + 99) // 100]"
 
@@ -49,7 +49,7 @@ def novelty_detection(spark: SparkSession, data_dir: str, output: str | None = N
     """Learn and store ten clusters and their usual radius before October, and flag later readings that fit none."""
     earlier, later = inputs.points_before_and_after(spark, data_dir)
     model = anomalies.with_radii(earlier, fit(earlier, inputs.start_for(spark, data_dir), LOOSE).centroids)
-    write_table(model.coalesce(1), output or scratch_folder(spark, "radii"))
+    write_model(model, output or scratch_folder(spark, "radii"))
     return anomalies.flag_novel(later, model).select("point_id", "cluster_id", "sq_dist", "radius", "is_novel")
 
 

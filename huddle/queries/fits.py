@@ -15,7 +15,7 @@ from huddle.queries import inputs, sql
 from huddle.queries.inputs import EMBEDDING_WIDTH, LOOSE, POINT_WIDTH, SPECTRUM_WIDTH, TIGHT, without_noise, xyz
 from huddle.runtime import scratch_folder
 from huddle.sources import reports
-from huddle.sources.tables import read_table, write_table
+from huddle.sources.tables import read_table, write_model, write_table
 
 ORDER_LINE_FEATURES = ("l_quantity", "l_extendedprice", "l_discount")
 
@@ -38,7 +38,7 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, output: str | None = None)
     """Fit every k from its stored start in shared passes, and store all centroids as a table and as a report."""
     output = output or scratch_folder(spark, "sweep")
     clusters = sweep(inputs.points(spark, data_dir), inputs.starts_by_k(spark, data_dir), TIGHT).clusters()
-    write_table(clusters.coalesce(1), f"{output}/centroids")
+    write_model(clusters, f"{output}/centroids")
     reports.write_report(reports.sweep_report(clusters), f"{output}/report")
     return clusters.select("k", "cluster_id", *xyz("centroid"), "n", "n_last_round", "rounds")
 
@@ -90,7 +90,7 @@ def best_of_restarts(spark: SparkSession, data_dir: str, output: str | None = No
     trials = Centroids.sets_from_table(read_table(spark, data_dir, "trial_centroids"), "trial_id")
     clustering = sweep(inputs.points(spark, data_dir), trials, TIGHT, key="trial_id bigint")
     best = clustering.best()
-    write_table(clustering.models()[best].to_table(spark).coalesce(1), output or scratch_folder(spark, "best-model"))
+    write_model(clustering.models()[best].to_table(spark), output or scratch_folder(spark, "best-model"))
     is_best = (F.col("trial_id") == best).alias("is_best")
     return clustering.clusters().select("trial_id", "cluster_id", *xyz("centroid"), "rounds", "model_sse", is_best)
 
@@ -140,7 +140,7 @@ def cluster_wide_vectors(spark: SparkSession, data_dir: str, output: str | None
     clustering = fit(spectra, as_centroids(draw_rows(spectra, SPECTRUM_WIDTH, 20, "spectrum_id")), LOOSE)
     write_table(unusable(spectra, SPECTRUM_WIDTH), f"{output}/quarantine")
     write_table(assign(usable(spectra, SPECTRUM_WIDTH), clustering.centroids), f"{output}/clusters", ["cluster_id"])
-    stored = write_table(clustering.clusters().coalesce(1), f"{output}/centroids")
+    stored = write_model(clustering.clusters(), f"{output}/centroids")
     return stored.select("cluster_id", F.posexplode("centroid").alias("dim", "coordinate"), "n", "sse", "rounds")
 
 

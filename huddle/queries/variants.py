@@ -14,13 +14,13 @@ from huddle.operators.scaling import standardized_fit
 from huddle.queries import inputs, sql
 from huddle.queries.inputs import LOOSE, POINT_WIDTH, SPECTRUM_WIDTH, TIGHT, without_noise, xyz
 from huddle.runtime import scratch_folder
-from huddle.sources.tables import read_table, write_table
+from huddle.sources.tables import read_table, write_model
 
 
 def standardized_kmeans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit ten clusters on standardized coordinates, so the level does not decide alone. Stores model and scaling."""
     clusters = standardized_fit(inputs.points(spark, data_dir), inputs.start_for(spark, data_dir), TIGHT)
-    stored = write_table(clusters.coalesce(1), output or scratch_folder(spark, "standardized-model"))
+    stored = write_model(clusters, output or scratch_folder(spark, "standardized-model"))
     return stored.select("cluster_id", *xyz("centroid"), "n", "sse", "rounds")
 
 
@@ -96,5 +96,5 @@ def approx_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store at most 1,000 weighted points that can stand in for all readings when models are tried out."""
     summary = summaries.weighted_summary(inputs.points(spark, data_dir), POINT_WIDTH, "point_id")
-    rows = summary.select(*xyz("features"), "weight").coalesce(1)
-    return write_table(rows, output or scratch_folder(spark, "summary"))
+    rows = summary.select(*xyz("features"), "weight")
+    return write_model(rows, output or scratch_folder(spark, "summary"))

@@ -17,9 +17,14 @@ SMALL_TABLE_ROWS = 200_000
 
 def local_session(cores: int | str = "*", extra: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, bring your own session instead."""
-    options = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", "spark.sql.shuffle.partitions": "8"}
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("huddle")
-    return builder.config(map={**options, **(extra or {})}).getOrCreate()
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **(extra or {}),
+    }
+    return SparkSession.builder.master(f"local[{cores}]").appName("huddle").config(map=settings).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,10 +67,14 @@ def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a file scan leaves half of the cores idle, or more."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan that has too few splits. Larger scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if has_few_splits(scan) else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

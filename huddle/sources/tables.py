@@ -12,12 +12,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def write_table(rows: DataFrame, path: str, by: Sequence[str] = (), overwrite: bool = False) -> DataFrame:
-    """Write rows as Parquet, and return what the table now holds.
+def write_parquet(rows: DataFrame, path: str, by: Sequence[str] = (), overwrite: bool = False) -> None:
+    """Write rows as Parquet.
 
     ``by`` makes one folder per value, so that readers can skip the others. There is no shuffle for that: each task
     writes its own share of every folder, however large one of them is.
     """
-    rows.write.partitionBy(*by).parquet(path, mode="overwrite" if overwrite else "errorifexists")
+    writer = rows.write.partitionBy(*by).options(**_no_dictionary_for_doubles(rows))
+    writer.parquet(path, mode="overwrite" if overwrite else "errorifexists")
+
+
+def write_table(rows: DataFrame, path: str, by: Sequence[str] = (), overwrite: bool = False) -> DataFrame:
+    """``write_parquet``, and return what the table now holds."""
+    write_parquet(rows, path, by, overwrite)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*[f"`{name}`" for name in rows.columns])
+
+
+def write_model(table: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """``write_table`` for a local table with a row or so per centroid, which needs just one file."""
+    return write_table(table.coalesce(1), path, overwrite=overwrite)
+
+
+def _no_dictionary_for_doubles(rows: DataFrame) -> dict[str, str]:
+    """Coordinates and distances are too varied for a dictionary to repay the third of the write time it takes."""
+    leaves = {"double": "", "array<double>": ".list.element"}
+    return {f"parquet.enable.dictionary#{name}{leaves[kind]}": "false" for name, kind in rows.dtypes if kind in leaves}

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huddle.runtime import has_few_splits, spread
+
+_UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
 _BYTE_ORDER_MARK = "\N{BOM}"
 _ROW_NUMBER_BITS = (1 << 33) - 1
 
@@ -14,6 +17,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def read_lines_in_parallel(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` for heavy work. A few compressed files, which cannot be split, are shared out among all cores."""
+    lines = read_lines(spark, path)
+    if has_few_splits(lines) and any(name.endswith(_UNSPLITTABLE) for name in lines.inputFiles()):
+        return spread(lines)
+    return lines
+
+
 def write_lines(
     lines: DataFrame, path: str, column: str = "line", *, single_file: bool = False, overwrite: bool = False
 ) -> None:

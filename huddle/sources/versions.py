@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from huddle.sources.folders import Journal
+from huddle.sources.tables import write_parquet
 
 
 class VersionedTable:
@@ -53,7 +54,7 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, notes: dict, keep_earlier: bool) -> int:
         earlier, folder = self._journal.last() or {"folders": [], "notes": {}}, f"_step=s{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self._by).parquet(f"{self._path}/data/{folder}")
+        write_parquet(rows, f"{self._path}/data/{folder}", self._by)
         folders = [*earlier["folders"], folder] if keep_earlier else [folder]
         self._journal.append({"folders": folders, "schema": rows.schema.jsonValue(), "notes": earlier["notes"] | notes})
         return len(folders)
