@@ -13,7 +13,8 @@ from huddle.sources.text import read_lines
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="huddle", description="Clean and cluster folders of comma-separated text.")
-    jobs, defaults = parser.add_subparsers(dest="job", required=True), JobOptions()
+    jobs = parser.add_subparsers(dest="job", required=True)
+    defaults = JobOptions()
 
     clean = jobs.add_parser("clean", help="keep fields 1 to 3 of the raw lines in which they are numbers")
     clean.add_argument("input")

@@ -105,7 +105,8 @@ def _compare_all(points: np.ndarray, centroids: np.ndarray, tie: float) -> np.nd
         return positions
     margin = tie + 16 * (len(points) + 2) * np.finfo(np.float64).eps
     numbers = np.arange(len(centroids), dtype=np.min_scalar_type(len(centroids)))[:, None]
-    doubled, norms = -2 * centroids, np.square(centroids).sum(axis=1)[:, None]
+    doubled = -2 * centroids
+    norms = np.square(centroids).sum(axis=1)[:, None]
     for part in slices(points.shape[1], len(centroids)):
         batch = points[:, part]
         scores = doubled @ batch

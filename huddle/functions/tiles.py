@@ -21,7 +21,8 @@ def spatial_order(points: np.ndarray) -> np.ndarray:
     half_bits = min(10, 31 // width)
     low, middle, high = np.quantile(points[:, :: max(1, count // 512)], [0.02, 0.5, 0.98], axis=1, method="nearest")
     step = max((high / 2 - low / 2).max(), 1e-150) / 2 ** (1.3 * half_bits)
-    reach, halves = 2 ** (2 * half_bits - 1), np.arange(2**half_bits)
+    reach = 2 ** (2 * half_bits - 1)
+    halves = np.arange(2**half_bits)
     spaced = sum(((halves >> bit) & 1) << (bit * width) for bit in range(half_bits))
     codes = np.zeros(count, np.int64)
     for axis, values in enumerate(points):
@@ -73,6 +74,7 @@ class Tiles:
     def nearest(self, centroids: np.ndarray, tie: float = 0.0) -> np.ndarray:
         """The position of each point's nearest centroid."""
         owners = self.owners(centroids, tie)
-        positions, rows = self.per_point(owners), self.rows_of(owners < 0)
+        positions = self.per_point(owners)
+        rows = self.rows_of(owners < 0)
         positions[rows] = nearest(self.points.take(rows, axis=1), centroids, tie)
         return positions

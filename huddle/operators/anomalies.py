@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.centroids import Centroids
+from huddle.functions.columns import with_computed
 from huddle.functions.geometry import nearest, to_matrix
 from huddle.functions.vectors import is_finite, is_point
 from huddle.operators.assignment import assign_two_nearest, members
@@ -25,7 +26,7 @@ def with_radii(points: DataFrame, centroids: Centroids, percent: int = 99) -> Da
 
 
 def flag_novel(points: DataFrame, model: DataFrame) -> DataFrame:
-    """Label usable points by a table from ``with_radii``. ``is_novel`` means beyond the radius, or that there is none."""
+    """Label usable points by a table from ``with_radii``. One ``is_novel`` unless it is within a radius."""
     centroids = Centroids.from_table(model)
     labelled = members(points, centroids).join(F.broadcast(model.select("cluster_id", "radius")), "cluster_id")
     return labelled.withColumn("is_novel", F.coalesce(F.col("sq_dist") > F.col("radius"), F.lit(True)))
@@ -47,11 +48,14 @@ def fill_gaps(points: DataFrame, donors: Centroids) -> DataFrame:
     Each takes the missing entries from the donor that is nearest over its finite ones. Returns only those rows, with
     the completed ``features``, the donor's ``cluster_id`` and ``n_filled``.
     """
-    ids, vectors, width = donors.ids, donors.vectors, donors.width
+    ids = donors.ids
+    vectors = donors.vectors
+    width = donors.width
 
     @F.arrow_udf("long")
     def nearest_donor(features: pa.Array) -> pa.Array:
-        batch, chosen = to_matrix(features, width), np.empty(len(features), np.int64)
+        batch = to_matrix(features, width)
+        chosen = np.empty(len(features), np.int64)
         patterns, pattern_of = np.unique(np.isfinite(batch).T, axis=0, return_inverse=True)
         for number, known in enumerate(patterns):
             rows = pattern_of == number
@@ -60,7 +64,7 @@ def fill_gaps(points: DataFrame, donors: Centroids) -> DataFrame:
 
     gaps = F.size(F.filter("features", lambda value: ~is_finite(value)))
     incomplete = points.where((F.size("features") == width) & ~is_point("features", width) & (gaps < width))
-    placed = incomplete.withColumns({"n_filled": gaps, "cluster_id": nearest_donor.asNondeterministic()("features")})
+    placed = with_computed(incomplete, {"n_filled": gaps, "cluster_id": nearest_donor("features")})
     completed = F.zip_with("features", "centroid", lambda own, donated: F.when(is_finite(own), own).otherwise(donated))
     joined = placed.join(F.broadcast(donors.to_table(points.sparkSession)), "cluster_id")
     return joined.withColumn("features", completed).drop("centroid")

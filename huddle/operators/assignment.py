@@ -66,7 +66,8 @@ def assign_from_table(points: DataFrame, table: DataFrame, page_values: int = MA
     pages = math.ceil(max(count * (widest or 0) / page_values, 2 * count / SMALL_TABLE_ROWS))
     if pages <= 1:
         return assign(points, Centroids.from_table(table))
-    labelled, remaining = points.withColumn("_best", F.lit(None)), table
+    labelled = points.withColumn("_best", F.lit(None))
+    remaining = table
     page_rows = math.ceil(count / pages)
     for _ in range(0, count, page_rows):
         page = Centroids.from_table(remaining.orderBy("cluster_id").limit(page_rows))
@@ -87,7 +88,8 @@ def assign_two_nearest(points: DataFrame, centroids: Centroids) -> DataFrame:
     @F.arrow_udf("cluster_id bigint, sq_dist double, second_cluster_id bigint, second_sq_dist double")
     def two_nearest(features: pa.Array) -> pa.Array:
         batch = to_matrix(features, vectors.shape[1])
-        positions, least = np.empty((2, len(features)), np.intp), np.empty((2, len(features)))
+        positions = np.empty((2, len(features)), np.intp)
+        least = np.empty((2, len(features)))
         for part in slices(len(features), len(vectors)):
             distances = all_distances(batch[:, part], vectors)
             for place in (0, 1):
@@ -105,7 +107,8 @@ def _label_in_codegen(points: DataFrame, models: Mapping[str, Centroids], width:
     axes = {f"_axis{axis}": f"coalesce(double(get(features, {axis})), 0D)" for axis in range(width)}
     distances, minima, labels = {}, {}, {}
     for number, (prefix, model) in enumerate(models.items()):
-        names, least = [f"_distance{number}_{position}" for position in range(len(model))], f"_least{number}"
+        names = [f"_distance{number}_{position}" for position in range(len(model))]
+        least = f"_least{number}"
         for name, vector in zip(names, model.vectors.tolist()):
             distances[name] = " + ".join(f"({a} - {c!r}D) * ({a} - {c!r}D)" for a, c in zip(axes, vector))
         minima[least] = f"least(double('Infinity'), {', '.join(names)})"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,9 +14,8 @@ from huddle.centroids import Centroids
 from huddle.functions.geometry import all_distances, to_vectors
 from huddle.operators.blocks import Block, PointBlocks
 from huddle.operators.lloyd import StopRule, converge
-from huddle.operators.points import require_points
-from huddle.operators.tallies import tally
-from huddle.runtime import small_table
+from huddle.operators.tallies import count_and_mean
+from huddle.runtime import collect_small, small_table
 
 _Path = tuple[tuple[np.ndarray, int], ...]
 """The way from the root to a node: for each split, its two centroids and the side taken."""
@@ -47,30 +46,28 @@ def bisect(
     if leaves < 1 or sorted(order) != list(range(width)):
         raise ValueError("bisecting needs at least one leaf, and an axis order that names each coordinate once")
     with PointBlocks(points, width) as blocks:
-        origin = Centroids.of([[0.0] * width])
-        overall = tally(blocks, {0: origin}, with_sse=False)[0]
-        require_points(overall.n[0])
-        nodes = _describe(blocks, [_Node((), overall.n[0], overall.means(origin)[0])], order)
-        parents, prepared = [None], {}
+        nodes = _describe(blocks, [_Node((), *count_and_mean(blocks))], order)
+        parents: list[int | None] = [None]
+        children_of: dict[int, list[_Node]] = {}
         for splits_left in range(leaves - 1, 0, -1):
-            waiting = [i for i, node in enumerate(nodes) if i not in parents and node.least != node.greatest]
-            waiting = sorted(waiting, key=lambda i: -nodes[i].sse)[:splits_left]
-            if not waiting:
+            splittable = [i for i, node in enumerate(nodes) if i not in parents and node.least != node.greatest]
+            queue = sorted(splittable, key=lambda i: -nodes[i].sse)[:splits_left]
+            if not queue:
                 break
-            if waiting[0] not in prepared:
-                prepared |= _split(blocks, {i: nodes[i] for i in waiting if i not in prepared}, stop, order)
-            nodes += prepared.pop(waiting[0])
-            parents += [waiting[0]] * 2
+            if queue[0] not in children_of:
+                children_of |= _split(blocks, {i: nodes[i] for i in queue if i not in children_of}, stop, order)
+            nodes += children_of[queue[0]]
+            parents += [queue[0], queue[0]]
     rows = [(i, parents[i], node.n, node.mean, node.sse, i not in parents) for i, node in enumerate(nodes)]
     schema = "node_id int, parent_id int, n bigint, mean array<double>, sse double, is_leaf boolean"
     return small_table(points.sparkSession, rows, schema)
 
 
 def _follow(block: Block, path: _Path) -> Block:
+    on_path = np.ones(block.size, bool)
     for centroids, side in path:
-        rows = np.flatnonzero(block.nearest(centroids) == side)
-        block = block if len(rows) == block.size else block.take(rows)
-    return block
+        on_path &= block.nearest(centroids) == side
+    return block.take(np.flatnonzero(on_path)) if path else block
 
 
 def _split(blocks: PointBlocks, parents: dict[int, _Node], stop: StopRule, order: list[int]) -> dict[int, list[_Node]]:
@@ -81,34 +78,36 @@ def _split(blocks: PointBlocks, parents: dict[int, _Node], stop: StopRule, order
         for i, fit in fits.items()
         for side in (0, 1)
     ]
-    children = _describe(blocks, children, order)
-    return {i: children[2 * place : 2 * place + 2] for place, i in enumerate(fits)}
+    described = _describe(blocks, children, order)
+    return {i: described[2 * place : 2 * place + 2] for place, i in enumerate(fits)}
 
 
 def _describe(blocks: PointBlocks, nodes: list[_Node], order: list[int]) -> list[_Node]:
     """One pass that finds each node's squared error and its least and greatest vector."""
-    wanted, width = [(node.path, node.mean) for node in nodes], blocks.width
-
-    def describe_block(block: Block) -> list:
-        found = [(i, _follow(block, path).points, mean) for i, (path, mean) in enumerate(wanted)]
-        found = [(i, members, mean) for i, members, mean in found if members.size]
-        ends = [[_extreme(members[order], pick) for _, members, _ in found] for pick in (np.min, np.max)]
-        return [
-            np.array([i for i, _, _ in found], np.int64),
-            np.array([all_distances(members, mean[None]).sum() for _, members, mean in found], np.float64),
-            *[to_vectors(np.reshape(end, (-1, width)).T) for end in ends],
-        ]
-
-    figures = blocks.to_rows(describe_block, "node long, sse double, least array<double>, greatest array<double>")
-    merged = figures.groupBy("node").agg(F.sum("sse"), F.min("least"), F.max("greatest"))
-    described, restore = list(nodes), np.argsort(order)
-    for i, sse, *ends in merged.collect():
-        least, greatest = (tuple(np.take(end, restore)) for end in ends)
-        described[i] = nodes[i]._replace(sse=sse if least != greatest else 0.0, least=least, greatest=greatest)
+
+    def describe_blocks(task_blocks: Iterator[Block]) -> Iterator[list]:
+        for block in task_blocks:
+            for number, node in enumerate(nodes):
+                members = _follow(block, node.path).points
+                if members.size:
+                    ends = [to_vectors(_extreme(members, order, pick)) for pick in (np.min, np.max)]
+                    yield [[number], [all_distances(members, node.mean[None]).sum()], *ends]
+
+    figures = (
+        blocks.to_rows(describe_blocks, "node long, sse double, least array<double>, greatest array<double>")
+        .groupBy("node")
+        .agg(F.sum("sse").alias("sse"), F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+    )
+    described = list(nodes)
+    for row in collect_small(figures, "nodes"):
+        least, greatest = (tuple(np.take(row[end], np.argsort(order))) for end in ("least", "greatest"))
+        sse = row["sse"] if least != greatest else 0.0
+        described[row["node"]] = nodes[row["node"]]._replace(sse=sse, least=least, greatest=greatest)
     return described
 
 
-def _extreme(points: np.ndarray, pick) -> np.ndarray:
-    for axis in range(len(points)):
-        points = points[:, points[axis] == pick(points[axis])]
-    return points[:, 0]
+def _extreme(points: np.ndarray, order: list[int], pick: Callable) -> np.ndarray:
+    """The first or last point when comparing coordinates in ``order``, as one column with its entries in that order."""
+    for axis in order:
+        points = points.compress(points[axis] == pick(points[axis]), axis=1)
+    return points[order, :1]

@@ -2,24 +2,24 @@
 
 Turning Spark rows into Arrow costs far more than an iteration's arithmetic, and SQL with new centroid literals has
 to be planned and compiled afresh each time. So the points are converted once, in the tasks that read them and without
-a shuffle, into rows that each hold a matrix of a few megabytes. A pass then copies bytes and multiplies matrices.
+a shuffle, into rows that each hold a matrix of about 2 MB. A pass then copies bytes and multiplies matrices.
 The blocks are an ordinary cached DataFrame: they spill to disk, and lost ones are rebuilt from the input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
 from huddle.functions.geometry import nearest, own_distances, to_matrix
 from huddle.functions.tiles import MAX_TILED_WIDTH, Tiles, spatial_order, worth_tiling
@@ -31,8 +31,10 @@ MAX_UNCOMBINED_VALUES = 1_000_000
 
 # One block per Arrow batch lets the JVM send the next block while Python works on this one.
 _ONE_BLOCK_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
-_BLOCK_SCHEMA = StructType().add("points", "binary").add("ids", "binary").add("weights", "binary").add("group", "long")
-_SUM_SCHEMA = StructType().add("slot", "long").add("value", "double")
+
+_ARRAY_TYPES = {"points": np.float64, "ids": np.int64, "weights": np.float64}
+_PACKED_SCHEMA = StructType([StructField(name, BinaryType()) for name in _ARRAY_TYPES]).add("group", LongType())
+_SUM_SCHEMA = StructType([StructField("slot", LongType()), StructField("value", DoubleType())])
 
 
 @dataclass(eq=False)
@@ -46,15 +48,18 @@ class Block:
 
     @property
     def size(self) -> int:
+        """The number of points."""
         return self.points.shape[1]
 
     @cached_property
     def tiles(self) -> Tiles:
+        """The bounding boxes, which all models of a pass share."""
         return Tiles(self.points)
 
     def take(self, rows: np.ndarray) -> Block:
         """The block of the points with the given row numbers."""
-        ids, weights = (None if values is None else values.take(rows) for values in (self.ids, self.weights))
+        ids = None if self.ids is None else self.ids.take(rows)
+        weights = None if self.weights is None else self.weights.take(rows)
         return Block(self.points.take(rows, axis=1), ids, weights, self.group)
 
     def in_spatial_order(self) -> Block:
@@ -67,9 +72,15 @@ class Block:
         weighted.tiles = self.tiles
         return weighted
 
+    def weigh(self, values: np.ndarray) -> np.ndarray:
+        """Values that come per point, times the points' weights."""
+        return values if self.weights is None else values * self.weights
+
     def nearest(self, centroids: np.ndarray) -> np.ndarray:
         """The position of each point's nearest centroid."""
-        return self.tiles.nearest(centroids) if worth_tiling(self.points, centroids) else nearest(self.points, centroids)
+        if worth_tiling(self.points, centroids):
+            return self.tiles.nearest(centroids)
+        return nearest(self.points, centroids)
 
     def locate(self, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of each point's nearest centroid, and the squared distance to it."""
@@ -77,13 +88,12 @@ class Block:
         return positions, own_distances(self.points, centroids, positions)
 
 
-def only_group(block: Block, group: int) -> Block | None:
-    """A view that shows a model the blocks of one group."""
-    return block if block.group == group else None
-
-
 class PointBlocks:
-    """The usable rows of a DataFrame as blocks. Inside a ``with`` statement they are cached between passes."""
+    """The usable rows of a DataFrame as blocks.
+
+    Inside a ``with`` statement they are cached between passes; outside of one, each pass reads the input. The optional
+    columns are a unique integer id, a weight and an integer group, none of them null. A block holds just one group.
+    """
 
     def __init__(
         self,
@@ -96,62 +106,82 @@ class PointBlocks:
     ):
         self.spark = points.sparkSession
         self.width = width
-        wanted = [("features", "features", "array<double>"), (id_col, "id", "long")]
-        wanted += [(weight_col, "weight", "double"), (group_col, "group", "long")]
-        rows = usable(points, width).select(*[F.col(col).cast(kind).alias(name) for col, name, kind in wanted if col])
-        if group_col:
-            rows = rows.sortWithinPartitions("group")
-        pack = partial(_pack, width=width, block_rows=max(1, BLOCK_VALUES // width))
-        self._blocks = rows.mapInArrow(pack, _BLOCK_SCHEMA)
+        columns = [F.col("features").cast("array<double>").alias("features")]
+        extras = {"id": (id_col, "long"), "weight": (weight_col, "double"), "group": (group_col, "long")}
+        for name, (column, kind) in extras.items():
+            if column:
+                missing = F.raise_error(f"a usable point has a null {column}")
+                columns.append(F.coalesce(F.col(column).cast(kind), missing).alias(name))
+        rows = usable(points, width).select(*columns)
+        self._rows = rows.sortWithinPartitions("group") if group_col else rows
+        self._packed: DataFrame | None = None
         self._tasks: int | None = None
         self._cleanup = ExitStack()
 
     def __enter__(self) -> PointBlocks:
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._cleanup.callback(self._blocks.unpersist)
+        self._packed = self.to_rows(lambda blocks: map(_pack, blocks), _PACKED_SCHEMA).persist()
+        self._cleanup.callback(self._packed.unpersist)
         self._cleanup.enter_context(default_settings(self.spark, _ONE_BLOCK_PER_BATCH))
         return self
 
     def __exit__(self, *exception) -> None:
+        self._packed = None
         self._cleanup.close()
 
     def groups(self) -> list[int]:
         """The group numbers that have points, ascending."""
-        found = self._blocks.select("group").distinct()
-        return sorted(row["group"] for row in collect_small(found, "groups"))
+        source = self._rows if self._packed is None else self._packed
+        return sorted(row["group"] for row in collect_small(source.select("group").distinct(), "groups"))
 
-    def to_rows(self, columns_of: Callable[[Block], Sequence], schema: str) -> DataFrame:
-        """One pass that turns each block into rows. ``columns_of`` returns one array per column of ``schema``."""
-        width, struct = self.width, StructType.fromDDL(schema)
-        names = struct.names
-
-        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches, width):
-                yield pa.record_batch(list(columns_of(block)), names=names)
+    def to_rows(
+        self,
+        convert: Callable[[Iterator[Block]], Iterable[Sequence]],
+        schema: StructType | str,
+        groups: Collection[int] | None = None,
+    ) -> DataFrame:
+        """One pass that turns each task's blocks into rows. ``convert`` yields lists of one array per column.
 
-        return self._blocks.mapInArrow(convert, struct)
+        Cached blocks outside the range of ``groups`` are skipped.
+        """
+        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        names, width = struct.names, self.width
+        if self._packed is None:
+            source, read_blocks = self._rows, _cut_into_blocks
+        elif groups:
+            source = self._packed.where(F.col("group").between(min(groups), max(groups)))
+            read_blocks = _unpack
+        else:
+            source, read_blocks = self._packed, _unpack
+
+        def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for columns in convert(read_blocks(batches, width)):
+                yield pa.record_batch(list(columns), names=names)
+
+        return source.mapInArrow(run_task, struct)
 
     def add_up(
-        self, add_block: Callable[[Block, list[np.ndarray]], None], shapes: Sequence[tuple[int, ...]]
+        self,
+        add_block: Callable[[Block, list[np.ndarray]], None],
+        shapes: Sequence[tuple[int, ...]],
+        groups: Collection[int] | None = None,
     ) -> list[np.ndarray]:
         """One pass that sums arrays of the given shapes. ``add_block`` adds a block's share to them in place.
 
         Each task emits one partial sum. Those are combined in a shuffle, unless an earlier pass has shown that
-        there are so few tasks that fetching the partial sums is cheaper.
+        there are so few tasks that fetching the partial sums is cheaper. Slot 0 counts the tasks for that purpose.
         """
-        width = self.width
-        size = 1 + sum(int(np.prod(shape)) for shape in shapes)
+        size = 1 + sum(map(math.prod, shapes))
 
-        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sum_task(blocks: Iterator[Block]) -> Iterator[list[np.ndarray]]:
             values = np.zeros(size)
             values[0] = 1
             totals = _split(values[1:], shapes)
-            for block in _unpack(batches, width):
+            for block in blocks:
                 add_block(block, totals)
             slots = np.flatnonzero(values)
-            yield pa.record_batch([slots, values[slots]], names=["slot", "value"])
+            yield [slots, values[slots]]
 
-        sums = self._blocks.mapInArrow(sum_task, _SUM_SCHEMA)
+        sums = self.to_rows(sum_task, _SUM_SCHEMA, groups)
         if self._tasks is None or self._tasks * size > MAX_UNCOMBINED_VALUES:
             sums = sums.groupBy("slot").agg(F.sum("value").alias("value"))
         fetched = sums.toArrow()
@@ -161,11 +191,11 @@ class PointBlocks:
 
 
 def _split(values: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
-    ends = np.cumsum([np.prod(shape, dtype=np.int64) for shape in shapes])
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
     return [part.reshape(shape) for part, shape in zip(np.split(values, ends), shapes)]
 
 
-def _rebatch(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     waiting, count = [], 0
     for batch in batches:
         waiting.append(batch)
@@ -177,31 +207,30 @@ def _rebatch(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]
         yield pa.Table.from_batches(waiting)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], width: int, block_rows: int) -> Iterator[pa.RecordBatch]:
-    for table in _rebatch(batches, block_rows):
-        ids, weights, groups = (
-            table[name].to_numpy() if name in table.column_names else None for name in ("id", "weight", "group")
-        )
-        block = Block(np.hstack([to_matrix(chunk, width) for chunk in table["features"].chunks]), ids, weights)
-        if groups is None:
-            yield _encode(block, None)
+def _cut_into_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
+    for table in _gather(batches, max(1, BLOCK_VALUES // width)):
+        points = np.hstack([to_matrix(chunk, width) for chunk in table["features"].chunks])
+        extras = {name: table[name].to_numpy() for name in table.column_names if name != "features"}
+        block = Block(points, extras.get("id"), extras.get("weight"))
+        if "group" not in extras:
+            yield block.in_spatial_order()
             continue
+        groups = extras["group"]
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]):
-            yield _encode(block.take(np.arange(start, end)), groups[start])
+            yield replace(block.take(np.arange(start, end)), group=int(groups[start])).in_spatial_order()
 
 
-def _encode(block: Block, group: int | None) -> pa.RecordBatch:
-    block = block.in_spatial_order()
-    arrays = {"points": block.points, "ids": block.ids, "weights": block.weights}
-    cells = {name: pa.array([None if a is None else a.tobytes()], pa.binary()) for name, a in arrays.items()}
-    return pa.record_batch({**cells, "group": pa.array([group], pa.int64())})
+def _pack(block: Block) -> list[pa.Array]:
+    arrays = [getattr(block, name) for name in _ARRAY_TYPES]
+    cells = [pa.array([None if array is None else array.tobytes()], pa.binary()) for array in arrays]
+    return [*cells, pa.array([block.group], pa.int64())]
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
-    def decode(cell: pa.Scalar, kind: type) -> np.ndarray | None:
-        return np.frombuffer(cell.as_buffer(), kind) if cell.is_valid else None
-
     for batch in batches:
-        for points, ids, weights, group in zip(*batch.columns):
-            matrix = decode(points, np.float64).reshape(width, -1)
-            yield Block(matrix, decode(ids, np.int64), decode(weights, np.float64), group.as_py())
+        for *cells, group in zip(*batch.columns):
+            points, ids, weights = (
+                np.frombuffer(cell.as_buffer(), kind) if cell.is_valid else None
+                for cell, kind in zip(cells, _ARRAY_TYPES.values())
+            )
+            yield Block(points.reshape(width, -1), ids, weights, group.as_py())

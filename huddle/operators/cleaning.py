@@ -28,7 +28,8 @@ def classify_lines(lines: DataFrame, positions: Sequence[int] = READING_FIELDS,
     """
     if not positions or min(positions) < 0:
         raise ValueError(f"positions must be field numbers from 0, not {positions}")
-    line, needed = F.coalesce("line", F.lit("")), max(positions) + 1
+    line = F.coalesce("line", F.lit(""))
+    needed = max(positions) + 1
     values = [parse_number(F.get("_fields", position)) for position in positions]
     parsed = lines.withColumn("_fields", split_all(line, separator, needed + 1))
     parsed = parsed.withColumn("_values", F.array(*values))
@@ -57,10 +58,12 @@ def clean_lines(
 
 
 def outcome_report(classified: DataFrame, period: Column, sender_col: str, id_col: str) -> DataFrame:
-    """Account for classified lines per period and outcome: ``n``, distinct ``senders`` and the ``first_id``."""
-    per_sender = classified.groupBy(period, "outcome", sender_col).agg(F.count("*").alias("n"), F.min(id_col).alias("id"))
-    return per_sender.groupBy(per_sender.columns[0], "outcome").agg(
-        F.sum("n").alias("n"), F.count(sender_col).alias("senders"), F.min("id").alias("first_id")
+    """Account for classified lines per ``period`` and outcome: ``n``, distinct ``senders`` and the ``first_id``."""
+    return (
+        classified.groupBy(period.alias("period"), "outcome", sender_col)
+        .agg(F.count("*").alias("n"), F.min(id_col).alias("first_id"))
+        .groupBy("period", "outcome")
+        .agg(F.sum("n").alias("n"), F.count(sender_col).alias("senders"), F.min("first_id").alias("first_id"))
     )
 
 

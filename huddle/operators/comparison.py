@@ -17,26 +17,29 @@ _PAIR = ["model_a", "model_b"]
 
 
 def overlaps(
-    points: DataFrame, models: Mapping[Hashable, Centroids], pairs: Sequence[tuple[Hashable, Hashable]]
+    points: DataFrame, models: Mapping[Hashable, Centroids], pairs: Sequence[tuple[Hashable, Hashable]], key_type: str
 ) -> DataFrame:
     """For each pair ``model_a``, ``model_b``: the ``n`` points that ``cluster_a`` and ``cluster_b`` share, if any."""
+    cell_schema = f"model_a {key_type}, model_b {key_type}, cluster_a bigint, cluster_b bigint"
+    if not pairs:
+        return small_table(points.sparkSession, [], f"{cell_schema}, n bigint")
     prefixes = {name: f"model{number}_" for number, name in enumerate(models)}
+    labels = {name: f"{prefix}cluster_id" for name, prefix in prefixes.items()}
+    cells = [F.struct(F.lit(a), F.lit(b), labels[a], labels[b]).cast(f"struct<{cell_schema}>") for a, b in pairs]
     rows = usable(points, common_width(models.values())).select("features")
-    labelled = with_labels(rows, {prefixes[name]: model for name, model in models.items()})
-    counts = labelled.groupBy(*[f"{prefix}cluster_id" for prefix in prefixes.values()]).agg(F.count("*").alias("n"))
-
-    def cell(a: Hashable, b: Hashable) -> Column:
-        clusters = [F.col(f"{prefixes[a]}cluster_id").alias("cluster_a"), F.col(f"{prefixes[b]}cluster_id").alias("cluster_b")]
-        return F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), *clusters)
-
-    first = next(iter(models))
-    cells = counts.select(F.inline(F.array(*[cell(a, b) for a, b in pairs or [(first, first)]])), "n")
-    return cells.where(F.lit(bool(pairs))).groupBy(*_PAIR, "cluster_a", "cluster_b").agg(F.sum("n").alias("n"))
+    return (
+        with_labels(rows, {prefixes[name]: model for name, model in models.items()})
+        .groupBy(*labels.values())
+        .agg(F.count("*").alias("n"))
+        .select(F.inline(F.array(*cells)), "n")
+        .groupBy(*_PAIR, "cluster_a", "cluster_b")
+        .agg(F.sum("n").alias("n"))
+    )
 
 
 def flows(points: DataFrame, models: Mapping[int, Centroids]) -> DataFrame:
     """Where the points of each cluster under ``k`` go under k+1: ``n`` of them, a ``share`` of the cluster."""
-    shared = overlaps(points, models, [(k, k + 1) for k in models if k + 1 in models])
+    shared = overlaps(points, models, [(k, k + 1) for k in models if k + 1 in models], "int")
     return shared.select(
         F.col("model_a").alias("k"),
         F.col("cluster_a").alias("from_cluster_id"),
@@ -52,9 +55,12 @@ def agreement(points: DataFrame, models: Mapping[str, Centroids]) -> DataFrame:
     The mutual information is normalized by the mean of the two entropies. A score whose denominator is 0 is 1.
     """
     pairs = list(combinations(sorted(models), 2))
-    cells = overlaps(points, models, pairs).repartition(*_PAIR)
     margins = {"size_a": ["cluster_a"], "size_b": ["cluster_b"], "total": []}
-    cells = cells.withColumns({name: F.sum("n").over(Window.partitionBy(*_PAIR, *by)) for name, by in margins.items()})
+    cells = (
+        overlaps(points, models, pairs, "string")
+        .repartition(*_PAIR)
+        .withColumns({name: F.sum("n").over(Window.partitionBy(*_PAIR, *by)) for name, by in margins.items()})
+    )
     n, total = F.col("n").cast("double"), F.col("total")
 
     def pairs_within(size: str) -> Column:
@@ -63,14 +69,13 @@ def agreement(points: DataFrame, models: Mapping[str, Centroids]) -> DataFrame:
     def entropy(size: str) -> Column:
         return F.sum(n / total * F.log(total / F.col(size)))
 
-    expected = pairs_within("size_a") * F.try_divide(pairs_within("size_b"), pairs_within("total"))
-    rand = F.try_divide(pairs_within("n") - expected, (pairs_within("size_a") + pairs_within("size_b")) / 2 - expected)
+    by_chance = pairs_within("size_a") * F.try_divide(pairs_within("size_b"), pairs_within("total"))
+    at_best = (pairs_within("size_a") + pairs_within("size_b")) / 2
     entropies = entropy("size_a") + entropy("size_b")
     scores = cells.groupBy(*_PAIR).agg(
-        F.max("total").alias("points"),
-        rand.alias("adjusted_rand"),
+        F.max("total").alias("n"),
+        F.try_divide(pairs_within("n") - by_chance, at_best - by_chance).alias("adjusted_rand"),
         F.try_divide(entropies - entropy("n"), entropies / 2).alias("nmi"),
     )
     every_pair = small_table(points.sparkSession, pairs, "model_a string, model_b string")
-    scored = every_pair.join(scores, _PAIR, "left").withColumnRenamed("points", "n")
-    return scored.fillna({"n": 0, "adjusted_rand": 1.0, "nmi": 1.0})
+    return every_pair.join(scores, _PAIR, "left").fillna({"n": 0, "adjusted_rand": 1.0, "nmi": 1.0})

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from huddle.centroids import Centroids
+from huddle.centroids import MAX_MODEL_VALUES, Centroids
 from huddle.functions.draws import DEFAULT_SEED, draw_order
 from huddle.functions.geometry import first_least, sums_by_position, to_matrix, to_vectors
-from huddle.operators.blocks import PointBlocks, only_group
+from huddle.operators.blocks import PointBlocks
 from huddle.operators.lloyd import StopRule, converge
 from huddle.operators.points import usable
-from huddle.runtime import SMALL_TABLE_ROWS, broadcast_if_small, scratch_folder, small_table
+from huddle.operators.seeding import require_valid_k
+from huddle.runtime import SMALL_TABLE_ROWS, broadcast_if_small, materialize, small_table
 
-MAX_VALUES_PER_TASK = 1_500_000
+MAX_VALUES_PER_GROUP = 1_500_000
 
-_GROUPS_PER_WAVE = 2000
+_VALUES_PER_TASK = 6_000_000
+_VALUES_PER_BUCKET = 100_000
+_DRAWS_PER_START = 100
 
 
 def with_equal_group_weights(
@@ -43,6 +46,16 @@ def with_equal_group_weights(
     return heavy.unionByName(rows.join(known, same_group, "left_anti").withColumn("weight", counted_here))
 
 
+@dataclass(frozen=True)
+class _Settings:
+    width: int
+    k: int
+    stop: StopRule
+    tie: float
+    max_group_rows: int
+    schema: StructType
+
+
 def fit_per_group(
     points: DataFrame,
     width: int,
@@ -54,7 +67,7 @@ def fit_per_group(
     tie: float = 1e-9,
     seed: int = DEFAULT_SEED,
     max_group_rows: int | None = None,
-    groups_per_wave: int = _GROUPS_PER_WAVE,
+    groups_per_wave: int | None = None,
 ) -> DataFrame:
     """Fit an independent model for every non-null group, until an iteration repeats the memberships of the last.
 
@@ -62,87 +75,105 @@ def fit_per_group(
     group and ``cluster_id``, with the ``centroid`` and its ``n`` members.
 
     Groups of up to ``max_group_rows`` are shuffled once and fitted many at a time inside tasks. Larger ones stay
-    spread over the cluster and share distributed iterations, ``groups_per_wave`` at a time. Both give the same model.
+    spread over the cluster and share distributed iterations, in waves of as many models as can be sent to a task.
+    Both ways give the same model.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-    spark, stop = points.sparkSession, StopRule(0, max_iterations, watch="switched")
-    limit = max_group_rows or max(1, MAX_VALUES_PER_TASK // width)
-    rows = usable(points, width).where(F.isnotnull(group_col))
-    rows = rows.select(
+    require_valid_k(k, width)
+    rows = usable(points.where(F.isnotnull(group_col)), width).select(
         F.col(group_col).alias("key"),
-        F.unhex(draw_order(id_col, seed)).alias("draw"),
+        draw_order(id_col, seed).alias("draw"),
         F.col("features").cast("array<double>").alias("features"),
     )
-    schema = StructType([rows.schema["key"], *StructType.fromDDL("cluster_id long, centroid array<double>, n long")])
+    settings = _Settings(
+        width=width,
+        k=k,
+        stop=StopRule(0, max_iterations, watch="switched"),
+        tie=tie,
+        max_group_rows=max_group_rows or max(1, MAX_VALUES_PER_GROUP // width),
+        schema=StructType([rows.schema["key"], *StructType.fromDDL("cluster_id long, centroid array<double>, n long")]),
+    )
     sizes = rows.groupBy("key").count()
-    is_heavy = F.col("count") > limit
-    light_rows, heavy_groups = sizes.agg(F.sum(F.when(~is_heavy, F.col("count"))), F.count_if(is_heavy)).first()
-
-    heavy = broadcast_if_small(sizes.where(is_heavy).select("key")) if heavy_groups else None
-    light = rows.join(heavy, "key", "left_anti") if heavy_groups else rows
-    tasks = max(spark.sparkContext.defaultParallelism, (light_rows or 0) * width // (4 * MAX_VALUES_PER_TASK))
-    buckets = max(4 * tasks, (light_rows or 0) * width * 16 // MAX_VALUES_PER_TASK)
-    bucketed = light.withColumn("bucket", F.pmod(F.xxhash64("key"), buckets)).repartition(tasks, "bucket")
-
-    def fit_bucket(table: pa.Table) -> pa.Table:
-        return _fit_small_groups(table, width, k, max_iterations, tie)
-
-    models = bucketed.groupBy("bucket").applyInArrow(fit_bucket, schema)
-    if heavy_groups:
-        folder, waiting = scratch_folder(spark, "group-models"), heavy
-        for _ in range(0, heavy_groups, groups_per_wave):
-            keys = [key for (key,) in waiting.orderBy("key").limit(groups_per_wave).collect()]
-            _fit_large_groups(rows, keys, width, k, stop, tie, schema).write.mode("append").parquet(folder)
-            waiting = heavy.where(F.col("key") > keys[-1])
-        models = models.unionByName(spark.read.schema(schema).parquet(folder))
+    is_large = F.col("count") > settings.max_group_rows
+    small_rows, large_groups = sizes.agg(F.sum(F.when(~is_large, F.col("count"))), F.count_if(is_large)).first()
+    if not large_groups:
+        return _fit_small_groups(rows, small_rows or 0, settings).withColumnRenamed("key", group_col)
+
+    large = waiting = broadcast_if_small(sizes.where(is_large).select("key"))
+    models = _fit_small_groups(rows.join(large, "key", "left_anti"), small_rows or 0, settings)
+    wave = groups_per_wave or max(1, min(SMALL_TABLE_ROWS, MAX_MODEL_VALUES // width) // k)
+    for _ in range(0, large_groups, wave):
+        keys = waiting.orderBy("key").limit(wave).toArrow()["key"].to_pylist()
+        models = models.unionByName(materialize(_fit_large_groups(rows, keys, settings)))
+        waiting = large.where(F.col("key") > keys[-1])
     return models.withColumnRenamed("key", group_col)
 
 
-def _fit_large_groups(
-    rows: DataFrame, keys: list, width: int, k: int, stop: StopRule, tie: float, schema: StructType
-) -> DataFrame:
+def _fit_large_groups(rows: DataFrame, keys: list, settings: _Settings) -> DataFrame:
     spark = rows.sparkSession
-    numbers = small_table(spark, enumerate(keys), StructType().add("number", "long").add(schema["key"]))
-    members = rows.join(F.broadcast(numbers), "key")
-    vectors = members.groupBy("number", F.col("features").alias("centroid")).agg(F.min("draw").alias("draw"))
-    placed = vectors.withColumn("place", F.row_number().over(Window.partitionBy("number").orderBy("draw")))
-    firsts = placed.where(F.col("place") <= k).withColumn("cluster_id", F.col("place") - 1)
-    starts = Centroids.sets_from_table(firsts, "number")
-    with PointBlocks(members, width, group_col="number") as blocks:
-        views = {number: partial(only_group, group=number) for number in starts}
-        fits = converge(blocks, starts, stop, views=views, tie=tie)
+    numbers = small_table(spark, enumerate(keys), StructType([StructField("number", LongType()), rows.schema["key"]]))
+    # The earliest few draws of a group nearly always hold its starts. Only where they do not are all rows searched.
+    early_share = _DRAWS_PER_START * settings.k / settings.max_group_rows
+    early_draws = rows.where(F.col("draw") < f"{min(int(early_share * 16**8), 16**8 - 1):08x}")
+    starts = _first_distinct_vectors(early_draws, numbers, settings.k)
+    complete = [(number,) for number, start in starts.items() if len(start) == settings.k]
+    if len(complete) < len(keys):
+        others = numbers.join(small_table(spark, complete, "number long"), "number", "left_anti")
+        starts |= _first_distinct_vectors(rows, others, settings.k)
+
+    with PointBlocks(rows.join(F.broadcast(numbers), "key"), settings.width, group_col="number") as blocks:
+        fits = converge(blocks, starts, settings.stop, by_group=True, tie=settings.tie)
     models = [
         (keys[number], *cluster)
         for number, fit in fits.items()
         for cluster in zip(fit.centroids.ids, fit.centroids.vectors, fit.sizes)
     ]
-    return small_table(spark, models, schema).coalesce(1)
+    return small_table(spark, models, settings.schema)
+
+
+def _first_distinct_vectors(rows: DataFrame, numbers: DataFrame, k: int) -> dict[int, Centroids]:
+    vectors = rows.join(F.broadcast(numbers), "key").groupBy("number", "features").agg(F.min("draw").alias("draw"))
+    placed = vectors.withColumn("place", F.row_number().over(Window.partitionBy("number").orderBy("draw")))
+    firsts = placed.where(F.col("place") <= k).selectExpr("number", "place - 1 AS cluster_id", "features AS centroid")
+    return Centroids.sets_from_table(firsts, "number")
+
+
+def _fit_small_groups(rows: DataFrame, row_count: int, settings: _Settings) -> DataFrame:
+    """Groups are hashed into buckets, so that one call into Python serves hundreds of tiny ones."""
+    values = row_count * settings.width
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, values // _VALUES_PER_TASK)
+    buckets = max(4 * tasks, values // _VALUES_PER_BUCKET)
+    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("key"), buckets)).repartition(tasks, "bucket")
+    return bucketed.groupBy("bucket").applyInArrow(lambda table: _fit_bucket(table, settings), settings.schema)
 
 
-def _fit_small_groups(table: pa.Table, width: int, k: int, max_iterations: int, tie: float) -> pa.Table:
+def _fit_bucket(table: pa.Table, settings: _Settings) -> pa.Table:
     """Fit all groups of one bucket side by side. A slot is a group's number times k, plus a cluster id."""
-    table = table.sort_by([("key", "ascending"), ("draw", "ascending")])
+    k = settings.k
+    table = table.combine_chunks().sort_by([("key", "ascending"), ("draw", "ascending")])
     keys = table["key"].combine_chunks().dictionary_encode()
-    points, groups = to_matrix(table["features"].combine_chunks(), width), keys.indices.to_numpy().astype(np.intp)
-    centroids = _first_distinct(points, groups, k)
+    groups = keys.indices.to_numpy().astype(np.intp)
+    points = to_matrix(table["features"].combine_chunks(), settings.width)
+    centroids = _starts_in_slots(points, groups, k)
     used = np.flatnonzero(np.isfinite(centroids[0]))
-    sizes, previous = np.zeros(centroids.shape[1], np.int64), np.full(len(groups), -1)
-    for _ in range(max_iterations):
+    sizes = np.zeros(centroids.shape[1], np.int64)
+    previous_slots = np.full(len(groups), -1)
+    for _ in range(settings.stop.max_iterations):
         distances = [np.square(points - centroids.take(groups * k + j, axis=1)).sum(axis=0) for j in range(k)]
-        slots = groups * k + first_least(np.array(distances), tie)
+        slots = groups * k + first_least(np.array(distances), settings.tie)
         counts = np.bincount(slots, minlength=len(sizes))
         np.divide(sums_by_position(points, slots, len(sizes)).T, counts, out=centroids, where=counts > 0)
         np.copyto(sizes, counts, where=counts.reshape(-1, k).any(axis=1).repeat(k))
-        unsettled = np.flatnonzero(np.bincount(groups, slots != previous)[groups])
+        unsettled = np.flatnonzero(np.bincount(groups, slots != previous_slots)[groups])
         if not len(unsettled):
             break
-        points, groups, previous = points.take(unsettled, axis=1), groups[unsettled], slots[unsettled]
+        points = points.take(unsettled, axis=1)
+        groups = groups[unsettled]
+        previous_slots = slots[unsettled]
     columns = [keys.dictionary.take(used // k), used % k, to_vectors(centroids[:, used]), sizes[used]]
-    return pa.table(columns, names=["key", "cluster_id", "centroid", "n"])
+    return pa.table(columns, names=settings.schema.names)
 
 
-def _first_distinct(points: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
+def _starts_in_slots(points: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
     """A width x slots matrix of each group's first k distinct vectors. Slots left over lie at infinity."""
     centroids = np.full((len(points), (groups[-1] + 1) * k), np.inf)
     for j in range(k):

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from huddle.centroids import MAX_MODEL_VALUES, Centroids
 from huddle.functions.columns import most_frequent
 from huddle.functions.vectors import mean_from_sum, vector_sum
 from huddle.operators.assignment import assign_from_table, members
-from huddle.operators.ordering import with_row_numbers
 from huddle.operators.points import usable
-from huddle.runtime import SMALL_TABLE_ROWS, broadcast_if_small, small_table
+from huddle.runtime import SMALL_TABLE_ROWS, broadcast_if_small, materialize, small_table
 
 
 def label_purity(points: DataFrame, centroids: Centroids, label_col: str) -> DataFrame:
-    """Per cluster with labelled members: ``n_labelled``, their most frequent ``top_label`` and its share, ``purity``."""
+    """Per cluster with labelled members: ``n_labelled``, the most frequent ``top_label`` and its share, ``purity``."""
     counts = members(points.where(F.isnotnull(label_col)), centroids).groupBy("cluster_id", label_col).count()
     return counts.groupBy("cluster_id").agg(
         F.sum("count").alias("n_labelled"),
@@ -27,22 +27,22 @@ def label_purity(points: DataFrame, centroids: Centroids, label_col: str) -> Dat
 def learn_label_centroids(points: DataFrame, width: int, label_col: str, few_labels: int | None = None) -> DataFrame:
     """One row per non-null ``label``: the ``centroid`` of its ``n`` usable rows, and a ``cluster_id`` in label order.
 
-    Up to ``few_labels`` are numbered on the spot, and more than that by a distributed sort.
+    Up to ``few_labels`` are numbered on the spot, and more than that by a distributed sort, with gaps.
     """
     few_labels = few_labels or min(SMALL_TABLE_ROWS, MAX_MODEL_VALUES // width)
-    sums = (
+    means = (
         usable(points.where(F.isnotnull(label_col)), width)
         .groupBy(F.col(label_col).alias("label"))
         .agg(F.count("*").alias("n"), vector_sum("features", width).alias("total"))
+        .select("label", mean_from_sum("total", F.col("n")).alias("centroid"), "n")
     )
-    means = sums.select("label", mean_from_sum("total", F.col("n")).alias("centroid"), "n")
     fetched = means.limit(few_labels + 1).toArrow()
     if fetched.num_rows == 0:
         raise ValueError(f"no usable row has a {label_col}")
     if fetched.num_rows > few_labels:
-        return with_row_numbers(means.withColumn("all", F.lit(0)), ["all"], ["label"], "cluster_id").drop("all")
+        return materialize(means.orderBy("label").withColumn("cluster_id", F.monotonically_increasing_id()))
     rows = [(*row.values(), place) for place, row in enumerate(fetched.sort_by("label").to_pylist())]
-    return small_table(points.sparkSession, rows, means.withColumn("cluster_id", F.col("n")).schema)
+    return small_table(points.sparkSession, rows, StructType([*means.schema, StructField("cluster_id", LongType())]))
 
 
 def classify(points: DataFrame, width: int, label_centroids: DataFrame) -> DataFrame:

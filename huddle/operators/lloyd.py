@@ -90,18 +90,24 @@ def iterate(
     trace: bool = False,
     on_empty: Literal["keep", "error"] = "keep",
     views: Mapping[Hashable, View] | None = None,
+    by_group: bool = False,
     tie: float = 0.0,
 ) -> Iterator[dict[Hashable, Fit]]:
-    """Yield the state of all fits after each pass. A finished fit stays as it is and costs nothing more."""
+    """Yield the state of all fits after each pass. A finished fit stays as it is and costs nothing more.
+
+    ``trace`` measures each iteration's error and switched points, and ``on_empty`` decides whether a cluster without
+    members keeps its centroid. The other options are those of ``tally``.
+    """
     if on_empty not in ("keep", "error"):
         raise ValueError(f"on_empty must be 'keep' or 'error', not {on_empty!r}")
     fits = dict(fits)
+    counts_switches = trace or stop.watch == "switched"
     while running := {key: fit for key, fit in fits.items() if not stop.finished(fit)}:
         models = {key: fit.centroids for key, fit in running.items()}
-        earlier = {key: fit.previous for key, fit in running.items()} if trace or stop.watch == "switched" else None
-        for key, found in tally(blocks, models, with_sse=trace, earlier=earlier, views=views, tie=tie).items():
-            if views is None:
-                require_points(found.n.sum())
+        earlier = {key: fit.previous for key, fit in running.items() if fit.steps and counts_switches}
+        tallies = tally(blocks, models, with_sse=trace, earlier=earlier, views=views, by_group=by_group, tie=tie)
+        for key, found in tallies.items():
+            require_points(found.n.sum())
             if on_empty == "error" and not found.n.all():
                 cluster = models[key].ids[found.n.argmin()]
                 raise ValueError(f"cluster {cluster} of model {key} is empty in iteration {len(fits[key].steps)}")

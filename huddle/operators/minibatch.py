@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.centroids import Centroids
+from huddle.centroids import MAX_MODEL_VALUES, Centroids
 from huddle.functions.draws import DEFAULT_SEED, uniform
-from huddle.operators.blocks import Block, PointBlocks
+from huddle.functions.geometry import to_matrix, to_vectors
+from huddle.operators.blocks import BLOCK_VALUES, Block, PointBlocks
 from huddle.operators.kmeans import Clustering
 from huddle.operators.lloyd import Fit, StopRule
 from huddle.operators.points import require_points, usable
-from huddle.operators.seeding import as_centroids
-from huddle.operators.summaries import sample_by_distance, search_centroids
+from huddle.operators.seeding import require_valid_k
+from huddle.operators.summaries import search_centroids
 from huddle.operators.tallies import tally
 
 _SEEDING_ROWS_PER_CLUSTER = 100
@@ -37,24 +39,37 @@ def minibatch_fit(
     The table is scanned three times: to count it, to draw the pool that the batches come from, and to measure.
     ``tries`` starts learn from the same batches, and the one with the least error on all points is returned.
     """
+    require_valid_k(k, width)
     count = usable(points, width).count()
     require_points(count)
     pool_rows = min(count, batch_rows * batches)
-    chance = F.xxhash64(id_col, F.lit(seed)) / 2.0**64 + 0.5
-    with PointBlocks(points.where(chance <= pool_rows / count), width, id_col=id_col) as pool:
-        sample = as_centroids(sample_by_distance(pool, [], _SEEDING_ROWS_PER_CLUSTER * k, seed)).vectors
-        starts = [search_centroids(sample.T, np.ones(len(sample)), k, seed + t, restarts=1) for t in range(tries)]
-        fits = [Fit.starting_at(Centroids.of(start)) for start in starts]
+    in_pool = F.xxhash64(id_col, F.lit(seed)) / 2.0**64 + 0.5 <= pool_rows / count
+    drawn = points.where(in_pool).repartition(math.ceil(pool_rows * width / (4 * BLOCK_VALUES)), id_col)
+    with PointBlocks(drawn, width, id_col=id_col) as pool:
+        fits = {number: Fit.starting_at(start) for number, start in enumerate(_starts(pool, pool_rows, k, tries, seed))}
         seen = np.zeros((tries, k))
-        for number in range(batches):
-            batch = partial(_random_share, share=batch_rows / pool_rows, stream=(seed, number, 1))
-            models = {t: fit.centroids for t, fit in enumerate(fits)}
-            for t, found in tally(pool, models, with_sse=False, views=dict.fromkeys(models, batch)).items():
-                fits[t] = fits[t].advance(found, found.blended_means(models[t], seen[t]))
-                seen[t] += found.n
-    measured = tally(PointBlocks(points, width), {t: fit.centroids for t, fit in enumerate(fits)})
-    best = min(measured, key=lambda t: np.float32(measured[t].sse.sum()))
-    return Clustering(points.sparkSession, {k: fits[best]}, {k: measured[best]}, StopRule(max_iterations=batches))
+        for batch in range(batches):
+            view = partial(_random_share, share=batch_rows / pool_rows, stream=(seed, batch))
+            models = {number: fit.centroids for number, fit in fits.items()}
+            for number, found in tally(pool, models, with_sse=False, views=dict.fromkeys(models, view)).items():
+                fits[number] = fits[number].advance(found, found.means(models[number], prior=seen[number]))
+                seen[number] += found.n
+    stop = StopRule(max_iterations=batches)
+    measured = tally(PointBlocks(points, width), {number: fit.centroids for number, fit in fits.items()})
+    best = Clustering(points.sparkSession, fits, measured, stop).best()
+    return Clustering(points.sparkSession, {k: fits[best]}, {k: measured[best]}, stop)
+
+
+def _starts(pool: PointBlocks, pool_rows: int, k: int, tries: int, seed: int) -> list[Centroids]:
+    """Different k-means++ starts from one sample of the pool, whose size depends on k alone."""
+    share = min(_SEEDING_ROWS_PER_CLUSTER * k, MAX_MODEL_VALUES // pool.width) / pool_rows
+    sampled = pool.to_rows(
+        lambda blocks: ([to_vectors(_random_share(block, share, (seed,)).points)] for block in blocks),
+        "features array<double>",
+    )
+    sample = to_matrix(sampled.toArrow()["features"].combine_chunks(), pool.width)
+    vectors, copies = np.unique(sample, axis=1, return_counts=True)
+    return [Centroids.of(search_centroids(vectors, copies, k, seed + number, restarts=1)) for number in range(tries)]
 
 
 def _random_share(block: Block, share: float, stream: tuple[int, ...]) -> Block:

@@ -60,14 +60,16 @@ def profile_points(points: DataFrame, width: int) -> DataFrame:
     ``median`` and ``p99``, and the ``variance_share``, which tells how much the coordinate weighs in distances.
     """
     rows = usable(points, width)
-    variance = F.col("stddev") * F.col("stddev")
+    stats = coordinate_stats(rows, width)
+    measured = stats.toArrow()
+    total_variance = sum(deviation * deviation for deviation in measured["stddev"].drop_null().to_pylist())
     overall = {
         "n_skipped": F.lit(points.count()) - F.col("n"),
         "distinct_vectors": F.lit(count_distinct_points(points, width)).cast("long"),
-        "variance_share": F.try_divide(variance, F.sum(variance).over(Window.partitionBy("n"))),
+        "variance_share": F.try_divide(F.col("stddev") * F.col("stddev"), F.lit(float(total_variance))),
     }
     ranks = coordinate_percentiles(rows, {"median": 50, "p99": 99})
-    return coordinate_stats(rows, width).withColumns(overall).join(ranks, "dim", "left")
+    return points.sparkSession.createDataFrame(measured, stats.schema).withColumns(overall).join(ranks, "dim", "left")
 
 
 def count_distinct_points(points: DataFrame, width: int) -> int:
@@ -77,7 +79,8 @@ def count_distinct_points(points: DataFrame, width: int) -> int:
 
 def profile_clusters(points: DataFrame, centroids: Centroids) -> DataFrame:
     """``coordinate_stats`` and the exact ``median`` per ``cluster_id`` and ``dim``. Empty clusters have ``n`` 0."""
-    labelled, keys = members(points.select("features"), centroids), ["cluster_id", "dim"]
+    labelled = members(points.select("features"), centroids)
+    keys = ["cluster_id", "dim"]
     dims = F.explode(F.lit(list(range(centroids.width)))).alias("dim")
     return (
         centroids.to_table(points.sparkSession)
@@ -134,11 +137,11 @@ def drift(points: DataFrame, centroids: Centroids, period: Column) -> DataFrame:
     periods = stats.groupBy("period").agg(
         F.sum("n").alias("total"), F.map_from_entries(F.collect_list(figures)).alias("by_cluster")
     )
-    grid = periods.withColumn("cluster_id", F.explode(F.lit(centroids.ids)))
-    grid = grid.select("period", "total", "cluster_id", F.try_element_at("by_cluster", F.col("cluster_id")).alias("own"))
     n = F.coalesce("own.n", F.lit(0))
     return (
-        grid.join(F.broadcast(centroids.to_table(points.sparkSession)), "cluster_id")
+        periods.withColumn("cluster_id", F.explode(F.lit(centroids.ids)))
+        .withColumn("own", F.try_element_at("by_cluster", F.col("cluster_id")))
+        .join(F.broadcast(centroids.to_table(points.sparkSession)), "cluster_id")
         .select(
             "period",
             "cluster_id",

@@ -37,7 +37,8 @@ def measure_shapes(blocks: PointBlocks, models: Mapping[Hashable, Centroids]) ->
             squares = np.einsum("ij,ij->j", offsets, offsets)
             total += sums_by_position([squares, np.sqrt(squares), *offsets], positions, len(means))
 
-    shapes, spreads = {}, blocks.add_up(add_block, [(len(model), 2 + blocks.width) for model in models.values()])
+    shapes = {}
+    spreads = blocks.add_up(add_block, [(len(model), 2 + blocks.width) for model in models.values()])
     for key, (_, means), spread in zip(models, plans, spreads):
         used = np.flatnonzero(tallies[key].n)
         n = tallies[key].n[used]
@@ -54,7 +55,9 @@ def validity_scores(blocks: PointBlocks, models: Mapping[Hashable, Centroids], k
     """
     rows = []
     for name, shapes in measure_shapes(blocks, models).items():
-        count, points, within = len(shapes.n), shapes.n.sum(), float(shapes.within_ss.sum())
+        count = len(shapes.n)
+        points = shapes.n.sum()
+        within = float(shapes.within_ss.sum())
         between, ratio, overlap = 0.0, None, None
         if count > 1:
             between = float(shapes.n @ np.square(shapes.means - shapes.n @ shapes.means / points).sum(axis=1))

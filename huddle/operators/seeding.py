@@ -11,24 +11,20 @@ from pyspark.sql import functions as F
 
 from huddle.centroids import MAX_MODEL_VALUES, Centroids
 from huddle.functions.draws import DEFAULT_SEED, draw_order
-from huddle.functions.geometry import all_distances, to_vectors
-from huddle.operators.blocks import Block, PointBlocks
-from huddle.operators.points import require_points, usable
+from huddle.operators.points import usable
 from huddle.operators.profiles import measure_coordinates
-from huddle.operators.tallies import tally
 from huddle.runtime import small_table
 
 _HASH_BUCKETS = 1 << 16
 _SPARE_DRAWS = 4
-_FARTHEST_PER_PASS = 2048
 
 
 class Seed(NamedTuple):
-    """A chosen point. ``sq_dist`` is its squared distance to the centroids that were there before, if that counts."""
+    """A chosen point, with its id if it has one and the score that it was chosen by, if any."""
 
     id: int | None
     features: list[float]
-    sq_dist: float | None = None
+    score: float | None = None
 
 
 def as_centroids(seeds: list[Seed], first_id: int = 0) -> Centroids:
@@ -42,8 +38,8 @@ def nested_starts(seeds: list[Seed], ks: Iterable[int], first_id: int = 0) -> di
 
 
 def seed_table(spark: SparkSession, seeds: list[Seed], id_col: str) -> DataFrame:
-    """Seeds as a table of ``cluster_id`` (their place, from 0), the id, ``features`` and ``sq_dist``."""
-    schema = f"cluster_id bigint, {id_col} bigint, features array<double>, sq_dist double"
+    """Seeds as a table of ``cluster_id`` (their place, from 0), the id, ``features`` and ``score``."""
+    schema = f"cluster_id bigint, {id_col} bigint, features array<double>, score double"
     return small_table(spark, [(place, *seed) for place, seed in enumerate(seeds)], schema)
 
 
@@ -52,7 +48,7 @@ def draw_rows(points: DataFrame, width: int, k: int, id_col: str | None = None,
 
     With a unique ``id_col`` that takes one scan, and without one two.
     """
-    _check_k(k, width)
+    require_valid_k(k, width)
     seeds = _draw(usable(points, width), k, id_col, seed)
     if len(seeds) < k:
         raise ValueError(f"k={k} is more than the {len(seeds)} usable points")
@@ -66,7 +62,7 @@ def draw_distinct(
 
     A few spare rows are drawn at once. Only if repeats use them up is there another draw, among the other vectors.
     """
-    _check_k(k, width)
+    require_valid_k(k, width)
     found: dict[tuple, Seed] = {}
     rows = rest = usable(points, width)
     while True:
@@ -83,59 +79,13 @@ def draw_distinct(
 
 def along_diagonal(points: DataFrame, width: int, k: int) -> Centroids:
     """k starts at even steps between the corners of the usable points' bounding box, which needs no ids."""
-    _check_k(k, width)
+    require_valid_k(k, width)
     low, high = measure_coordinates(points, width, "min_value", "max_value")
     return Centroids.of([low + (high - low) * (place + 0.5) / k for place in range(k)])
 
 
-def farthest_points(blocks: PointBlocks, centroids: np.ndarray, count: int) -> list[Seed]:
-    """The ``count`` distinct vectors farthest from their nearest centroid, each with its lowest id, farthest first."""
-
-    def farthest_in(block: Block) -> list:
-        distances = block.locate(centroids)[1]
-        rows = np.flatnonzero(distances >= np.unique(distances)[-count:][0])
-        rows = rows[np.lexsort((block.ids[rows], -distances[rows]))]
-        firsts = np.unique(block.points[:, rows].T, axis=0, return_index=True)[1]
-        rows = rows[np.sort(firsts)[:count]]
-        return [block.ids[rows], to_vectors(block.points[:, rows]), distances[rows]]
-
-    candidates = blocks.to_rows(farthest_in, "id long, features array<double>, sq_dist double")
-    distinct = candidates.groupBy("features", "sq_dist").agg(F.min("id").alias("id"))
-    return [Seed(**row) for row in distinct.orderBy(F.desc("sq_dist"), "id").limit(count).toArrow().to_pylist()]
-
-
-def farthest_first(points: DataFrame, width: int, k: int, id_col: str) -> list[Seed]:
-    """Up to k seeds without randomness: the point farthest from the mean, then always the one farthest from them all.
-
-    Gaps only shrink. So a pass fetches a short list of the farthest points, and seeds are taken from it for as long
-    as one of them is still farther than anything that the list left out.
-    """
-    _check_k(k, width)
-    with PointBlocks(points, width, id_col=id_col) as blocks:
-        origin = Centroids.of([[0.0] * width])
-        overall = tally(blocks, {1: origin}, with_sse=False)[1]
-        require_points(overall.n.sum())
-        seeds = [farthest_points(blocks, overall.means(origin), 1)[0]._replace(sq_dist=None)]
-        while len(seeds) < k:
-            listed = farthest_points(blocks, as_centroids(seeds).vectors, _FARTHEST_PER_PASS)
-            if listed[0].sq_dist == 0:
-                break
-            unlisted_gap = listed[-1].sq_dist if len(listed) == _FARTHEST_PER_PASS else 0.0
-            seeds += _take_farthest(sorted(listed), k - len(seeds), unlisted_gap)
-    return seeds
-
-
-def _take_farthest(listed: list[Seed], wanted: int, unlisted_gap: float) -> list[Seed]:
-    vectors, gaps = np.array([seed.features for seed in listed]), np.array([seed.sq_dist for seed in listed])
-    taken = []
-    while len(taken) < wanted and (not taken or gaps.max() > unlisted_gap):
-        best = gaps.argmax()
-        taken.append(listed[best]._replace(sq_dist=float(gaps[best])))
-        gaps = np.minimum(gaps, all_distances(vectors.T, vectors[None, best])[0])
-    return taken
-
-
-def _check_k(k: int, width: int) -> None:
+def require_valid_k(k: int, width: int) -> None:
+    """Refuse a k below 1, and one whose model would be too large to send to a task."""
     if not 1 <= k <= MAX_MODEL_VALUES // width:
         raise ValueError(f"k must be between 1 and {MAX_MODEL_VALUES // width:,}, not {k}")
 
@@ -157,9 +107,14 @@ def _draw_by_rank(rows: DataFrame, count: int, seed: int) -> list[Seed]:
         return []
     ranks = np.random.default_rng(seed % 2**64).choice(ends[-1], min(count, ends[-1]), replace=False)
     holders = np.searchsorted(ends, ranks, side="right")
-    buckets, offsets = sizes["bucket"].to_numpy()[holders], ends[holders] - ranks
-    wanted = small_table(rows.sparkSession, zip(range(count), buckets, offsets), "place int, bucket long, offset long")
-    copies = hashed.join(F.broadcast(wanted), "bucket", "left_semi").groupBy("bucket", "features").count()
-    spans = copies.withColumn("end", F.sum("count").over(Window.partitionBy("bucket").orderBy("features")))
-    hits = spans.join(F.broadcast(wanted), "bucket").where("offset > `end` - count AND offset <= `end`")
+    places = zip(range(count), sizes["bucket"].to_numpy()[holders], ends[holders] - ranks)
+    wanted = F.broadcast(small_table(rows.sparkSession, places, "place int, bucket long, rank long"))
+    hits = (
+        hashed.join(wanted, "bucket", "left_semi")
+        .groupBy("bucket", "features")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("last_rank", F.sum("copies").over(Window.partitionBy("bucket").orderBy("features")))
+        .join(wanted, "bucket")
+        .where("rank > last_rank - copies AND rank <= last_rank")
+    )
     return [Seed(None, vector) for vector in hits.toArrow().sort_by("place")["features"].to_pylist()]

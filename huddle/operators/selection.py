@@ -73,7 +73,8 @@ def gap_statistic(
     with np.errstate(divide="ignore", invalid="ignore"):
         real_logs = np.log([real[k].sse.sum() for k in ks])
         noise_logs = np.log([[noise[number, k].sse.sum() for k in ks] for number in range(noise_sets)])
-        gaps, errors = noise_logs.mean(axis=0) - real_logs, noise_logs.std(axis=0) * np.sqrt(1 + 1 / noise_sets)
+        gaps = noise_logs.mean(axis=0) - real_logs
+        errors = noise_logs.std(axis=0) * np.sqrt(1 + 1 / noise_sets)
         enough = np.append(gaps[:-1] >= gaps[1:] - errors[1:], True) | np.isneginf(real_logs)
     figures = np.column_stack([real_logs, noise_logs.mean(axis=0), gaps, errors])
     rows = [
@@ -116,7 +117,8 @@ def bootstrap_stability(
     require_points(sizes.sum())
     shared = shared.reshape(resamples, k, k)
     either = shared.sum(axis=2, keepdims=True) + shared.sum(axis=1, keepdims=True) - shared
-    best, drawn = (shared / np.maximum(either, 1)).max(axis=2), shared.any(axis=2)
+    best = (shared / np.maximum(either, 1)).max(axis=2)
+    drawn = shared.any(axis=2)
     rows = []
     for position, cluster_id in enumerate(start.ids):
         scores = best[drawn[:, position], position]

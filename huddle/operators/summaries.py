@@ -6,17 +6,18 @@ so searching it for good centroids needs no cluster.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from huddle.centroids import Centroids
 from huddle.functions.draws import DEFAULT_SEED, uniform
-from huddle.functions.geometry import all_distances, locate, nearest, sums_by_position, to_vectors
+from huddle.functions.geometry import all_distances, locate, nearest, sums_by_position
 from huddle.operators.blocks import Block, PointBlocks
+from huddle.operators.extremes import top_points
 from huddle.operators.kmeans import Clustering
 from huddle.operators.lloyd import StopRule, converge
 from huddle.operators.points import require_points
@@ -25,6 +26,8 @@ from huddle.operators.tallies import tally
 from huddle.runtime import small_table
 
 _SAMPLING_PASSES = 5
+_CELLS_PER_CLUSTER = 15
+_MIN_SWEEP_CELLS = 300
 _RESTARTS = 6
 _SEARCH_ITERATIONS = 50
 
@@ -39,52 +42,45 @@ class Cells(NamedTuple):
 
 
 def sample_by_distance(blocks: PointBlocks, anchors: list[Seed], count: int, seed: int) -> list[Seed]:
-    """Draw up to ``count`` points, each as likely as its squared distance to the anchors; uniformly without any.
+    """Draw up to ``count`` new vectors, each point as likely as its squared distance to the anchors, if any.
 
     Dividing each weight by an exponential draw and keeping the largest needs no total, and so only one pass.
     """
-    centroids, stream = as_centroids(anchors).vectors if anchors else None, (seed, len(anchors))
+    centroids = as_centroids(anchors).vectors if anchors else None
+    stream = (seed, len(anchors))
 
-    def draw_from(block: Block) -> list:
+    def luck(block: Block) -> np.ndarray:
         weights = 1.0 if centroids is None else block.locate(centroids)[1]
-        keys = weights / -np.log(uniform(block.ids, *stream))
-        rows = np.argpartition(-keys, min(count, block.size) - 1)[:count]
-        rows = rows[keys[rows] > 0]
-        return [keys[rows], block.ids[rows], to_vectors(block.points[:, rows])]
+        return weights / -np.log(uniform(block.ids, *stream))
 
-    drawn = blocks.to_rows(draw_from, "key double, id long, features array<double>")
-    top = drawn.orderBy(F.desc("key"), "id").limit(count)
-    return [Seed(row["id"], row["features"]) for row in top.toArrow().to_pylist()]
+    return [drawn for drawn in top_points(blocks, luck, count) if drawn.score > 0]
 
 
-def summarize(blocks: PointBlocks, size: int, seed: int = DEFAULT_SEED, at_least: int = 1) -> Cells:
+def summarize(blocks: PointBlocks, size: int, seed: int = DEFAULT_SEED) -> Cells:
     """Cut the points into at most ``size`` cells around anchors that favour poorly covered places.
 
-    A rare extreme point is as good as sure to get a cell of its own. There are fewer than ``at_least`` cells only if
+    A rare extreme point is as good as sure to get a cell of its own. There are fewer than ``size`` cells only if
     there are no more distinct vectors.
     """
-    anchors: dict[tuple, Seed] = {}
-    passes = 0
-    while len(anchors) < size and (passes < _SAMPLING_PASSES or len(anchors) < at_least):
-        share = -(-(size - len(anchors)) // max(1, _SAMPLING_PASSES - passes))
-        drawn = sample_by_distance(blocks, list(anchors.values()), share, seed)
-        if not drawn:
+    anchors: list[Seed] = []
+    for passes_left in range(_SAMPLING_PASSES, 0, -1):
+        wanted = math.ceil((size - len(anchors)) / passes_left)
+        drawn = sample_by_distance(blocks, anchors, wanted, seed)
+        anchors += drawn
+        if len(drawn) < wanted or len(anchors) == size:
             break
-        for anchor in drawn:
-            anchors.setdefault(tuple(anchor.features), anchor)
-        passes += 1
     require_points(len(anchors))
-    centres, width = as_centroids(list(anchors.values())).vectors, blocks.width
+    centres = as_centroids(anchors).vectors
 
     def add_block(block: Block, totals: list[np.ndarray]) -> None:
         positions = block.nearest(centres)
         offsets = block.points - centres.T.take(positions, axis=1)
         totals[0] += sums_by_position([np.ones(block.size), *offsets, *np.square(offsets)], positions, len(centres))
 
-    (totals,) = blocks.add_up(add_block, [(len(centres), 1 + 2 * width)])
+    (totals,) = blocks.add_up(add_block, [(len(centres), 1 + 2 * blocks.width)])
     offsets, squares = np.hsplit(totals[:, 1:] / np.maximum(totals[:, :1], 1), 2)
     deviations = np.sqrt(np.maximum(squares - np.square(offsets), 0))
-    return Cells(list(anchors.values()), totals[:, 0], centres + offsets, deviations)
+    return Cells(anchors, totals[:, 0], centres + offsets, deviations)
 
 
 def weighted_summary(
@@ -108,7 +104,7 @@ def weighted_summary(
 
 def spread_seeds(blocks: PointBlocks, k: int, seed: int = DEFAULT_SEED) -> list[Seed]:
     """k points with distinct vectors that already serve the data well as centroids."""
-    cells = summarize(blocks, 20 * k, seed, at_least=k)
+    cells = summarize(blocks, _CELLS_PER_CLUSTER * k, seed)
     if len(cells.anchors) < k:
         raise ValueError(f"k={k} is more than the {len(cells.anchors)} distinct points")
     centroids = search_centroids(cells.means.T, cells.n, k, seed)
@@ -119,14 +115,14 @@ def spread_seeds(blocks: PointBlocks, k: int, seed: int = DEFAULT_SEED) -> list[
 
 
 def approximate_sweep(
-    blocks: PointBlocks, ks: Iterable[int], hints: Mapping[int, Centroids] | None = None, seed: int = DEFAULT_SEED
+    blocks: PointBlocks, ks: Sequence[int], hints: Mapping[int, Centroids] | None = None, seed: int = DEFAULT_SEED
 ) -> Clustering:
     """A near-best model for every k in eight passes, with exact sizes and errors.
 
     The models are searched for on a summary, from ``hints`` too if given, and then get one iteration on all points.
     """
-    ks, polish = list(ks), StopRule(max_iterations=1)
-    cells = summarize(blocks, max(600, 20 * max(ks)), seed)
+    polish = StopRule(max_iterations=1)
+    cells = summarize(blocks, max(_MIN_SWEEP_CELLS, _CELLS_PER_CLUSTER * max(ks)), seed)
     starts = {k: Centroids.of(search_centroids(cells.means.T, cells.n, k, seed, (hints or {}).get(k))) for k in ks}
     fits = converge(blocks, starts, polish)
     return Clustering(blocks.spark, fits, tally(blocks, {k: fit.centroids for k, fit in fits.items()}), polish)
@@ -136,7 +132,8 @@ def search_centroids(
     points: np.ndarray, weights: np.ndarray, k: int, seed: int, hint: Centroids | None = None, restarts: int = _RESTARTS
 ) -> np.ndarray:
     """The best k centroids that a few restarts find for a summary or sample, given as a width x n matrix."""
-    points, random = np.ascontiguousarray(points), np.random.default_rng([seed % 2**64, k])
+    points = np.ascontiguousarray(points)
+    random = np.random.default_rng([seed % 2**64, k])
     starts = [_greedy_start(points, weights, k, random) for _ in range(restarts)]
     if hint is not None and len(hint) == k:
         starts.append(hint.vectors)

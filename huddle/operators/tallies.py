@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping
 from functools import cached_property
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +13,13 @@ from huddle.centroids import Centroids, common_width
 from huddle.functions.geometry import nearest, own_distances, sums_by_position
 from huddle.functions.tiles import worth_tiling
 from huddle.operators.blocks import Block, PointBlocks
+from huddle.operators.points import require_points
 
-View = Callable[[Block], Block | None]
-"""What one model sees of a block: a subset, a resample or nothing at all."""
+View = Callable[[Block], Block]
+"""What one model sees in place of a block, such as a subset or a resample of it."""
+
+# The columns of the per-cluster figures. The coordinate sums take up the rest.
+_COUNT, _WEIGHT, _SSE, _SWITCHED, _SUMS = range(5)
 
 
 class Tally(NamedTuple):
@@ -27,15 +31,16 @@ class Tally(NamedTuple):
     sse: np.ndarray | None = None
     switched: int | None = None
 
-    def means(self, centroids: Centroids) -> np.ndarray:
-        """The mean of each cluster. An empty one keeps its centroid."""
-        weight = self.weight[:, None]
-        return np.divide(self.sums, weight, out=centroids.vectors.copy(), where=weight > 0)
+    def means(self, centroids: Centroids, prior: np.ndarray | None = None) -> np.ndarray:
+        """The mean of each cluster. An empty one keeps its centroid.
 
-    def blended_means(self, centroids: Centroids, prior: np.ndarray) -> np.ndarray:
-        """Like ``means``, with each centroid counted as a member of weight ``prior``."""
-        sums, weight = self.sums + prior[:, None] * centroids.vectors, (self.weight + prior)[:, None]
-        return np.divide(sums, weight, out=centroids.vectors.copy(), where=self.weight[:, None] > 0)
+        With a ``prior``, each centroid counts as one more member of that weight.
+        """
+        sums, weight = self.sums, self.weight
+        if prior is not None:
+            sums = sums + prior[:, None] * centroids.vectors
+            weight = weight + prior
+        return np.divide(sums, weight[:, None], out=centroids.vectors.copy(), where=self.weight[:, None] > 0)
 
 
 def tally(
@@ -43,96 +48,119 @@ def tally(
     models: Mapping[Hashable, Centroids],
     *,
     with_sse: bool = True,
-    earlier: Mapping[Hashable, Centroids | None] | None = None,
+    earlier: Mapping[Hashable, Centroids] | None = None,
     views: Mapping[Hashable, View] | None = None,
+    by_group: bool = False,
     tie: float = 0.0,
 ) -> dict[Hashable, Tally]:
-    """Assign every point under every model in one pass, and sum up each cluster.
-
-    For a model with ``earlier`` centroids, the points that those put in another cluster are counted too.
-    Neighbouring models with the same view share its result.
+    """Assign the points under every model in one pass, and sum up each cluster.
+
+    Args:
+        blocks: the points.
+        models: the centroids of each model.
+        with_sse: also sum the squared distances.
+        earlier: other centroids for some models. The points that those put in another cluster are counted.
+        views: what some models see in place of the points. Models with the same view share its result.
+        by_group: the keys are group numbers, and each model sees only the blocks of its group.
+        tie: centroids within this relative distance of the nearest count as tied.
     """
     if common_width(models.values()) != blocks.width:
         raise ValueError(f"the points have width {blocks.width}, which the centroids do not")
-    plans = []
-    for key, model in models.items():
-        before = (earlier or {}).get(key)
-        plans.append((model.vectors, None if before is None else before.vectors, (views or {}).get(key)))
+    earlier, views = earlier or {}, views or {}
+    work = defaultdict(lambda: defaultdict(list))
+    for number, (key, model) in enumerate(models.items()):
+        before = earlier[key].vectors if key in earlier else None
+        work[key if by_group else None][views.get(key)].append((number, model.vectors, before))
 
     def add_block(block: Block, totals: list[np.ndarray]) -> None:
-        for view, sharing in groupby(zip(plans, totals), key=lambda entry: entry[0][2]):
+        for view, sharing in work[block.group if by_group else None].items():
             seen = view(block) if view else block
-            if seen is not None and seen.size:
+            if seen.size:
                 adder = _Adder(seen, with_sse, tie)
-                for (centroids, before, _), total in sharing:
-                    total += adder.cluster_figures(centroids, before)
+                for number, centroids, before in sharing:
+                    totals[number] += adder.cluster_figures(centroids, before)
 
-    totals = blocks.add_up(add_block, [(len(model), 4 + blocks.width) for model in models.values()])
+    shapes = [(len(model), _SUMS + blocks.width) for model in models.values()]
+    totals = blocks.add_up(add_block, shapes, groups=list(models) if by_group else None)
     return {
         key: Tally(
-            n=total[:, 0].astype(np.int64),
-            weight=total[:, 1],
-            sums=total[:, 4:],
-            sse=total[:, 2] if with_sse else None,
-            switched=None if before is None else int(total[:, 3].sum()),
+            n=total[:, _COUNT].astype(np.int64),
+            weight=total[:, _WEIGHT],
+            sums=total[:, _SUMS:],
+            sse=total[:, _SSE] if with_sse else None,
+            switched=int(total[:, _SWITCHED].sum()) if key in earlier else None,
         )
-        for key, (_, before, _), total in zip(models, plans, totals)
+        for key, total in zip(models, totals)
     }
 
 
+def tally_one(blocks: PointBlocks, centroids: Centroids, with_sse: bool = True) -> Tally:
+    """``tally`` for a single model."""
+    return tally(blocks, {0: centroids}, with_sse=with_sse)[0]
+
+
+def count_and_mean(blocks: PointBlocks) -> tuple[int, np.ndarray]:
+    """The number of points, which must not be 0, and their mean."""
+    origin = Centroids.of([[0.0] * blocks.width])
+    found = tally_one(blocks, origin, with_sse=False)
+    require_points(found.n[0])
+    return int(found.n[0]), found.means(origin)[0]
+
+
 class _Adder:
     """Sums up one block under any number of models, which share what is known about its tiles."""
 
     def __init__(self, block: Block, with_sse: bool, tie: float):
-        self._block, self._with_sse, self._tie = block, with_sse, tie
+        self._block = block
+        self._with_sse = with_sse
+        self._tie = tie
 
     def cluster_figures(self, centroids: np.ndarray, before: np.ndarray | None) -> np.ndarray:
-        """One row per cluster: count, weight, squared error, switched points, and then the coordinate sums."""
-        block = self._block
+        """One row per cluster. Tiles within one cluster are added whole, and only the others point by point."""
+        block, k = self._block, len(centroids)
         if not worth_tiling(block.points, centroids):
             return self._add_points(block, centroids, before)
         owners = block.tiles.owners(centroids, self._tie)
-        former = owners if before is None else block.tiles.owners(before, self._tie)
-        cut = (owners < 0) | (former < 0)
+        former_owners = owners if before is None else block.tiles.owners(before, self._tie)
+        cut = (owners < 0) | (former_owners < 0)
         n, weight, *sums = self._tile_sums
-        errors = self._tile_errors(centroids[owners].T) if self._with_sse else np.zeros(len(n))
-        figures = [n, weight, errors, n * (owners != former), *sums]
-        whole = sums_by_position(figures, np.where(cut, len(centroids), owners), len(centroids) + 1)[:-1]
-        return whole + self._add_points(block.take(block.tiles.rows_of(cut)), centroids, before)
+        errors = self._tile_errors(centroids[owners].T, weight) if self._with_sse else np.zeros(len(n))
+        figures = [n, weight, errors, n * (owners != former_owners), *sums]
+        whole_tiles = sums_by_position(figures, np.where(cut, k, owners), k + 1)[:k]
+        return whole_tiles + self._add_points(block.take(block.tiles.rows_of(cut)), centroids, before)
 
     def _add_points(self, block: Block, centroids: np.ndarray, before: np.ndarray | None) -> np.ndarray:
-        k, positions = len(centroids), nearest(block.points, centroids, self._tie)
-        figures = np.zeros((k, 4 + len(block.points)))
-        figures[:, 0] = np.bincount(positions, minlength=k)
-        figures[:, 1] = figures[:, 0] if block.weights is None else np.bincount(positions, block.weights, k)
+        k = len(centroids)
+        positions = nearest(block.points, centroids, self._tie)
+        figures = np.zeros((k, _SUMS + len(block.points)))
+        figures[:, _COUNT] = np.bincount(positions, minlength=k)
+        figures[:, _WEIGHT] = np.bincount(positions, block.weights, k)
+        figures[:, _SUMS:] = sums_by_position(block.weigh(block.points), positions, k)
         if self._with_sse:
-            figures[:, 2] = np.bincount(positions, _weighted(block, own_distances(block.points, centroids, positions)), k)
+            errors = own_distances(block.points, centroids, positions)
+            figures[:, _SSE] = np.bincount(positions, block.weigh(errors), k)
         if before is not None:
-            figures[:, 3] = np.bincount(positions[positions != nearest(block.points, before, self._tie)], minlength=k)
-        figures[:, 4:] = sums_by_position(_weighted(block, block.points), positions, k)
+            switched = positions != nearest(block.points, before, self._tie)
+            figures[:, _SWITCHED] = np.bincount(positions[switched], minlength=k)
         return figures
 
-    def _tile_errors(self, centroids: np.ndarray) -> np.ndarray:
+    def _tile_errors(self, centroids: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """Each tile's squared error around the centroid in its column, from its moments around its first point."""
         pivots, offsets, squares = self._tile_moments
         gaps = pivots - centroids
-        return squares + (gaps * (2 * offsets + self._tile_sums[1] * gaps)).sum(axis=0)
+        return squares + (gaps * (2 * offsets + weight * gaps)).sum(axis=0)
 
     @cached_property
     def _tile_sums(self) -> list[np.ndarray]:
         block, tiles = self._block, self._block.tiles
         n = np.diff(tiles.starts, append=block.size).astype(np.float64)
         weight = n if block.weights is None else tiles.totals(block.weights)
-        return [n, weight, *tiles.totals(_weighted(block, block.points))]
+        return [n, weight, *tiles.totals(block.weigh(block.points))]
 
     @cached_property
     def _tile_moments(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         block, tiles = self._block, self._block.tiles
         pivots = block.points[:, tiles.starts]
         offsets = block.points - tiles.per_point(pivots)
-        weighted = _weighted(block, offsets)
+        weighted = block.weigh(offsets)
         return pivots, tiles.totals(weighted), tiles.totals(np.einsum("ij,ij->j", weighted, offsets))
-
-
-def _weighted(block: Block, values: np.ndarray) -> np.ndarray:
-    return values if block.weights is None else values * block.weights

@@ -37,7 +37,8 @@ def resumable_sweep(
     work is left. Otherwise it is the table stored in ``<folder>/centroids``: ``k``, ``cluster_id``, ``centroid``,
     all ``rounds`` of that k and ``rounds_this_run``. Progress made from other starts or settings is refused.
     """
-    journal, setup = Journal(points.sparkSession, f"{folder}/progress"), _setup(starts, stop)
+    journal = Journal(points.sparkSession, f"{folder}/progress")
+    setup = _setup(starts, stop)
     saved = journal.last()
     _require_same_setup(saved, setup, folder)
     fits = {k: Fit.starting_at(start) for k, start in starts.items()}
@@ -68,7 +69,8 @@ def refit_by_period(
     ``period`` gives a row's period as a date. Each model is added to a table of versions, and a rerun goes on after
     the last complete one. Returns all versions: ``period``, ``cluster_id``, ``centroid``, ``n``, ``sse``, ``rounds``.
     """
-    versions, setup = VersionedTable(points.sparkSession, folder), _setup({0: start}, stop)
+    versions = VersionedTable(points.sparkSession, folder)
+    setup = _setup({0: start}, stop)
     saved = versions.notes()
     _require_same_setup(saved, setup, folder)
     model = Centroids.from_table(versions.read().where(F.col("period") == saved["period"])) if saved else start

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from huddle.operators.seeding import as_centroids, draw_distinct, draw_rows, nes
 from huddle.runtime import refuse_any
 from huddle.sources import reports
 from huddle.sources.folders import Journal, exists, require_apart
-from huddle.sources.tables import write_model, write_table
+from huddle.sources.tables import write_model, write_parquet, write_table
 from huddle.sources.text import read_lines, read_lines_in_parallel, write_lines
 
 
@@ -85,17 +85,7 @@ def cluster_job(
     Members are those of the final centroids. Returns the stored table of clusters.
     """
     require_apart(spark, source, output)
-    stop = StopRule(tolerance, options.max_iterations)
-    with _parsed_text(spark, source, options) as (points, rejected):
-        start = k if isinstance(k, Centroids) else as_centroids(draw_rows(points, options.width, k, seed=options.seed))
-        clustering = fit(points, start, stop)
-        write_table(rejected, f"{output}/quarantine", overwrite=True)
-        labelled = members(points, clustering.centroids)
-        stored = write_table(labelled, f"{output}/clusters", ["cluster_id"], overwrite=True)
-    _replace_member_lists(stored, output, reports.list_layout(), [], options.member_lists)
-    clusters = clustering.clusters()
-    reports.write_report(reports.cluster_report(clusters), f"{output}/report", overwrite=True)
-    return write_model(clusters, f"{output}/centroids", overwrite=True)
+    return _cluster(spark, source, k, StopRule(tolerance, options.max_iterations), output, options)
 
 
 def sweep_job(
@@ -117,8 +107,8 @@ def sweep_job(
     with _parsed_text(spark, source, options) as (points, rejected):
         seeds = draw_distinct(points, options.width, max(ks), seed=options.seed)
         clustering = sweep(points, nested_starts(seeds, ks, first_id=1), stop)
-        write_table(rejected, f"{output}/quarantine", overwrite=True)
-        write_table(bad_k_lines, f"{output}/k_quarantine", overwrite=True)
+        write_parquet(rejected, f"{output}/quarantine", overwrite=True)
+        write_parquet(bad_k_lines, f"{output}/k_quarantine", overwrite=True)
         stored = write_table(clustering.label(points, "previous"), f"{output}/clusters", ["k"], overwrite=True)
     _replace_member_lists(stored, output, reports.arrow_layout(), ["k"], options.member_lists)
     clusters = clustering.clusters()
@@ -141,20 +131,9 @@ def clean_and_cluster_job(
     ``dropped_lines``, the count of raw lines that gave no point.
     """
     require_apart(spark, source, output)
-    StopRule(tolerance, options.max_iterations)
-    cleaned, journal = f"{output}/cleaned", Journal(spark, f"{output}/journal")
-    stage = {"input": _fingerprint(spark, source), "positions": list(positions)}
-    last = journal.last() or {}
-    if last.get("finished") == stage and exists(spark, cleaned):
-        raw_lines = last["raw_lines"]
-    else:
-        journal.append({"started": stage})
-        seen = Observation()
-        raw = read_lines(spark, source).observe(seen, F.count("*").alias("lines"))
-        write_lines(clean_lines(raw, positions, finite_only=True), cleaned, "cleaned", overwrite=True)
-        raw_lines = seen.get["lines"]
-        journal.append({"finished": stage, "raw_lines": raw_lines})
-    clusters = cluster_job(spark, cleaned, k, tolerance, f"{output}/model", options)
+    stop = StopRule(tolerance, options.max_iterations)
+    raw_lines = _clean_unless_done(spark, source, output, positions)
+    clusters = _cluster(spark, f"{output}/cleaned", k, stop, f"{output}/model", replace(options, width=len(positions)))
     return clusters.withColumn("dropped_lines", F.lit(raw_lines) - F.col("total_points"))
 
 
@@ -170,6 +149,37 @@ def load_points(lines: DataFrame, output: str, width: int = 3, strict: bool = Fa
     return write_table(parsed.withColumn("line", _text_if_bad()), output, ["status"])
 
 
+def _cluster(
+    spark: SparkSession, source: str, k: int | Centroids, stop: StopRule, output: str, options: JobOptions
+) -> DataFrame:
+    with _parsed_text(spark, source, options) as (points, rejected):
+        start = k if isinstance(k, Centroids) else as_centroids(draw_rows(points, options.width, k, seed=options.seed))
+        clustering = fit(points, start, stop)
+        write_parquet(rejected, f"{output}/quarantine", overwrite=True)
+        labelled = members(points, clustering.centroids)
+        stored = write_table(labelled, f"{output}/clusters", ["cluster_id"], overwrite=True)
+    _replace_member_lists(stored, output, reports.list_layout(), [], options.member_lists)
+    clusters = clustering.clusters()
+    reports.write_report(reports.cluster_report(clusters), f"{output}/report", overwrite=True)
+    return write_model(clusters, f"{output}/centroids", overwrite=True)
+
+
+def _clean_unless_done(spark: SparkSession, source: str, output: str, positions: Sequence[int]) -> int:
+    """Make sure that ``<output>/cleaned`` is complete and up to date, and return the number of raw lines."""
+    cleaned = f"{output}/cleaned"
+    journal = Journal(spark, f"{output}/journal")
+    stage = {"input": _fingerprint(spark, source), "positions": list(positions)}
+    last = journal.last() or {}
+    if last.get("finished") == stage and exists(spark, cleaned):
+        return last["raw_lines"]
+    journal.append({"started": stage})
+    seen = Observation()
+    raw = read_lines(spark, source).observe(seen, F.count("*").alias("lines"))
+    write_lines(clean_lines(raw, positions, finite_only=True), cleaned, "cleaned", overwrite=True)
+    journal.append({"finished": stage, "raw_lines": seen.get["lines"]})
+    return seen.get["lines"]
+
+
 def _text_if_bad() -> Column:
     return F.when(F.col("status") != "ok", F.col("line"))
 

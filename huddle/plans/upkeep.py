@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from huddle.centroids import Centroids
 from huddle.functions.vectors import mean_from_sum, scale, vector_sum
 from huddle.operators.assignment import assign, members
-from huddle.runtime import broadcast_if_small
+from huddle.runtime import broadcast_keys
 from huddle.sources.versions import KeyedTable, VersionedTable
 
 _STAMP = ["changed_at", "change_id"]
+_COUNTS = ["n_before", "n_left", "n_joined", "n_after"]
 
 
 def newer_changes(changes: DataFrame, applied: DataFrame | None) -> DataFrame:
@@ -104,7 +105,8 @@ class ClusterFigures:
         model = self.model
         applied = None if self._changed.notes() is None else self._changed.read()
         newer = assign(newer_changes(changes, applied), model)
-        touched = original_points.join(broadcast_if_small(changes.select("point_id")), "point_id", "left_semi")
+        changed_ids = broadcast_keys(changes.select("point_id").distinct(), at_most=changes.count())
+        touched = original_points.join(changed_ids, "point_id", "left_semi")
         before = members(touched, model).selectExpr("point_id", "features old_features", "cluster_id old_cluster_id")
         self._changed.upsert(newer.join(before, "point_id", "left").drop("sq_dist"))
         moved = ~F.col("cluster_id").eqNullSafe(F.col("old_cluster_id"))
@@ -117,18 +119,15 @@ class ClusterFigures:
 
         A cluster without members has its centroid as its mean.
         """
-        model, stored = self.model, self._baseline if self._figures.notes() is None else self._figures
-        live_sum = F.when(F.col("n_after") > 0, F.col("total"))
-        totals = stored.read().groupBy("cluster_id")
-        totals = totals.agg(*[F.sum(name).alias(name) for name in _COUNTS], vector_sum(live_sum, model.width).alias("total"))
+        model = self.model
+        stored = self._baseline if self._figures.notes() is None else self._figures
+        total = vector_sum(F.when(F.col("n_after") > 0, F.col("total")), model.width).alias("total")
+        totals = stored.read().groupBy("cluster_id").agg(*[F.sum(name).alias(name) for name in _COUNTS], total)
         clusters = model.to_table(self._spark).join(totals, "cluster_id", "left").fillna(0, _COUNTS)
         mean = F.coalesce(mean_from_sum("total", F.col("n_after")), "centroid")
         return clusters.select("cluster_id", *_COUNTS, mean.alias("mean"))
 
 
-_COUNTS = ["n_before", "n_left", "n_joined", "n_after"]
-
-
 def _without_old_label() -> dict[str, Column]:
     return {"old_cluster_id": F.lit(None).cast("long"), "old_sq_dist": F.lit(None).cast("double")}
 

@@ -12,10 +12,10 @@ from huddle.operators.lloyd import StopRule
 from huddle.operators.points import unusable, usable, with_features
 from huddle.operators.seeding import along_diagonal, as_centroids, draw_rows
 from huddle.queries import inputs, sql
-from huddle.queries.inputs import EMBEDDING_WIDTH, LOOSE, POINT_WIDTH, SPECTRUM_WIDTH, TIGHT, without_noise, xyz
+from huddle.queries.inputs import EMBEDDING_WIDTH, LOOSE, POINT_WIDTH, SPECTRUM_WIDTH, TIGHT, by_dim, without_noise, xyz
 from huddle.runtime import scratch_folder
 from huddle.sources import reports
-from huddle.sources.tables import read_table, write_model, write_table
+from huddle.sources.tables import read_table, write_model, write_parquet, write_table
 
 ORDER_LINE_FEATURES = ("l_quantity", "l_extendedprice", "l_discount")
 
@@ -107,7 +107,8 @@ FROM clusters JOIN errors USING (model)
 
 def large_k_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the 1,500 centroids of the fine model for up to five iterations, with exact assignments."""
-    start, stop = inputs.model(spark, data_dir, "fine"), StopRule(LOOSE.tolerance, max_iterations=5)
+    start = inputs.model(spark, data_dir, "fine")
+    stop = StopRule(LOOSE.tolerance, max_iterations=5)
     clusters = fit(inputs.points(spark, data_dir), start, stop, tie=1e-9).clusters()
     return clusters.select("cluster_id", *xyz("centroid"), "n", without_noise("sse"), "rounds")
 
@@ -136,12 +137,13 @@ SELECT cluster_id, n, sse, rounds FROM clusters
 
 def cluster_wide_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit 20 clusters to the spectra. Stores the ``centroids``, the labelled ``clusters`` and a ``quarantine``."""
-    output, spectra = output or scratch_folder(spark, "spectra"), read_table(spark, data_dir, "spectra")
+    output = output or scratch_folder(spark, "spectra")
+    spectra = read_table(spark, data_dir, "spectra")
     clustering = fit(spectra, as_centroids(draw_rows(spectra, SPECTRUM_WIDTH, 20, "spectrum_id")), LOOSE)
-    write_table(unusable(spectra, SPECTRUM_WIDTH), f"{output}/quarantine")
-    write_table(assign(usable(spectra, SPECTRUM_WIDTH), clustering.centroids), f"{output}/clusters", ["cluster_id"])
+    write_parquet(unusable(spectra, SPECTRUM_WIDTH), f"{output}/quarantine")
+    write_parquet(assign(usable(spectra, SPECTRUM_WIDTH), clustering.centroids), f"{output}/clusters", ["cluster_id"])
     stored = write_model(clustering.clusters(), f"{output}/centroids")
-    return stored.select("cluster_id", F.posexplode("centroid").alias("dim", "coordinate"), "n", "sse", "rounds")
+    return stored.select("cluster_id", by_dim("centroid"), "n", "sse", "rounds")
 
 
 CLUSTER_WIDE_VECTORS_SQL = f"""

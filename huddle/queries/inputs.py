@@ -65,6 +65,11 @@ def xyz(vector: str, prefix: str = "") -> list[Column]:
     return [value.alias(prefix + axis) for axis, value in zip(AXES, coordinates(vector, POINT_WIDTH))]
 
 
+def by_dim(vector: Column | str) -> Column:
+    """A vector of any width as one row per ``dim`` with its ``coordinate``."""
+    return F.posexplode(vector).alias("dim", "coordinate")
+
+
 def without_noise(name: str) -> Column:
     """A sum of squares, as 0 where it is no more than rounding noise."""
     return F.when(F.col(name) < NOISE_FLOOR, 0.0).otherwise(F.col(name)).alias(name)

@@ -30,7 +30,8 @@ def cluster_job(spark: SparkSession, data_dir: str, output: str | None = None) -
     output = output or scratch_folder(spark, "cluster")
     source = export_lines(read_table(spark, data_dir, "point_lines"), f"{output}/input")
     clusters = text_jobs.cluster_job(spark, source, 20, LOOSE.tolerance, f"{output}/result")
-    return clusters.select("cluster_id", *xyz("start", "start_"), *xyz("centroid"), "n", "sse", "rounds", "total_points")
+    places = [*xyz("start", "start_"), *xyz("centroid")]
+    return clusters.select("cluster_id", *places, "n", "sse", "rounds", "total_points")
 
 
 def sweep_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,12 +40,13 @@ def sweep_job(spark: SparkSession, data_dir: str, output: str | None = None) ->
     source = export_lines(read_table(spark, data_dir, "point_lines"), f"{output}/input")
     k_file = export_lines(read_table(spark, data_dir, "k_lines"), f"{output}/k")
     clusters = text_jobs.sweep_job(spark, source, k_file, TIGHT.tolerance, f"{output}/result")
-    places, n = [*xyz("start", "start_"), *xyz("centroid")], F.col("n_last_round").alias("n")
+    places = [*xyz("start", "start_"), *xyz("centroid")]
+    n = F.col("n_last_round").alias("n")
     return clusters.select("k", "cluster_id", *places, n, "rounds", "model_sse", "total_points")
 
 
 def clean_and_cluster_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Go from the raw uploads to ten clusters and labelled points in one run, and count the lines that gave no point."""
+    """Go from the raw uploads to ten clusters and labelled points in one run, and count the dropped lines."""
     output = output or scratch_folder(spark, "clean-and-cluster")
     source = export_lines(read_table(spark, data_dir, "raw_lines"), f"{output}/input")
     start = inputs.start_for(spark, data_dir)
@@ -64,7 +66,8 @@ FROM clusters
 def resume_sweep_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit every k in two runs: one that stops after five passes, and one that goes on from its saved progress."""
     output = output or scratch_folder(spark, "resumable-sweep")
-    points, starts = inputs.points(spark, data_dir), inputs.starts_by_k(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    starts = inputs.starts_by_k(spark, data_dir)
     resumable.resumable_sweep(points, starts, output, TIGHT, max_passes=PASSES_IN_FIRST_RUN)
     finished = resumable.resumable_sweep(points, starts, output, TIGHT)
     after_restart = F.col("rounds_this_run").alias("rounds_after_restart")
@@ -73,13 +76,15 @@ def resume_sweep_job(spark: SparkSession, data_dir: str, output: str | None = No
 
 RESUME_SWEEP_JOB_SQL = f"""
 {sql.lloyd(sql.POINTS, sql.STARTS, 0.001)}
-SELECT model AS k, cluster_id, {sql.xyz("centroid")}, rounds, greatest(rounds - 5, 0) AS rounds_after_restart FROM fitted
+SELECT model AS k, cluster_id, {sql.xyz("centroid")}, rounds, greatest(rounds - 5, 0) AS rounds_after_restart
+FROM fitted
 """
 
 
 def warm_start_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refit the model in service after each quarter on all readings so far, and keep every version."""
     quarter = F.trunc(F.to_date("received_at"), "quarter")
-    points, start = inputs.points(spark, data_dir), inputs.model(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    start = inputs.model(spark, data_dir)
     versions = resumable.refit_by_period(points, start, quarter, output or scratch_folder(spark, "refits"), LOOSE)
     return versions.select(F.col("period").alias("quarter_start"), "cluster_id", *xyz("centroid"), "n", "rounds")

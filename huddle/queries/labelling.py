@@ -13,7 +13,7 @@ from huddle.operators.scaling import Scaler
 from huddle.queries import inputs, sql
 from huddle.queries.inputs import POINT_WIDTH, SPECTRUM_WIDTH, xyz
 from huddle.runtime import scratch_folder
-from huddle.sources.tables import read_table, write_table
+from huddle.sources.tables import read_table, write_parquet, write_table
 
 
 def assign_nearest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -121,7 +121,7 @@ def nearest_centroid_classifier(spark: SparkSession, data_dir: str, output: str
     """Learn and store one centroid per material, label every spectrum by the nearest, and check the hand labels."""
     spectra = read_table(spark, data_dir, "spectra")
     learned = labels.learn_label_centroids(spectra, SPECTRUM_WIDTH, "material")
-    write_table(learned, output or scratch_folder(spark, "material-centroids"))
+    write_parquet(learned, output or scratch_folder(spark, "material-centroids"))
     agrees = (F.col("predicted") == F.col("material")).alias("agrees")
     return labels.classify(spectra, SPECTRUM_WIDTH, learned).select("spectrum_id", "predicted", "sq_dist", agrees)
 

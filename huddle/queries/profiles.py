@@ -17,7 +17,8 @@ if(min_value = max_value, 0, stddev_pop(value)) AS stddev, list(value ORDER BY v
 
 def point_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the readings before a fit: unusable rows, distinct vectors, and which coordinate dominates distances."""
-    counts, figures = ["n", "n_skipped", "distinct_vectors"], ["min_value", "max_value", "mean", "stddev"]
+    counts = ["n", "n_skipped", "distinct_vectors"]
+    figures = ["min_value", "max_value", "mean", "stddev"]
     profile = profiles.profile_points(inputs.points(spark, data_dir), POINT_WIDTH)
     return profile.select("dim", *counts, *figures, "median", "p99", "variance_share")
 
@@ -103,7 +104,8 @@ def cluster_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLUSTER_STAYS_SQL = f"""
 WITH marked AS (
-    SELECT *, cluster_id IS DISTINCT FROM lag(cluster_id) OVER (PARTITION BY sensor_id ORDER BY captured_at, id) AS opens
+    SELECT *, cluster_id IS DISTINCT FROM lag(cluster_id) OVER (PARTITION BY sensor_id ORDER BY captured_at, id)
+                  AS opens
     FROM ({sql.LIVE_MEMBERS}) WHERE sensor_id IS NOT NULL AND captured_at IS NOT NULL),
 numbered AS (
     SELECT *, sum(opens::INT) OVER (PARTITION BY sensor_id ORDER BY captured_at, id)::BIGINT AS stay_no FROM marked)

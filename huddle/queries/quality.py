@@ -81,7 +81,8 @@ WITH centred AS (
            {sql.per_axis("avg(features[#]) OVER (PARTITION BY model)")} AS overall
     FROM ({_BY_MODEL})),
 shapes AS MATERIALIZED (
-    SELECT model, cluster_id, any_value(mean) AS centre, count(*) AS n, sum({sql.distance("features", "mean")}) AS inside,
+    SELECT model, cluster_id, any_value(mean) AS centre, count(*) AS n,
+           sum({sql.distance("features", "mean")}) AS inside,
            avg(sqrt({sql.distance("features", "mean")})) AS spread, sum({sql.distance("mean", "overall")}) AS apart
     FROM centred GROUP BY model, cluster_id),
 rated AS (
@@ -145,6 +146,7 @@ def gap_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which of ten fitted clusters are real, by how well each comes back in fits to 20 resamples."""
-    points, start = spread(inputs.points(spark, data_dir)), inputs.start_for(spark, data_dir)
+    points = spread(inputs.points(spark, data_dir))
+    start = inputs.start_for(spark, data_dir)
     stability = selection.bootstrap_stability(points, start, "point_id", LOOSE)
     return stability.select("cluster_id", *xyz("centroid"), *stability.drop("cluster_id", "centroid").columns)

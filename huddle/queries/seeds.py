@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators import seeding, summaries
+from huddle.operators import extremes, seeding, summaries
 from huddle.operators.blocks import PointBlocks
 from huddle.operators.cleaning import k_values
 from huddle.operators.tallies import tally
@@ -48,7 +48,8 @@ SEED_DISTINCT_SQL = f"SELECT k, cluster_id, point_id, {sql.xyz('features')} FROM
 
 def number_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starting sets of a sweep as its reports number them, from 1, with the readings that each start attracts."""
-    points, ks = inputs.points(spark, data_dir), k_values(read_table(spark, data_dir, "k_lines"))
+    points = inputs.points(spark, data_dir)
+    ks = k_values(read_table(spark, data_dir, "k_lines"))
     starts = seeding.nested_starts(seeding.draw_distinct(points, POINT_WIDTH, max(ks), "point_id"), ks, first_id=1)
     found = tally(PointBlocks(points, POINT_WIDTH), starts, with_sse=False)
     rows = [(k, *cluster) for k, start in starts.items() for cluster in zip(start.ids, start.vectors, found[k].n)]
@@ -65,9 +66,9 @@ FROM ({sql.nearest(sql.POINTS, "FROM starts")}) GROUP BY ALL
 
 def farthest_first_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose 20 widely spread readings without randomness. ``sq_gap`` shows how closely the earlier ones cover all."""
-    seeds = seeding.farthest_first(inputs.points(spark, data_dir), POINT_WIDTH, SEEDS, "point_id")
+    seeds = extremes.farthest_first(inputs.points(spark, data_dir), POINT_WIDTH, SEEDS, "point_id")
     table = seeding.seed_table(spark, seeds, "point_id")
-    return table.select("cluster_id", "point_id", *xyz("features"), F.col("sq_dist").alias("sq_gap"))
+    return table.select("cluster_id", "point_id", *xyz("features"), F.col("score").alias("sq_gap"))
 
 
 def spread_seeds(spark: SparkSession, data_dir: str) -> DataFrame:

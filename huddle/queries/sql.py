@@ -107,12 +107,14 @@ def lloyd(
                 SELECT model, cluster_id, count(*) AS n,
                        {per_axis(f"sum({weight} * features[#]) / sum({weight})", width)} AS mean
                 FROM ({nearest("FROM pts", "FROM running", width, tie)}) GROUP BY model, cluster_id),
-            moved AS (SELECT *, coalesce(mean, centroid) AS target FROM running LEFT JOIN means USING (model, cluster_id))
+            moved AS (
+                SELECT *, coalesce(mean, centroid) AS target FROM running LEFT JOIN means USING (model, cluster_id))
             SELECT model, rounds + 1, cluster_id, target, centroid, coalesce(n, 0),
                    sum({distance("target", "centroid", width)}) OVER (PARTITION BY model)
             FROM moved)),
     fitted AS MATERIALIZED (
-        SELECT *, delta <= {tolerance} AS converged FROM history QUALIFY rounds = max(rounds) OVER (PARTITION BY model)),
+        SELECT *, delta <= {tolerance} AS converged
+        FROM history QUALIFY rounds = max(rounds) OVER (PARTITION BY model)),
     labelled AS MATERIALIZED ({nearest("FROM pts", "FROM fitted", width, tie)}),
     clusters AS (
         SELECT fitted.*, coalesce(n, 0) AS n, coalesce(mass, 0) AS weight, coalesce(sse, 0) AS sse

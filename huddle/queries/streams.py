@@ -53,7 +53,11 @@ SELECT id AS line_id, sensor_id, {sql.xyz("features")}, cluster_id, sq_dist FROM
 
 
 def _running(
-    points: DataFrame, model: Centroids, aggregate: Callable[[DataFrame], DataFrame], keys: list[str], output: str | None
+    points: DataFrame,
+    model: Centroids,
+    aggregate: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    output: str | None,
 ) -> DataFrame:
     """Stream the labelled readings through an aggregate into a table, and read that table."""
     output = output or scratch_folder(points.sparkSession, "stream-figures")
@@ -64,7 +68,8 @@ def _running(
 
 def stream_cluster_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Running counts, means and errors per cluster, so that the next centroid update is always at hand."""
-    points, model = inputs.points(spark, data_dir), inputs.model(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    model = inputs.model(spark, data_dir)
     stats = _running(points, model, lambda rows: updates.cluster_stats(rows, model.width), ["cluster_id"], output)
     return updates.move_centroids(model.to_table(spark), stats).select("cluster_id", "n", *xyz("new_centroid"), "sse")
 
@@ -79,7 +84,9 @@ FROM ({sql.LIVE}) LEFT JOIN (
 
 def stream_daily_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each cluster's readings per day of capture. A late reading corrects its day, however long ago that was."""
-    points, model, level = inputs.points(spark, data_dir), inputs.model(spark, data_dir), F.get("features", 2)
+    points = inputs.points(spark, data_dir)
+    model = inputs.model(spark, data_dir)
+    level = F.get("features", 2)
     keys = ["captured_day", "cluster_id"]
     days = _running(points, model, lambda rows: figures.daily_figures(rows, level), keys, output)
     return days.withColumnRenamed("peak", "max_z")
@@ -95,7 +102,8 @@ FROM ({sql.LIVE_MEMBERS}) WHERE captured_at IS NOT NULL GROUP BY ALL
 
 def stream_sensor_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each sensor's current cluster, kept right although its readings arrive out of order."""
-    points, model = inputs.points(spark, data_dir), inputs.model(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    model = inputs.model(spark, data_dir)
     return _running(points, model, figures.sensor_states, ["sensor_id"], output)
 
 
@@ -108,8 +116,10 @@ QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY captured_at DESC, poi
 
 def stream_outlier_episodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One alert per episode in which a sensor's readings fit no cluster, instead of one per reading."""
-    output, model = output or scratch_folder(spark, "stream-episodes"), inputs.model(spark, data_dir)
-    points, episodes = inputs.points(spark, data_dir), EpisodeTable(spark, f"{output}/table")
+    output = output or scratch_folder(spark, "stream-episodes")
+    model = inputs.model(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    episodes = EpisodeTable(spark, f"{output}/table")
     replay(points, "received_at", lambda arrived: episodes.following(members(arrived, model), FAR_FROM), output)
     return episodes.read()
 
@@ -130,5 +140,5 @@ def stream_online_kmeans(spark: SparkSession, data_dir: str, output: str | None
     """Let the model in service follow the readings month by month, halving the weight of the past each time."""
     output = output or scratch_folder(spark, "stream-model")
     online = OnlineModel(spark, f"{output}/table", inputs.model(spark, data_dir))
-    replay(inputs.points(spark, data_dir), "received_at", lambda arrived: online.following(arrived, "received_at"), output)
+    replay(inputs.points(spark, data_dir), "received_at", online.following, output)
     return online.read().select("month_start", "cluster_id", "n", *xyz("centroid"), "weight")

@@ -11,7 +11,7 @@ from huddle.operators.profiles import count_distinct_points
 from huddle.plans.text_jobs import load_points
 from huddle.queries import inputs, sql
 from huddle.runtime import scratch_folder
-from huddle.sources.tables import read_table, write_table
+from huddle.sources.tables import read_table, write_parquet
 from huddle.sources.text import export_lines, read_lines, write_lines
 
 
@@ -67,9 +67,9 @@ def clean_reject_report(spark: SparkSession, data_dir: str, output: str | None =
     lines = read_table(spark, data_dir, "raw_lines")
     classified = cleaning.classify_lines(lines)
     dropped = classified.where(~cleaning.is_kept()).select(*lines.columns, "outcome")
-    write_table(dropped, output or scratch_folder(spark, "quarantine"))
-    report = cleaning.outcome_report(classified, F.to_date("received_at").alias("received_day"), "sensor_id", "line_id")
-    return report.withColumnsRenamed({"senders": "sensors", "first_id": "first_line_id"})
+    write_parquet(dropped, output or scratch_folder(spark, "quarantine"))
+    report = cleaning.outcome_report(classified, F.to_date("received_at"), "sensor_id", "line_id")
+    return report.withColumnsRenamed({"period": "received_day", "senders": "sensors", "first_id": "first_line_id"})
 
 
 CLEAN_REJECT_REPORT_SQL = f"""
@@ -81,7 +81,7 @@ FROM ({sql.CLASSIFIED_LINES}) GROUP BY ALL
 
 def vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every point line as a coordinate, whatever the line's width. It is null if it is no number."""
-    values = F.posexplode(cleaning.vectorize(F.col("line"))).alias("dim", "coordinate")
+    values = inputs.by_dim(cleaning.vectorize(F.col("line")))
     return read_table(spark, data_dir, "point_lines").select("line_id", values)
 
 

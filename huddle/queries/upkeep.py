@@ -22,7 +22,7 @@ _MEMBERS_AFTER = sql.nearest(sql.usable(_AFTER_CHANGES), sql.LIVE)
 
 
 def upsert_assignments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the labelled readings, merge the changes into them in batches as they were received, and read the result."""
+    """Store the labelled readings, merge the changes into them in batches by receipt, and read the result."""
     output = output or scratch_folder(spark, "label-table")
     table = LabelTable.create(inputs.points(spark, data_dir), inputs.model(spark, data_dir), output)
     for batch in split_by_range(read_table(spark, data_dir, "point_changes"), "change_id", MERGES):
@@ -35,7 +35,8 @@ UPSERT_ASSIGNMENTS_SQL = f"SELECT point_id, cluster_id, sq_dist, change_id FROM
 
 def incremental_cluster_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clusters' counts and means, and bring them up to date from the changed readings alone."""
-    points, output = inputs.points(spark, data_dir), output or scratch_folder(spark, "cluster-figures")
+    points = inputs.points(spark, data_dir)
+    output = output or scratch_folder(spark, "cluster-figures")
     figures = ClusterFigures.create(points, inputs.model(spark, data_dir), output)
     figures.apply(read_table(spark, data_dir, "point_changes"), points)
     return figures.read().select("cluster_id", "n_before", "n_left", "n_joined", "n_after", *inputs.xyz("mean"))
@@ -55,7 +56,8 @@ FROM ({sql.LIVE}) LEFT JOIN figures USING (cluster_id)
 
 def relabel_after_model_change(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move the stored labels from the model in service to its successor, and list the readings that change cluster."""
-    models, output = inputs.models_by_name(spark, data_dir), output or scratch_folder(spark, "label-table")
+    models = inputs.models_by_name(spark, data_dir)
+    output = output or scratch_folder(spark, "label-table")
     moved = LabelTable.create(inputs.points(spark, data_dir), models["live"], output).relabel(models["next"])
     new_label = [F.col(name).alias(f"new_{name}") for name in ("cluster_id", "sq_dist")]
     return moved.select("point_id", "old_cluster_id", "old_sq_dist", *new_label)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators import groups, robust, summaries
+from huddle.operators import groups, summaries
 from huddle.operators.bisecting import bisect
 from huddle.operators.blocks import PointBlocks
 from huddle.operators.kmeans import fit
 from huddle.operators.minibatch import minibatch_fit
+from huddle.operators.reseeding import reseeding_fit
 from huddle.operators.scaling import standardized_fit
+from huddle.operators.trimming import trimmed_fit
 from huddle.queries import inputs, sql
-from huddle.queries.inputs import LOOSE, POINT_WIDTH, SPECTRUM_WIDTH, TIGHT, without_noise, xyz
+from huddle.queries.inputs import LOOSE, POINT_WIDTH, SPECTRUM_WIDTH, TIGHT, by_dim, without_noise, xyz
 from huddle.runtime import scratch_folder
 from huddle.sources.tables import read_table, write_model
 
@@ -56,14 +58,14 @@ SELECT cluster_id, {sql.xyz("centroid")}, rounds, n, weight, sse AS weighted_sse
 
 def trimmed_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ten clusters without the farthest 1% of the readings, so that faulty ones take no clusters of their own."""
-    clusters = robust.trimmed_fit(inputs.points(spark, data_dir), inputs.start_for(spark, data_dir), "point_id", LOOSE)
+    clusters = trimmed_fit(inputs.points(spark, data_dir), inputs.start_for(spark, data_dir), "point_id", LOOSE)
     return clusters.select("cluster_id", *xyz("centroid"), "n", "sse", "n_trimmed", "rounds")
 
 
 def reseed_empty_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the stale model by moving its empty clusters to the worst-served readings while fitting."""
     stale = inputs.model(spark, data_dir, "stale")
-    clusters = robust.reseeding_fit(inputs.points(spark, data_dir), stale, "point_id", LOOSE)
+    clusters = reseeding_fit(inputs.points(spark, data_dir), stale, "point_id", LOOSE)
     return clusters.select("cluster_id", *xyz("centroid"), "n", "jumps", "rounds")
 
 
@@ -82,7 +84,7 @@ def bisecting_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 def minibatch_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 20 clusters to the spectra from small random batches, and measure them exactly on all spectra."""
     clusters = minibatch_fit(read_table(spark, data_dir, "spectra"), SPECTRUM_WIDTH, 20, "spectrum_id").clusters()
-    return clusters.select("cluster_id", F.posexplode("centroid").alias("dim", "coordinate"), "n", "sse", "total_points")
+    return clusters.select("cluster_id", by_dim("centroid"), "n", "sse", "total_points")
 
 
 def approx_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

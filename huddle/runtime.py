@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SMALL_TABLE_ROWS = 200_000
+MAX_BROADCAST_KEYS = 2_500_000
 
 
 def local_session(cores: int | str = "*", extra: Mapping[str, str] | None = None) -> SparkSession:
@@ -98,6 +99,11 @@ def broadcast_if_small(side: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> Dat
     return F.broadcast(side.sparkSession.createDataFrame(table, side.schema)) if table.num_rows <= max_rows else side
 
 
+def broadcast_keys(keys: DataFrame, at_most: int) -> DataFrame:
+    """Like ``broadcast_if_small``, for one column of integer keys whose number is known to be ``at_most``."""
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
+
+
 def refuse_any(offenders: DataFrame, complaint: str) -> None:
     """Raise ``ValueError`` that shows one of the rows, if there is any."""
     row = offenders.first()

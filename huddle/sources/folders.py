@@ -14,6 +14,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString().rstrip("/") + "/"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     files, location = _locate(spark, path)
@@ -24,11 +29,8 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse missing paths, and an output that would land in its input or replace it."""
     if not source or not output:
         raise ValueError("both an input and an output path are needed")
-    inner, outer = sorted(
-        (files.makeQualified(location).toString().rstrip("/") + "/")
-        for files, location in (_locate(spark, source), _locate(spark, output))
-    )[::-1]
-    if inner.startswith(outer):
+    shorter, longer = sorted((_qualified(spark, path) for path in (source, output)), key=len)
+    if longer.startswith(shorter):
         raise ValueError(f"the input {source} and the output {output} overlap")
 
 

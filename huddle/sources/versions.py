@@ -53,7 +53,8 @@ class VersionedTable:
         return [self._scan(entry, [folder]) for folder in entry["folders"]]
 
     def _commit(self, rows: DataFrame, notes: dict, keep_earlier: bool) -> int:
-        earlier, folder = self._journal.last() or {"folders": [], "notes": {}}, f"_step=s{uuid.uuid4().hex}"
+        earlier = self._journal.last() or {"folders": [], "notes": {}}
+        folder = f"_step=s{uuid.uuid4().hex}"
         write_parquet(rows, f"{self._path}/data/{folder}", self._by)
         folders = [*earlier["folders"], folder] if keep_earlier else [folder]
         self._journal.append({"folders": folders, "schema": rows.schema.jsonValue(), "notes": earlier["notes"] | notes})
@@ -66,7 +67,8 @@ class VersionedTable:
         return entry
 
     def _scan(self, entry: dict, folders: list[str]) -> DataFrame:
-        schema, base = StructType.fromJson(entry["schema"]), f"{self._path}/data"
+        schema = StructType.fromJson(entry["schema"])
+        base = f"{self._path}/data"
         reader = self._spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
 

@@ -39,6 +39,14 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
     start(spark, writer.trigger(availableNow=True), checkpoint).awaitTermination()
 
 
+def batch_stamp(batch: DataFrame, number: int) -> str:
+    """A name for a batch that is the same only when that very batch is repeated after a stop.
+
+    It holds the stream's id, because batch numbers begin at 0 again with every new checkpoint.
+    """
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+
+
 def split_by_range(table: DataFrame, order_col: str, parts: int) -> list[DataFrame]:
     """Cut a table into consecutive, equally wide ranges of a time or number column. Nulls go to the first."""
     if parts < 1:
@@ -46,7 +54,8 @@ def split_by_range(table: DataFrame, order_col: str, parts: int) -> list[DataFra
     first, last = table.agg(F.min(order_col), F.max(order_col)).first()
     if first == last:
         return [table]
-    value, kind = F.col(order_col), table.schema[order_col].dataType
+    value = F.col(order_col)
+    kind = table.schema[order_col].dataType
     pieces, rest = [], table
     for part in range(1, parts):
         edge = F.lit(str(first + (last - first) * part // parts)).cast(kind)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from huddle.sources.versions import KeyedTable
+from huddle.streaming.arrivals import batch_stamp
 
 
 class EpisodeTable:
@@ -21,7 +22,8 @@ class EpisodeTable:
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         if gap <= timedelta(0):
             raise ValueError(f"the gap must be positive, not {gap}")
-        self._table, self._gap = KeyedTable(spark, path, ["sensor_id", "started_at"]), gap
+        self._table = KeyedTable(spark, path, ["sensor_id", "started_at"])
+        self._gap = gap
 
     def following(self, labelled: DataFrame, far_from: float) -> DataStreamWriter:
         """Keep the table up to date with the points of a stream whose ``sq_dist`` is above ``far_from``."""
@@ -33,16 +35,17 @@ class EpisodeTable:
         return self._table.read().where(~F.col("absorbed")).drop("absorbed")
 
     def merge(self, far: DataFrame, batch: int) -> None:
-        """Add a batch of far readings, unless that batch number has been added before."""
+        """Add a batch of far readings, unless it is the last batch once more."""
         notes = self._table.notes()
-        if notes and batch <= notes["batch"]:
+        stamp = batch_stamp(far, batch)
+        if notes and notes["batch"] == stamp:
             return
         fresh = spans = self._spans(far).persist()
         try:
             if notes:
                 stored = self.read().join(fresh, "sensor_id", "left_semi")
                 spans = fresh.unionByName(stored.withColumn("is_new", F.lit(False)))
-            self._table.upsert(self._changes(spans), batch=batch)
+            self._table.upsert(self._changes(spans), batch=stamp)
         finally:
             fresh.unpersist()
 

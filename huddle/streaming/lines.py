@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from huddle.centroids import Centroids
 from huddle.operators.assignment import assign
 from huddle.operators.cleaning import classify_lines, clean_lines, is_kept
-from huddle.runtime import broadcast_if_small
+from huddle.runtime import broadcast_keys
 from huddle.sources.versions import VersionedTable
 
 
@@ -27,7 +27,8 @@ class OncePerLine:
     """
 
     def __init__(self, spark: SparkSession, path: str, by: Sequence[str], convert: Callable[[DataFrame], DataFrame]):
-        self._table, self._convert = VersionedTable(spark, path, by), convert
+        self._table = VersionedTable(spark, path, by)
+        self._convert = convert
 
     def following(self, lines: DataFrame) -> DataStreamWriter:
         """Append the lines of a stream."""
@@ -39,18 +40,18 @@ class OncePerLine:
 
     def append(self, lines: DataFrame) -> None:
         """Add the lines of one batch that are not in the table yet."""
-        rows = self._convert(lines).dropDuplicates(["line_id"]).persist()
-        try:
-            lowest, highest = rows.agg(F.min("line_id"), F.max("line_id")).first()
-            mark, fresh = (self._table.notes() or {}).get("highest_id"), rows
-            if mark is not None and lowest is not None and lowest <= mark:
-                suspects = broadcast_if_small(rows.select("line_id").where(F.col("line_id") <= mark))
-                stored = self.read().select("line_id").where(F.col("line_id").between(lowest, highest))
-                known = broadcast_if_small(stored.join(suspects, "line_id", "left_semi"))
-                fresh = rows.join(known, "line_id", "left_anti")
-            self._table.append(fresh, highest_id=max((i for i in (mark, highest) if i is not None), default=None))
-        finally:
-            rows.unpersist()
+        line_id = F.col("line_id")
+        mark = (self._table.notes() or {}).get("highest_id")
+        may_be_known = F.lit(False) if mark is None else line_id <= mark
+        suspects, lowest, new_mark = lines.agg(
+            F.count_if(may_be_known), F.min(line_id), F.greatest(F.max(line_id), F.lit(mark))
+        ).first()
+        rows = self._convert(lines).dropDuplicates(["line_id"])
+        if suspects:
+            wanted = broadcast_keys(lines.where(may_be_known).select(line_id).distinct(), at_most=suspects)
+            known = self.read().select(line_id).where(line_id >= lowest).join(wanted, "line_id", "left_semi")
+            rows = rows.join(broadcast_keys(known, at_most=suspects), "line_id", "left_anti")
+        self._table.append(rows, highest_id=new_mark)
 
 
 class CleanedLines(OncePerLine):

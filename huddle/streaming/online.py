@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -12,38 +11,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from huddle.centroids import Centroids
-from huddle.operators.blocks import PointBlocks, only_group
+from huddle.operators.blocks import PointBlocks
 from huddle.operators.tallies import Tally, tally
 from huddle.runtime import small_table
 from huddle.sources.versions import KeyedTable
+from huddle.streaming.arrivals import batch_stamp
 
+_EPOCH = date(1970, 1, 1)
 _VERSION_SCHEMA = "month_start date, cluster_id bigint, n bigint, centroid array<double>, weight double"
 
 
 @dataclass
 class _Month:
-    """The model as a month began, and the sums of that month's points so far. ``day`` counts from 1970."""
+    """The centroids and their weights as a month began, and the counts and sums of its points so far."""
 
-    day: int | None
-    opening: np.ndarray
+    start: date
+    opening: Centroids
     prior: np.ndarray
     n: np.ndarray
     sums: np.ndarray
 
     @classmethod
-    def beginning(cls, day: int | None, centroids: np.ndarray, prior: np.ndarray) -> _Month:
-        return cls(day, centroids, prior, np.zeros(len(prior), np.int64), np.zeros_like(centroids))
+    def beginning(cls, start: date, opening: Centroids, prior: np.ndarray) -> _Month:
+        return cls(start, opening, prior, np.zeros(len(opening), np.int64), np.zeros_like(opening.vectors))
 
     @classmethod
     def from_json(cls, saved: dict) -> _Month:
-        return cls(saved["day"], *[np.array(saved[field.name]) for field in fields(cls)[1:]])
+        arrays = [np.array(saved[name]) for name in ("prior", "n", "sums")]
+        return cls(date.fromisoformat(saved["start"]), Centroids.of(**saved["opening"]), *arrays)
 
     def to_json(self) -> dict:
-        return {field.name: np.asarray(getattr(self, field.name)).tolist() for field in fields(self)}
+        arrays = {"prior": self.prior.tolist(), "n": self.n.tolist(), "sums": self.sums.tolist()}
+        return {"start": self.start.isoformat(), "opening": self.opening.to_json(), **arrays}
 
-    def updated(self) -> tuple[np.ndarray, np.ndarray]:
-        """The centroids and their weights after the points so far."""
-        return Tally(self.n, self.n, self.sums).blended_means(Centroids.of(self.opening), self.prior), self.prior + self.n
+    @property
+    def centroids(self) -> Centroids:
+        return self.opening.moved_to(Tally(self.n, self.n, self.sums).means(self.opening, self.prior))
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self.prior + self.n
 
 
 class OnlineModel:
@@ -57,12 +64,14 @@ class OnlineModel:
     def __init__(self, spark: SparkSession, path: str, start: Centroids, decay: float = 0.5):
         if not 0 <= decay <= 1:
             raise ValueError(f"the decay must be between 0 and 1, not {decay}")
-        self._table, self._start, self._decay = KeyedTable(spark, path, ["month_start", "cluster_id"]), start, decay
+        self._table = KeyedTable(spark, path, ["month_start", "cluster_id"])
+        self._start = start
+        self._decay = decay
 
-    def following(self, points: DataFrame, time_col: str) -> DataStreamWriter:
+    def following(self, points: DataFrame, time_col: str = "received_at") -> DataStreamWriter:
         """Learn from a stream whose batches come in ``time_col`` order. A point of a closed month is an error."""
-        month = F.unix_date(F.trunc(F.to_date(time_col), "month"))
-        dated = points.where(F.isnotnull(time_col)).select("features", month.alias("month"))
+        first_day = F.unix_date(F.trunc(F.to_date(time_col), "month"))
+        dated = points.where(F.isnotnull(time_col)).select("features", first_day.alias("first_day"))
         return dated.writeStream.foreachBatch(self._learn)
 
     def read(self) -> DataFrame:
@@ -70,25 +79,27 @@ class OnlineModel:
         return self._table.read()
 
     def _learn(self, points: DataFrame, batch: int) -> None:
-        notes, start = self._table.notes(), self._start
-        if notes and batch <= notes["batch"]:
+        notes = self._table.notes()
+        stamp = batch_stamp(points, batch)
+        if notes is None:
+            month = _Month.beginning(date.min, self._start, np.zeros(len(self._start)))
+        elif notes["batch"] == stamp:
             return
-        month = _Month.from_json(notes["month"]) if notes else _Month.beginning(None, start.vectors, np.zeros(len(start)))
+        else:
+            month = _Month.from_json(notes["month"])
         rows = []
-        with PointBlocks(points, start.width, group_col="month") as blocks:
-            for day in blocks.groups():
-                if month.day is not None and day < month.day:
-                    raise ValueError(f"points of {_as_date(day):%Y-%m} came after those of a later month")
-                if day != month.day:
-                    centroids, weights = month.updated()
-                    month = _Month.beginning(day, centroids, weights * self._decay)
-                models, views = {day: start.moved_to(month.opening)}, {day: partial(only_group, group=day)}
-                found = tally(blocks, models, with_sse=False, views=views)[day]
-                month.n, month.sums = month.n + found.n, month.sums + found.sums
-                rows += [(_as_date(day), *cluster) for cluster in zip(start.ids, month.n, *month.updated())]
-        versions = small_table(points.sparkSession, rows, _VERSION_SCHEMA).coalesce(1)
-        self._table.upsert(versions, batch=batch, month=month.to_json())
-
-
-def _as_date(day: int) -> date:
-    return date(1970, 1, 1) + timedelta(days=day)
+        with PointBlocks(points, self._start.width, group_col="first_day") as blocks:
+            for first_day in blocks.groups():
+                month = self._reach(month, _EPOCH + timedelta(days=first_day))
+                found = tally(blocks, {first_day: month.opening}, with_sse=False, by_group=True)[first_day]
+                month.n += found.n
+                month.sums += found.sums
+                clusters = zip(month.opening.ids, month.n, month.centroids.vectors, month.weights)
+                rows += [(month.start, *cluster) for cluster in clusters]
+        self._table.upsert(small_table(points.sparkSession, rows, _VERSION_SCHEMA), batch=stamp, month=month.to_json())
+
+    def _reach(self, month: _Month, start: date) -> _Month:
+        """The open month if it is the one that begins at ``start``, or else its successor."""
+        if start < month.start:
+            raise ValueError(f"points of {start:%Y-%m} came after those of {month.start:%Y-%m}")
+        return month if start == month.start else _Month.beginning(start, month.centroids, month.weights * self._decay)

@@ -54,7 +54,7 @@ def write_odd_tables(folder: Path) -> None:
     write("points", "point_id sensor_id captured_at received_at features", points)
 
     changes = [
-        (number, 2**33 + chance.randrange(60), moment(), chance.random() < 0.3, chance.choice([reading()] * 9 + vectors[:9]))
+        (number, 2**33 + chance.randrange(60), moment(), chance.random() < 0.3, chance.choice(vectors))
         for number in range(120)
     ]
     changes += [(200 + number, 2**33 + 90 + 3 * number, moment(), False, bad) for number, bad in enumerate(BAD_VECTORS)]
@@ -72,12 +72,14 @@ def write_odd_tables(folder: Path) -> None:
         twins = [[50.0, 8.0, 25.0], [50.0, 8.0, 35.0], [50.0, 8.0, 25.0], [0.0, 0.0, -9999.0]]
         return [(2 * place + 1, vector) for place, vector in enumerate((twins + [reading() for _ in range(k)])[:k])]
 
-    write("start_centroids", "k cluster_id centroid", [(k, *row) for k in (1, 2, 3, 10) for row in start(k)], k=pa.int32())
+    starts = [(k, *row) for k in (1, 2, 3, 10) for row in start(k)]
+    write("start_centroids", "k cluster_id centroid", starts, k=pa.int32())
     twice = start(6)
     trials = [(trial, *row) for trial, rows in {4: start(5), 8: twice, 9: twice}.items() for row in rows]
     write("trial_centroids", "trial_id cluster_id centroid", trials)
     sizes = {"live": 12, "next": 13, "stale": 6, "fine": 60, "Live": 1}
-    write("model_centroids", "model_name cluster_id centroid", [(name, *row) for name in sizes for row in start(sizes[name])])
+    models = [(name, *row) for name, k in sizes.items() for row in start(k)]
+    write("model_centroids", "model_name cluster_id centroid", models)
 
     def wide(width: int, kind: int) -> list[float]:
         return [float(chance.randrange(9) + 40 * (channel % 6 == kind)) for channel in range(width)]

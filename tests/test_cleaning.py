@@ -42,7 +42,8 @@ def make_lines(spark):
 def test_numbers_follow_jvm_syntax(make_lines):
     numbers = {"5": 5.0, "5.": 5.0, "-.5": -0.5, "\x01 1E3\t": 1e3, "0.1f": 0.1, "0x1.8p3D": 12.0, "1e999": inf}
     numbers |= {"-NaN": nan, "+Infinity": inf}
-    others = ["", " ", ".", "1e", "nan", "NAN", "inf", "-INF", "infinity", "NaNd", "0x1F", "1_000", "٣", "1\N{EM SPACE}"]
+    others = ["", " ", ".", "1e", "nan", "NAN", "inf", "-INF", "infinity", "NaNd", "0x1F", "1_000"]
+    others += ["٣", "1\N{EM SPACE}"]
     parsed = dict(rows_of(make_lines([*numbers, *others]).select("line", parse_number(F.col("line")).alias("value"))))
     assert is_close([parsed[token] for token in numbers], list(numbers.values()))
     assert [token for token in others if parsed[token] is not None] == []

@@ -104,7 +104,8 @@ def test_tiles_and_both_ways_of_combining_give_the_exact_tally(make_points, monk
     vectors = np.random.default_rng(2).integers(-20, 20, size=(50_001, 3)) * [1.0, 0.1, 1.0]
     vectors[::3], vectors[7] = (0.3, 0.3, 0.3), FAR
     weights = 1.0 + np.arange(len(vectors)) % 4
-    now, before = Centroids.of([(-10, 0, 0), (10, 0, 0), (10, 0, 0), FAR]), Centroids.of(vectors[1:5])
+    now = Centroids.of([(-10, 0, 0), (10, 0, 0), (10, 0, 0), FAR])
+    before = Centroids.of(vectors[1:5])
     points = make_points(vectors).withColumn("weight", 1 + F.col("point_id") % 4).coalesce(2)
     labels, errors = brute.assign(vectors, now.vectors)
     with PointBlocks(points, 3, weight_col="weight") as blocks:

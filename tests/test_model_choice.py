@@ -8,7 +8,7 @@ from huddle.operators import comparison, scores, selection
 from huddle.operators.bisecting import bisect
 from huddle.operators.blocks import PointBlocks
 from huddle.operators.profiles import profile_points
-from huddle.operators.robust import reseeding_fit
+from huddle.operators.reseeding import reseeding_fit
 from huddle.operators.scaling import standardized_fit
 from tests.compare import assert_same_rows, rows_of
 
@@ -58,14 +58,17 @@ def test_comparisons_without_pairs_or_points(make_points):
 def test_scores_of_degenerate_models(make_points):
     models = {1: Centroids.of([[0]]), 2: Centroids.of([[0], [1]])}
     with PointBlocks(make_points([0.1] * 3 + [0.7] * 7).coalesce(1), 1) as blocks:
-        validity, silhouettes = scores.validity_scores(blocks, models), scores.silhouettes(blocks, models)
+        validity = scores.validity_scores(blocks, models)
+        silhouettes = scores.silhouettes(blocks, models)
     assert_same_rows(validity, [(1, 1, 0.756, 0.0, None, None), (2, 2, 0.0, 0.756, None, 0.0)])
     assert_same_rows(silhouettes, [(1, 1, None), (2, 2, 1.0)])
 
 
 def test_an_error_of_zero_gives_no_ratio_and_no_test_points_no_error(make_points):
-    points, starts = make_points([0, 4]), {k: Centroids.of([[0], [4], [9]][:k]) for k in (1, 2, 3)}
-    assert_same_rows(selection.error_curve(sweep(points, starts)).select("k", "sse_ratio"), [(1, None), (2, 0.0), (3, None)])
+    points = make_points([0, 4])
+    starts = {k: Centroids.of([[0], [4], [9]][:k]) for k in (1, 2, 3)}
+    curve = selection.error_curve(sweep(points, starts))
+    assert_same_rows(curve.select("k", "sse_ratio"), [(1, None), (2, 0.0), (3, None)])
     assert rows_of(selection.holdout_errors(points, points.limit(0), {1: starts[1]})) == [(1, 2, 0, 4.0, None)]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -122,8 +123,10 @@ def test_stream_online_kmeans(spark, data_dir):
 
 
 def test_spread_seeds_are_distinct_points_of_low_cost(spark, data_dir):
-    result, (rows, points) = seeds.spread_seeds(spark, data_dir).toPandas(), brute.load(data_dir)
-    chosen, live = result[XYZ].to_numpy(), brute.centroid_sets(data_dir, "model_centroids")["live"][1]
+    result = seeds.spread_seeds(spark, data_dir).toPandas()
+    rows, points = brute.load(data_dir)
+    chosen = result[XYZ].to_numpy()
+    live = brute.centroid_sets(data_dir, "model_centroids")["live"][1]
     assert sorted(result.cluster_id) == list(range(20)) and len(set(map(tuple, chosen))) == 20
     assert (np.stack(rows.set_index("point_id").features[result.point_id]) == chosen).all()
     assert np.allclose(result[["cost", "live_cost"]], [brute.cost(points, chosen), brute.cost(points, live)], rtol=1e-9)
@@ -131,7 +134,8 @@ def test_spread_seeds_are_distinct_points_of_low_cost(spark, data_dir):
 
 
 def test_approx_sweep_is_near_the_exact_one(spark, data_dir):
-    result, points = variants.approx_sweep(spark, data_dir).toPandas(), brute.load(data_dir)[1]
+    result = variants.approx_sweep(spark, data_dir).toPandas()
+    points = brute.load(data_dir)[1]
     for k, (_, start) in brute.centroid_sets(data_dir, "start_centroids").items():
         model = result[result.k == k].sort_values("cluster_id")
         assert list(model.cluster_id) == list(range(k)) and set(model.total_points) == {len(points)}
@@ -142,7 +146,8 @@ def test_approx_sweep_is_near_the_exact_one(spark, data_dir):
 def test_minibatch_kmeans_is_near_the_exact_fit(spark, data_dir):
     result = variants.minibatch_kmeans(spark, data_dir).toPandas().sort_values(["cluster_id", "dim"])
     rows, points = brute.load(data_dir, "spectra", 32)
-    centroids, clusters = result.coordinate.to_numpy().reshape(20, 32), result[result.dim == 0]
+    centroids = result.coordinate.to_numpy().reshape(20, 32)
+    clusters = result[result.dim == 0]
     assert np.allclose([clusters.n, clusters.sse], brute.sizes_and_errors(points, centroids), rtol=1e-9)
     assert set(result.total_points) == {len(points)}
     exact = brute.lloyd(points, points[brute.draw_order(rows.spectrum_id)[:20]], 0.5)
@@ -150,7 +155,8 @@ def test_minibatch_kmeans_is_near_the_exact_fit(spark, data_dir):
 
 
 def test_weighted_summary_stands_in_for_all_points(spark, data_dir):
-    summary, points = variants.weighted_summary(spark, data_dir).toPandas(), brute.load(data_dir)[1]
+    summary = variants.weighted_summary(spark, data_dir).toPandas()
+    points = brute.load(data_dir)[1]
     vectors = summary[XYZ].to_numpy()
     assert len(set(map(tuple, vectors))) == len(summary) <= 1000
     assert (summary.weight > 0).all() and summary.weight.sum() == len(points)
@@ -161,8 +167,9 @@ def test_weighted_summary_stands_in_for_all_points(spark, data_dir):
 
 
 def test_distance_quantiles_are_within_their_rank_error(spark, data_dir):
-    labelled, estimates = _live_members(data_dir), rows_of(profiles.cluster_distance_quantiles(spark, data_dir))
-    assert sorted(row[:2] for row in estimates) == [(j, p) for j in sorted(set(labelled.cluster_id)) for p in (50, 90, 99)]
+    labelled = _live_members(data_dir)
+    estimates = rows_of(profiles.cluster_distance_quantiles(spark, data_dir))
+    assert sorted(row[:2] for row in estimates) == sorted(product(set(labelled.cluster_id), (50, 90, 99)))
     for cluster_id, percent, n, estimate in estimates:
         ranked = np.sort(labelled.sq_dist[labelled.cluster_id == cluster_id])
         ranks = np.clip([math.floor((percent / 100 - 0.001) * n), math.ceil((percent / 100 + 0.001) * n)], 1, n)
@@ -180,7 +187,8 @@ def test_distinct_counts_are_close(spark, data_dir):
 
 def test_formatted_vectors_read_back_exactly(spark, data_dir):
     rows, points = brute.load(data_dir)
-    parsed = {number: brute.parse_vectors(vector)[0] for number, vector in rows_of(exports.format_vectors(spark, data_dir))}
+    formatted = rows_of(exports.format_vectors(spark, data_dir))
+    parsed = {number: brute.parse_vectors(vector)[0] for number, vector in formatted}
     assert parsed == dict(zip(rows.point_id, points.tolist()))
 
 
@@ -196,7 +204,8 @@ def test_cluster_members_hold_every_member_in_order(spark, data_dir, tmp_path):
 
 
 def test_centroid_reports_hold_the_fitted_centroids(spark, odd_dir):
-    points, starts = brute.load(odd_dir)[1], brute.centroid_sets(odd_dir, "start_centroids")
+    points = brute.load(odd_dir)[1]
+    starts = brute.centroid_sets(odd_dir, "start_centroids")
     fitted = {k: brute.lloyd(points, start, 0.5).centroids.tolist() for k, (_, start) in starts.items()}
     heading, *lines = [line for _, line in sorted(rows_of(exports.centroid_report(spark, odd_dir)))]
     assert heading == "Final centers:" and is_close(brute.parse_vectors("\n".join(lines)), fitted[10])
@@ -208,7 +217,8 @@ def test_centroid_reports_hold_the_fitted_centroids(spark, odd_dir):
 
 
 def test_gap_statistic_matches_the_known_errors_of_one_cluster(spark, sample_dir):
-    result, points = quality.gap_statistic(spark, sample_dir).toPandas().set_index("k"), brute.load(sample_dir)[1]
+    result = quality.gap_statistic(spark, sample_dir).toPandas().set_index("k")
+    points = brute.load(sample_dir)[1]
     assert sorted(result.index) == list(range(1, 11)) and result.is_chosen.sum() == 1
     assert result.log_sse[1] == pytest.approx(math.log(len(points) * points.var(axis=0).sum()))
     uniform_variance = (np.ptp(points, axis=0) ** 2).sum() / 12
@@ -217,7 +227,8 @@ def test_gap_statistic_matches_the_known_errors_of_one_cluster(spark, sample_dir
 
 def test_bootstrap_stability_describes_the_fit_on_all_points(spark, odd_dir):
     result = quality.bootstrap_stability(spark, odd_dir).toPandas().sort_values("cluster_id")
-    points, (_, start) = brute.load(odd_dir)[1], brute.centroid_sets(odd_dir, "start_centroids")[10]
+    points = brute.load(odd_dir)[1]
+    _, start = brute.centroid_sets(odd_dir, "start_centroids")[10]
     centroids = brute.lloyd(points, start, 0.5).centroids
     assert np.allclose(result[XYZ], centroids) and (result.n == brute.sizes_and_errors(points, centroids)[0]).all()
     assert (result.mean_jaccard.between(0, 1) == (result.n > 0)).all()

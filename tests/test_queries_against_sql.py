@@ -12,7 +12,8 @@ from tests.compare import assert_matches_sql
 
 
 def _defined_queries() -> list:
-    modules = [importlib.import_module(f"huddle.queries.{m.name}") for m in pkgutil.iter_modules(huddle.queries.__path__)]
+    found = pkgutil.iter_modules(huddle.queries.__path__, "huddle.queries.")
+    modules = [importlib.import_module(module.name) for module in found]
     return [
         pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
         for module in modules

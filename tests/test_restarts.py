@@ -89,7 +89,8 @@ def test_refits_go_on_after_the_last_version_and_store_none_twice(make_points, t
 
 def _scrambled_changes(spark, data_dir: str) -> list:
     changes = read_table(spark, data_dir, "point_changes")
-    late, early = changes.where("month(changed_at) > 6"), changes.where("month(changed_at) <= 6")
+    late = changes.where("month(changed_at) > 6")
+    early = changes.where("month(changed_at) <= 6")
     return [late, early.where("is_deleted"), changes.limit(0), early]
 
 

@@ -5,9 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from huddle.operators import seeding
+from huddle.operators import extremes
 from huddle.operators.blocks import PointBlocks
-from huddle.operators.seeding import draw_distinct, draw_rows, farthest_first
+from huddle.operators.seeding import draw_distinct, draw_rows
 from huddle.operators.summaries import spread_seeds
 from tests import brute_force as brute
 
@@ -53,10 +53,10 @@ def test_distinct_draws_find_the_rare_vectors_too(make_points, id_col):
 
 @pytest.mark.parametrize("listed", [3, 1000])
 def test_farthest_first_breaks_ties_by_id_and_ends_when_all_is_covered(make_points, monkeypatch, listed):
-    monkeypatch.setattr(seeding, "_FARTHEST_PER_PASS", listed)
+    monkeypatch.setattr(extremes, "SHORTLIST_LENGTH", listed)
     vectors = np.random.default_rng(4).integers(3, size=(64, 2)).astype(float)
-    seeds = farthest_first(make_points(vectors).repartition(3), 2, 20, "point_id")
-    assert len(seeds) == 9 and [(seed.id, seed.sq_dist) for seed in seeds] == brute.farthest_first(vectors, 20)
+    seeds = extremes.farthest_first(make_points(vectors).repartition(3), 2, 20, "point_id")
+    assert len(seeds) == 9 and [(seed.id, seed.score) for seed in seeds] == brute.farthest_first(vectors, 20)
 
 
 def test_spread_seeds_need_enough_distinct_vectors(make_points):

@@ -14,8 +14,8 @@ from huddle import Centroids, StopRule
 from huddle.operators.groups import fit_per_group, with_equal_group_weights
 from huddle.operators.ordering import exact_percentiles, in_chunks, with_row_numbers
 from huddle.operators.profiles import distinct_counts
-from huddle.operators.robust import trimmed_fit
 from huddle.operators.stays import stays
+from huddle.operators.trimming import trimmed_fit
 from huddle.queries import inputs, profiles
 from huddle.runtime import broadcast_if_small, small_table
 from huddle.sources.reports import member_lines
@@ -51,7 +51,8 @@ def test_percentiles_are_exact(spark, sortable):
         "single": np.array([-4.5]),
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    found = exact_percentiles(small_table(spark, rows, "name string, v double"), ["name"], "v", [1, 50, 99, 100], sortable)
+    table = small_table(spark, rows, "name string, v double")
+    found = exact_percentiles(table, ["name"], "v", [1, 50, 99, 100], sortable)
     assert sorted(rows_of(found)) == sorted(
         (name, percent, np.sort(values)[ceil(percent * len(values) / 100) - 1])
         for name, values in groups.items()
@@ -62,7 +63,8 @@ def test_percentiles_are_exact(spark, sortable):
 @pytest.mark.parametrize("typical_run", [1, 4, 300])
 def test_stays_are_stitched_across_chunks(spark, many_chunks, typical_run):
     chance = np.random.default_rng(typical_run)
-    sensors, clusters = chance.choice([1, 2, 2, 2, 2, 3, 4], 1200), (chance.random(1200) < 1 / typical_run).cumsum() % 3
+    sensors = chance.choice([1, 2, 2, 2, 2, 3, 4], 1200)
+    clusters = (chance.random(1200) < 1 / typical_run).cumsum() % 3
     times = [datetime(2024, 1, 1) + timedelta(hours=number // 400) for number in range(1200)]
     rows = list(zip(sensors.tolist(), times, range(1200), clusters.tolist()))
     expected = []
@@ -117,6 +119,5 @@ def test_a_side_is_broadcast_only_if_it_is_small(spark):
 
 
 def test_exemplars_are_cut_down_before_the_shuffle_by_cluster(spark, sample_dir):
-    assert "Partial" in next(
-        line for line in reversed(plan_of(profiles.cluster_exemplars(spark, sample_dir)).split("\n")) if "GroupLimit" in line
-    )
+    plan = plan_of(profiles.cluster_exemplars(spark, sample_dir))
+    assert plan.index("Exchange hashpartitioning(cluster_id") < plan.index("row_number(), 5, Partial")

@@ -43,7 +43,8 @@ def rough_ride(spark, tmp_path):
 
 
 def test_each_delivered_line_is_kept_or_quarantined_once(spark, odd_dir, tmp_path, rough_ride):
-    raw, cleaned = read_table(spark, odd_dir, "raw_lines"), CleanedLines(spark, f"{tmp_path}/table")
+    raw = read_table(spark, odd_dir, "raw_lines")
+    cleaned = CleanedLines(spark, f"{tmp_path}/table")
     rough_ride(raw, cleaned.following)
     assert_matches_sql(cleaned.kept(), streams.STREAM_CLEAN_SQL, odd_dir)
     dropped = raw.join(cleaned.kept(), "line_id", "left_anti").select("line_id", "line").distinct()
@@ -51,7 +52,8 @@ def test_each_delivered_line_is_kept_or_quarantined_once(spark, odd_dir, tmp_pat
 
 
 def test_running_aggregates_count_no_row_twice(spark, odd_dir, tmp_path, rough_ride):
-    table, model = KeyedTable(spark, f"{tmp_path}/table", ["sensor_id"]), inputs.model(spark, odd_dir)
+    table = KeyedTable(spark, f"{tmp_path}/table", ["sensor_id"])
+    model = inputs.model(spark, odd_dir)
 
     def job(points):
         return figures.upserting(figures.sensor_states(members(points, model)), table)
@@ -61,13 +63,16 @@ def test_running_aggregates_count_no_row_twice(spark, odd_dir, tmp_path, rough_r
 
 
 def test_episodes_do_not_depend_on_the_order_of_arrival(spark, odd_dir, tmp_path, rough_ride):
-    episodes, model = EpisodeTable(spark, f"{tmp_path}/table"), inputs.model(spark, odd_dir)
+    episodes = EpisodeTable(spark, f"{tmp_path}/table")
+    model = inputs.model(spark, odd_dir)
     rough_ride(inputs.points(spark, odd_dir), lambda points: episodes.following(members(points, model), 900))
     assert_matches_sql(episodes.read(), streams.STREAM_OUTLIER_EPISODES_SQL, odd_dir)
 
 
 def test_a_late_reading_joins_two_episodes_up_to_exactly_the_gap(spark, tmp_path):
-    episodes, noon, gap = EpisodeTable(spark, str(tmp_path)), datetime(1969, 12, 31, 12, 7), timedelta(minutes=30)
+    episodes = EpisodeTable(spark, str(tmp_path))
+    noon = datetime(1969, 12, 31, 12, 7)
+    gap = timedelta(minutes=30)
     beyond = noon + 3 * gap + timedelta(microseconds=1)
 
     def merge(batch: int, *times: datetime) -> list[tuple]:

@@ -39,7 +39,8 @@ def folder_of(tmp_path):
 
 def test_exported_lines_read_back_exactly(spark, output):
     lines = [("\N{BOM}1,2,3",), ("\N{BOM}",), ("",), (" a\x00b  ",)]
-    assert rows_of(read_lines(spark, export_lines(small_table(spark, lines, "line string").coalesce(1), output))) == lines
+    export_lines(small_table(spark, lines, "line string").coalesce(1), output)
+    assert rows_of(read_lines(spark, output)) == lines
 
 
 def test_cleaning_replaces_output_only_when_told_to(spark, folder_of, output):
@@ -100,7 +101,8 @@ def test_a_refused_cluster_job_writes_nothing(spark, folder_of, output, k, toler
 
 
 def test_the_sweep_job_writes_each_k_on_its_own(spark, folder_of, output):
-    source, k_file = folder_of(["1", "1", "4"]), folder_of(["2", "", " 1", "2", "two"], "k")
+    source = folder_of(["1", "1", "4"])
+    k_file = folder_of(["2", "", " 1", "2", "two"], "k")
     sweep_job(spark, source, k_file, 0.001, output, JobOptions(width=1, member_lists=True))
     report = text_lines(f"{output}/report")
     assert report[:3] == [
