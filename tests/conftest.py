@@ -23,11 +23,6 @@ def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
-@pytest.fixture(scope="session")
-def larger_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
-
-
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
