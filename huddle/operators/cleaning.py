@@ -14,6 +14,8 @@ from huddle.runtime import collect_small
 
 READING_FIELDS = (1, 2, 3)
 
+_MAX_UNROLLED_FIELDS = 8
+
 
 def project_fields(fields: Column | str, positions: Sequence[int] = READING_FIELDS) -> Column:
     """The chosen fields joined by commas, with their spelling and white space untouched."""
@@ -30,9 +32,8 @@ def classify_lines(lines: DataFrame, positions: Sequence[int] = READING_FIELDS,
         raise ValueError(f"positions must be field numbers from 0, not {positions}")
     line = F.coalesce("line", F.lit(""))
     needed = max(positions) + 1
-    values = [parse_number(F.get("_fields", position)) for position in positions]
     parsed = lines.withColumn("_fields", split_all(line, separator, needed + 1))
-    parsed = parsed.withColumn("_values", F.array(*values))
+    parsed = parsed.withColumn("_values", _numbers_at("_fields", positions))
     all_numbers = F.least(F.lit(True), *[F.get("_values", axis).isNotNull() for axis in range(len(positions))])
     outcome = (
         F.when(is_point("_values", len(positions)), "kept")
@@ -73,17 +74,23 @@ def parse_points(lines: DataFrame, width: int = 3, separator: str = ",") -> Data
     Adds ``width`` (the line's field count), ``status`` (``empty``, ``not_numeric``, ``wrong_width``, ``not_finite``
     or ``ok``, whichever applies first) and ``features``, which is null unless the line is ``ok``.
     """
-    parsed = lines.withColumn("_values", vectorize(F.coalesce("line", F.lit("")), separator))
-    good, count = is_point("_values", width), F.size("_values")
+    count = F.size("_fields")
+    good = (count == width) & is_point("_values", width)
     status = (
         F.when(good, "ok")
         .when(count == 0, "empty")
-        .when(F.exists("_values", F.isnull), "not_numeric")
+        .when(F.exists("_fields", lambda field: parse_number(field).isNull()), "not_numeric")
         .when(count != width, "wrong_width")
         .otherwise("not_finite")
     )
-    results = {"status": status, "width": count, "features": F.when(good, F.col("_values"))}
-    return with_computed(parsed, results, dropping=["_values"])
+    parsed = (
+        lines.withColumn("_fields", split_fields(F.coalesce("line", F.lit("")), separator))
+        .withColumn("_values", _numbers_at("_fields", range(width)))
+        .withColumn("_status", status)
+    )
+    features = F.when(F.col("_status") == "ok", F.col("_values"))
+    results = {"status": F.col("_status"), "width": count, "features": features}
+    return with_computed(parsed, results, dropping=["_fields", "_values", "_status"])
 
 
 def vectorize(line: Column, separator: str = ",") -> Column:
@@ -104,3 +111,10 @@ def k_values(lines: DataFrame) -> list[int]:
     if not ks:
         raise ValueError("the list holds no cluster count")
     return ks
+
+
+def _numbers_at(fields: str, positions: Sequence[int]) -> Column:
+    """The chosen fields as numbers. A few are written out one by one, because lambdas are not compiled."""
+    if len(positions) <= _MAX_UNROLLED_FIELDS:
+        return F.array(*[parse_number(F.get(fields, position)) for position in positions])
+    return F.transform(F.lit(list(positions)), lambda position: parse_number(F.get(fields, position)))

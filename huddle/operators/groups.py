@@ -19,24 +19,22 @@ from huddle.operators.points import usable
 from huddle.operators.seeding import require_valid_k
 from huddle.runtime import SMALL_TABLE_ROWS, broadcast_if_small, materialize, small_table
 
-MAX_VALUES_PER_GROUP = 1_500_000
+MAX_VALUES_PER_GROUP = 750_000
 
 _VALUES_PER_TASK = 6_000_000
 _VALUES_PER_BUCKET = 100_000
 _DRAWS_PER_START = 100
 
 
-def with_equal_group_weights(
-    points: DataFrame, width: int, group_col: str, max_group_rows: int = 1_000_000
-) -> DataFrame:
+def with_equal_group_weights(points: DataFrame, width: int, group_col: str, large_from: int = 10_000) -> DataFrame:
     """The usable points with a ``weight`` of 1 over the size of their group. All null keys form one group.
 
-    The sizes of the largest groups are broadcast, so their rows stay where they are. The other rows are counted
-    where their group meets.
+    The sizes of large groups are broadcast, so their rows stay where they are, and the other rows are counted where
+    their group meets. What counts as large rises with the table, so that there can never be too many of them.
     """
     rows = usable(points, width)
     sizes = rows.groupBy(F.col(group_col).alias("_group")).agg(F.count("*").alias("_size"))
-    largest = sizes.where(F.col("_size") > max_group_rows).orderBy(F.desc("_size")).limit(SMALL_TABLE_ROWS).toArrow()
+    largest = sizes.where(F.col("_size") >= max(large_from, points.count() / SMALL_TABLE_ROWS)).toArrow()
     counted_here = 1.0 / F.count("*").over(Window.partitionBy(group_col))
     if largest.num_rows == 0:
         return rows.withColumn("weight", counted_here)

@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from huddle.centroids import Centroids
 from huddle.operators import updates
@@ -58,11 +59,16 @@ def _running(
     aggregate: Callable[[DataFrame], DataFrame],
     keys: list[str],
     output: str | None,
+    large_state: bool = False,
 ) -> DataFrame:
     """Stream the labelled readings through an aggregate into a table, and read that table."""
     output = output or scratch_folder(points.sparkSession, "stream-figures")
     table = KeyedTable(points.sparkSession, f"{output}/table", keys)
-    replay(points, "received_at", lambda arrived: figures.upserting(aggregate(members(arrived, model)), table), output)
+
+    def job(arrived: DataFrame) -> DataStreamWriter:
+        return figures.upserting(aggregate(members(arrived, model)), table)
+
+    replay(points, "received_at", job, output, large_state=large_state)
     return table.read()
 
 
@@ -104,7 +110,7 @@ def stream_sensor_state(spark: SparkSession, data_dir: str, output: str | None =
     """Each sensor's current cluster, kept right although its readings arrive out of order."""
     points = inputs.points(spark, data_dir)
     model = inputs.model(spark, data_dir)
-    return _running(points, model, figures.sensor_states, ["sensor_id"], output)
+    return _running(points, model, figures.sensor_states, ["sensor_id"], output, large_state=True)
 
 
 STREAM_SENSOR_STATE_SQL = f"""

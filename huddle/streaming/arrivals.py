@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from huddle.runtime import default_settings
 
-# State that grows with the data belongs on disk, and only its changes need to go to the checkpoint.
+# RocksDB keeps state off the heap, and writes only its changes to the checkpoint.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,15 +28,15 @@ def read_arrivals(
     return spark.readStream.schema(schema).options(**limit).parquet(inbox)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a stream, or go on from its checkpoint."""
-    with default_settings(spark, _STATE_ON_DISK):
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, large_state: bool = False) -> StreamingQuery:
+    """Start a stream, or go on from its checkpoint. ``large_state`` is for state that grows with the data."""
+    with default_settings(spark, _STATE_ON_DISK if large_state else {}):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, large_state: bool = False) -> None:
     """Process all that has arrived since the last run with this checkpoint, and stop."""
-    start(spark, writer.trigger(availableNow=True), checkpoint).awaitTermination()
+    start(spark, writer.trigger(availableNow=True), checkpoint, large_state).awaitTermination()
 
 
 def batch_stamp(batch: DataFrame, number: int) -> str:
@@ -65,14 +65,23 @@ def split_by_range(table: DataFrame, order_col: str, parts: int) -> list[DataFra
 
 
 def replay(
-    table: DataFrame, order_col: str, job: Callable[[DataFrame], DataStreamWriter], folder: str, deliveries: int = 3
+    table: DataFrame,
+    order_col: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    folder: str,
+    deliveries: int = 3,
+    large_state: bool = False,
 ) -> None:
     """Backfill a streaming job from a stored table.
 
     The rows reach ``<folder>/inbox`` in ``order_col`` order, in several deliveries. After each, the job is started
     from ``<folder>/checkpoint`` and runs until it has caught up, just as a scheduled run on live data would.
+
+    Spark never coalesces state partitions, so there is one per core unless the session sets its shuffle partitions.
     """
-    spark, inbox = table.sparkSession, f"{folder}/inbox"
-    for delivery in split_by_range(table, order_col, deliveries):
-        delivery.write.parquet(inbox, mode="append")
-        catch_up(spark, job(read_arrivals(spark, inbox, table.schema)), f"{folder}/checkpoint")
+    spark = table.sparkSession
+    inbox = f"{folder}/inbox"
+    with default_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        for delivery in split_by_range(table, order_col, deliveries):
+            delivery.write.parquet(inbox, mode="append")
+            catch_up(spark, job(read_arrivals(spark, inbox, table.schema)), f"{folder}/checkpoint", large_state)

@@ -84,6 +84,15 @@ def test_point_lines_get_the_first_status_that_applies(make_lines):
     assert [row.features for row in parsed.collect()] == [[1.0, 2.0]] + [None] * 5
 
 
+def test_wide_lines_are_parsed_like_narrow_ones(make_lines):
+    parsed = parse_points(make_lines(["1," * 40, "1," * 39 + "x", "1," * 41]), width=40)
+    assert rows_of(parsed.select("status", "features")) == [
+        ("ok", [1.0] * 40),
+        ("not_numeric", None),
+        ("wrong_width", None),
+    ]
+
+
 def test_the_k_list_is_trimmed_and_made_distinct(make_lines):
     assert k_values(make_lines(["2", "", " 1", "2 ", "0", "-3", "4.0", "x", "99999999999"])) == [1, 2]
     with pytest.raises(ValueError, match="no cluster count"):

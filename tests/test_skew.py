@@ -86,8 +86,8 @@ def test_large_groups_get_the_model_that_a_single_task_would_give(spark, odd_dir
 
 
 def test_hot_and_null_groups_get_the_same_weights_by_broadcast(spark, odd_dir):
-    def weights(max_group_rows):
-        weighted = with_equal_group_weights(inputs.points(spark, odd_dir), 3, "sensor_id", max_group_rows)
+    def weights(large_from):
+        weighted = with_equal_group_weights(inputs.points(spark, odd_dir), 3, "sensor_id", large_from)
         return weighted.select("point_id", "weight")
 
     assert_same_rows(weights(10), rows_of(weights(10**6)))
