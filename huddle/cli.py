@@ -2,59 +2,85 @@
 
 from __future__ import annotations
 
-import argparse
+import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from huddle.plans.text_jobs import JobOptions, clean_and_cluster_job, clean_job, cluster_job, sweep_job
+from huddle.plans.text_jobs import JobOptions, clean_and_cluster_job, clean_job, cluster_job, label_job, sweep_job
+from huddle.sources.reports import read_report
 from huddle.sources.text import read_lines
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="huddle", description="Clean and cluster folders of comma-separated text.")
-    jobs = parser.add_subparsers(dest="job", required=True)
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job in the active session, or in a new one. Progress goes to the log, and centroids are printed."""
+    given = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("huddle").setLevel(logging.INFO)
+    given.run(SparkSession.builder.appName(f"huddle {given.command}").getOrCreate(), given)
+
+
+def _clean(spark: SparkSession, given: Namespace) -> None:
+    flags = {"finite_only": given.finite_only, "single_file": given.single_file, "overwrite": given.overwrite}
+    clean_job(spark, given.input, given.output, **flags)
+
+
+def _fit(spark: SparkSession, given: Namespace) -> None:
+    options = JobOptions(given.width, given.seed, given.max_iterations, given.strict, given.member_lists)
+    given.job(spark, given.input, given.k, given.tolerance, given.output, options)
+    for row in read_lines(spark, f"{given.output}/{given.report}").toLocalIterator():
+        print(row["line"])
+
+
+def _label(spark: SparkSession, given: Namespace) -> None:
+    models = read_report(spark, given.report)
+    k = next(iter(models)) if given.k is None and len(models) == 1 else given.k
+    if k not in models:
+        raise SystemExit(f"choose a model of the report with --k: {sorted(models)}")
+    options = JobOptions(strict=given.strict, member_lists=given.member_lists)
+    label_job(spark, given.input, models[k], given.output, options)
+
+
+def _width(text: str) -> int | None:
+    return None if text == "auto" else int(text)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="huddle", description="Clean and cluster folders of comma-separated text.")
+    commands = parser.add_subparsers(dest="command", required=True)
     defaults = JobOptions()
 
-    clean = jobs.add_parser("clean", help="keep fields 1 to 3 of the raw lines in which they are numbers")
+    clean = commands.add_parser("clean", help="keep fields 1 to 3 of the raw lines in which they are numbers")
+    clean.set_defaults(run=_clean)
     clean.add_argument("input")
     clean.add_argument("output")
     clean.add_argument("--finite-only", action="store_true", help="also drop lines with NaN or an infinity")
     clean.add_argument("--single-file", action="store_true", help="write one file instead of one per task")
     clean.add_argument("--overwrite", action="store_true", help="replace existing output")
 
-    for name, k_name, k_type, purpose in [
-        ("cluster", "k", int, "fit k clusters to point lines"),
-        ("sweep", "k_file", str, "fit one model for each k in a file to point lines"),
-        ("clean-and-cluster", "k", int, "clean raw lines, then fit k clusters to them"),
-    ]:
-        job = jobs.add_parser(name, help=purpose)
-        job.add_argument("input")
-        job.add_argument("k", metavar=k_name, type=k_type)
-        job.add_argument("tolerance", type=float, help="stop once the summed squared moves are at most this")
-        job.add_argument("output")
-        job.add_argument("--width", type=int, default=defaults.width, help="fields per point")
-        job.add_argument("--seed", type=int, default=defaults.seed)
-        job.add_argument("--max-iterations", type=int, default=defaults.max_iterations)
-        job.add_argument("--strict", action="store_true", help="fail on a bad line instead of quarantining it")
-        job.add_argument("--member-lists", action="store_true", help="also write each cluster's members as text")
-    return parser
+    on_points = ArgumentParser(add_help=False)
+    on_points.add_argument("input")
+    on_points.add_argument("--strict", action="store_true", help="fail on a bad line instead of quarantining it")
+    on_points.add_argument("--member-lists", action="store_true", help="also write each cluster's members as text")
 
+    for name, job, report, k_name, k_type, purpose in [
+        ("cluster", cluster_job, "report", "k", int, "fit k clusters to point lines"),
+        ("sweep", sweep_job, "report", "k_file", str, "fit one model for each k in a file to point lines"),
+        ("clean-and-cluster", clean_and_cluster_job, "model/report", "k", int, "clean raw lines, then fit k clusters"),
+    ]:
+        fit = commands.add_parser(name, parents=[on_points], help=purpose)
+        fit.set_defaults(run=_fit, job=job, report=report)
+        fit.add_argument("k", metavar=k_name, type=k_type)
+        fit.add_argument("tolerance", type=float, help="stop once the summed squared moves are at most this")
+        fit.add_argument("output")
+        fit.add_argument("--width", type=_width, default=defaults.width, help="fields per point, or auto")
+        fit.add_argument("--seed", type=int, default=defaults.seed, help="decides which points are the starts")
+        fit.add_argument("--max-iterations", type=int, default=defaults.max_iterations)
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job in the active session, or in a new one. The clustering jobs print their centroids."""
-    given = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"huddle {given.job}").getOrCreate()
-    if given.job == "clean":
-        flags = {name: getattr(given, name) for name in ("finite_only", "single_file", "overwrite")}
-        clean_job(spark, given.input, given.output, **flags)
-        return
-    job, report = {
-        "cluster": (cluster_job, "report"),
-        "sweep": (sweep_job, "report"),
-        "clean-and-cluster": (clean_and_cluster_job, "model/report"),
-    }[given.job]
-    options = JobOptions(given.width, given.seed, given.max_iterations, given.strict, given.member_lists)
-    job(spark, given.input, given.k, given.tolerance, given.output, options)
-    for row in read_lines(spark, f"{given.output}/{report}").toLocalIterator():
-        print(row["line"])
+    label = commands.add_parser("label", parents=[on_points], help="label point lines by the model in a report")
+    label.set_defaults(run=_label)
+    label.add_argument("report", help="a job's report folder, or a log of what it printed")
+    label.add_argument("output")
+    label.add_argument("--k", type=int, help="which model, if the report has several")
+    return parser

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_point(vector: Column | str, width: int) -> Column:
+def is_point(vector: Column | str, width: Column | int) -> Column:
     """Whether a vector is exactly ``width`` finite numbers. Never null.
 
     NaN sorts above infinity, so the maximum exposes both. ``array_contains`` is null if an entry is null.

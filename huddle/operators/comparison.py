@@ -79,3 +79,26 @@ def agreement(points: DataFrame, models: Mapping[str, Centroids]) -> DataFrame:
     )
     every_pair = small_table(points.sparkSession, pairs, "model_a string, model_b string")
     return every_pair.join(scores, _PAIR, "left").fillna({"n": 0, "adjusted_rand": 1.0, "nmi": 1.0})
+
+
+def match_clusters(points: DataFrame, old: Centroids, new: Centroids) -> DataFrame:
+    """For each non-empty new cluster, the old one with whose members it has the highest Jaccard similarity.
+
+    One row per ``new_cluster_id`` with ``old_cluster_id`` (the lowest on a tie), ``n``, ``n_shared`` and ``jaccard``.
+    ``is_mutual`` says that the old cluster has no better successor, so that the new one can take over its id.
+    """
+    shared = overlaps(points, {"old": old, "new": new}, [("old", "new")], "string").select(
+        F.col("cluster_b").alias("new_cluster_id"),
+        F.col("cluster_a").alias("old_cluster_id"),
+        F.col("n").alias("n_shared"),
+    )
+    same_new, same_old = Window.partitionBy("new_cluster_id"), Window.partitionBy("old_cluster_id")
+    in_either = F.col("n") + F.sum("n_shared").over(same_old) - F.col("n_shared")
+    return (
+        shared.withColumn("n", F.sum("n_shared").over(same_new))
+        .withColumn("jaccard", F.col("n_shared") / in_either)
+        .withColumn("is_mutual", F.row_number().over(same_old.orderBy(F.desc("jaccard"), "new_cluster_id")) == 1)
+        .withColumn("is_best", F.row_number().over(same_new.orderBy(F.desc("jaccard"), "old_cluster_id")) == 1)
+        .where("is_best")
+        .select("new_cluster_id", "old_cluster_id", "n", "n_shared", "jaccard", "is_mutual")
+    )

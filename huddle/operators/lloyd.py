@@ -5,6 +5,7 @@ Only per-cluster sums leave the tasks, and every pass starts from the cached blo
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Hashable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
@@ -16,6 +17,8 @@ from huddle.operators.blocks import PointBlocks
 from huddle.operators.points import require_points
 from huddle.operators.tallies import Tally, View, tally
 
+_log = logging.getLogger(__name__)
+
 
 class Step(NamedTuple):
     """One iteration. ``sse`` (before the move) and ``switched`` are measured only on request."""
@@ -112,6 +115,7 @@ def iterate(
                 cluster = models[key].ids[found.n.argmin()]
                 raise ValueError(f"cluster {cluster} of model {key} is empty in iteration {len(fits[key].steps)}")
             fits[key] = fits[key].advance(found)
+            _log.info("model %s, iteration %d: delta %g", key, len(fits[key].steps) - 1, fits[key].steps[-1].delta)
         yield dict(fits)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from huddle.functions.columns import most_frequent
 from huddle.functions.vectors import is_point
 from huddle.runtime import refuse_any
 
@@ -25,6 +26,15 @@ def with_features(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.withColumn("features", F.array(*[F.col(f"`{name}`").cast("double") for name in columns]))
 
 
+def prevailing_width(points: DataFrame) -> int:
+    """The most frequent width among the vectors that hold finite numbers only, and the smallest on a tie."""
+    width = F.size("features")
+    counts = points.where(is_point("features", width)).groupBy(width.alias("width")).count()
+    found, total = counts.agg(most_frequent("width", "count"), F.count("*")).first()
+    require_points(total)
+    return found
+
+
 def usable(points: DataFrame, width: int, strict: bool = False) -> DataFrame:
     """The rows whose features are exactly ``width`` finite numbers. In strict mode any other row is an error."""
     if strict:

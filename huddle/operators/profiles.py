@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from huddle.centroids import Centroids
 from huddle.functions.columns import most_frequent
+from huddle.functions.draws import DEFAULT_SEED, draw_order
 from huddle.functions.vectors import coordinates, mean_from_sum, squared_distance
 from huddle.operators.assignment import assign, members
 from huddle.operators.ordering import exact_percentiles
@@ -105,6 +106,12 @@ def exemplars(points: DataFrame, centroids: Centroids, id_col: str, per_cluster:
     return assign(vectors, centroids).withColumn("place", place).where(F.col("place") <= per_cluster)
 
 
+def sample_per_cluster(labelled: DataFrame, id_col: str, per_cluster: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A repeatable random sample of each cluster, however rare, by ``place`` from 1. Smaller clusters come whole."""
+    place = F.row_number().over(Window.partitionBy("cluster_id").orderBy(draw_order(id_col, seed)))
+    return labelled.withColumn("place", place).where(F.col("place") <= per_cluster)
+
+
 def cluster_mix(labelled: DataFrame, keys: Sequence[str], peak: Column | None = None) -> DataFrame:
     """How each group's points spread over the clusters.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from huddle.centroids import MAX_MODEL_VALUES, Centroids
 from huddle.functions.draws import DEFAULT_SEED, draw_order
-from huddle.operators.points import usable
+from huddle.operators.points import prevailing_width, usable
 from huddle.operators.profiles import measure_coordinates
 from huddle.runtime import small_table
 
@@ -43,6 +43,23 @@ def seed_table(spark: SparkSession, seeds: list[Seed], id_col: str) -> DataFrame
     return small_table(spark, [(place, *seed) for place, seed in enumerate(seeds)], schema)
 
 
+def draw_starts(
+    points: DataFrame,
+    ks: Iterable[int],
+    *,
+    width: int | None = None,
+    distinct: bool = True,
+    id_col: str | None = None,
+    seed: int = DEFAULT_SEED,
+) -> dict[int, Centroids]:
+    """Random starts for a sweep: distinct vectors, or else any rows. The width defaults to the prevailing one."""
+    ks = sorted(set(ks))
+    if not ks or ks[0] < 1:
+        raise ValueError(f"at least one k is needed, and none below 1, not {ks}")
+    draw = draw_distinct if distinct else draw_rows
+    return nested_starts(draw(points, width or prevailing_width(points), ks[-1], id_col, seed), ks)
+
+
 def draw_rows(points: DataFrame, width: int, k: int, id_col: str | None = None, seed: int = DEFAULT_SEED) -> list[Seed]:
     """Draw k usable rows without replacement. Rows with equal vectors can both be drawn.
 

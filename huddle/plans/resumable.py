@@ -20,7 +20,7 @@ from huddle.operators.lloyd import Fit, Step, StopRule, iterate
 from huddle.operators.points import usable
 from huddle.runtime import collect_small, small_table
 from huddle.sources.folders import Journal
-from huddle.sources.tables import write_model
+from huddle.sources.tables import in_one_file
 from huddle.sources.versions import VersionedTable
 
 
@@ -34,7 +34,7 @@ def resumable_sweep(
     """Fit every k, saving all of them to ``<folder>/progress`` after each pass, and going on from the last save.
 
     ``max_passes`` limits the work of this run, for instance to fit a maintenance window; the result is ``None`` if
-    work is left. Otherwise it is the table stored in ``<folder>/centroids``: ``k``, ``cluster_id``, ``centroid``,
+    work is left. Otherwise it is the versioned table ``<folder>/centroids``: ``k``, ``cluster_id``, ``centroid``,
     all ``rounds`` of that k and ``rounds_this_run``. Progress made from other starts or settings is refused.
     """
     journal = Journal(points.sparkSession, f"{folder}/progress")
@@ -57,8 +57,9 @@ def resumable_sweep(
         for cluster in zip(state.centroids.ids, state.centroids.vectors)
     ]
     schema = "k int, cluster_id bigint, centroid array<double>, rounds int, rounds_this_run int"
-    centroids = small_table(points.sparkSession, rows, schema)
-    return write_model(centroids, f"{folder}/centroids", overwrite=True)
+    centroids = VersionedTable(points.sparkSession, f"{folder}/centroids")
+    centroids.replace(in_one_file(small_table(points.sparkSession, rows, schema)))
+    return centroids.read()
 
 
 def refit_by_period(
@@ -81,9 +82,9 @@ def refit_by_period(
         return small_table(points.sparkSession, [], f"period date, {columns}")
     for first_day in sorted(row["period"] for row in periods):
         refitted = fit(points.where(period <= first_day), model, stop)
-        version = refitted.clusters().withColumn("period", F.lit(first_day)).coalesce(1)
-        version = version.select("period", "cluster_id", "centroid", "n", "sse", "rounds")
-        versions.append(version, period=first_day.isoformat(), setup=setup)
+        clusters = refitted.clusters().withColumn("period", F.lit(first_day))
+        version = clusters.select("period", "cluster_id", "centroid", "n", "sse", "rounds")
+        versions.append(in_one_file(version), period=first_day.isoformat(), setup=setup)
         model = refitted.centroids
     return versions.read()
 

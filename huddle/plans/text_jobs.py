@@ -1,4 +1,4 @@
-"""The jobs that work on folders of text: clean raw lines, fit one k, and fit a list of k.
+"""The jobs that work on folders of text: clean raw lines, fit one k or a list of k, and apply a model.
 
 The clustering jobs fill these subfolders of their output, and replace what an earlier or stopped run left there:
 
@@ -14,37 +14,42 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.centroids import Centroids
+from huddle.functions.columns import with_computed
 from huddle.functions.draws import DEFAULT_SEED
 from huddle.operators.assignment import members
-from huddle.operators.cleaning import READING_FIELDS, clean_lines, k_values, parse_k_lines, parse_points
+from huddle.operators.cleaning import READING_FIELDS, clean_lines, k_values, parse_k_lines, parse_points, vectorize
 from huddle.operators.kmeans import fit, sweep
 from huddle.operators.lloyd import StopRule
+from huddle.operators.points import prevailing_width
 from huddle.operators.seeding import as_centroids, draw_distinct, draw_rows, nested_starts
 from huddle.runtime import refuse_any
 from huddle.sources import reports
-from huddle.sources.folders import Journal, exists, require_apart
+from huddle.sources.folders import Journal, claim, exists, require_apart
 from huddle.sources.tables import write_model, write_parquet, write_table
 from huddle.sources.text import read_lines, read_lines_in_parallel, write_lines
 
+_MODEL_PARTS = ("quarantine", "k_quarantine", "clusters", "member_lists", "report", "centroids")
+
 
 @dataclass(frozen=True)
 class JobOptions:
     """The settings of the clustering jobs that have a default.
 
     Attributes:
-        width: the number of fields in a point line.
+        width: the number of fields in a point line. ``None`` takes the most frequent, which costs one more scan.
         seed: decides which points are drawn as starts.
         max_iterations: when to give up on converging; ``None`` never does.
         strict: fail on the first bad line instead of quarantining it.
         member_lists: also write the members of each cluster as text.
     """
 
-    width: int = 3
+    width: int | None = 3
     seed: int = DEFAULT_SEED
     max_iterations: int | None = 300
     strict: bool = False
@@ -104,12 +109,13 @@ def sweep_job(
     if options.strict:
         refuse_any(bad_k_lines, "bad line in the list of cluster counts")
     ks = k_values(k_lines)
-    with _parsed_text(spark, source, options) as (points, rejected):
-        seeds = draw_distinct(points, options.width, max(ks), seed=options.seed)
-        clustering = sweep(points, nested_starts(seeds, ks, first_id=1), stop)
-        write_parquet(rejected, f"{output}/quarantine", overwrite=True)
+    with _parsed_text(spark, source, options) as text:
+        seeds = draw_distinct(text.points, text.width, max(ks), seed=options.seed)
+        clustering = sweep(text.points, nested_starts(seeds, ks, first_id=1), stop)
+        claim(spark, output, _MODEL_PARTS)
+        write_parquet(text.rejected, f"{output}/quarantine", overwrite=True)
         write_parquet(bad_k_lines, f"{output}/k_quarantine", overwrite=True)
-        stored = write_table(clustering.label(points, "previous"), f"{output}/clusters", ["k"], overwrite=True)
+        stored = write_table(clustering.label(text.points, "previous"), f"{output}/clusters", ["k"], overwrite=True)
     _replace_member_lists(stored, output, reports.arrow_layout(), ["k"], options.member_lists)
     clusters = clustering.clusters()
     reports.write_report(reports.sweep_report(clusters), f"{output}/report", overwrite=True)
@@ -132,11 +138,25 @@ def clean_and_cluster_job(
     """
     require_apart(spark, source, output)
     stop = StopRule(tolerance, options.max_iterations)
+    claim(spark, output, ["cleaned", "journal", "model"])
     raw_lines = _clean_unless_done(spark, source, output, positions)
     clusters = _cluster(spark, f"{output}/cleaned", k, stop, f"{output}/model", replace(options, width=len(positions)))
     return clusters.withColumn("dropped_lines", F.lit(raw_lines) - F.col("total_points"))
 
 
+def label_job(
+    spark: SparkSession, source: str, model: Centroids, output: str, options: JobOptions = JobOptions()
+) -> DataFrame:
+    """Apply a model to point text without fitting. Returns the stored ``clusters``: every point with its label."""
+    require_apart(spark, source, output)
+    with _parsed_text(spark, source, replace(options, width=model.width)) as text:
+        write_parquet(text.rejected, f"{output}/quarantine")
+        stored = write_table(members(text.points, model), f"{output}/clusters", ["cluster_id"])
+    if options.member_lists:
+        reports.write_member_lines(_member_lines(stored, []), f"{output}/member_lists", reports.list_layout())
+    return stored
+
+
 def load_points(lines: DataFrame, output: str, width: int = 3, strict: bool = False) -> DataFrame:
     """Parse point text once into a typed table, and return it.
 
@@ -152,11 +172,13 @@ def load_points(lines: DataFrame, output: str, width: int = 3, strict: bool = Fa
 def _cluster(
     spark: SparkSession, source: str, k: int | Centroids, stop: StopRule, output: str, options: JobOptions
 ) -> DataFrame:
-    with _parsed_text(spark, source, options) as (points, rejected):
-        start = k if isinstance(k, Centroids) else as_centroids(draw_rows(points, options.width, k, seed=options.seed))
-        clustering = fit(points, start, stop)
-        write_parquet(rejected, f"{output}/quarantine", overwrite=True)
-        labelled = members(points, clustering.centroids)
+    with _parsed_text(spark, source, options) as text:
+        given = isinstance(k, Centroids)
+        start = k if given else as_centroids(draw_rows(text.points, text.width, k, seed=options.seed))
+        clustering = fit(text.points, start, stop)
+        claim(spark, output, _MODEL_PARTS)
+        write_parquet(text.rejected, f"{output}/quarantine", overwrite=True)
+        labelled = members(text.points, clustering.centroids)
         stored = write_table(labelled, f"{output}/clusters", ["cluster_id"], overwrite=True)
     _replace_member_lists(stored, output, reports.list_layout(), [], options.member_lists)
     clusters = clustering.clusters()
@@ -184,26 +206,37 @@ def _text_if_bad() -> Column:
     return F.when(F.col("status") != "ok", F.col("line"))
 
 
+class _PointText(NamedTuple):
+    points: DataFrame
+    rejected: DataFrame
+    width: int
+
+
 @contextmanager
-def _parsed_text(spark: SparkSession, source: str, options: JobOptions) -> Iterator[tuple[DataFrame, DataFrame]]:
+def _parsed_text(spark: SparkSession, source: str, options: JobOptions) -> Iterator[_PointText]:
     """The points and the rejected lines of a folder, parsed once for the length of a ``with`` block."""
-    parsed = parse_points(read_lines_in_parallel(spark, source), options.width)
-    parsed = parsed.select("features", "status", _text_if_bad().alias("line")).persist()
+    lines = read_lines_in_parallel(spark, source)
+    width = options.width or prevailing_width(with_computed(lines, {"features": vectorize(F.col("line"))}))
+    parsed = parse_points(lines, width).select("features", "status", _text_if_bad().alias("line")).persist()
     try:
         rejected = parsed.where(F.col("status") != "ok").select("line", "status")
         if options.strict:
             refuse_any(rejected, "bad point line")
-        yield parsed.select("features"), rejected
+        yield _PointText(parsed.select("features"), rejected, width)
     finally:
         parsed.unpersist()
 
 
+def _member_lines(stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Points from text have no id. Their place in the stored files serves, being the same in every scan."""
+    return reports.member_lines(stored.withColumn("row", F.monotonically_increasing_id()), "row", keys)
+
+
 def _replace_member_lists(stored: DataFrame, output: str, layout: Column, keys: list[str], wanted: bool) -> None:
     """Write the stored members as text. If that is not wanted, lists that describe an earlier model are emptied."""
     path = f"{output}/member_lists"
     if wanted:
-        lines = reports.member_lines(stored.withColumn("row", F.monotonically_increasing_id()), "row", keys)
-        reports.write_member_lines(lines, path, layout, keys, overwrite=True)
+        reports.write_member_lines(_member_lines(stored, keys), path, layout, keys, overwrite=True)
     elif exists(stored.sparkSession, path):
         write_lines(stored.limit(0).select(F.lit("").alias("line")), path, overwrite=True)
 

@@ -62,6 +62,19 @@ FROM (SELECT cluster_id, features, sq_dist, min(id) AS point_id, count(*) AS cop
 QUALIFY place <= 5
 """
 
+
+def cluster_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty random readings of each cluster to check by hand, so that rare clusters are seen as well as large ones."""
+    sample = profiles.sample_per_cluster(inputs.live_members(spark, data_dir), "point_id", 20)
+    return sample.select("cluster_id", "place", "point_id", "sensor_id", *xyz("features"), "sq_dist")
+
+
+CLUSTER_SAMPLE_SQL = f"""
+SELECT cluster_id, row_number() OVER (PARTITION BY cluster_id ORDER BY {sql.draw()})::INT AS place, point_id, sensor_id,
+       {sql.xyz("features")}, sq_dist
+FROM ({sql.LIVE_MEMBERS}) QUALIFY place <= 20
+"""
+
 _MIX = """sum(size)::BIGINT AS n, count(*)::INT AS clusters,
        first(cluster_id ORDER BY size DESC, cluster_id) AS main_cluster_id, max(size) / sum(size) AS main_share"""
 

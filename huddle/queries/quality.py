@@ -121,6 +121,26 @@ FROM (SELECT model_a, model_b, n, list(pairs ORDER BY level) AS p, list(entropy
 """
 
 
+def match_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cluster in service each cluster of the proposed model takes over from, to check its ids before a change."""
+    models = inputs.models_by_name(spark, data_dir)
+    return comparison.match_clusters(inputs.points(spark, data_dir), models["live"], models["next"])
+
+
+MATCH_CLUSTERS_SQL = f"""
+WITH shared AS (
+    SELECT b.cluster_id AS new_cluster_id, a.cluster_id AS old_cluster_id, count(*) AS n_shared
+    FROM ({sql.LIVE_MEMBERS}) a JOIN ({sql.nearest(sql.POINTS, sql.NEXT)}) b USING (id) GROUP BY ALL),
+scored AS (
+    SELECT *, sum(n_shared) OVER (PARTITION BY new_cluster_id)::BIGINT AS n,
+           n_shared / (n + sum(n_shared) OVER (PARTITION BY old_cluster_id) - n_shared) AS jaccard
+    FROM shared)
+SELECT new_cluster_id, old_cluster_id, n, n_shared, jaccard,
+       row_number() OVER (PARTITION BY old_cluster_id ORDER BY jaccard DESC, new_cluster_id) = 1 AS is_mutual
+FROM scored QUALIFY row_number() OVER (PARTITION BY new_cluster_id ORDER BY jaccard DESC, old_cluster_id) = 1
+"""
+
+
 def cluster_label_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ten clusters to the spectra without their labels, then name each after its most frequent material."""
     spectra = read_table(spark, data_dir, "spectra")

@@ -6,6 +6,7 @@ STARTS = "SELECT k AS model, cluster_id, centroid FROM start_centroids"
 START_10 = f"{STARTS} WHERE k = 10"
 MODELS = "SELECT model_name AS model, cluster_id, centroid FROM model_centroids"
 LIVE = f"{MODELS} WHERE model_name = 'live'"
+NEXT = f"{MODELS} WHERE model_name = 'next'"
 
 K_LIST = r"""
 SELECT trim(line)::INT AS k, count(*) AS times_listed
@@ -139,3 +140,7 @@ FROM (SELECT *, list_transform(parts[2:4], lambda token: {number("token")}) AS f
       FROM (SELECT *, {fields("line")} AS parts FROM raw_lines))
 """
 KEPT_LINES = f"SELECT * FROM ({CLASSIFIED_LINES}) WHERE outcome LIKE 'kept%'"
+
+LINE_VECTORS = f"""
+SELECT line_id, list_transform({fields("line")}, lambda token: {number("token")}) AS features FROM point_lines
+"""

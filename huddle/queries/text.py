@@ -85,11 +85,9 @@ def vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "point_lines").select("line_id", values)
 
 
-_VECTORS = f"""
-SELECT line_id, list_transform({sql.fields("line")}, lambda token: {sql.number("token")}) AS features FROM point_lines
-"""
 VECTORIZE_SQL = f"""
-SELECT line_id, (generate_subscripts(features, 1) - 1)::INT AS dim, unnest(features) AS coordinate FROM ({_VECTORS})
+SELECT line_id, (generate_subscripts(features, 1) - 1)::INT AS dim, unnest(features) AS coordinate
+FROM ({sql.LINE_VECTORS})
 """
 
 
@@ -106,7 +104,7 @@ FROM (SELECT *, CASE WHEN len(features) = 0 THEN 'empty'
                      WHEN len(features) <> 3 THEN 'wrong_width'
                      WHEN {sql.is_point("features")} THEN 'ok'
                      ELSE 'not_finite' END AS status
-      FROM ({_VECTORS}))
+      FROM ({sql.LINE_VECTORS}))
 """
 
 

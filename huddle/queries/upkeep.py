@@ -63,9 +63,8 @@ def relabel_after_model_change(spark: SparkSession, data_dir: str, output: str |
     return moved.select("point_id", "old_cluster_id", "old_sq_dist", *new_label)
 
 
-_NEXT = f"{sql.MODELS} WHERE model_name = 'next'"
 RELABEL_AFTER_MODEL_CHANGE_SQL = f"""
 SELECT id AS point_id, a.cluster_id AS old_cluster_id, a.sq_dist AS old_sq_dist, b.cluster_id AS new_cluster_id,
        b.sq_dist AS new_sq_dist
-FROM ({sql.LIVE_MEMBERS}) a JOIN ({sql.nearest(sql.POINTS, _NEXT)}) b USING (id) WHERE a.cluster_id <> b.cluster_id
+FROM ({sql.LIVE_MEMBERS}) a JOIN ({sql.nearest(sql.POINTS, sql.NEXT)}) b USING (id) WHERE a.cluster_id <> b.cluster_id
 """

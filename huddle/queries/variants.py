@@ -1,17 +1,21 @@
-"""Fits that differ from the plain one: scaled, weighted, robust, per sensor, hierarchical and approximate."""
+"""Other kinds of fit: scaled, weighted, robust, spherical, per sensor, hierarchical and approximate."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.operators import groups, summaries
+from huddle.functions.columns import with_computed
+from huddle.functions.vectors import coordinates
+from huddle.operators import groups, sphere, summaries
 from huddle.operators.bisecting import bisect
 from huddle.operators.blocks import PointBlocks
 from huddle.operators.kmeans import fit
 from huddle.operators.minibatch import minibatch_fit
+from huddle.operators.points import usable
 from huddle.operators.reseeding import reseeding_fit
 from huddle.operators.scaling import standardized_fit
+from huddle.operators.seeding import as_centroids, draw_distinct
 from huddle.operators.trimming import trimmed_fit
 from huddle.queries import inputs, sql
 from huddle.queries.inputs import LOOSE, POINT_WIDTH, SPECTRUM_WIDTH, TIGHT, by_dim, without_noise, xyz
@@ -69,6 +73,15 @@ def reseed_empty_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.select("cluster_id", *xyz("centroid"), "n", "jumps", "rounds")
 
 
+def cluster_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find twelve regions by position alone, measured on the globe. Readings at (0, 0) have no fix and are skipped."""
+    latitude, longitude, _ = coordinates("features", POINT_WIDTH)
+    has_fix = ((latitude != 0) | (longitude != 0)) & (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
+    located = usable(inputs.points(spark, data_dir), POINT_WIDTH).where(has_fix)
+    directions = with_computed(located, {"features": sphere.to_direction(latitude, longitude)})
+    return sphere.place_clusters(directions, as_centroids(draw_distinct(directions, 3, 12, "point_id")))
+
+
 def kmeans_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit three clusters to the readings of each sensor on their own, however few or many it has."""
     models = groups.fit_per_group(inputs.points(spark, data_dir), POINT_WIDTH, 3, "sensor_id", "point_id")

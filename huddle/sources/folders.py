@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,20 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"the input {source} and the output {output} overlap")
 
 
+def claim(spark: SparkSession, output: str, parts: Iterable[str]) -> None:
+    """Mark a folder as the output of a job that replaces the named subfolders whenever it runs.
+
+    A folder without the mark is refused if it has any of them already, since they are then someone else's data.
+    """
+    files, mark = _locate(spark, f"{output}/_HUDDLE")
+    if files.exists(mark):
+        return
+    taken = [part for part in parts if exists(spark, f"{output}/{part}")]
+    if taken:
+        raise ValueError(f"{output} holds {', '.join(taken)}, which no earlier run wrote; choose another output")
+    files.create(mark, False).close()
+
+
 class Journal:
     """Numbered JSON entries in a folder, for one writer at a time.
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from huddle.centroids import Centroids
 from huddle.functions.vectors import format_vector
 from huddle.operators.ordering import with_row_numbers
-from huddle.sources.text import write_lines
+from huddle.runtime import collect_small
+from huddle.sources.tables import in_one_file
+from huddle.sources.text import read_lines, write_lines
 
 # The text layouts of the reports and member lists.
 CLUSTER_HEADING = "Final centers:"
@@ -21,6 +25,9 @@ LIST_SEPARATOR = ", "
 
 MEMBERS_PER_LINE = 1000
 
+_HEADING_PATTERN = r"^(\*+ )?Final centers"
+_CENTROID_PATTERN = r"^(?:(-?\d+) -> )?DenseVector\(([^()]*)\)\s*$"
+
 
 def cluster_report(centroids: DataFrame) -> DataFrame:
     """One model as ``line_no`` and ``line``: a heading, and then its centroids in id order."""
@@ -36,7 +43,26 @@ def sweep_report(centroids: DataFrame) -> DataFrame:
 def write_report(report: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write a report, which has one line per centroid, as one ordered text file."""
     order = [name for name in report.columns if name != "line"]
-    write_lines(report.coalesce(1).sortWithinPartitions(*order), path, overwrite=overwrite)
+    write_lines(in_one_file(report).sortWithinPartitions(*order), path, overwrite=overwrite)
+
+
+def read_report(spark: SparkSession, path: str) -> dict[int, Centroids]:
+    """The models of a written or printed report of either kind, by k. Other lines, as in a log, are skipped."""
+    lines = read_lines(spark, path).select(
+        "line", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
+    )
+    relevant = collect_small(lines.where(F.col("line").rlike(f"{_HEADING_PATTERN}|{_CENTROID_PATTERN}")), "centroids")
+    sections: list[dict[int, list[float]]] = []
+    for row in sorted(relevant, key=lambda row: (row["file_path"], row["file_block_start"], row["row"])):
+        centroid = re.match(_CENTROID_PATTERN, row["line"])
+        if not centroid:
+            sections.append({})
+        elif sections:
+            cluster_id = len(sections[-1]) if centroid[1] is None else int(centroid[1])
+            sections[-1][cluster_id] = [float(value) for value in centroid[2].split(",")]
+    if not sections:
+        raise ValueError(f"there is no centroid report in {path}")
+    return {len(section): Centroids.of(list(section.values()), section) for section in sections}
 
 
 def member_lines(
@@ -91,5 +117,5 @@ def write_member_lines(
 
 def _under_heading(centroids: DataFrame, keys: list[str], heading: Column, line: Column) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("cluster_id", line.alias("line"))))["line"]
-    sections = centroids.coalesce(1).groupBy(*keys).agg(listed.alias("lines"))
+    sections = in_one_file(centroids).groupBy(*keys).agg(listed.alias("lines"))
     return sections.select(*keys, F.posexplode(F.array_prepend("lines", heading)).alias("line_no", "line"))

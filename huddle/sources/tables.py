@@ -29,9 +29,14 @@ def write_table(rows: DataFrame, path: str, by: Sequence[str] = (), overwrite: b
     return stored.select(*[f"`{name}`" for name in rows.columns])
 
 
+def in_one_file(table: DataFrame) -> DataFrame:
+    """A table with a row or so per centroid, arranged to be written as one file rather than one per core."""
+    return table.coalesce(1)
+
+
 def write_model(table: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
-    """``write_table`` for a local table with a row or so per centroid, which needs just one file."""
-    return write_table(table.coalesce(1), path, overwrite=overwrite)
+    """``write_table`` for a table of centroids."""
+    return write_table(in_one_file(table), path, overwrite=overwrite)
 
 
 def _no_dictionary_for_doubles(rows: DataFrame) -> dict[str, str]:

@@ -14,6 +14,7 @@ from huddle.centroids import Centroids
 from huddle.operators.blocks import PointBlocks
 from huddle.operators.tallies import Tally, tally
 from huddle.runtime import small_table
+from huddle.sources.tables import in_one_file
 from huddle.sources.versions import KeyedTable
 from huddle.streaming.arrivals import batch_stamp
 
@@ -96,7 +97,8 @@ class OnlineModel:
                 month.sums += found.sums
                 clusters = zip(month.opening.ids, month.n, month.centroids.vectors, month.weights)
                 rows += [(month.start, *cluster) for cluster in clusters]
-        self._table.upsert(small_table(points.sparkSession, rows, _VERSION_SCHEMA), batch=stamp, month=month.to_json())
+        versions = in_one_file(small_table(points.sparkSession, rows, _VERSION_SCHEMA))
+        self._table.upsert(versions, batch=stamp, month=month.to_json())
 
     def _reach(self, month: _Month, start: date) -> _Month:
         """The open month if it is the one that begins at ``start``, or else its successor."""

@@ -4,12 +4,14 @@ import numpy as np
 import pytest
 
 from huddle import Centroids, StopRule, sweep
+from huddle.functions.vectors import coordinates
 from huddle.operators import comparison, scores, selection
 from huddle.operators.bisecting import bisect
 from huddle.operators.blocks import PointBlocks
 from huddle.operators.profiles import profile_points
 from huddle.operators.reseeding import reseeding_fit
 from huddle.operators.scaling import standardized_fit
+from huddle.operators.sphere import place_clusters, to_direction
 from tests.compare import assert_same_rows, rows_of
 
 CENTRES = np.array([(0.0, 0.0), (30.0, 5.0), (100.0, 60.0)])
@@ -92,3 +94,11 @@ def test_a_table_without_usable_points_has_a_profile_of_nulls(make_points):
     profile = profile_points(make_points([None, (1, 2, 3)]), 2)
     figures = profile.select("dim", "n", "n_skipped", "distinct_vectors", "mean", "stddev", "p99", "variance_share")
     assert_same_rows(figures, [(dim, 0, 2, 0, None, None, None, None) for dim in (0, 1)])
+
+
+def test_places_across_the_date_line_and_around_a_pole_stay_together(make_points):
+    places = make_points([(0, 179), (0, -179), (89, 0), (89, 120), (89, -120)])
+    directions = places.select(to_direction(*coordinates("features", 2)).alias("features"))
+    equator, pole = place_clusters(directions, Centroids.of([(-1, 0, 0), (0, 0.6, 0.8)])).collect()
+    assert (equator.n, equator.latitude, abs(equator.longitude)) == pytest.approx((2, 0, 180))
+    assert (pole.n, pole.latitude, pole.spread_km) == pytest.approx((3, 90, 111.19), abs=0.01)

@@ -91,6 +91,20 @@ def test_kmeans_per_sensor(spark, data_dir):
     assert_same_rows(variants.kmeans_per_sensor(spark, data_dir), expected)
 
 
+def test_every_place_is_counted_for_the_nearest_region_and_regions_are_settled(spark, data_dir):
+    def directions(degrees: np.ndarray) -> np.ndarray:
+        north, east = np.radians(degrees).T
+        return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+
+    regions = variants.cluster_places(spark, data_dir).toPandas().sort_values("cluster_id")
+    places = brute.load(data_dir)[1][:, :2]
+    points = directions(places[places.any(axis=1) & (np.abs(places) <= (90, 180)).all(axis=1)])
+    centres = directions(regions[["latitude", "longitude"]].to_numpy())
+    assert len(regions) == 12 and (regions.n == brute.sizes_and_errors(points, centres)[0]).all()
+    means = brute.means(points, brute.assign(points, centres)[0], centres)
+    assert np.allclose(means / np.linalg.norm(means, axis=1, keepdims=True), centres, atol=2 / 6371)
+
+
 def test_farthest_first_seeds(spark, data_dir):
     rows, points = brute.load(data_dir)
     chosen = brute.farthest_first(points, 20)

@@ -7,7 +7,7 @@ import pytest
 
 from huddle.operators import extremes
 from huddle.operators.blocks import PointBlocks
-from huddle.operators.seeding import draw_distinct, draw_rows
+from huddle.operators.seeding import draw_distinct, draw_rows, draw_starts
 from huddle.operators.summaries import spread_seeds
 from tests import brute_force as brute
 
@@ -64,3 +64,10 @@ def test_spread_seeds_need_enough_distinct_vectors(make_points):
         assert len(set(_values(spread_seeds(blocks, 10)))) == 10
         with pytest.raises(ValueError, match="10 distinct points"):
             spread_seeds(blocks, 11)
+
+
+def test_starts_take_the_prevailing_width_and_are_nested(make_points):
+    points = make_points([(1, 1), (2, 2), (3, 3), (4, 4, 4), [], [], [], [], None, *[(None, 1, 1)] * 5])
+    starts = draw_starts(points, [3, 1, 3])
+    assert list(starts) == [1, 3] and sorted(starts[3].vectors.tolist()) == [[1, 1], [2, 2], [3, 3]]
+    assert (starts[1].vectors == starts[3].vectors[:1]).all()

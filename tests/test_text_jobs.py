@@ -13,6 +13,7 @@ from huddle.cli import main
 from huddle.plans import text_jobs
 from huddle.plans.text_jobs import JobOptions, clean_and_cluster_job, clean_job, cluster_job, load_points, sweep_job
 from huddle.runtime import small_table
+from huddle.sources.reports import cluster_report, read_report, write_report
 from huddle.sources.text import export_lines, read_lines
 from tests import brute_force as brute
 from tests.compare import rows_of, text_lines
@@ -157,3 +158,31 @@ def test_the_command_line_runs_the_jobs(spark, folder_of, output, capsys):
     for incomplete in ([], ["clean", "in"], ["cluster", "in", "3", "0.5"], ["sweep", "in", "k"]):
         with pytest.raises(SystemExit):
             main(incomplete)
+
+
+def test_a_printed_model_labels_new_text_of_any_width(spark, folder_of, output, capsys):
+    source = folder_of(["1,1", "3,3", "9,9,9"])
+    main(["sweep", source, folder_of(["1", "2"], "k"), "0", f"{output}/a", "--width", "auto"])
+    log = Path(output, "stdout.log")
+    log.write_text(f"starting\n{capsys.readouterr().out}done\n")
+    main(["label", folder_of(["2,5", "junk"]), str(log), f"{output}/b", "--k", "1"])
+    assert rows_of(spark.read.parquet(f"{output}/b/clusters")) == [([2, 5], 9, 1)]
+    with pytest.raises(SystemExit):
+        main(["label", folder_of(["2,5"]), str(log), f"{output}/c"])
+
+
+def test_a_report_reads_back_as_exactly_its_model(spark, folder_of, output):
+    model = Centroids.of([(0.1 + 0.2, -1e-7), (2444977.495871904, 1e300)] * 6)
+    write_report(cluster_report(model.to_table(spark)), output)
+    assert read_report(spark, output)[12].to_json() == model.to_json()
+    with pytest.raises(ValueError, match="no centroid report"):
+        read_report(spark, folder_of(POINT_TEXT))
+
+
+def test_data_that_no_job_wrote_is_never_replaced(spark, folder_of, output):
+    notes = Path(output, "report", "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
+    with pytest.raises(ValueError, match="no earlier run wrote"):
+        cluster_job(spark, folder_of(POINT_TEXT), START, 1000, output)
+    assert notes.read_text() == "keep me"
