@@ -66,7 +66,7 @@ def assign_from_table(points: DataFrame, table: DataFrame, page_values: int = MA
     pages = math.ceil(max(count * (widest or 0) / page_values, 2 * count / SMALL_TABLE_ROWS))
     if pages <= 1:
         return assign(points, Centroids.from_table(table))
-    labelled = points.withColumn("_best", F.lit(None))
+    labelled = points.withColumn("_best", F.lit(None).cast("struct<sq_dist: double, cluster_id: bigint>"))
     remaining = table
     page_rows = math.ceil(count / pages)
     for _ in range(0, count, page_rows):

@@ -9,8 +9,9 @@ The blocks are an ordinary cached DataFrame: they spill to disk, and lost ones a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
@@ -113,57 +114,44 @@ class PointBlocks:
                 missing = F.raise_error(f"a usable point has a null {column}")
                 columns.append(F.coalesce(F.col(column).cast(kind), missing).alias(name))
         rows = usable(points, width).select(*columns)
-        self._rows = rows.sortWithinPartitions("group") if group_col else rows
-        self._packed: DataFrame | None = None
-        self._tasks: int | None = None
+        self._source = rows.sortWithinPartitions("group") if group_col else rows
+        self._read_blocks = _cut_into_blocks
+        self._task_counts: list[int] = []
         self._cleanup = ExitStack()
 
     def __enter__(self) -> PointBlocks:
-        self._packed = self.to_rows(lambda blocks: map(_pack, blocks), _PACKED_SCHEMA).persist()
-        self._cleanup.callback(self._packed.unpersist)
+        self._source = self.to_rows(lambda blocks: map(_pack, blocks), _PACKED_SCHEMA).persist()
+        self._read_blocks = _unpack
+        self._cleanup.callback(self._source.unpersist)
         self._cleanup.enter_context(default_settings(self.spark, _ONE_BLOCK_PER_BATCH))
         return self
 
     def __exit__(self, *exception) -> None:
-        self._packed = None
         self._cleanup.close()
 
     def groups(self) -> list[int]:
         """The group numbers that have points, ascending."""
-        source = self._rows if self._packed is None else self._packed
-        return sorted(row["group"] for row in collect_small(source.select("group").distinct(), "groups"))
+        return sorted(row["group"] for row in collect_small(self._source.select("group").distinct(), "groups"))
 
-    def to_rows(
-        self,
-        convert: Callable[[Iterator[Block]], Iterable[Sequence]],
-        schema: StructType | str,
-        groups: Collection[int] | None = None,
-    ) -> DataFrame:
-        """One pass that turns each task's blocks into rows. ``convert`` yields lists of one array per column.
+    def of_groups(self, first: int, last: int) -> PointBlocks:
+        """The blocks of a range of groups, read from the same cache."""
+        part = copy(self)
+        part._source = self._source.where(F.col("group").between(first, last))
+        return part
 
-        Cached blocks outside the range of ``groups`` are skipped.
-        """
+    def to_rows(self, convert: Callable[[Iterator[Block]], Iterable[Sequence]], schema: StructType | str) -> DataFrame:
+        """One pass that turns each task's blocks into rows. ``convert`` yields lists of one array per column."""
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        names, width = struct.names, self.width
-        if self._packed is None:
-            source, read_blocks = self._rows, _cut_into_blocks
-        elif groups:
-            source = self._packed.where(F.col("group").between(min(groups), max(groups)))
-            read_blocks = _unpack
-        else:
-            source, read_blocks = self._packed, _unpack
+        names, width, read_blocks = struct.names, self.width, self._read_blocks
 
         def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for columns in convert(read_blocks(batches, width)):
                 yield pa.record_batch(list(columns), names=names)
 
-        return source.mapInArrow(run_task, struct)
+        return self._source.mapInArrow(run_task, struct)
 
     def add_up(
-        self,
-        add_block: Callable[[Block, list[np.ndarray]], None],
-        shapes: Sequence[tuple[int, ...]],
-        groups: Collection[int] | None = None,
+        self, add_block: Callable[[Block, list[np.ndarray]], None], shapes: Sequence[tuple[int, ...]]
     ) -> list[np.ndarray]:
         """One pass that sums arrays of the given shapes. ``add_block`` adds a block's share to them in place.
 
@@ -181,12 +169,12 @@ class PointBlocks:
             slots = np.flatnonzero(values)
             yield [slots, values[slots]]
 
-        sums = self.to_rows(sum_task, _SUM_SCHEMA, groups)
-        if self._tasks is None or self._tasks * size > MAX_UNCOMBINED_VALUES:
+        sums = self.to_rows(sum_task, _SUM_SCHEMA)
+        if not self._task_counts or self._task_counts[-1] * size > MAX_UNCOMBINED_VALUES:
             sums = sums.groupBy("slot").agg(F.sum("value").alias("value"))
         fetched = sums.toArrow()
         total = np.bincount(fetched["slot"].to_numpy(), fetched["value"].to_numpy(), size).astype(np.float64)
-        self._tasks = int(total[0])
+        self._task_counts.append(int(total[0]))
         return _split(total[1:], shapes)
 
 

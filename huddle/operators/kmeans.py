@@ -13,7 +13,7 @@ from huddle.operators.assignment import assign_each
 from huddle.operators.blocks import PointBlocks
 from huddle.operators.lloyd import Fit, StopRule, converge
 from huddle.operators.points import usable
-from huddle.operators.tallies import Tally, tally
+from huddle.operators.tallies import Tally, View, tally
 from huddle.runtime import small_table
 
 
@@ -92,6 +92,7 @@ def sweep(
     weight_col: str | None = None,
     strict: bool = False,
     on_empty: Literal["keep", "error"] = "keep",
+    allow_no_points: bool = False,
     trace: bool = False,
     tie: float = 0.0,
 ) -> Clustering:
@@ -105,14 +106,31 @@ def sweep(
         weight_col: a column of positive point weights.
         strict: fail on a null, ragged or non-finite vector instead of skipping it.
         on_empty: whether a cluster without members keeps its centroid or is an error.
+        allow_no_points: leave the starts as they are if there is no usable point, instead of failing.
         trace: also measure each iteration's error and switched points, at about twice the cost.
         tie: centroids within this relative distance of the nearest count as tied. The lowest id wins.
     """
     width = common_width(starts.values())
     with PointBlocks(usable(points, width, strict), width, weight_col=weight_col) as blocks:
-        fits = converge(blocks, starts, stop, trace=trace, on_empty=on_empty, tie=tie)
-        tallies = tally(blocks, {name: fitted.centroids for name, fitted in fits.items()}, tie=tie)
-    return Clustering(points.sparkSession, fits, tallies, stop, key)
+        return sweep_blocks(
+            blocks, starts, stop, key=key, on_empty=on_empty, allow_no_points=allow_no_points, trace=trace, tie=tie
+        )
+
+
+def sweep_blocks(
+    blocks: PointBlocks,
+    starts: Mapping[Hashable, Centroids],
+    stop: StopRule,
+    *,
+    key: str = "k int",
+    views: Mapping[Hashable, View] | None = None,
+    tie: float = 0.0,
+    **options,
+) -> Clustering:
+    """``sweep`` on blocks that other work shares. ``options`` are those of ``lloyd.iterate``."""
+    fits = converge(blocks, starts, stop, views=views, tie=tie, **options)
+    tallies = tally(blocks, {name: fitted.centroids for name, fitted in fits.items()}, views=views, tie=tie)
+    return Clustering(blocks.spark, fits, tallies, stop, key)
 
 
 def fit(points: DataFrame, start: Centroids, stop: StopRule = StopRule(), **options) -> Clustering:

@@ -76,6 +76,8 @@ class Fit:
     def advance(self, found: Tally, targets: np.ndarray | None = None) -> Fit:
         """The state after the centroids move to their members' means, or to ``targets``."""
         targets = found.means(self.centroids) if targets is None else targets
+        if not np.isfinite(targets).all():
+            raise ValueError("the coordinates of a cluster add up to more than a double can hold")
         step = Step(
             delta=float(np.square(targets - self.centroids.vectors).sum()),
             empty_clusters=int((found.n == 0).sum()),
@@ -92,6 +94,7 @@ def iterate(
     *,
     trace: bool = False,
     on_empty: Literal["keep", "error"] = "keep",
+    allow_no_points: bool = False,
     views: Mapping[Hashable, View] | None = None,
     by_group: bool = False,
     tie: float = 0.0,
@@ -99,7 +102,8 @@ def iterate(
     """Yield the state of all fits after each pass. A finished fit stays as it is and costs nothing more.
 
     ``trace`` measures each iteration's error and switched points, and ``on_empty`` decides whether a cluster without
-    members keeps its centroid. The other options are those of ``tally``.
+    members keeps its centroid. An input without points is an error unless ``allow_no_points``. The other options are
+    those of ``tally``.
     """
     if on_empty not in ("keep", "error"):
         raise ValueError(f"on_empty must be 'keep' or 'error', not {on_empty!r}")
@@ -110,7 +114,8 @@ def iterate(
         earlier = {key: fit.previous for key, fit in running.items() if fit.steps and counts_switches}
         tallies = tally(blocks, models, with_sse=trace, earlier=earlier, views=views, by_group=by_group, tie=tie)
         for key, found in tallies.items():
-            require_points(found.n.sum())
+            if not allow_no_points:
+                require_points(found.n.sum())
             if on_empty == "error" and not found.n.all():
                 cluster = models[key].ids[found.n.argmin()]
                 raise ValueError(f"cluster {cluster} of model {key} is empty in iteration {len(fits[key].steps)}")

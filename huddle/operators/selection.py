@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from huddle.centroids import Centroids, common_width
 from huddle.functions.draws import DEFAULT_SEED, poisson, uniform
 from huddle.operators.blocks import Block, PointBlocks
-from huddle.operators.kmeans import Clustering, sweep
+from huddle.operators.kmeans import Clustering, sweep, sweep_blocks
 from huddle.operators.lloyd import StopRule, converge
 from huddle.operators.points import require_points
 from huddle.operators.profiles import measure_coordinates
@@ -25,7 +25,8 @@ RECOVERED_FROM = 0.75
 DISSOLVED_UP_TO = 0.5
 
 _NOISE_SAMPLE_ROWS = 2000
-_NOISE_ITERATIONS = 2
+_NOISE_TOLERANCE = 1e-3
+_NOISE_ITERATIONS = 20
 
 
 def error_curve(clustering: Clustering) -> DataFrame:
@@ -40,7 +41,7 @@ def holdout_errors(
     train: DataFrame, test: DataFrame, starts: Mapping[int, Centroids], stop: StopRule = StopRule()
 ) -> DataFrame:
     """Fit each ``k`` on ``train`` alone: ``n_train``, ``n_test``, and the ``train_mse`` and ``test_mse`` it gives."""
-    fitted = sweep(train, starts, stop)
+    fitted = sweep(train, starts, stop, allow_no_points=True)
     tested = tally(PointBlocks(test, common_width(starts.values())), fitted.models())
     rows = []
     for k in starts:
@@ -62,17 +63,12 @@ def gap_statistic(
     """
     ks = sorted(set(ks))
     low, high = measure_coordinates(points, width, "min_value", "max_value")
-    noises = [partial(_as_noise, low=low, high=high, stream=(seed, 2, number)) for number in range(noise_sets + 1)]
-    sample = noises.pop()(Block(np.empty(0), np.arange(_NOISE_SAMPLE_ROWS))).points
-    even = {k: Centroids.of(search_centroids(sample, np.ones(_NOISE_SAMPLE_ROWS), k, seed, restarts=3)) for k in ks}
-    views = {(number, k): noise for number, noise in enumerate(noises) for k in ks}
     with PointBlocks(points, width, id_col=id_col) as blocks:
         real = approximate_sweep(blocks, ks, seed=seed).tallies
-        fits = converge(blocks, {key: even[key[1]] for key in views}, StopRule(0, _NOISE_ITERATIONS), views=views)
-        noise = tally(blocks, {key: fit.centroids for key, fit in fits.items()}, views=views)
+        noise_errors = _errors_on_noise(blocks, ks, low, high, noise_sets, seed)
     with np.errstate(divide="ignore", invalid="ignore"):
         real_logs = np.log([real[k].sse.sum() for k in ks])
-        noise_logs = np.log([[noise[number, k].sse.sum() for k in ks] for number in range(noise_sets)])
+        noise_logs = np.log(noise_errors)
         gaps = noise_logs.mean(axis=0) - real_logs
         errors = noise_logs.std(axis=0) * np.sqrt(1 + 1 / noise_sets)
         enough = np.append(gaps[:-1] >= gaps[1:] - errors[1:], True) | np.isneginf(real_logs)
@@ -101,7 +97,7 @@ def bootstrap_stability(
     ``mean_jaccard`` and ``min_jaccard``, and the ``recovered_share`` and ``dissolved_share`` of those resamples.
     """
     k = len(start)
-    draws = [partial(_resample, stream=(seed, 3, number)) for number in range(resamples)]
+    draws = [partial(_resample, stream=(seed, number)) for number in range(resamples)]
     with PointBlocks(points, start.width, id_col=id_col) as blocks:
         fits = converge(blocks, dict.fromkeys(["all", *range(resamples)], start), stop, views=dict(enumerate(draws)))
         original = fits["all"].centroids.vectors
@@ -122,9 +118,7 @@ def bootstrap_stability(
     rows = []
     for position, cluster_id in enumerate(start.ids):
         scores = best[drawn[:, position], position]
-        verdicts = (scores, scores.min(initial=1), scores >= RECOVERED_FROM, scores <= DISSOLVED_UP_TO)
-        means = [float(np.mean(verdict)) if len(scores) else None for verdict in verdicts]
-        rows.append((cluster_id, original[position], int(sizes[position]), len(scores), *means))
+        rows.append((cluster_id, original[position], int(sizes[position]), len(scores), *_stability_figures(scores)))
     schema = (
         "cluster_id bigint, centroid array<double>, n bigint, resamples int, "
         "mean_jaccard double, min_jaccard double, recovered_share double, dissolved_share double"
@@ -132,6 +126,29 @@ def bootstrap_stability(
     return small_table(points.sparkSession, rows, schema)
 
 
+def _errors_on_noise(
+    blocks: PointBlocks, ks: list[int], low: np.ndarray, high: np.ndarray, noise_sets: int, seed: int
+) -> list[list[float]]:
+    """The error of each k on each noise set. All sets look alike, so a fit to a small one is a close start."""
+    sample = np.random.default_rng(seed % 2**64).uniform(low, high, (_NOISE_SAMPLE_ROWS, len(low))).T
+    even = {k: Centroids.of(search_centroids(sample, np.ones(_NOISE_SAMPLE_ROWS), k, seed, restarts=3)) for k in ks}
+    starts, views = {}, {}
+    for number in range(noise_sets):
+        noise = partial(_as_noise, low=low, high=high, stream=(seed, number))
+        for k in ks:
+            starts[number, k] = even[k]
+            views[number, k] = noise
+    stop = StopRule(_NOISE_TOLERANCE * sample.var(axis=1).sum(), _NOISE_ITERATIONS)
+    found = sweep_blocks(blocks, starts, stop, views=views).tallies
+    return [[found[number, k].sse.sum() for k in ks] for number in range(noise_sets)]
+
+
+def _stability_figures(scores: np.ndarray) -> list[float | None]:
+    if not len(scores):
+        return [None] * 4
+    return [scores.mean(), scores.min(), (scores >= RECOVERED_FROM).mean(), (scores <= DISSOLVED_UP_TO).mean()]
+
+
 def _as_noise(block: Block, low: np.ndarray, high: np.ndarray, stream: tuple[int, ...]) -> Block:
     axes = [low[axis] + (high[axis] - low[axis]) * uniform(block.ids, *stream, axis) for axis in range(len(low))]
     return Block(np.array(axes)).in_spatial_order()

@@ -18,11 +18,10 @@ from huddle.functions.draws import DEFAULT_SEED, uniform
 from huddle.functions.geometry import all_distances, locate, nearest, sums_by_position
 from huddle.operators.blocks import Block, PointBlocks
 from huddle.operators.extremes import top_points
-from huddle.operators.kmeans import Clustering
-from huddle.operators.lloyd import StopRule, converge
+from huddle.operators.kmeans import Clustering, sweep_blocks
+from huddle.operators.lloyd import StopRule
 from huddle.operators.points import require_points
 from huddle.operators.seeding import Seed, as_centroids
-from huddle.operators.tallies import tally
 from huddle.runtime import small_table
 
 _SAMPLING_PASSES = 5
@@ -121,11 +120,9 @@ def approximate_sweep(
 
     The models are searched for on a summary, from ``hints`` too if given, and then get one iteration on all points.
     """
-    polish = StopRule(max_iterations=1)
     cells = summarize(blocks, max(_MIN_SWEEP_CELLS, _CELLS_PER_CLUSTER * max(ks)), seed)
     starts = {k: Centroids.of(search_centroids(cells.means.T, cells.n, k, seed, (hints or {}).get(k))) for k in ks}
-    fits = converge(blocks, starts, polish)
-    return Clustering(blocks.spark, fits, tally(blocks, {k: fit.centroids for k, fit in fits.items()}), polish)
+    return sweep_blocks(blocks, starts, StopRule(max_iterations=1))
 
 
 def search_centroids(

@@ -81,7 +81,7 @@ def tally(
                     totals[number] += adder.cluster_figures(centroids, before)
 
     shapes = [(len(model), _SUMS + blocks.width) for model in models.values()]
-    totals = blocks.add_up(add_block, shapes, groups=list(models) if by_group else None)
+    totals = blocks.add_up(add_block, shapes)
     return {
         key: Tally(
             n=total[:, _COUNT].astype(np.int64),

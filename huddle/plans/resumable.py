@@ -6,7 +6,6 @@ import hashlib
 import json
 from collections.abc import Mapping
 from dataclasses import asdict
-from datetime import date
 from itertools import islice
 
 import numpy as np
@@ -15,14 +14,15 @@ from pyspark.sql import functions as F
 
 from huddle.centroids import Centroids, common_width
 from huddle.operators.blocks import PointBlocks
-from huddle.operators.kmeans import fit
+from huddle.operators.kmeans import sweep_blocks
 from huddle.operators.lloyd import Fit, Step, StopRule, iterate
-from huddle.operators.points import usable
-from huddle.runtime import collect_small, small_table
+from huddle.runtime import small_table
 from huddle.sources.folders import Journal
 from huddle.sources.tables import in_one_file
 from huddle.sources.versions import VersionedTable
 
+_VERSION_SCHEMA = "period date, cluster_id bigint, centroid array<double>, n bigint, sse double, rounds int"
+
 
 def resumable_sweep(
     points: DataFrame,
@@ -74,19 +74,19 @@ def refit_by_period(
     setup = _setup({0: start}, stop)
     saved = versions.notes()
     _require_same_setup(saved, setup, folder)
-    model = Centroids.from_table(versions.read().where(F.col("period") == saved["period"])) if saved else start
-    pending = points.where(period > date.fromisoformat(saved["period"]) if saved else period.isNotNull())
-    periods = collect_small(usable(pending, start.width).select(period.alias("period")).distinct(), "periods")
-    columns = "cluster_id bigint, centroid array<double>, n bigint, sse double, rounds int"
-    if not periods and not saved:
-        return small_table(points.sparkSession, [], f"period date, {columns}")
-    for first_day in sorted(row["period"] for row in periods):
-        refitted = fit(points.where(period <= first_day), model, stop)
-        clusters = refitted.clusters().withColumn("period", F.lit(first_day))
-        version = clusters.select("period", "cluster_id", "centroid", "n", "sse", "rounds")
-        versions.append(in_one_file(version), period=first_day.isoformat(), setup=setup)
-        model = refitted.centroids
-    return versions.read()
+    model = Centroids.of(**saved["model"]) if saved else start
+    dated = points.where(period.isNotNull()).withColumn("_day", F.unix_date(period))
+    with PointBlocks(dated, start.width, group_col="_day") as blocks:
+        days = blocks.groups()
+        for day in days:
+            if saved and day <= saved["day"]:
+                continue
+            refitted = sweep_blocks(blocks.of_groups(days[0], day), {day: model}, stop, key="day int")
+            model = refitted.centroids
+            clusters = refitted.clusters().withColumn("period", F.date_from_unix_date("day"))
+            version = clusters.select("period", "cluster_id", "centroid", "n", "sse", "rounds")
+            versions.append(in_one_file(version), day=day, model=model.to_json(), setup=setup)
+    return versions.read() if saved or days else small_table(points.sparkSession, [], _VERSION_SCHEMA)
 
 
 def _setup(starts: Mapping[int, Centroids], stop: StopRule) -> str:

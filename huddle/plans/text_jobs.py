@@ -30,7 +30,7 @@ from huddle.operators.points import prevailing_width
 from huddle.operators.seeding import as_centroids, draw_distinct, draw_rows, nested_starts
 from huddle.runtime import refuse_any
 from huddle.sources import reports
-from huddle.sources.folders import Journal, claim, exists, require_apart
+from huddle.sources.folders import Journal, claim, exists, require_apart, require_claimable
 from huddle.sources.tables import write_model, write_parquet, write_table
 from huddle.sources.text import read_lines, read_lines_in_parallel, write_lines
 
@@ -103,6 +103,7 @@ def sweep_job(
     """
     require_apart(spark, source, output)
     require_apart(spark, k_file, output)
+    require_claimable(spark, output, _MODEL_PARTS)
     stop = StopRule(tolerance, options.max_iterations)
     k_lines = read_lines(spark, k_file)
     bad_k_lines = parse_k_lines(k_lines).where(F.isnull("k")).select("line")
@@ -172,6 +173,7 @@ def load_points(lines: DataFrame, output: str, width: int = 3, strict: bool = Fa
 def _cluster(
     spark: SparkSession, source: str, k: int | Centroids, stop: StopRule, output: str, options: JobOptions
 ) -> DataFrame:
+    require_claimable(spark, output, _MODEL_PARTS)
     with _parsed_text(spark, source, options) as text:
         given = isinstance(k, Centroids)
         start = k if given else as_centroids(draw_rows(text.points, text.width, k, seed=options.seed))

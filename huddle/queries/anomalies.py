@@ -48,7 +48,8 @@ QUALIFY row_number() OVER nearness = 1 AND sq_dist >= 0.8 * second_sq_dist
 def novelty_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and store ten clusters and their usual radius before October, and flag later readings that fit none."""
     earlier, later = inputs.points_before_and_after(spark, data_dir)
-    model = anomalies.with_radii(earlier, fit(earlier, inputs.start_for(spark, data_dir), LOOSE).centroids)
+    clustering = fit(earlier, inputs.start_for(spark, data_dir), LOOSE, allow_no_points=True)
+    model = anomalies.with_radii(earlier, clustering.centroids)
     write_model(model, output or scratch_folder(spark, "radii"))
     return anomalies.flag_novel(later, model).select("point_id", "cluster_id", "sq_dist", "radius", "is_novel")
 

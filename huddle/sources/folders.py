@@ -8,6 +8,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+_OWNER_MARK = "_HUDDLE"
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in that system's terms."""
@@ -35,18 +37,20 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"the input {source} and the output {output} overlap")
 
 
-def claim(spark: SparkSession, output: str, parts: Iterable[str]) -> None:
-    """Mark a folder as the output of a job that replaces the named subfolders whenever it runs.
-
-    A folder without the mark is refused if it has any of them already, since they are then someone else's data.
-    """
-    files, mark = _locate(spark, f"{output}/_HUDDLE")
-    if files.exists(mark):
+def require_claimable(spark: SparkSession, output: str, parts: Iterable[str]) -> None:
+    """Refuse a folder that has any of the named subfolders but no job's mark: they are someone else's data."""
+    if exists(spark, f"{output}/{_OWNER_MARK}"):
         return
     taken = [part for part in parts if exists(spark, f"{output}/{part}")]
     if taken:
         raise ValueError(f"{output} holds {', '.join(taken)}, which no earlier run wrote; choose another output")
-    files.create(mark, False).close()
+
+
+def claim(spark: SparkSession, output: str, parts: Iterable[str]) -> None:
+    """Mark a folder as the output of a job that replaces the named subfolders whenever it runs."""
+    require_claimable(spark, output, parts)
+    files, mark = _locate(spark, f"{output}/{_OWNER_MARK}")
+    files.createNewFile(mark)
 
 
 class Journal:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from huddle.centroids import Centroids
 from huddle.operators.blocks import PointBlocks
-from huddle.operators.tallies import Tally, tally
+from huddle.operators.tallies import Tally, tally_one
 from huddle.runtime import small_table
 from huddle.sources.tables import in_one_file
 from huddle.sources.versions import KeyedTable
@@ -92,7 +92,7 @@ class OnlineModel:
         with PointBlocks(points, self._start.width, group_col="first_day") as blocks:
             for first_day in blocks.groups():
                 month = self._reach(month, _EPOCH + timedelta(days=first_day))
-                found = tally(blocks, {first_day: month.opening}, with_sse=False, by_group=True)[first_day]
+                found = tally_one(blocks.of_groups(first_day, first_day), month.opening, with_sse=False)
                 month.n += found.n
                 month.sums += found.sums
                 clusters = zip(month.opening.ids, month.n, month.centroids.vectors, month.weights)

@@ -14,8 +14,9 @@ from huddle.operators import blocks as blocks_module
 from huddle.operators.blocks import Block, PointBlocks
 from huddle.operators.lloyd import Fit, iterate
 from huddle.operators.tallies import tally
+from huddle.queries.fits import cluster_embeddings
 from tests import brute_force as brute
-from tests.compare import is_close, rows_of
+from tests.compare import is_close, plan_of, rows_of
 
 BLOBS = [(0, 0, 0), (0, 2, 0), (2, 0, 0), (2, 2, 0), (10, 10, 10), (10, 12, 10), (12, 10, 10), (12, 12, 10)]
 TWO_STARTS = Centroids.of([(0, 0, 0), (0, 2, 0)])
@@ -137,3 +138,21 @@ def test_feature_columns_must_exist_and_be_numeric(spark):
     for columns, complaint in [(["a", "z"], "missing"), (["name"], "not numeric"), ([], "at least one")]:
         with pytest.raises(ValueError, match=complaint):
             with_features(table, columns)
+
+
+def test_sums_that_overflow_are_an_error(make_points):
+    with pytest.raises(ValueError, match="more than a double"):
+        fit(make_points([1.5e308] * 2), Centroids.of([[0]]))
+
+
+def test_packing_reads_only_the_vectors_and_shuffles_nothing(spark, sample_dir):
+    with PointBlocks(spark.read.parquet(f"{sample_dir}/points.parquet"), 3) as blocks:
+        plan = plan_of(blocks.to_rows(lambda _: [], "n long"))
+    assert "InMemoryTableScan" in plan and "ReadSchema: struct<features:array<double>>" in plan
+    assert "Exchange" not in plan
+
+
+def test_the_sample_embeddings_give_their_known_clusters(spark, sample_dir):
+    clusters = cluster_embeddings(spark, sample_dir).toPandas().sort_values("cluster_id")
+    assert list(clusters.n) == [46, 47, 52, 43, 43, 52, 46, 58, 49, 64]
+    assert set(clusters["rounds"]) == {9} and clusters.sse.sum() == pytest.approx(456.409539)

@@ -66,12 +66,13 @@ def test_scores_of_degenerate_models(make_points):
     assert_same_rows(silhouettes, [(1, 1, None), (2, 2, 1.0)])
 
 
-def test_an_error_of_zero_gives_no_ratio_and_no_test_points_no_error(make_points):
+def test_an_error_of_zero_gives_no_ratio_and_no_points_no_error(make_points):
     points = make_points([0, 4])
     starts = {k: Centroids.of([[0], [4], [9]][:k]) for k in (1, 2, 3)}
     curve = selection.error_curve(sweep(points, starts))
     assert_same_rows(curve.select("k", "sse_ratio"), [(1, None), (2, 0.0), (3, None)])
     assert rows_of(selection.holdout_errors(points, points.limit(0), {1: starts[1]})) == [(1, 2, 0, 4.0, None)]
+    assert rows_of(selection.holdout_errors(points.limit(0), points, {1: starts[1]})) == [(1, 0, 2, None, 8.0)]
 
 
 def test_bisecting_stops_when_no_leaf_has_two_vectors(make_points):

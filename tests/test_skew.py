@@ -18,9 +18,9 @@ from huddle.operators.stays import stays
 from huddle.operators.trimming import trimmed_fit
 from huddle.queries import inputs, profiles
 from huddle.runtime import broadcast_if_small, small_table
-from huddle.sources.reports import member_lines
+from huddle.sources.reports import arrow_layout, member_lines, write_member_lines
 from tests import brute_force as brute
-from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of, text_lines
 
 
 def test_a_hot_group_is_spread_over_chunks_and_still_numbered_in_order(spark, many_chunks):
@@ -41,6 +41,13 @@ def test_member_lines_are_bounded_complete_and_ordered(make_points, many_chunks)
     assert members == sorted(range(500), key=lambda number: (number % 50 == 0, number))
 
 
+def test_member_text_stays_in_order_when_it_is_written_by_key(make_points, many_chunks, tmp_path):
+    labelled = make_points(range(600)).selectExpr("*", "point_id % 2 AS k", "point_id % 13 AS cluster_id")
+    write_member_lines(member_lines(labelled, "point_id", ["k"], per_line=5), f"{tmp_path}/text", arrow_layout(), ["k"])
+    written = [value for (value,) in brute.parse_vectors("".join(text_lines(f"{tmp_path}/text/k=1")))]
+    assert written == sorted(range(1, 600, 2), key=lambda number: (number % 13, number))
+
+
 @pytest.mark.parametrize("sortable", [1, 10**6])
 def test_percentiles_are_exact(spark, sortable):
     chance = np.random.default_rng(5)
