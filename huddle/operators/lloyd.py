@@ -6,7 +6,7 @@ Only per-cluster sums leave the tasks, and every pass starts from the cached blo
 from __future__ import annotations
 
 import logging
-from collections.abc import Hashable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -73,9 +73,8 @@ class Fit:
     def starting_at(cls, start: Centroids) -> Fit:
         return cls(start, start)
 
-    def advance(self, found: Tally, targets: np.ndarray | None = None) -> Fit:
-        """The state after the centroids move to their members' means, or to ``targets``."""
-        targets = found.means(self.centroids) if targets is None else targets
+    def advance(self, found: Tally, targets: np.ndarray) -> Fit:
+        """The state after an iteration that found this tally and moves the centroids to ``targets``."""
         if not np.isfinite(targets).all():
             raise ValueError("the coordinates of a cluster add up to more than a double can hold")
         step = Step(
@@ -95,6 +94,7 @@ def iterate(
     trace: bool = False,
     on_empty: Literal["keep", "error"] = "keep",
     allow_no_points: bool = False,
+    move: Callable[[Tally, Centroids], np.ndarray] = Tally.means,
     views: Mapping[Hashable, View] | None = None,
     by_group: bool = False,
     tie: float = 0.0,
@@ -102,8 +102,8 @@ def iterate(
     """Yield the state of all fits after each pass. A finished fit stays as it is and costs nothing more.
 
     ``trace`` measures each iteration's error and switched points, and ``on_empty`` decides whether a cluster without
-    members keeps its centroid. An input without points is an error unless ``allow_no_points``. The other options are
-    those of ``tally``.
+    members keeps its centroid. An input without points is an error unless ``allow_no_points``. ``move`` gives the
+    centroids' new positions. The other options are those of ``tally``.
     """
     if on_empty not in ("keep", "error"):
         raise ValueError(f"on_empty must be 'keep' or 'error', not {on_empty!r}")
@@ -119,7 +119,7 @@ def iterate(
             if on_empty == "error" and not found.n.all():
                 cluster = models[key].ids[found.n.argmin()]
                 raise ValueError(f"cluster {cluster} of model {key} is empty in iteration {len(fits[key].steps)}")
-            fits[key] = fits[key].advance(found)
+            fits[key] = fits[key].advance(found, move(found, models[key]))
             _log.info("model %s, iteration %d: delta %g", key, len(fits[key].steps) - 1, fits[key].steps[-1].delta)
         yield dict(fits)
 

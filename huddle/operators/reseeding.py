@@ -2,40 +2,36 @@
 
 from __future__ import annotations
 
-from itertools import repeat
-
 import numpy as np
 from pyspark.sql import DataFrame
 
 from huddle.centroids import Centroids
 from huddle.operators.blocks import PointBlocks
 from huddle.operators.extremes import farthest_points
-from huddle.operators.lloyd import Fit, StopRule
-from huddle.operators.points import require_points
-from huddle.operators.tallies import tally_one
+from huddle.operators.kmeans import sweep_blocks
+from huddle.operators.lloyd import StopRule
+from huddle.operators.tallies import Tally
 from huddle.runtime import small_table
 
 
 def reseeding_fit(points: DataFrame, start: Centroids, id_col: str, stop: StopRule = StopRule()) -> DataFrame:
     """Fit while moving empty clusters, in id order, to the distinct vectors that are farthest from their centroid.
 
-    A jump counts as a move and leaves that iteration's means alone. Returns one row per ``cluster_id`` with its
-    ``centroid``, ``n``, ``sse``, how many ``jumps`` it made, and the ``rounds`` of the fit.
+    A jump counts as a move and leaves that iteration's means alone. Returns the table of clusters, with the number of
+    ``jumps`` that each made.
     """
-    fit = Fit.starting_at(start)
     jumps = np.zeros(len(start), np.int32)
+
+    def move_or_jump(found: Tally, centroids: Centroids) -> np.ndarray:
+        targets = found.means(centroids)
+        empty = np.flatnonzero(found.n == 0)
+        if len(empty):
+            for position, seed in zip(empty, farthest_points(blocks, centroids.vectors, len(empty))):
+                targets[position] = seed.features
+                jumps[position] += 1
+        return targets
+
     with PointBlocks(points, start.width, id_col=id_col) as blocks:
-        while not stop.finished(fit):
-            found = tally_one(blocks, fit.centroids, with_sse=False)
-            require_points(found.n.sum())
-            targets = found.means(fit.centroids)
-            empty = np.flatnonzero(found.n == 0)
-            if len(empty):
-                for position, seed in zip(empty, farthest_points(blocks, fit.centroids.vectors, len(empty))):
-                    targets[position] = seed.features
-                    jumps[position] += 1
-            fit = fit.advance(found, targets)
-        final = tally_one(blocks, fit.centroids)
-    rows = zip(start.ids, fit.centroids.vectors, final.n, final.sse, jumps, repeat(len(fit.steps)))
-    schema = "cluster_id bigint, centroid array<double>, n bigint, sse double, jumps int, rounds int"
-    return small_table(points.sparkSession, rows, schema)
+        clusters = sweep_blocks(blocks, {len(start): start}, stop, move=move_or_jump).clusters()
+    counted = small_table(points.sparkSession, zip(start.ids, jumps), "cluster_id bigint, jumps int")
+    return clusters.join(counted, "cluster_id")

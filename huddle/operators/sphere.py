@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from huddle.centroids import Centroids
 from huddle.functions.vectors import coordinates
 from huddle.operators.blocks import PointBlocks
-from huddle.operators.kmeans import Clustering
-from huddle.operators.lloyd import Fit, StopRule
-from huddle.operators.points import require_points
-from huddle.operators.tallies import tally_one
+from huddle.operators.kmeans import sweep_blocks
+from huddle.operators.lloyd import StopRule
+from huddle.operators.seeding import as_centroids
+from huddle.operators.summaries import spread_seeds
+from huddle.operators.tallies import Tally
 
 EARTH_RADIUS_KM = 6371.0088
 
@@ -29,31 +30,25 @@ def to_place(direction: Column | str) -> dict[str, Column]:
     return {"latitude": F.degrees(F.atan2(z, F.hypot(x, y))), "longitude": F.degrees(F.atan2(y, x))}
 
 
-def spherical_fit(directions: DataFrame, start: Centroids, stop: StopRule) -> Clustering:
-    """Spherical k-means (Dhillon and Modha, 2001) on ``features`` of length 1: every mean is scaled back to length 1.
+def mean_directions(found: Tally, centroids: Centroids) -> np.ndarray:
+    """The move of spherical k-means (Dhillon and Modha, 2001): each mean, scaled back to length 1.
 
     A cluster whose members cancel each other out keeps its centroid, like an empty one.
     """
-    fit = Fit.starting_at(start)
-    with PointBlocks(directions, start.width) as blocks:
-        while not stop.finished(fit):
-            found = tally_one(blocks, fit.centroids, with_sse=False)
-            require_points(found.n.sum())
-            lengths = np.linalg.norm(found.sums, axis=1, keepdims=True)
-            has_direction = lengths > 1e-12 * found.n[:, None]
-            targets = np.divide(found.sums, lengths, out=fit.centroids.vectors.copy(), where=has_direction)
-            fit = fit.advance(found, targets)
-        final = tally_one(blocks, fit.centroids)
-    return Clustering(directions.sparkSession, {len(start): fit}, {len(start): final}, stop)
-
-
-def place_clusters(directions: DataFrame, start: Centroids, settled_km: float = 1.0) -> DataFrame:
-    """Fit places from ``to_direction`` until the centroids move no more than ``settled_km`` together.
+    lengths = np.linalg.norm(found.sums, axis=1, keepdims=True)
+    return np.divide(found.sums, lengths, out=centroids.vectors.copy(), where=lengths > 1e-12 * found.n[:, None])
+
+
+def place_clusters(directions: DataFrame, k: int, id_col: str, settled_km: float = 1.0) -> DataFrame:
+    """Fit k regions to ``features`` from ``to_direction``, until they move no more than ``settled_km`` together.
 
     One row per ``cluster_id`` with its ``latitude``, ``longitude``, ``n``, the ``rounds`` of the fit, and
     ``spread_km``, the root mean square of its members' straight-line distances.
     """
-    clusters = spherical_fit(directions, start, StopRule((settled_km / EARTH_RADIUS_KM) ** 2)).clusters()
+    stop = StopRule((settled_km / EARTH_RADIUS_KM) ** 2)
+    with PointBlocks(directions, 3, id_col=id_col) as blocks:
+        start = as_centroids(spread_seeds(blocks, k))
+        clusters = sweep_blocks(blocks, {k: start}, stop, move=mean_directions).clusters()
     spread = EARTH_RADIUS_KM * F.sqrt(F.try_divide("sse", "n"))
     placed = clusters.withColumns({**to_place("centroid"), "spread_km": spread})
     return placed.select("cluster_id", "latitude", "longitude", "n", "spread_km", "rounds")

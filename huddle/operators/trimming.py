@@ -60,7 +60,7 @@ def trimmed_fit(
             kept, trimmed = _tally_at(blocks, fit.centroids.vectors, cut)
             if stop.finished(fit):
                 break
-            fit = fit.advance(kept)
+            fit = fit.advance(kept, kept.means(fit.centroids))
     rows = zip(start.ids, fit.centroids.vectors, kept.n, kept.sse, trimmed, repeat(len(fit.steps)))
     schema = "cluster_id bigint, centroid array<double>, n bigint, sse double, n_trimmed bigint, rounds int"
     return small_table(points.sparkSession, rows, schema)

@@ -15,7 +15,6 @@ from huddle.operators.minibatch import minibatch_fit
 from huddle.operators.points import usable
 from huddle.operators.reseeding import reseeding_fit
 from huddle.operators.scaling import standardized_fit
-from huddle.operators.seeding import as_centroids, draw_distinct
 from huddle.operators.trimming import trimmed_fit
 from huddle.queries import inputs, sql
 from huddle.queries.inputs import LOOSE, POINT_WIDTH, SPECTRUM_WIDTH, TIGHT, by_dim, without_noise, xyz
@@ -79,7 +78,7 @@ def cluster_places(spark: SparkSession, data_dir: str) -> DataFrame:
     has_fix = ((latitude != 0) | (longitude != 0)) & (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
     located = usable(inputs.points(spark, data_dir), POINT_WIDTH).where(has_fix)
     directions = with_computed(located, {"features": sphere.to_direction(latitude, longitude)})
-    return sphere.place_clusters(directions, as_centroids(draw_distinct(directions, 3, 12, "point_id")))
+    return sphere.place_clusters(directions, 12, "point_id")
 
 
 def kmeans_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:

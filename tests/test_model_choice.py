@@ -99,7 +99,7 @@ def test_a_table_without_usable_points_has_a_profile_of_nulls(make_points):
 
 def test_places_across_the_date_line_and_around_a_pole_stay_together(make_points):
     places = make_points([(0, 179), (0, -179), (89, 0), (89, 120), (89, -120)])
-    directions = places.select(to_direction(*coordinates("features", 2)).alias("features"))
-    equator, pole = place_clusters(directions, Centroids.of([(-1, 0, 0), (0, 0.6, 0.8)])).collect()
+    directions = places.withColumn("features", to_direction(*coordinates("features", 2)))
+    equator, pole = place_clusters(directions, 2, "point_id").orderBy("n").collect()
     assert (equator.n, equator.latitude, abs(equator.longitude)) == pytest.approx((2, 0, 180))
     assert (pole.n, pole.latitude, pole.spread_km) == pytest.approx((3, 90, 111.19), abs=0.01)
