@@ -23,7 +23,7 @@ def project_fields(fields: Column | str, positions: Sequence[int] = READING_FIEL
 
 
 def classify_lines(lines: DataFrame, positions: Sequence[int] = READING_FIELDS, separator: str = ",") -> DataFrame:
-    """Judge raw lines by the fields at ``positions``, counted from 0.
+    """Sort out raw lines by the fields at ``positions``, counted from 0.
 
     Adds ``cleaned`` (those fields as written), ``features`` (their values) and ``outcome``: ``blank``, ``short``,
     ``not_numeric``, ``kept_not_finite`` or ``kept``, whichever applies first.

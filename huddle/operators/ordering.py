@@ -48,9 +48,8 @@ def exact_percentiles(
         raise ValueError(f"percents must be above 0 and at most 100, not {percents}")
     x, target = F.col("value"), [*keys, "pct"]
     values = rows.select(*keys, F.col(value).cast("double").alias("value")).where(x.isNotNull())
-    magnitude = F.when(x != 0, F.signum(x) * F.rint(64 * (F.log(F.abs(x)) + 800))).otherwise(0.0)
     bins = (
-        _count_bins(values, keys, magnitude)
+        _count_bins(values, keys, _logarithmic_bin(x))
         .withColumn("pct", F.explode(F.lit(list(percents))))
         .withColumn("total", F.sum("n").over(Window.partitionBy(*target)))
         .withColumn("rank", F.expr("(total * pct + 99) div 100"))
@@ -70,6 +69,18 @@ def exact_percentiles(
         bins = _count_bins(inside, [*target, "rank"], finer)
 
 
+def bounds_of_lowest(rows: DataFrame, keys: Sequence[str], value: str, count: int) -> DataFrame:
+    """Per group, a ``bound`` that its ``count`` lowest distinct values do not exceed. It takes one scan and no sort."""
+    bins = _count_bins(rows.select(*keys, F.col(value).alias("value")), keys, _logarithmic_bin(F.col("value")))
+    placed = bins.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("bin")))
+    return placed.where(F.col("place") <= count).groupBy(*keys).agg(F.max("high").alias("bound"))
+
+
+def _logarithmic_bin(value: Column) -> Column:
+    """Ascending bins that are each 1.6% wide. The offset lifts the logarithm of any positive double above 0."""
+    return F.when(value != 0, F.signum(value) * F.rint(64 * (F.log(F.abs(value)) + 800))).otherwise(0.0)
+
+
 def _count_bins(values: DataFrame, keys: Sequence[str], bin_of: Column) -> DataFrame:
     return values.groupBy(*keys, bin_of.alias("bin")).agg(
         F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")

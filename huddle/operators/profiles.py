@@ -12,8 +12,8 @@ from huddle.centroids import Centroids
 from huddle.functions.columns import most_frequent
 from huddle.functions.draws import DEFAULT_SEED, draw_order
 from huddle.functions.vectors import coordinates, mean_from_sum, squared_distance
-from huddle.operators.assignment import assign, members
-from huddle.operators.ordering import exact_percentiles
+from huddle.operators.assignment import members
+from huddle.operators.ordering import bounds_of_lowest, exact_percentiles
 from huddle.operators.points import require_points, usable
 from huddle.operators.updates import cluster_stats
 
@@ -93,21 +93,25 @@ def profile_clusters(points: DataFrame, centroids: Centroids) -> DataFrame:
 
 
 def exemplars(points: DataFrame, centroids: Centroids, id_col: str, per_cluster: int = 5) -> DataFrame:
-    """The distinct vectors nearest each centroid, by ``place`` from 1, with their lowest id and their ``copies``."""
-    axes = [f"axis{axis}" for axis in range(centroids.width)]
-    vectors = (
-        usable(points, centroids.width)
-        .groupBy(*[value.alias(axis) for axis, value in zip(axes, coordinates("features", centroids.width))])
+    """The distinct vectors nearest each centroid, by ``place`` from 1, with their lowest id and their ``copies``.
+
+    A first scan finds how far out each cluster's exemplars can lie, so that only the points within are shuffled.
+    """
+    labelled = members(points, centroids)
+    bounds = F.broadcast(bounds_of_lowest(labelled, ["cluster_id"], "sq_dist", per_cluster))
+    return (
+        labelled.join(bounds, "cluster_id")
+        .where(F.col("sq_dist") <= F.col("bound"))
+        .groupBy("cluster_id", "features", "sq_dist")
         .agg(F.min(id_col).alias(id_col), F.count("*").alias("copies"))
-        .select(id_col, F.array(*axes).alias("features"), "copies")
+        .withColumn("place", F.row_number().over(Window.partitionBy("cluster_id").orderBy("sq_dist", id_col)))
+        .where(F.col("place") <= per_cluster)
     )
-    # Spark keeps only the first rows of each cluster in every task before it shuffles for this window.
-    place = F.row_number().over(Window.partitionBy("cluster_id").orderBy("sq_dist", id_col))
-    return assign(vectors, centroids).withColumn("place", place).where(F.col("place") <= per_cluster)
 
 
 def sample_per_cluster(labelled: DataFrame, id_col: str, per_cluster: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable random sample of each cluster, however rare, by ``place`` from 1. Smaller clusters come whole."""
+    # Spark keeps only the first rows of each cluster in every task before it shuffles for this window.
     place = F.row_number().over(Window.partitionBy("cluster_id").orderBy(draw_order(id_col, seed)))
     return labelled.withColumn("place", place).where(F.col("place") <= per_cluster)
 

@@ -42,10 +42,10 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         self._commit(rows, notes, keep_earlier=False)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the result."""
+    def read(self, from_layer: int = 0) -> DataFrame:
+        """The table as it is now, or only its newer layers. Later changes do not affect the result."""
         entry = self._current()
-        return self._scan(entry, entry["folders"])
+        return self._scan(entry, entry["folders"][from_layer:])
 
     def layers(self) -> list[DataFrame]:
         """The rows of each step since the table was last replaced, oldest first."""

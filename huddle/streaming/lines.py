@@ -6,6 +6,7 @@ state store. The output table already holds every id, and serves as that memory
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,14 @@ from huddle.operators.cleaning import classify_lines, clean_lines, is_kept
 from huddle.runtime import broadcast_keys
 from huddle.sources.versions import VersionedTable
 
+_LOWEST_ID = -(2**63)
+
 
 class OncePerLine:
     """An append-only table of what ``convert`` makes of each line, which takes every ``line_id`` once.
 
-    Ids above the highest so far are new for certain. Only the others are looked up, in the id column of the files
-    whose range can hold them. That also makes a batch that is repeated after a stop add nothing.
+    Ids above the highest so far are new for certain. Only the others are looked up, in the id column of the batches
+    that are recent enough to hold them. That also makes a batch that is repeated after a stop add nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, by: Sequence[str], convert: Callable[[DataFrame], DataFrame]):
@@ -41,24 +44,26 @@ class OncePerLine:
     def append(self, lines: DataFrame) -> None:
         """Add the lines of one batch that are not in the table yet."""
         line_id = F.col("line_id")
-        mark = (self._table.notes() or {}).get("highest_id")
-        may_be_known = F.lit(False) if mark is None else line_id <= mark
-        suspects, lowest, new_mark = lines.agg(
-            F.count_if(may_be_known), F.min(line_id), F.greatest(F.max(line_id), F.lit(mark))
+        highest_ids = (self._table.notes() or {}).get("highest_ids", [])
+        highest_so_far = highest_ids[-1] if highest_ids else _LOWEST_ID
+        may_be_known = line_id <= highest_so_far
+        suspects, lowest, highest = lines.agg(
+            F.count_if(may_be_known), F.min(line_id), F.greatest(F.max(line_id), F.lit(highest_so_far))
         ).first()
         rows = self._convert(lines).dropDuplicates(["line_id"])
-        if suspects:
+        if suspects and highest_ids:
+            stored = self._table.read(from_layer=bisect_left(highest_ids, lowest)).select(line_id)
             wanted = broadcast_keys(lines.where(may_be_known).select(line_id).distinct(), at_most=suspects)
-            known = self.read().select(line_id).where(line_id >= lowest).join(wanted, "line_id", "left_semi")
+            known = stored.where(line_id >= lowest).join(wanted, "line_id", "left_semi")
             rows = rows.join(broadcast_keys(known, at_most=suspects), "line_id", "left_anti")
-        self._table.append(rows, highest_id=new_mark)
+        self._table.append(rows, highest_ids=[*highest_ids, highest])
 
 
 class CleanedLines(OncePerLine):
     """Raw lines sorted by ``verdict`` into cleaned ones, and dropped ones that are quarantined unchanged."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["verdict"], _judge)
+        super().__init__(spark, path, ["verdict"], _with_verdict)
 
     def kept(self) -> DataFrame:
         """The ``line_id`` and the ``cleaned`` text of the kept lines."""
@@ -79,7 +84,7 @@ class LabelledLines(OncePerLine):
         super().__init__(spark, path, ["cluster_id"], label)
 
 
-def _judge(lines: DataFrame) -> DataFrame:
+def _with_verdict(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).select(
         "line_id",
         F.when(is_kept(), F.col("cleaned")).alias("cleaned"),

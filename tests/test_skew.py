@@ -125,6 +125,11 @@ def test_a_side_is_broadcast_only_if_it_is_small(spark):
     assert is_hinted(100) and not is_hinted(99)
 
 
+def test_samples_are_cut_down_before_the_shuffle_by_cluster(spark, sample_dir):
+    plan = plan_of(profiles.cluster_sample(spark, sample_dir))
+    assert plan.index("Exchange hashpartitioning(cluster_id") < plan.index("row_number(), 20, Partial")
+
+
 def test_exemplars_are_cut_down_before_the_shuffle_by_cluster(spark, sample_dir):
     plan = plan_of(profiles.cluster_exemplars(spark, sample_dir))
     assert plan.index("Exchange hashpartitioning(cluster_id") < plan.index("row_number(), 5, Partial")
