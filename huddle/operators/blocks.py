@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from huddle.functions.geometry import nearest, own_distances, to_matrix
 from huddle.functions.tiles import MAX_TILED_WIDTH, Tiles, spatial_order, worth_tiling
@@ -33,8 +33,7 @@ MAX_UNCOMBINED_VALUES = 1_000_000
 # One block per Arrow batch lets the JVM send the next block while Python works on this one.
 _ONE_BLOCK_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
-_ARRAY_TYPES = {"points": np.float64, "ids": np.int64, "weights": np.float64}
-_PACKED_SCHEMA = StructType([StructField(name, BinaryType()) for name in _ARRAY_TYPES]).add("group", LongType())
+_PACKED_SCHEMA = "points binary, bytes_per_value long, ids binary, weights binary, group long"
 _SUM_SCHEMA = StructType([StructField("slot", LongType()), StructField("value", DoubleType())])
 
 
@@ -209,16 +208,22 @@ def _cut_into_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
 
 
 def _pack(block: Block) -> list[pa.Array]:
-    arrays = [getattr(block, name) for name in _ARRAY_TYPES]
-    cells = [pa.array([None if array is None else array.tobytes()], pa.binary()) for array in arrays]
-    return [*cells, pa.array([block.group], pa.int64())]
+    """One row. Points that single precision holds exactly, such as counts and embeddings, take half the room."""
+
+    def cell(values: np.ndarray | None) -> pa.Array:
+        return pa.array([None if values is None else values.tobytes()], pa.binary())
+
+    with np.errstate(over="ignore"):
+        singles = block.points.astype(np.float32)
+    points = singles if np.array_equal(singles, block.points) else block.points
+    return [cell(points), [points.itemsize], cell(block.ids), cell(block.weights), pa.array([block.group], pa.int64())]
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
+    def values(cell: pa.Scalar, kind: str) -> np.ndarray | None:
+        return np.frombuffer(cell.as_buffer(), kind) if cell.is_valid else None
+
     for batch in batches:
-        for *cells, group in zip(*batch.columns):
-            points, ids, weights = (
-                np.frombuffer(cell.as_buffer(), kind) if cell.is_valid else None
-                for cell, kind in zip(cells, _ARRAY_TYPES.values())
-            )
-            yield Block(points.reshape(width, -1), ids, weights, group.as_py())
+        for points, bytes_per_value, ids, weights, group in zip(*batch.columns):
+            matrix = values(points, f"f{bytes_per_value}").astype(np.float64, copy=False).reshape(width, -1)
+            yield Block(matrix, values(ids, "i8"), values(weights, "f8"), group.as_py())

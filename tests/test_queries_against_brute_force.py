@@ -9,7 +9,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from huddle.operators import blocks
 from huddle.queries import exports, jobs, profiles, quality, seeds, streams, text, variants
+from huddle.runtime import default_settings
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, is_close, rows_of, run_sql, text_lines
 
@@ -199,6 +201,15 @@ def test_distinct_counts_are_close(spark, data_dir):
     assert not estimates
 
 
+@pytest.mark.parametrize(
+    "check", [test_trimmed_kmeans, test_reseed_empty_clusters, test_bisecting_kmeans, test_farthest_first_seeds]
+)
+def test_results_hold_with_several_tiled_blocks_per_task(spark, sample_dir, monkeypatch, check):
+    monkeypatch.setattr(blocks, "BLOCK_VALUES", 3 * 4000)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
+        check(spark, str(Path(sample_dir).with_name("sf0.01")))
+
+
 def test_formatted_vectors_read_back_exactly(spark, data_dir):
     rows, points = brute.load(data_dir)
     formatted = rows_of(exports.format_vectors(spark, data_dir))
