@@ -1,47 +1,49 @@
-"""How two models divide the same points. Only counts per combination of labels are shuffled."""
+"""How two models divide the same points. Only counts per pair of clusters are shuffled."""
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from itertools import combinations
+from typing import Literal
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from huddle.centroids import Centroids, common_width
-from huddle.operators.assignment import with_labels
-from huddle.operators.points import usable
+from huddle.centroids import Centroids
+from huddle.operators.blocks import Block, PointBlocks
+from huddle.operators.tallies import require_width
 from huddle.runtime import small_table
 
 _PAIR = ["model_a", "model_b"]
 
 
 def overlaps(
-    points: DataFrame, models: Mapping[Hashable, Centroids], pairs: Sequence[tuple[Hashable, Hashable]], key_type: str
+    blocks: PointBlocks,
+    models: Mapping[Hashable, Centroids],
+    pairs: Sequence[tuple[Hashable, Hashable]],
+    key_type: Literal["long", "string"],
 ) -> DataFrame:
     """For each pair ``model_a``, ``model_b``: the ``n`` points that ``cluster_a`` and ``cluster_b`` share, if any."""
-    cell_schema = f"model_a {key_type}, model_b {key_type}, cluster_a bigint, cluster_b bigint"
-    if not pairs:
-        return small_table(points.sparkSession, [], f"{cell_schema}, n bigint")
-    prefixes = {name: f"model{number}_" for number, name in enumerate(models)}
-    labels = {name: f"{prefix}cluster_id" for name, prefix in prefixes.items()}
-    cells = [F.struct(F.lit(a), F.lit(b), labels[a], labels[b]).cast(f"struct<{cell_schema}>") for a, b in pairs]
-    rows = usable(points, common_width(models.values())).select("features")
-    return (
-        with_labels(rows, {prefixes[name]: model for name, model in models.items()})
-        .groupBy(*labels.values())
-        .agg(F.count("*").alias("n"))
-        .select(F.inline(F.array(*cells)), "n")
-        .groupBy(*_PAIR, "cluster_a", "cluster_b")
-        .agg(F.sum("n").alias("n"))
-    )
+    require_width(blocks, models.values())
+
+    def count_cells(task_blocks: Iterator[Block]) -> Iterator[list]:
+        for block in task_blocks:
+            positions = {name: block.nearest(model.vectors) for name, model in models.items()}
+            for a, b in pairs:
+                cells, counts = np.unique(positions[a] * len(models[b]) + positions[b], return_counts=True)
+                in_a, in_b = np.divmod(cells, len(models[b]))
+                yield [[a] * len(cells), [b] * len(cells), models[a].ids[in_a], models[b].ids[in_b], counts]
+
+    schema = f"model_a {key_type}, model_b {key_type}, cluster_a long, cluster_b long, n long"
+    return blocks.to_rows(count_cells, schema).groupBy(*_PAIR, "cluster_a", "cluster_b").agg(F.sum("n").alias("n"))
 
 
-def flows(points: DataFrame, models: Mapping[int, Centroids]) -> DataFrame:
+def flows(blocks: PointBlocks, models: Mapping[int, Centroids]) -> DataFrame:
     """Where the points of each cluster under ``k`` go under k+1: ``n`` of them, a ``share`` of the cluster."""
-    shared = overlaps(points, models, [(k, k + 1) for k in models if k + 1 in models], "int")
+    shared = overlaps(blocks, models, [(k, k + 1) for k in models if k + 1 in models], "long")
     return shared.select(
-        F.col("model_a").alias("k"),
+        F.col("model_a").cast("int").alias("k"),
         F.col("cluster_a").alias("from_cluster_id"),
         F.col("cluster_b").alias("to_cluster_id"),
         "n",
@@ -49,7 +51,7 @@ def flows(points: DataFrame, models: Mapping[int, Centroids]) -> DataFrame:
     )
 
 
-def agreement(points: DataFrame, models: Mapping[str, Centroids]) -> DataFrame:
+def agreement(blocks: PointBlocks, models: Mapping[str, Centroids]) -> DataFrame:
     """For every two named models: the ``n`` points, the ``adjusted_rand`` index and the ``nmi`` of their labels.
 
     The mutual information is normalized by the mean of the two entropies. A score whose denominator is 0 is 1.
@@ -57,7 +59,7 @@ def agreement(points: DataFrame, models: Mapping[str, Centroids]) -> DataFrame:
     pairs = list(combinations(sorted(models), 2))
     margins = {"size_a": ["cluster_a"], "size_b": ["cluster_b"], "total": []}
     cells = (
-        overlaps(points, models, pairs, "string")
+        overlaps(blocks, models, pairs, "string")
         .repartition(*_PAIR)
         .withColumns({name: F.sum("n").over(Window.partitionBy(*_PAIR, *by)) for name, by in margins.items()})
     )
@@ -77,17 +79,17 @@ def agreement(points: DataFrame, models: Mapping[str, Centroids]) -> DataFrame:
         F.try_divide(pairs_within("n") - by_chance, at_best - by_chance).alias("adjusted_rand"),
         F.try_divide(entropies - entropy("n"), entropies / 2).alias("nmi"),
     )
-    every_pair = small_table(points.sparkSession, pairs, "model_a string, model_b string")
+    every_pair = small_table(blocks.spark, pairs, "model_a string, model_b string")
     return every_pair.join(scores, _PAIR, "left").fillna({"n": 0, "adjusted_rand": 1.0, "nmi": 1.0})
 
 
-def match_clusters(points: DataFrame, old: Centroids, new: Centroids) -> DataFrame:
+def match_clusters(blocks: PointBlocks, old: Centroids, new: Centroids) -> DataFrame:
     """For each non-empty new cluster, the old one with whose members it has the highest Jaccard similarity.
 
     One row per ``new_cluster_id`` with ``old_cluster_id`` (the lowest on a tie), ``n``, ``n_shared`` and ``jaccard``.
     ``is_mutual`` says that the old cluster has no better successor, so that the new one can take over its id.
     """
-    shared = overlaps(points, {"old": old, "new": new}, [("old", "new")], "string").select(
+    shared = overlaps(blocks, {"old": old, "new": new}, [("old", "new")], "string").select(
         F.col("cluster_b").alias("new_cluster_id"),
         F.col("cluster_a").alias("old_cluster_id"),
         F.col("n").alias("n_shared"),

@@ -13,6 +13,7 @@ from huddle.operators.assignment import assign_each
 from huddle.operators.blocks import PointBlocks
 from huddle.operators.lloyd import Fit, StopRule, converge
 from huddle.operators.points import usable
+from huddle.operators.seeding import draw_starts
 from huddle.operators.tallies import Tally, View, tally
 from huddle.runtime import small_table
 
@@ -85,7 +86,7 @@ class Clustering:
 
 def sweep(
     points: DataFrame,
-    starts: Mapping[Hashable, Centroids],
+    starts: Mapping[Hashable, Centroids] | Iterable[int],
     stop: StopRule = StopRule(),
     *,
     key: str = "k int",
@@ -100,7 +101,7 @@ def sweep(
 
     Args:
         points: rows with ``features``. Repeated rows count, and values are never scaled.
-        starts: the starting centroids of each model.
+        starts: the starting centroids of each model, or just the values of k to start from random distinct vectors.
         stop: when a model is done. Each stops on its own.
         key: name and SQL type of the column that holds the keys of ``starts`` in the result tables.
         weight_col: a column of positive point weights.
@@ -110,6 +111,8 @@ def sweep(
         trace: also measure each iteration's error and switched points, at about twice the cost.
         tie: centroids within this relative distance of the nearest count as tied. The lowest id wins.
     """
+    if not isinstance(starts, Mapping):
+        starts = draw_starts(points, starts)
     width = common_width(starts.values())
     with PointBlocks(usable(points, width, strict), width, weight_col=weight_col) as blocks:
         return sweep_blocks(
@@ -133,6 +136,6 @@ def sweep_blocks(
     return Clustering(blocks.spark, fits, tallies, stop, key)
 
 
-def fit(points: DataFrame, start: Centroids, stop: StopRule = StopRule(), **options) -> Clustering:
-    """Fit one model. ``options`` are those of ``sweep``."""
-    return sweep(points, {len(start): start}, stop, **options)
+def fit(points: DataFrame, start: Centroids | int, stop: StopRule = StopRule(), **options) -> Clustering:
+    """Fit one model, from given centroids or from that many drawn ones. ``options`` are those of ``sweep``."""
+    return sweep(points, {len(start): start} if isinstance(start, Centroids) else [start], stop, **options)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from functools import cached_property
 from typing import NamedTuple
 
@@ -43,6 +43,12 @@ class Tally(NamedTuple):
         return np.divide(sums, weight[:, None], out=centroids.vectors.copy(), where=self.weight[:, None] > 0)
 
 
+def require_width(blocks: PointBlocks, models: Iterable[Centroids]) -> None:
+    """Refuse models that do not fit the points, or that are too large for one pass."""
+    if common_width(models) != blocks.width:
+        raise ValueError(f"the points have width {blocks.width}, which the centroids do not")
+
+
 def tally(
     blocks: PointBlocks,
     models: Mapping[Hashable, Centroids],
@@ -64,8 +70,7 @@ def tally(
         by_group: the keys are group numbers, and each model sees only the blocks of its group.
         tie: centroids within this relative distance of the nearest count as tied.
     """
-    if common_width(models.values()) != blocks.width:
-        raise ValueError(f"the points have width {blocks.width}, which the centroids do not")
+    require_width(blocks, models.values())
     earlier, views = earlier or {}, views or {}
     work = defaultdict(lambda: defaultdict(list))
     for number, (key, model) in enumerate(models.items()):

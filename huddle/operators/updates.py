@@ -1,13 +1,17 @@
-"""One centroid update as lazy table operators, for callers that keep their models in tables."""
+"""One centroid update as table operators, for callers that keep their models in tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from huddle.centroids import Centroids, common_width
 from huddle.functions.vectors import mean_from_sum, squared_distance, vector_sum
+from huddle.operators.blocks import PointBlocks
+from huddle.operators.tallies import tally
+from huddle.runtime import small_table
 
 
 def cluster_stats(labelled: DataFrame, width: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -17,6 +21,18 @@ def cluster_stats(labelled: DataFrame, width: int, keys: Sequence[str] = ()) ->
     )
 
 
+def stats_per_model(points: DataFrame, models: Mapping[Hashable, Centroids], key: str = "k int") -> DataFrame:
+    """``cluster_stats`` for every cluster of several models, in one pass that makes no row per point and model."""
+    found = tally(PointBlocks(points, common_width(models.values())), models)
+    rows = [
+        (name, *cluster)
+        for name, model in models.items()
+        for cluster in zip(model.ids, found[name].n, found[name].sums, found[name].sse)
+    ]
+    schema = f"{key}, cluster_id bigint, n bigint, vector_sum array<double>, sse double"
+    return small_table(points.sparkSession, rows, schema)
+
+
 def cluster_means(stats: DataFrame) -> DataFrame:
     """Add each cluster's ``mean`` to ``cluster_stats``."""
     return stats.withColumn("mean", mean_from_sum("vector_sum", F.col("n")))

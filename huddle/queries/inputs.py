@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from huddle.centroids import Centroids
 from huddle.functions.vectors import coordinates
 from huddle.operators.assignment import members
+from huddle.operators.blocks import PointBlocks
 from huddle.operators.lloyd import StopRule
 from huddle.sources.tables import read_table
 
@@ -28,6 +29,11 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "points")
 
 
+def point_blocks(spark: SparkSession, data_dir: str, id_col: str | None = None) -> PointBlocks:
+    """The usable readings, packed for passes over them."""
+    return PointBlocks(points(spark, data_dir), POINT_WIDTH, id_col=id_col)
+
+
 def points_before_and_after(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The readings received before the holdout date, and all others."""
     readings = points(spark, data_dir)

@@ -9,7 +9,6 @@ from huddle.plans import resumable, text_jobs
 from huddle.queries import inputs, sql
 from huddle.queries.inputs import LOOSE, TIGHT, xyz
 from huddle.runtime import scratch_folder
-from huddle.sources import reports
 from huddle.sources.tables import read_table
 from huddle.sources.text import export_lines
 
@@ -65,14 +64,10 @@ FROM clusters
 
 
 def label_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Label the point text by a model that is known only from its printed report, here that of the model in service."""
+    """Label the point text with the model in service, without fitting, and quarantine the lines that are no point."""
     output = output or scratch_folder(spark, "label")
     source = export_lines(read_table(spark, data_dir, "point_lines"), f"{output}/input")
-    model = inputs.model(spark, data_dir)
-    centroids = model.to_table(spark).withColumn("k", F.lit(len(model)))
-    reports.write_report(reports.sweep_report(centroids), f"{output}/log")
-    reported = reports.read_report(spark, f"{output}/log")[len(model)]
-    labelled = text_jobs.label_job(spark, source, reported, f"{output}/result")
+    labelled = text_jobs.label_job(spark, source, inputs.model(spark, data_dir), f"{output}/result")
     return labelled.select(*xyz("features"), "cluster_id", "sq_dist")
 
 

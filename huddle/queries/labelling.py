@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huddle.centroids import Centroids
 from huddle.functions import vectors
 from huddle.operators import labels, updates
 from huddle.operators.assignment import assign, assign_each, members
@@ -46,7 +47,8 @@ def _stats_per_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _moved_per_k(spark: SparkSession, data_dir: str) -> DataFrame:
     centroids = read_table(spark, data_dir, "start_centroids")
-    return updates.with_delta(updates.move_centroids(centroids, _stats_per_k(spark, data_dir), ["k"]))
+    stats = updates.stats_per_model(inputs.points(spark, data_dir), Centroids.sets_from_table(centroids, "k"))
+    return updates.with_delta(updates.move_centroids(centroids, stats, ["k"]))
 
 
 def cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from huddle.centroids import Centroids
 from huddle.operators import comparison, scores, selection
 from huddle.operators.blocks import PointBlocks
 from huddle.operators.cleaning import k_values
@@ -14,7 +15,7 @@ from huddle.operators.seeding import as_centroids, draw_rows
 from huddle.queries import inputs, sql
 from huddle.queries.fits import SWEEP_SQL
 from huddle.queries.inputs import HOLDOUT_FROM, LOOSE, POINT_WIDTH, SPECTRUM_WIDTH, TIGHT, xyz
-from huddle.runtime import spread
+from huddle.runtime import materialize, spread
 from huddle.sources.tables import read_table
 
 
@@ -31,11 +32,15 @@ FROM (SELECT model AS k, rounds, converged, sum(sse) AS sse FROM clusters GROUP
 """
 
 
+def _swept_models(blocks: PointBlocks, data_dir: str) -> dict[int, Centroids]:
+    fits = converge(blocks, inputs.starts_by_k(blocks.spark, data_dir), TIGHT)
+    return {k: fitted.centroids for k, fitted in fits.items()}
+
+
 def silhouette_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well separated the clusters of each fitted k are, as the exact mean silhouette of all readings."""
-    with PointBlocks(inputs.points(spark, data_dir), POINT_WIDTH) as blocks:
-        fits = converge(blocks, inputs.starts_by_k(spark, data_dir), TIGHT)
-        return scores.silhouettes(blocks, {k: fitted.centroids for k, fitted in fits.items()})
+    with inputs.point_blocks(spark, data_dir) as blocks:
+        return scores.silhouettes(blocks, _swept_models(blocks, data_dir))
 
 
 def holdout_sse_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +61,8 @@ GROUP BY model
 
 def cluster_flow_across_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the fitted clusters split and merge from each k to the next, by the readings that they share."""
-    points = inputs.points(spark, data_dir)
-    return comparison.flows(points, sweep(points, inputs.starts_by_k(spark, data_dir), TIGHT).models())
+    with inputs.point_blocks(spark, data_dir) as blocks:
+        return materialize(comparison.flows(blocks, _swept_models(blocks, data_dir)))
 
 
 CLUSTER_FLOW_ACROSS_K_SQL = f"""
@@ -70,7 +75,7 @@ FROM (SELECT a.model AS k, a.cluster_id AS from_cluster_id, b.cluster_id AS to_c
 
 def model_validity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored models by how compact and how well separated the clusters are that they give."""
-    with PointBlocks(inputs.points(spark, data_dir), POINT_WIDTH) as blocks:
+    with inputs.point_blocks(spark, data_dir) as blocks:
         return scores.validity_scores(blocks, inputs.models_by_name(spark, data_dir), "model_name string")
 
 
@@ -99,7 +104,7 @@ FROM rated GROUP BY model
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every two stored models group the readings alike, whatever their cluster ids."""
-    return comparison.agreement(inputs.points(spark, data_dir), inputs.models_by_name(spark, data_dir))
+    return comparison.agreement(inputs.point_blocks(spark, data_dir), inputs.models_by_name(spark, data_dir))
 
 
 MODEL_AGREEMENT_SQL = f"""
@@ -124,7 +129,7 @@ FROM (SELECT model_a, model_b, n, list(pairs ORDER BY level) AS p, list(entropy
 def match_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cluster in service each cluster of the proposed model takes over from, to check its ids before a change."""
     models = inputs.models_by_name(spark, data_dir)
-    return comparison.match_clusters(inputs.points(spark, data_dir), models["live"], models["next"])
+    return comparison.match_clusters(inputs.point_blocks(spark, data_dir), models["live"], models["next"])
 
 
 MATCH_CLUSTERS_SQL = f"""

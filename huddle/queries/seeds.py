@@ -73,7 +73,7 @@ def farthest_first_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 20 readings that make a good start, with their exact cost beside that of the model in service."""
-    with PointBlocks(inputs.points(spark, data_dir), POINT_WIDTH, id_col="point_id") as blocks:
+    with inputs.point_blocks(spark, data_dir, id_col="point_id") as blocks:
         seeds = summaries.spread_seeds(blocks, SEEDS)
         found = tally(blocks, {"cost": seeding.as_centroids(seeds), "live_cost": inputs.model(spark, data_dir)})
     costs = [F.lit(float(clusters.sse.sum())).alias(name) for name, clusters in found.items()]

@@ -9,7 +9,6 @@ from huddle.functions.columns import with_computed
 from huddle.functions.vectors import coordinates
 from huddle.operators import groups, sphere, summaries
 from huddle.operators.bisecting import bisect
-from huddle.operators.blocks import PointBlocks
 from huddle.operators.kmeans import fit
 from huddle.operators.minibatch import minibatch_fit
 from huddle.operators.points import usable
@@ -102,7 +101,7 @@ def minibatch_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-best models and exact errors for every k in a fixed few passes, keeping the rare extreme readings."""
     starts = inputs.starts_by_k(spark, data_dir)
-    with PointBlocks(inputs.points(spark, data_dir), POINT_WIDTH, id_col="point_id") as blocks:
+    with inputs.point_blocks(spark, data_dir, id_col="point_id") as blocks:
         clusters = summaries.approximate_sweep(blocks, list(starts), hints=starts).clusters()
     return clusters.select("k", "cluster_id", *xyz("centroid"), "n", "sse", "total_points")
 

@@ -61,40 +61,42 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._files, self._folder = _locate(spark, path)
-        self._known = 0
-
-    def __len__(self) -> int:
-        # Entries are numbered without gaps, so a galloping search finds the last without listing the folder.
-        stride = 1
-        while stride:
-            if self._files.exists(self._entry(self._known + stride - 1)):
-                self._known += stride
-                stride *= 2
-            else:
-                stride //= 2
-        return self._known
+        self._known = self._count_from(0)
 
     def append(self, entry: dict) -> None:
-        """Add an entry after the last."""
+        """Add an entry after the one last read or written. It is an error if another writer got there first."""
         draft = self._folder.suffix(f"/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(entry).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._entry(len(self))):
+        target = self._entry(self._known)
+        if self._files.exists(target) or not self._files.rename(draft, target):
             raise OSError(f"could not add an entry to {self._folder}; is another writer at work?")
+        self._known += 1
 
     def last(self) -> dict | None:
         """The newest entry, if there is one."""
-        count = len(self)
-        if not count:
+        self._known = self._count_from(self._known)
+        if not self._known:
             return None
-        stream = self._files.open(self._entry(count - 1))
+        stream = self._files.open(self._entry(self._known - 1))
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
+    def _count_from(self, count: int) -> int:
+        """Entries are numbered without gaps, so a galloping search finds the last without listing the folder."""
+        stride = 1
+        while stride:
+            if self._files.exists(self._entry(count + stride - 1)):
+                count += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return count
+
     def _entry(self, number: int):
         return self._folder.suffix(f"/{number:08d}.json")

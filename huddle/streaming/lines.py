@@ -58,6 +58,11 @@ class OncePerLine:
             rows = rows.join(broadcast_keys(known, at_most=suspects), "line_id", "left_anti")
         self._table.append(rows, highest_ids=[*highest_ids, highest])
 
+    def compact(self) -> None:
+        """Rewrite the many small batches of a long-running stream as one, between two runs."""
+        rows = self.read()
+        self._table.replace(rows, highest_ids=self._table.notes()["highest_ids"][-1:])
+
 
 class CleanedLines(OncePerLine):
     """Raw lines sorted by ``verdict`` into cleaned ones, and dropped ones that are quarantined unchanged."""

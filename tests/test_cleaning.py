@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from math import inf, nan
 
 import pytest
+from pyspark.errors import NumberFormatException
 from pyspark.sql import functions as F
 
 from huddle.functions.text import parse_number, split_fields
@@ -49,6 +51,20 @@ def test_numbers_follow_jvm_syntax(make_lines):
     assert [token for token in others if parsed[token] is not None] == []
 
 
+def test_random_tokens_parse_exactly_as_in_the_jvm(spark, make_lines):
+    def in_the_jvm(token: str) -> float | None:
+        try:
+            return spark._jvm.java.lang.Double.parseDouble(token)
+        except NumberFormatException:
+            return None
+
+    pieces = [*"0011779..+-eEpfdDn_ \t", "0x", "0X1", "NaN", "nan", "Infinity", "inf", "e3", "p-2"]
+    chance = random.Random(8)
+    tokens = {"".join(chance.choices(pieces, k=chance.randint(1, 4))) for _ in range(800)}
+    for token, value in rows_of(make_lines(tokens).select("line", parse_number(F.col("line")))):
+        assert is_close(value, in_the_jvm(token)), repr(token)
+
+
 @pytest.mark.parametrize("separator", [",", "|", "\t", ".", " "])
 def test_only_trailing_empty_fields_vanish(make_lines, separator):
     cases = {"": [], ",,": [], ",a": ["", "a"], "a,,b,,": ["a", "", "b"], '"a,b"': ['"a', 'b"']}

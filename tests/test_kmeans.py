@@ -51,6 +51,12 @@ def test_small_fits(make_points, case):
     assert rows_of(clustering.summary()) == [(len(start), len(deltas), True, len(vectors), error)]
 
 
+def test_a_number_of_clusters_is_enough_to_start(make_points):
+    points = make_points([*BLOBS, None])
+    assert fit(points, 1).centroids.vectors.tolist() == [[6, 6, 5]]
+    assert sorted(rows_of(sweep(points, [1, 8]).summary().select("k", "sse"))) == [(1, 616), (8, 0)]
+
+
 def test_labels_can_be_those_of_the_last_iteration(make_points):
     points = make_points([0, 0.5, 1.75])
     assert _labels(fit(points, Centroids.of([[0], [0.5]]), StopRule(0.5)), points, "previous") == [0, 1, 1]

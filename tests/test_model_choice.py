@@ -45,16 +45,17 @@ def test_real_clusters_come_back_in_resamples_and_slices_of_one_do_not(make_poin
 def test_equal_groupings_agree_fully_whatever_their_ids(make_points):
     models = {"a": Centroids.of(CENTRES), "b": Centroids.of(CENTRES[::-1] + 1)}
     models |= {"c": Centroids.of(CENTRES[:1]), "d": Centroids.of(CENTRES[1:2])}
-    agreement = comparison.agreement(make_points(THREE_BLOBS), models)
+    agreement = comparison.agreement(PointBlocks(make_points(THREE_BLOBS), 2), models)
     alike = {"ab": 1.0, "ac": 0.0, "ad": 0.0, "bc": 0.0, "bd": 0.0, "cd": 1.0}
     assert_same_rows(agreement, [(*pair, 450, score, score) for pair, score in alike.items()])
 
 
 def test_comparisons_without_pairs_or_points(make_points):
     model = Centroids.of(CENTRES)
-    assert comparison.flows(make_points(THREE_BLOBS), {1: model, 3: model}).count() == 0
-    assert comparison.agreement(make_points(THREE_BLOBS), {"a": model}).count() == 0
-    assert rows_of(comparison.agreement(make_points([None]), {"a": model, "b": model})) == [("a", "b", 0, 1.0, 1.0)]
+    assert comparison.flows(PointBlocks(make_points(THREE_BLOBS), 2), {1: model, 3: model}).count() == 0
+    assert comparison.agreement(PointBlocks(make_points(THREE_BLOBS), 2), {"a": model}).count() == 0
+    no_points = PointBlocks(make_points([None]), 2)
+    assert rows_of(comparison.agreement(no_points, {"a": model, "b": model})) == [("a", "b", 0, 1.0, 1.0)]
 
 
 def test_scores_of_degenerate_models(make_points):

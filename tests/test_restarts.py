@@ -41,6 +41,15 @@ def test_a_journal_finds_its_last_entry(spark, tmp_path):
         Journal(spark, str(tmp_path)).append({"number": number})
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(spark, tmp_path):
+    slow, fast = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    assert slow.last() is None
+    fast.append({"writer": "fast"})
+    with pytest.raises(OSError, match="another writer"):
+        slow.append({"writer": "slow"})
+    assert slow.last() == {"writer": "fast"}
+
+
 def test_upserts_are_compacted_without_changing_what_readers_see(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3), {}
     for step in range(6):

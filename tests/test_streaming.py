@@ -51,6 +51,21 @@ def test_each_delivered_line_is_kept_or_quarantined_once(spark, odd_dir, tmp_pat
     assert_same_rows(cleaned.quarantined().drop("outcome"), rows_of(dropped))
 
 
+def test_repeats_are_found_in_batches_of_any_age_and_after_compaction(spark, tmp_path):
+    cleaned = CleanedLines(spark, str(tmp_path))
+
+    def deliver(*ids: int) -> list[int]:
+        cleaned.append(small_table(spark, [(number, "t,1,2,3") for number in ids], "line_id long, line string"))
+        return sorted(number for number, _ in rows_of(cleaned.kept()))
+
+    assert deliver() == []
+    assert deliver(-5, 10, 10) == [-5, 10]
+    assert deliver(20) == [-5, 10, 20]
+    assert deliver(20, 15) == deliver(15, 10) == [-5, 10, 15, 20]
+    cleaned.compact()
+    assert deliver(-5, 15, 0, 21) == [-5, 0, 10, 15, 20, 21]
+
+
 def test_running_aggregates_count_no_row_twice(spark, odd_dir, tmp_path, rough_ride):
     table = KeyedTable(spark, f"{tmp_path}/table", ["sensor_id"])
     model = inputs.model(spark, odd_dir)
