@@ -36,10 +36,9 @@ def top_points(blocks: PointBlocks, score: Callable[[Block], np.ndarray], count:
         yield [best.ids, to_vectors(best.points), best_scores]
 
     candidates = blocks.to_rows(shortlist, "id long, features array<double>, score double")
-    ranked = candidates.groupBy("features").agg(
-        F.max("score").alias("score"), F.min_by("id", F.struct(-F.col("score"), "id")).alias("id")
-    )
-    return [Seed(**row) for row in ranked.orderBy(F.desc("score"), "id").limit(count).toArrow().to_pylist()]
+    best_copy = F.min_by(F.struct("id", "features", "score"), F.struct(-F.col("score"), "id"))
+    distinct = candidates.groupBy(F.col("features").alias("vector")).agg(best_copy.alias("best")).select("best.*")
+    return [Seed(**row) for row in distinct.orderBy(F.desc("score"), "id").limit(count).toArrow().to_pylist()]
 
 
 def farthest_points(blocks: PointBlocks, centroids: np.ndarray, count: int) -> list[Seed]:

@@ -26,22 +26,27 @@ _VALUES_PER_BUCKET = 100_000
 _DRAWS_PER_START = 100
 
 
-def with_equal_group_weights(points: DataFrame, width: int, group_col: str, large_from: int = 10_000) -> DataFrame:
+def with_equal_group_weights(
+    points: DataFrame, width: int, group_col: str, max_broadcast: int = SMALL_TABLE_ROWS
+) -> DataFrame:
     """The usable points with a ``weight`` of 1 over the size of their group. All null keys form one group.
 
-    The sizes of large groups are broadcast, so their rows stay where they are, and the other rows are counted where
-    their group meets. What counts as large rises with the table, so that there can never be too many of them.
+    The sizes of up to ``max_broadcast`` groups are broadcast, so that their rows stay where they are. If there are
+    more groups, those are the large ones, and the rows of the others are counted where their group meets.
     """
     rows = usable(points, width)
     sizes = rows.groupBy(F.col(group_col).alias("_group")).agg(F.count("*").alias("_size"))
-    largest = sizes.where(F.col("_size") >= max(large_from, points.count() / SMALL_TABLE_ROWS)).toArrow()
-    counted_here = 1.0 / F.count("*").over(Window.partitionBy(group_col))
-    if largest.num_rows == 0:
-        return rows.withColumn("weight", counted_here)
-    known = F.broadcast(points.sparkSession.createDataFrame(largest, sizes.schema))
+    fetched = sizes.limit(max_broadcast + 1).toArrow()
+    has_all = fetched.num_rows <= max_broadcast
+    if not has_all:
+        fetched = sizes.where(F.col("_size") >= points.count() / max_broadcast).toArrow()
+    known = F.broadcast(points.sparkSession.createDataFrame(fetched, sizes.schema))
     same_group = F.col(group_col).eqNullSafe(F.col("_group"))
-    heavy = rows.join(known, same_group).withColumn("weight", 1.0 / F.col("_size")).drop("_group", "_size")
-    return heavy.unionByName(rows.join(known, same_group, "left_anti").withColumn("weight", counted_here))
+    weighted = rows.join(known, same_group).withColumn("weight", 1.0 / F.col("_size")).drop("_group", "_size")
+    if has_all:
+        return weighted
+    counted_here = 1.0 / F.count("*").over(Window.partitionBy(group_col))
+    return weighted.unionByName(rows.join(known, same_group, "left_anti").withColumn("weight", counted_here))
 
 
 @dataclass(frozen=True)

@@ -102,8 +102,9 @@ def exemplars(points: DataFrame, centroids: Centroids, id_col: str, per_cluster:
     return (
         labelled.join(bounds, "cluster_id")
         .where(F.col("sq_dist") <= F.col("bound"))
-        .groupBy("cluster_id", "features", "sq_dist")
-        .agg(F.min(id_col).alias(id_col), F.count("*").alias("copies"))
+        .groupBy("cluster_id", "sq_dist", F.col("features").alias("vector"))
+        .agg(F.min(id_col).alias(id_col), F.min_by("features", id_col).alias("features"), F.count("*").alias("copies"))
+        .drop("vector")
         .withColumn("place", F.row_number().over(Window.partitionBy("cluster_id").orderBy("sq_dist", id_col)))
         .where(F.col("place") <= per_cluster)
     )

@@ -59,6 +59,11 @@ def test_farthest_first_breaks_ties_by_id_and_ends_when_all_is_covered(make_poin
     assert len(seeds) == 9 and [(seed.id, seed.score) for seed in seeds] == brute.farthest_first(vectors, 20)
 
 
+def test_a_chosen_point_keeps_the_sign_of_its_zero(make_points):
+    seeds = extremes.farthest_first(make_points([-0.0, 0.0, 5, 5, 5]), 1, 3, "point_id")
+    assert repr([(seed.id, seed.features) for seed in seeds]) == "[(0, [-0.0]), (2, [5.0])]"
+
+
 def test_spread_seeds_need_enough_distinct_vectors(make_points):
     with PointBlocks(make_points([10.0**power for power in range(0, 40, 4)] * 100), 1, id_col="point_id") as blocks:
         assert len(set(_values(spread_seeds(blocks, 10)))) == 10

@@ -92,12 +92,14 @@ def test_large_groups_get_the_model_that_a_single_task_would_give(spark, odd_dir
     assert_same_rows(models(max_group_rows=max_group_rows, groups_per_wave=groups_per_wave), rows_of(models()))
 
 
-def test_hot_and_null_groups_get_the_same_weights_by_broadcast(spark, odd_dir):
-    def weights(large_from):
-        weighted = with_equal_group_weights(inputs.points(spark, odd_dir), 3, "sensor_id", large_from)
+@pytest.mark.parametrize("max_broadcast", [1, 4, 20])
+def test_hot_and_null_groups_get_the_same_weights_with_and_without_broadcast(spark, odd_dir, max_broadcast):
+    def weights(**limit):
+        weighted = with_equal_group_weights(inputs.points(spark, odd_dir), 3, "sensor_id", **limit)
         return weighted.select("point_id", "weight")
 
-    assert_same_rows(weights(10), rows_of(weights(10**6)))
+    assert "Window" in plan_of(weights(max_broadcast=max_broadcast)) and "Window" not in plan_of(weights())
+    assert_same_rows(weights(max_broadcast=max_broadcast), rows_of(weights()))
 
 
 @pytest.mark.parametrize("max_border_values", [1, 10**6])
