@@ -14,7 +14,7 @@ from contextlib import ExitStack
 from copy import copy
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +25,17 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from huddle.functions.geometry import nearest, own_distances, to_matrix
 from huddle.functions.tiles import MAX_TILED_WIDTH, Tiles, spatial_order, worth_tiling
 from huddle.operators.points import usable
-from huddle.runtime import collect_small, default_settings
+from huddle.runtime import collect_small, default_settings, materialize
 
 BLOCK_VALUES = 200_000
 MAX_UNCOMBINED_VALUES = 1_000_000
 
+_TOLERATED_EXTRA_BLOCKS = 24
+
 # One block per Arrow batch lets the JVM send the next block while Python works on this one.
 _ONE_BLOCK_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
-_PACKED_SCHEMA = "points binary, bytes_per_value long, ids binary, weights binary, group long"
+_PACKED_SCHEMA = "place long, points binary, bytes_per_value long, ids binary, weights binary, group long"
 _SUM_SCHEMA = StructType([StructField("slot", LongType()), StructField("value", DoubleType())])
 
 
@@ -93,6 +95,7 @@ class PointBlocks:
 
     Inside a ``with`` statement they are cached between passes; outside of one, each pass reads the input. The optional
     columns are a unique integer id, a weight and an integer group, none of them null. A block holds just one group.
+    ``tasks`` is the number of tasks that hold cached blocks.
     """
 
     def __init__(
@@ -115,14 +118,28 @@ class PointBlocks:
         rows = usable(points, width).select(*columns)
         self._source = rows.sortWithinPartitions("group") if group_col else rows
         self._read_blocks = _cut_into_blocks
-        self._task_counts: list[int] = []
+        self.tasks: int | None = None
         self._cleanup = ExitStack()
 
     def __enter__(self) -> PointBlocks:
-        self._source = self.to_rows(lambda blocks: map(_pack, blocks), _PACKED_SCHEMA).persist()
-        self._read_blocks = _unpack
-        self._cleanup.callback(self._source.unpersist)
-        self._cleanup.enter_context(default_settings(self.spark, _ONE_BLOCK_PER_BATCH))
+        """Pack and cache the points. If a few tasks got most of them, as from an unsplittable file, share them out."""
+        cores = self.spark.sparkContext.defaultParallelism
+        with ExitStack() as cleanup:
+            cleanup.enter_context(default_settings(self.spark, _ONE_BLOCK_PER_BATCH))
+            packed = self.to_rows(lambda blocks: starmap(_pack, enumerate(blocks, 1)), _PACKED_SCHEMA).persist()
+            cleanup.callback(packed.unpersist)
+            census = packed.selectExpr("count(*)", "count_if(place = 1)", "coalesce(max(place), 0)")
+            count, self.tasks, most_in_a_task = census.first()
+            if most_in_a_task > 2 * count / cores + _TOLERATED_EXTRA_BLOCKS:
+                # Blocks are stored before they are dealt out, since a rebuilt partition may be cut up differently.
+                self.tasks = min(cores, count)
+                stored = materialize(packed)
+                packed.unpersist()
+                packed = stored.repartition(self.tasks).persist()
+                cleanup.callback(packed.unpersist)
+            self._source = packed.drop("place")
+            self._read_blocks = _unpack
+            self._cleanup = cleanup.pop_all()
         return self
 
     def __exit__(self, *exception) -> None:
@@ -154,27 +171,25 @@ class PointBlocks:
     ) -> list[np.ndarray]:
         """One pass that sums arrays of the given shapes. ``add_block`` adds a block's share to them in place.
 
-        Each task emits one partial sum. Those are combined in a shuffle, unless an earlier pass has shown that
-        there are so few tasks that fetching the partial sums is cheaper. Slot 0 counts the tasks for that purpose.
+        Each task emits one partial sum. Those are combined in a shuffle, unless so few tasks are known to have blocks
+        that fetching the partial sums is cheaper.
         """
-        size = 1 + sum(map(math.prod, shapes))
+        size = sum(map(math.prod, shapes))
 
         def sum_task(blocks: Iterator[Block]) -> Iterator[list[np.ndarray]]:
             values = np.zeros(size)
-            values[0] = 1
-            totals = _split(values[1:], shapes)
+            totals = _split(values, shapes)
             for block in blocks:
                 add_block(block, totals)
             slots = np.flatnonzero(values)
             yield [slots, values[slots]]
 
         sums = self.to_rows(sum_task, _SUM_SCHEMA)
-        if not self._task_counts or self._task_counts[-1] * size > MAX_UNCOMBINED_VALUES:
+        if self.tasks is None or self.tasks * size > MAX_UNCOMBINED_VALUES:
             sums = sums.groupBy("slot").agg(F.sum("value").alias("value"))
         fetched = sums.toArrow()
-        total = np.bincount(fetched["slot"].to_numpy(), fetched["value"].to_numpy(), size).astype(np.float64)
-        self._task_counts.append(int(total[0]))
-        return _split(total[1:], shapes)
+        total = np.bincount(fetched["slot"].to_numpy(), fetched["value"].to_numpy(), size)
+        return _split(total.astype(np.float64), shapes)
 
 
 def _split(values: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
@@ -207,8 +222,8 @@ def _cut_into_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
             yield replace(block.take(np.arange(start, end)), group=int(groups[start])).in_spatial_order()
 
 
-def _pack(block: Block) -> list[pa.Array]:
-    """One row. Points that single precision holds exactly, such as counts and embeddings, take half the room."""
+def _pack(place: int, block: Block) -> list[pa.Array]:
+    """One row, with the block's place in its task. Points that single precision holds exactly take half the room."""
 
     def cell(values: np.ndarray | None) -> pa.Array:
         return pa.array([None if values is None else values.tobytes()], pa.binary())
@@ -216,7 +231,8 @@ def _pack(block: Block) -> list[pa.Array]:
     with np.errstate(over="ignore"):
         singles = block.points.astype(np.float32)
     points = singles if np.array_equal(singles, block.points) else block.points
-    return [cell(points), [points.itemsize], cell(block.ids), cell(block.weights), pa.array([block.group], pa.int64())]
+    group = pa.array([block.group], pa.int64())
+    return [[place], cell(points), [points.itemsize], cell(block.ids), cell(block.weights), group]
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:

@@ -13,7 +13,7 @@ from huddle import Centroids, StopRule, fit, sweep, with_features
 from huddle.operators import blocks as blocks_module
 from huddle.operators.blocks import Block, PointBlocks
 from huddle.operators.lloyd import Fit, iterate
-from huddle.operators.tallies import tally
+from huddle.operators.tallies import count_and_mean, tally
 from huddle.queries.fits import cluster_embeddings
 from tests import brute_force as brute
 from tests.compare import is_close, plan_of, rows_of
@@ -124,6 +124,16 @@ def test_tiles_and_both_ways_of_combining_give_the_exact_tally(make_points, monk
             assert found.switched == (labels != brute.assign(vectors, before.vectors)[0]).sum()
 
 
+def test_blocks_from_one_large_split_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(blocks_module, "BLOCK_VALUES", 10_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    for splits, tasks in [(1, 6), (4, 4)]:
+        with PointBlocks(spark.range(0, 600_000, 1, splits).selectExpr("array(id) AS features"), 1) as blocks:
+            count, mean = count_and_mean(blocks)
+        assert (blocks.tasks, count, mean) == (tasks, 600_000, 299_999.5)
+        assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, make_points):
     with PointBlocks(make_points(BLOBS).repartition(3), 3) as blocks:
         for state in iterate(blocks, {2: Fit.starting_at(TWO_STARTS)}, StopRule()):
