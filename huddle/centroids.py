@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from huddle.runtime import collect_small, small_table
 
@@ -72,6 +74,11 @@ class Centroids:
         """The set as a table of ``cluster_id`` and ``centroid``."""
         return small_table(spark, zip(self.ids, self.vectors), "cluster_id bigint, centroid array<double>")
 
+    def to_column(self) -> Column:
+        """The set as a constant array of structs with ``cluster_id`` and ``centroid``."""
+        entries = [{"cluster_id": i, "centroid": v} for i, v in zip(self.ids.tolist(), self.vectors.tolist())]
+        return F.from_json(F.lit(json.dumps(entries)), "array<struct<cluster_id: bigint, centroid: array<double>>>")
+
     def to_json(self) -> dict:
         """Plain values that ``Centroids.of(**values)`` turns back into exactly this set."""
         return {"vectors": self.vectors.tolist(), "ids": self.ids.tolist()}

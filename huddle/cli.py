@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from huddle.operators.cleaning import READING_FIELDS
 from huddle.plans.text_jobs import JobOptions, clean_and_cluster_job, clean_job, cluster_job, label_job, sweep_job
 from huddle.sources.reports import read_report
 from huddle.sources.text import read_lines
@@ -23,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _clean(spark: SparkSession, given: Namespace) -> None:
     flags = {"finite_only": given.finite_only, "single_file": given.single_file, "overwrite": given.overwrite}
-    clean_job(spark, given.input, given.output, **flags)
+    clean_job(spark, given.input, given.output, positions=given.fields, separator=given.separator, **flags)
 
 
 def _fit(spark: SparkSession, given: Namespace) -> None:
@@ -55,6 +56,8 @@ def _parser() -> ArgumentParser:
     clean.set_defaults(run=_clean)
     clean.add_argument("input")
     clean.add_argument("output")
+    clean.add_argument("--fields", type=int, nargs="+", default=READING_FIELDS, help="which to keep, counted from 0")
+    clean.add_argument("--separator", default=",", help="the character between raw fields")
     clean.add_argument("--finite-only", action="store_true", help="also drop lines with NaN or an infinity")
     clean.add_argument("--single-file", action="store_true", help="write one file instead of one per task")
     clean.add_argument("--overwrite", action="store_true", help="replace existing output")

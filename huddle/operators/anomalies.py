@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.centroids import Centroids
 from huddle.functions.columns import with_computed
-from huddle.functions.geometry import nearest, to_matrix
-from huddle.functions.vectors import is_finite, is_point
+from huddle.functions.vectors import is_finite, is_point, squared_distance
 from huddle.operators.assignment import assign_two_nearest, members
 from huddle.operators.ordering import exact_percentiles
 
@@ -48,23 +45,18 @@ def fill_gaps(points: DataFrame, donors: Centroids) -> DataFrame:
     Each takes the missing entries from the donor that is nearest over its finite ones. Returns only those rows, with
     the completed ``features``, the donor's ``cluster_id`` and ``n_filled``.
     """
-    ids = donors.ids
-    vectors = donors.vectors
-    width = donors.width
 
-    @F.arrow_udf("long")
-    def nearest_donor(features: pa.Array) -> pa.Array:
-        batch = to_matrix(features, width)
-        chosen = np.empty(len(features), np.int64)
-        patterns, pattern_of = np.unique(np.isfinite(batch).T, axis=0, return_inverse=True)
-        for number, known in enumerate(patterns):
-            rows = pattern_of == number
-            chosen[rows] = ids[nearest(batch[known][:, rows], vectors[:, known])]
-        return pa.array(chosen)
+    def repair(donor: Column) -> Column:
+        filled = F.zip_with("features", donor["centroid"], lambda own, its: F.when(is_finite(own), own).otherwise(its))
+        distance = squared_distance(filled, donor["centroid"])
+        return F.struct(distance, donor["cluster_id"].alias("cluster_id"), filled.alias("features"))
 
+    width = donors.width
+    faulty = points.where((F.size("features") == width) & ~is_point("features", width))
     gaps = F.size(F.filter("features", lambda value: ~is_finite(value)))
-    incomplete = points.where((F.size("features") == width) & ~is_point("features", width) & (gaps < width))
-    placed = with_computed(incomplete, {"n_filled": gaps, "cluster_id": nearest_donor("features")})
-    completed = F.zip_with("features", "centroid", lambda own, donated: F.when(is_finite(own), own).otherwise(donated))
-    joined = placed.join(F.broadcast(donors.to_table(points.sparkSession)), "cluster_id")
-    return joined.withColumn("features", completed).drop("centroid")
+    return (
+        with_computed(faulty, {"n_filled": gaps, "_best": F.array_min(F.transform(donors.to_column(), repair))})
+        .where(F.col("n_filled") < width)
+        .withColumns({"features": F.col("_best.features"), "cluster_id": F.col("_best.cluster_id")})
+        .drop("_best")
+    )

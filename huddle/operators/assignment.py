@@ -38,7 +38,8 @@ def members(points: DataFrame, centroids: Centroids) -> DataFrame:
 def with_labels(points: DataFrame, models: Mapping[str, Centroids]) -> DataFrame:
     """Add ``<prefix>cluster_id`` and ``<prefix>sq_dist`` for each prefix in ``models``, in one scan."""
     width = common_width(models.values())
-    if sum(map(len, models.values())) * (width + 1) > MAX_CODEGEN_TERMS:
+    # Besides one term per centroid and coordinate, picking a winner takes one per centroid and reading two per axis.
+    if sum(map(len, models.values())) * (width + 1) + 2 * width > MAX_CODEGEN_TERMS:
         return _label_in_numpy(points, models, width)
     return _label_in_codegen(points, models, width)
 

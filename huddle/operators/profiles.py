@@ -151,9 +151,8 @@ def drift(points: DataFrame, centroids: Centroids, period: Column) -> DataFrame:
     )
     n = F.coalesce("own.n", F.lit(0))
     return (
-        periods.withColumn("cluster_id", F.explode(F.lit(centroids.ids)))
+        periods.select("*", F.inline(centroids.to_column()))
         .withColumn("own", F.try_element_at("by_cluster", F.col("cluster_id")))
-        .join(F.broadcast(centroids.to_table(points.sparkSession)), "cluster_id")
         .select(
             "period",
             "cluster_id",

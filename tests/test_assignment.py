@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from math import inf, nan
 
 import numpy as np
@@ -37,6 +38,24 @@ def test_both_ways_of_labelling_agree_to_the_bit(make_points, monkeypatch, codeg
     assert _labels(assign(make_points(BAD), model)) == [(None, None)] * len(BAD)
 
 
+def test_the_runner_up_follows_the_same_tie_rule(make_points):
+    model = Centroids.of([*GRID[:9], GRID[0]], ids=range(-6, 24, 3))
+    expected = []
+    for number, (vector, distances) in enumerate(zip(GRID, brute.distances(GRID, model.vectors))):
+        (least, winner), (second, runner_up) = sorted(zip(distances, model.ids))[:2]
+        expected.append((number, list(vector), winner, least, runner_up, second))
+    assert sorted(rows_of(assignment.assign_two_nearest(make_points([*GRID, *BAD]), model))) == expected
+
+
+@pytest.mark.parametrize("width", [1, 3, 8, 15, 23, 31])
+def test_the_largest_generated_models_stay_short_enough_for_the_jit_compiler(spark, sample_dir, capsys, width):
+    k = (assignment.MAX_CODEGEN_TERMS - 2 * width) // (width + 1)
+    model = Centroids.of(np.random.default_rng(0).random((k, width)))
+    assignment.members(inputs.points(spark, sample_dir), model).explain("codegen")
+    (size,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert int(size) < 8000
+
+
 def test_a_model_too_large_for_a_task_is_applied_in_pages(spark, make_points):
     model = Centroids.of(GRID[:25], ids=range(100, 0, -4))
     labelled = assignment.assign_from_table(make_points([*BAD, *GRID]), model.to_table(spark), page_values=20)
