@@ -1,13 +1,18 @@
-"""Mini-batch k-means (Sculley, 2010): a fit whose iterations cost the same however large the table is."""
+"""Mini-batch k-means (Sculley, 2010): a fit whose iterations cost the same however large the table is.
+
+Uniform batches would miss the rare extreme points that can make up most of the error. So points are drawn by their
+importance and weighted to make up for it (Bachem, Lucic and Krause, 2017).
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from huddle.centroids import MAX_MODEL_VALUES, Centroids
 from huddle.functions.draws import DEFAULT_SEED, uniform
@@ -15,12 +20,42 @@ from huddle.functions.geometry import to_matrix, to_vectors
 from huddle.operators.blocks import BLOCK_VALUES, Block, PointBlocks
 from huddle.operators.kmeans import Clustering
 from huddle.operators.lloyd import Fit, StopRule
-from huddle.operators.points import require_points, usable
-from huddle.operators.seeding import require_valid_k
-from huddle.operators.summaries import search_centroids
-from huddle.operators.tallies import tally
+from huddle.operators.points import require_points
+from huddle.operators.seeding import as_centroids, require_valid_k
+from huddle.operators.summaries import sample_by_distance, search_centroids
+from huddle.operators.tallies import Tally, View, tally, tally_one
 
 _SEEDING_ROWS_PER_CLUSTER = 100
+_BLOCKS_PER_POOL_TASK = 4
+_POOL, _SEEDING, _BATCHES = range(3)
+
+
+@dataclass(frozen=True, eq=False)
+class _Sampler:
+    """Draws points that are far from a rough set of anchors, or near a little used one, more often than the others."""
+
+    anchors: np.ndarray
+    found: Tally
+    seed: int
+
+    @classmethod
+    def measure(cls, blocks: PointBlocks, k: int, seed: int) -> _Sampler:
+        typical = sample_by_distance(blocks, [], math.ceil(k / 2), seed)
+        require_points(len(typical))
+        anchors = as_centroids(typical + sample_by_distance(blocks, typical, k, seed))
+        return cls(anchors.vectors, tally_one(blocks, anchors), seed)
+
+    def view(self, rows: int, purpose: int, number: int = 0, pool_rows: float = math.inf) -> View:
+        """About ``rows`` weighted points, out of all points or out of an earlier draw of ``pool_rows``."""
+        return partial(self._draw, rows=min(rows, pool_rows), pool_rows=pool_rows, stream=(self.seed, purpose, number))
+
+    def _draw(self, block: Block, rows: int, pool_rows: float, stream: tuple[int, ...]) -> Block:
+        positions, distances = block.locate(self.anchors)
+        sizes = np.maximum(self.found.n, 1)
+        shares = (1 / sizes.sum() + 1 / (len(sizes) * sizes[positions]) + distances / (self.found.sse.sum() or 1)) / 3
+        chances = np.minimum(1, rows * shares)
+        drawn = uniform(block.ids, *stream) * np.minimum(1, pool_rows * shares) < chances
+        return Block(block.points, block.ids, 1 / chances).take(np.flatnonzero(drawn))
 
 
 def minibatch_fit(
@@ -30,47 +65,54 @@ def minibatch_fit(
     id_col: str,
     *,
     batch_rows: int = 8192,
-    batches: int = 8,
+    batches: int = 6,
     tries: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> Clustering:
     """Fit k centroids from random batches, then measure them exactly on all points.
 
-    The table is scanned three times: to count it, to draw the pool that the batches come from, and to measure.
-    ``tries`` starts learn from the same batches, and the one with the least error on all points is returned.
+    There are five passes over all points: three to rate them, one to draw the pool that the batches come from, and
+    one to measure. ``tries`` starts learn from the same batches, and the one with the least error is returned.
     """
     require_valid_k(k, width)
-    count = usable(points, width).count()
-    require_points(count)
-    pool_rows = min(count, batch_rows * batches)
-    in_pool = F.xxhash64(id_col, F.lit(seed)) / 2.0**64 + 0.5 <= pool_rows / count
-    drawn = points.where(in_pool).repartition(math.ceil(pool_rows * width / (4 * BLOCK_VALUES)), id_col)
-    with PointBlocks(drawn, width, id_col=id_col) as pool:
-        fits = {number: Fit.starting_at(start) for number, start in enumerate(_starts(pool, pool_rows, k, tries, seed))}
-        seen = np.zeros((tries, k))
-        for batch in range(batches):
-            view = partial(_random_share, share=batch_rows / pool_rows, stream=(seed, batch))
-            models = {number: fit.centroids for number, fit in fits.items()}
-            for number, found in tally(pool, models, with_sse=False, views=dict.fromkeys(models, view)).items():
-                fits[number] = fits[number].advance(found, found.means(models[number], prior=seen[number]))
-                seen[number] += found.n
     stop = StopRule(max_iterations=batches)
-    measured = tally(PointBlocks(points, width), {number: fit.centroids for number, fit in fits.items()})
+    pool_rows = batch_rows * batches
+    pool_tasks = math.ceil(pool_rows * width / (_BLOCKS_PER_POOL_TASK * BLOCK_VALUES))
+    with PointBlocks(points, width, id_col=id_col) as blocks:
+        sampler = _Sampler.measure(blocks, k, seed)
+        drawn = _rows_in(blocks, sampler.view(pool_rows, _POOL)).repartition(pool_tasks, "id")
+        with PointBlocks(drawn, width, id_col="id") as pool:
+            seeding_rows = min(_SEEDING_ROWS_PER_CLUSTER * k, MAX_MODEL_VALUES // width)
+            starts = _starts(pool, sampler.view(seeding_rows, _SEEDING, pool_rows=pool_rows), k, tries, seed)
+            fits = _learn(pool, starts, [sampler.view(batch_rows, _BATCHES, n, pool_rows) for n in range(batches)])
+        measured = tally(blocks, {number: fit.centroids for number, fit in fits.items()})
     best = Clustering(points.sparkSession, fits, measured, stop).best()
     return Clustering(points.sparkSession, {k: fits[best]}, {k: measured[best]}, stop)
 
 
-def _starts(pool: PointBlocks, pool_rows: int, k: int, tries: int, seed: int) -> list[Centroids]:
+def _rows_in(blocks: PointBlocks, view: View) -> DataFrame:
+    def unpack(task_blocks: Iterator[Block]) -> Iterator[list]:
+        for seen in map(view, task_blocks):
+            yield [seen.ids, to_vectors(seen.points), seen.weights]
+
+    return blocks.to_rows(unpack, "id long, features array<double>, weight double")
+
+
+def _starts(pool: PointBlocks, sample: View, k: int, tries: int, seed: int) -> list[Centroids]:
     """Different k-means++ starts from one sample of the pool, whose size depends on k alone."""
-    share = min(_SEEDING_ROWS_PER_CLUSTER * k, MAX_MODEL_VALUES // pool.width) / pool_rows
-    sampled = pool.to_rows(
-        lambda blocks: ([to_vectors(_random_share(block, share, (seed,)).points)] for block in blocks),
-        "features array<double>",
-    )
-    sample = to_matrix(sampled.toArrow()["features"].combine_chunks(), pool.width)
-    vectors, copies = np.unique(sample, axis=1, return_counts=True)
-    return [Centroids.of(search_centroids(vectors, copies, k, seed + number, restarts=1)) for number in range(tries)]
-
-
-def _random_share(block: Block, share: float, stream: tuple[int, ...]) -> Block:
-    return block.take(np.flatnonzero(uniform(block.ids, *stream) < share))
+    fetched = _rows_in(pool, sample).toArrow().sort_by("id")
+    vectors = to_matrix(fetched["features"].combine_chunks(), pool.width)
+    weights = fetched["weight"].to_numpy()
+    return [Centroids.of(search_centroids(vectors, weights, k, seed + number, restarts=1)) for number in range(tries)]
+
+
+def _learn(pool: PointBlocks, starts: list[Centroids], batches: list[View]) -> dict[int, Fit]:
+    """After each batch, every centroid is the weighted mean of all the points that it has been given so far."""
+    fits = {number: Fit.starting_at(start) for number, start in enumerate(starts)}
+    seen = np.zeros((len(starts), len(starts[0])))
+    for batch in batches:
+        models = {number: fit.centroids for number, fit in fits.items()}
+        for number, found in tally(pool, models, with_sse=False, views=dict.fromkeys(models, batch)).items():
+            fits[number] = fits[number].advance(found, found.means(models[number], prior=seen[number]))
+            seen[number] += found.weight
+    return fits

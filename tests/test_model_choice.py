@@ -8,6 +8,7 @@ from huddle.functions.vectors import coordinates
 from huddle.operators import comparison, scores, selection
 from huddle.operators.bisecting import bisect
 from huddle.operators.blocks import PointBlocks
+from huddle.operators.minibatch import minibatch_fit
 from huddle.operators.profiles import profile_points
 from huddle.operators.reseeding import reseeding_fit
 from huddle.operators.scaling import standardized_fit
@@ -104,3 +105,11 @@ def test_places_across_the_date_line_and_around_a_pole_stay_together(make_points
     equator, pole = place_clusters(directions, 2, "point_id").orderBy("n").collect()
     assert (equator.n, equator.latitude, abs(equator.longitude)) == pytest.approx((2, 0, 180))
     assert (pole.n, pole.latitude, pole.spread_km) == pytest.approx((3, 90, 111.19), abs=0.01)
+
+
+def test_mini_batches_do_not_miss_rare_extremes_of_different_sizes(make_points):
+    ordinary = CENTRES.repeat(10_000, axis=0) + np.random.default_rng(9).normal(size=(30_000, 2))
+    points = make_points([*ordinary, (1e9, 0), (0, -1e9), (5000, 5000)])
+    clusters = minibatch_fit(points, 2, 6, "point_id", batch_rows=200).clusters().toPandas()
+    assert sorted(clusters.n) == [1, 1, 1, 10_000, 10_000, 10_000]
+    assert clusters.sse.sum() == pytest.approx(2 * 30_000, rel=0.05)
