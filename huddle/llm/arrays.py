@@ -63,6 +63,40 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` of non-negative integers. Keys that leave room for their index are sorted with it, stably and fast."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys)
+    tagged = keys.astype(np.int64) << bits
+    tagged |= np.arange(len(keys))
+    tagged.sort()
+    tagged &= (1 << bits) - 1
+    return tagged
+
+
+def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of non-negative integers in ascending order, and each key's place among them."""
+    order = sort_order(keys)
+    ordered = keys[order]
+    is_new = changes(ordered)
+    ranks = np.empty(len(keys), np.int32)
+    ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], ranks
+
+
+def lexical_keys(*columns: np.ndarray) -> np.ndarray:
+    """One integer for each row of non-negative integers, such that the integers compare as the rows do."""
+    keys = columns[0].astype(np.int64)
+    for column in columns[1:]:
+        radix = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * radix >> 63:
+            keys = dense_ranks(keys)[1].astype(np.int64)
+        keys *= radix
+        keys += column
+    return keys
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow array of strings or binaries without nulls, and the offsets of its values in them."""
     wide = strings.cast(pa.large_binary())

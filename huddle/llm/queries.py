@@ -11,10 +11,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huddle.llm.decontamination import find_leaks, split_last_sentence
+from huddle.llm.language_model import fit_language_model
+from huddle.llm.near_duplicates import near_duplicates
 from huddle.llm.pieces import decode_pieces, encode_pieces
 from huddle.llm.pii import find_pii, fit_pii
 from huddle.llm.pii_candidates import STRICT_PATTERNS
 from huddle.llm.pii_examples import synthetic_examples
+from huddle.llm.repeats import remove_repeats
 from huddle.llm.secret_scan import FORMATS, find_secrets
 from huddle.llm.spans import count_of, listing
 from huddle.llm.tables import texts_of
@@ -29,6 +33,12 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, and keep the first of each group."""
+    groups = near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity. A third of the labels is held out, to measure the classifier on."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=3)
@@ -43,6 +53,45 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return _span_report(found, F.filter("spans", lambda one: one["kind"].isin(*FORMATS)), FORMATS)
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document whether benchmark items have leaked into it, which ones, and how completely."""
+    docs = read_table(spark, folder, "documents")
+    leaks = find_leaks(docs, split_last_sentence(read_table(spark, folder, "benchmark")))
+    measures = ["score", "question_overlap", "answer_overlap"]
+    items = F.sort_array(F.collect_list("item_id")).alias("item_ids")
+    by_doc = leaks.groupBy("doc_id").agg(items, *(F.max(name).alias(name) for name in measures))
+    item_ids = F.coalesce("item_ids", F.array())
+    verdict = (F.size(item_ids) > 0).alias("contaminated"), F.size(item_ids).cast("long").alias("n_items")
+    found = docs.select("doc_id").join(by_doc, "doc_id", "left").fillna(0.0, measures)
+    return found.select("doc_id", *verdict, item_ids.alias("item_ids"), *measures)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every string of 100 bytes that has occurred before, and tell for each document what went and stayed."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a trigram model, and by unigrams for comparison. A seventh is held out of training."""
+    held_out = _in_fold(2, of=7)
+    model = fit_language_model(read_table(spark, folder, "documents"), ~held_out)
+    return model.score().select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tries.words.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product, in steps of 1/1024."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize(F.col("embedding"), 1024).alias("vector"))

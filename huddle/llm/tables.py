@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +40,23 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
     The shuffle files behind the table are released as soon as it is written.
     """
+    return _store_at(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``stored``, for a large table that is needed only within a ``with`` block. Its own new folder is then removed."""
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    with default_settings(spark, _RELEASE_SHUFFLES):
+    yield _store_at(rows, path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _store_at(rows: DataFrame, path: str) -> DataFrame:
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
