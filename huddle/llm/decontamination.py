@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.arrays import offsets_of, ranges, sized_batches
+from huddle.llm.arrays import offsets_of, sized_batches
 from huddle.llm.tables import shares, texts_of
 from huddle.llm.wand import Bm25Index
 from huddle.llm.words import Hashes, folded_words

@@ -15,11 +15,13 @@ from operator import attrgetter
 
 import numpy as np
 
-from huddle.llm.arrays import offsets_of, owners, ranges
+from huddle.llm.arrays import changes, offsets_of, owners, ranges
 from huddle.llm.words import Hashes
 
 _K1, _B = 1.2, 0.75
 _FILTER_BITS = 22
+_ZONES = 32
+_ZONE_STEPS = 250
 _ROUNDING = 1e-9
 
 
@@ -28,7 +30,8 @@ class Bm25Index:
     """Posting lists, end to end: term ``t`` has the postings from ``offsets[t]`` and the blocks from ``blocks[t]``.
 
     A posting's weight is its BM25 score as a share of the score that the entry would get from its own terms. So one
-    threshold fits entries of every length.
+    threshold fits entries of every length. The entries are also cut into a few zones, which are blocks that all
+    lists have in common.
     """
 
     terms: np.ndarray
@@ -40,6 +43,7 @@ class Bm25Index:
     blocks: np.ndarray
     block_ceilings: np.ndarray
     block_ends: np.ndarray
+    zone_ceilings: np.ndarray
 
     @classmethod
     def of(cls, texts: Hashes, block_size: int = 32) -> Bm25Index:
@@ -57,6 +61,9 @@ class Bm25Index:
         block_starts = np.repeat(offsets[:-1], n_blocks) + block_size * ranges(0, n_blocks)
         may_be_term = np.zeros(1 << _FILTER_BITS, bool)
         may_be_term[terms >> 64 - _FILTER_BITS] = True
+        zone_ceilings = np.zeros((len(terms), _ZONES), np.uint8)
+        rounded_up = (weights * _ZONE_STEPS + 1).astype(np.uint8)
+        np.maximum.at(zone_ceilings, (term, entries * _ZONES // len(texts)), rounded_up)
         return cls(
             terms=terms,
             may_be_term=may_be_term,
@@ -67,6 +74,7 @@ class Bm25Index:
             blocks=offsets_of(n_blocks),
             block_ceilings=np.maximum.reduceat(weights, block_starts) + _ROUNDING,
             block_ends=np.maximum.reduceat(entries, block_starts),
+            zone_ceilings=zone_ceilings,
         )
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,11 +87,15 @@ class Bm25Index:
     def search_many(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
         """Query, entry and score of all hits, given pairs of a query and a term of it.
 
-        Most queries end at WAND's first step for want of a pivot, so that step is taken for all of them at once.
+        Most queries have no pivot at all, or none in any zone. Those two tests are made for all queries at once.
         """
-        queries, terms = np.divmod(np.unique(queries * len(self.terms) + terms), len(self.terms))
-        offsets = offsets_of(np.bincount(queries))
-        for query in np.flatnonzero(np.bincount(queries, self.ceilings[terms]) >= threshold).tolist():
+        pairs = np.sort(queries * len(self.terms) + terms)
+        queries, terms = np.divmod(pairs[changes(pairs)], len(self.terms))
+        has_pivot = (np.bincount(queries, self.ceilings[terms]) >= threshold)[queries]
+        queries, terms = queries[has_pivot], terms[has_pivot]
+        offsets, firsts = offsets_of(np.bincount(queries)), np.flatnonzero(changes(queries))
+        by_zone = np.add.reduceat(self.zone_ceilings[terms], firsts, dtype=np.int32)
+        for query in queries[firsts[by_zone.max(axis=1) >= threshold * _ZONE_STEPS]].tolist():
             for entry, score in self.search(terms[offsets[query] : offsets[query + 1]].tolist(), threshold):
                 yield query, entry, score
 
