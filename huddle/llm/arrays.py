@@ -128,8 +128,9 @@ def sized_batches(batches: Iterable[pa.RecordBatch], size: int, column: str = "t
         filled = offsets_of(pc.binary_length(batch[column]).to_numpy() + 16)
         start = 0
         while (end := np.searchsorted(filled, filled[start] + room)) <= len(batch):
-            yield pa.concat_batches([*waiting, batch[start:end]])
+            full = pa.concat_batches([*waiting, batch[start:end]]) if waiting else batch[start:end]
             waiting, room, start = [], size, end
+            yield full
         if start < len(batch):
             waiting.append(batch[start:])
             room -= filled[-1] - filled[start]

@@ -15,7 +15,8 @@ from huddle.llm.tables import whole_text
 from huddle.llm.tokenizer_files import WORD_MARK, read_tokenizer_file
 from huddle.llm.viterbi import Lattice, MergeLattice, UnigramLattice
 
-_BATCH_BYTES = 8 << 20
+_TRIE_BYTES = 16 << 20
+_BATCH_BYTES = 1 << 20
 _DECODED_TOGETHER = 256
 
 # Field numbers and values in SentencePiece's model file.
@@ -36,9 +37,11 @@ def encode_pieces(docs: DataFrame, model: str, folder: str | None = None) -> Dat
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in sized_batches(batches, _BATCH_BYTES):
+        for rows in sized_batches(batches, _TRIE_BYTES):
             encoder = encoder or _Encoder(shipped.value, lattice)
-            yield batch.append_column("ids", encoder.encode(batch["text"])).drop_columns("text")
+            parts = list(sized_batches([rows], _BATCH_BYTES))
+            encoded = encoder.encode([part["text"] for part in parts])
+            yield from (part.append_column("ids", ids).drop_columns("text") for part, ids in zip(parts, encoded))
 
     texts = docs.drop("ids").withColumn("text", whole_text())
     return texts.mapInArrow(encode, texts.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema)
@@ -87,14 +90,24 @@ class _Encoder(_Vocabulary):
         self._never_joined = np.tile((np.arange(256) & 0xC0) != 0x80, 256)
         self._never_joined[_byte_pairs(np.frombuffer(b"\xff".join(map(str.encode, self.ids)), np.uint8))] = False
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, batches: list[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of each batch of texts. The words of all batches make one trie."""
+        words, first_words = zip(*map(self._marked_words, batches))
+        coded = pc.dictionary_encode(pa.chunked_array(words)).combine_chunks()
+        numbers = np.split(coded.indices.to_numpy(), np.cumsum([len(part) for part in words]))
+        del words
+        segmented = self._segment(coded.dictionary.cast(pa.string()))
+        for word_numbers, firsts in zip(numbers, first_words):
+            by_word = segmented.take(word_numbers)
+            ids, offsets = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[firsts]
+            yield lists(ids, offsets) if self.byte_ids else self._join_unknowns(ids, offsets)
+
+    def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and the offsets of each text's words among them."""
         marked = [self.library.normalize(text) for text in texts.cast(pa.binary()).to_pylist()]
         data, offsets = bytes_of(pa.array(marked, pa.binary()))
         cuts = self._word_cuts(data, offsets)
-        words = pc.dictionary_encode(binaries(data, cuts))
-        by_word = self._segment(words.dictionary.cast(pa.string())).take(words.indices)
-        ids, offsets = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-        return lists(ids, offsets) if self.byte_ids else self._join_unknowns(ids, offsets)
+        return binaries(data, cuts), np.searchsorted(cuts, offsets)
 
     def _word_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Cut before each run of word marks, and between any other two characters that no piece holds together."""
@@ -109,15 +122,18 @@ class _Encoder(_Vocabulary):
 
     def _segment(self, words: pa.Array) -> pa.Array:
         order = pc.sort_indices(words)
-        ids, offsets, id_of = [], [0], self.ids
-        for pieces in self._lattice.segment(words.take(order).to_numpy(zero_copy_only=False)):
-            for piece in pieces:
-                if piece in id_of:
-                    ids.append(id_of[piece])
-                else:
-                    ids += [self.byte_ids[byte] for byte in piece.encode()] if self.byte_ids else [self.library.unk_id()]
-            offsets.append(len(ids))
-        return lists(np.array(ids, np.int32), np.array(offsets)).take(np.argsort(order.to_numpy()))
+        pieces, ends = [], [0]
+        for of_word in self._lattice.segment(words.take(order).to_numpy(zero_copy_only=False)):
+            pieces += of_word
+            ends.append(len(pieces))
+        coded = pa.array(pieces, pa.string()).dictionary_encode()
+        by_piece = pa.array(map(self._ids_of, coded.dictionary.to_pylist()), pa.list_(pa.int32())).take(coded.indices)
+        return lists(by_piece.flatten(), by_piece.offsets.to_numpy()[ends]).take(np.argsort(order.to_numpy()))
+
+    def _ids_of(self, piece: str) -> list[int]:
+        if piece in self.ids or not self.byte_ids:
+            return [self.ids.get(piece, self.library.unk_id())]
+        return [self.byte_ids[byte] for byte in piece.encode()]
 
     def _join_unknowns(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Without byte pieces, a run of unknown characters is one unknown piece."""

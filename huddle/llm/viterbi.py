@@ -9,28 +9,51 @@ infinity by that test, and one path survives at every node.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator
 from math import inf
+from sys import intern
 
 _UNKNOWN_PENALTY = 10.0
 
-# What is known at a trie node: the longest end of its prefix that a piece begins with, and the last piece and the
-# forward score of the best path to it.
-Cell = tuple[str, str, float]
 
+class _Memo(dict):
+    """The results of a function of one argument, worked out when they are first asked for."""
 
-class Lattice:
-    """The pieces of a vocabulary, with their scores. A character that is no piece is passed as it is."""
+    __slots__ = ("_function",)
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, key):
+        self[key] = value = self._function(key)
+        return value
+
+
+# A piece that a prefix ends with: the piece, its negated length, and what a step by it scores.
+Ending = tuple[str, int, object]
+
+# What is known at a trie node: the moves from it, and the last piece and the forward score of the best path to it.
+Cell = tuple[_Memo, str, float]
+
+
+class Lattice(ABC):
+    """The pieces of a vocabulary, with their scores. A character that is no piece is passed as it is.
+
+    The pieces that end at a node come from an automaton, built on demand, whose state is the longest end of the
+    prefix that some piece begins with.
+    """
 
     def __init__(self, scores: dict[str, float]):
         self._scores = scores
         self._prefixes = {piece[:end] for piece in scores for end in range(len(piece) + 1)} | {""}
-        self._endings: dict[str, tuple[str, list[tuple[str, int]]]] = {}
+        self._moves = _Memo(lambda state: _Memo(lambda char: self._move_to(state + char)))
+        self._step_scores = _Memo(self._step_score)
 
     def segment(self, sorted_words: Iterable[str]) -> Iterator[list[str]]:
         """The pieces of each word. Sorted words are the trie in depth-first order, and ``path`` is the walk's stack."""
-        path: list[Cell] = [("", "", 0.0)]
-        previous, endings, best_step = "", self._endings, self._best_step
+        path: list[Cell] = [(self._moves[""], "", 0.0)]
+        previous, best_step = "", self._best_step
         for word in sorted_words:
             depth = 0
             for old, new in zip(previous, word):
@@ -38,29 +61,34 @@ class Lattice:
                     break
                 depth += 1
             del path[depth + 1 :]
-            state = path[-1][0]
+            moves = path[-1][0]
             for char in word[depth:]:
-                state, options = endings.get(state + char) or self._find_endings(state + char)
-                path.append(best_step(path, state, options))
+                moves, endings = moves[char]
+                path.append(best_step(path, moves, endings))
             pieces, depth = [], len(word)
             while depth:
                 pieces.append(piece := path[depth][1])
                 depth -= len(piece)
-            yield pieces[::-1]
+            pieces.reverse()
+            yield pieces
             previous = word
 
-    def _find_endings(self, text: str) -> tuple[str, list[tuple[str, int]]]:
-        """The next state, and the pieces that ``text`` ends with, longest first, each with its offset in the path."""
-        ends = [text[start:] for start in range(len(text) + 1)]
-        options = [(end, -len(end)) for end in ends if len(end) == 1 or self._is_usable(end)]
-        self._endings[text] = found = next(end for end in ends if end in self._prefixes), options
-        return found
+    def _move_to(self, text: str) -> tuple[_Memo, list[Ending]]:
+        """The moves from the state after a text, and the pieces that the text ends with, longest first."""
+        ends = [intern(text[start:]) for start in range(len(text) + 1)]
+        endings = [(end, -len(end), self._step_scores[end]) for end in ends if len(end) == 1 or self._is_usable(end)]
+        return self._moves[next(end for end in ends if end in self._prefixes)], endings
 
     def _is_usable(self, piece: str) -> bool:
         return piece in self._scores
 
-    def _best_step(self, path: list[Cell], state: str, options: list[tuple[str, int]]) -> Cell:
-        raise NotImplementedError
+    @abstractmethod
+    def _step_score(self, piece: str) -> object:
+        """What ``_best_step`` needs in order to score a step by this piece."""
+
+    @abstractmethod
+    def _best_step(self, path: list[Cell], moves: _Memo, endings: list[Ending]) -> Cell:
+        """The cell of the node one character beyond the path."""
 
 
 class UnigramLattice(Lattice):
@@ -70,43 +98,36 @@ class UnigramLattice(Lattice):
         super().__init__(scores)
         self._unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
 
-    def _best_step(self, path: list[Cell], state: str, options: list[tuple[str, int]]) -> Cell:
+    def _step_score(self, piece: str) -> float:
+        return self._scores.get(piece, self._unknown)
+
+    def _best_step(self, path: list[Cell], moves: _Memo, endings: list[Ending]) -> Cell:
         winner, best = "", -inf
-        for piece, back in options:
-            score = path[back][2] + self._scores.get(piece, self._unknown)
-            if score > best:
-                winner, best = piece, score
-        return state, winner, best
+        for piece, back, score in endings:
+            if path[back][2] + score > best:
+                winner, best = piece, path[back][2] + score
+        return moves, winner, best
 
 
 class MergeLattice(Lattice):
     """Scores are the priorities of BPE merges: the highest goes first, and of equal ones the leftmost."""
 
-    _MAX_REMEMBERED_PAIRS = 500_000
-
     def __init__(self, scores: dict[str, float]):
         super().__init__(scores)
-        self._histories: dict[str, list[tuple[float, str, str]]] = {}
-        self._verdicts: dict[tuple[str, str], bool] = {}
+        self._histories = _Memo(self._history)
 
     def _is_usable(self, piece: str) -> bool:
-        return piece in self._scores and self._history(piece)[-1][1] == piece
+        return piece in self._scores and self._histories[piece][-1][1] == piece
 
-    def _best_step(self, path: list[Cell], state: str, options: list[tuple[str, int]]) -> Cell:
-        for piece, back in options:
-            before = path[back][1]
-            if back == -1 or not before:
-                break
-            apart = self._verdicts.get((before, piece))
-            if apart or apart is None and self._judge(before, piece):
-                break
-        return state, piece, 0.0
+    def _step_score(self, piece: str) -> _Memo:
+        return _Memo(lambda before: not before or self._stay_apart(self._histories[before], self._histories[piece]))
 
-    def _judge(self, left: str, right: str) -> bool:
-        if len(self._verdicts) > self._MAX_REMEMBERED_PAIRS:
-            self._verdicts.clear()
-        self._verdicts[left, right] = apart = self._stay_apart(self._history(left), self._history(right))
-        return apart
+    def _best_step(self, path: list[Cell], moves: _Memo, endings: list[Ending]) -> Cell:
+        """Just one ending may follow the path before it. So the last, a single character, needs no test."""
+        for piece, back, may_follow in endings:
+            if back == -1 or may_follow[path[back][1]]:
+                break
+        return moves, piece, 0.0
 
     def _stay_apart(self, left: list[tuple[float, str, str]], right: list[tuple[float, str, str]]) -> bool:
         """Replay the merges of two neighbours by priority, watching for one across their border that comes first."""
@@ -122,15 +143,12 @@ class MergeLattice(Lattice):
 
     def _history(self, piece: str) -> list[tuple[float, str, str]]:
         """At each stage of merging a piece's characters: the next merge's priority, the first symbol and the last."""
-        if piece not in self._histories:
-            symbols, stages = list(piece), []
-            while True:
-                priorities = [self._scores.get(a + b, -inf) for a, b in zip(symbols, symbols[1:])]
-                best = max(priorities, default=-inf)
-                stages.append((best, symbols[0], symbols[-1]))
-                if best == -inf:
-                    break
-                at = priorities.index(best)
-                symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-            self._histories[piece] = stages
-        return self._histories[piece]
+        symbols, stages = list(piece), []
+        while True:
+            priorities = [self._scores.get(a + b, -inf) for a, b in zip(symbols, symbols[1:])]
+            best = max(priorities, default=-inf)
+            stages.append((best, symbols[0], symbols[-1]))
+            if best == -inf:
+                return stages
+            at = priorities.index(best)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
