@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from huddle.llm.spans import bind, matches, only_if, span
+from huddle.llm.spans import bind, matches, span
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date")
 
@@ -20,6 +22,7 @@ STRICT_PATTERNS = {
 
 _AT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+_EMAIL_SIGNS = ("@", "[at]", "(at)", "[AT]", "(AT)", " dot ", " DOT ", "[dot]", "(dot)")
 
 # The generators, each with the kind that it proposes. They overlap on purpose.
 GENERATORS = (
@@ -71,31 +74,18 @@ FEATURES = (
 
 def strict_spans(text: Column) -> Column:
     """The sorted matches of the strict formats that pass their checks."""
-
-    def spans_of(kind: str) -> Column:
-        found = F.filter(matches(text, STRICT_PATTERNS[kind]), lambda match: _is_valid(kind, match["value"]))
-        return F.transform(found, lambda match: span(match, KINDS.index(kind), kind))
-
-    numbers = F.concat(spans_of("ip"), spans_of("card"), spans_of("phone"))
-    return F.sort_array(F.concat(only_if(text.contains("@"), spans_of("email")), only_if(_has_digit(text), numbers)))
+    found = F.filter(_search(text, list(STRICT_PATTERNS.items())), _is_valid)
+    return F.sort_array(F.transform(found, lambda match: span(match, match["rank"], KINDS)))
 
 
 def proposals(text: Column) -> Column:
     """What the generators propose, as structs of a ``span`` and the values of its ``FEATURES``."""
 
-    def propose(kind: str, pattern: str) -> Column:
-        return F.transform(matches(text, pattern), lambda match: match.withField("rank", F.lit(KINDS.index(kind))))
-
     def describe(match: Column) -> Column:
-        where = span(match, match["rank"], F.lit(list(KINDS))[match["rank"]])
         features = bind(_digits(match["value"]), lambda digits: _features(match, digits))
-        return F.struct(where.alias("span"), features.alias("features"))
+        return F.struct(span(match, match["rank"], KINDS).alias("span"), features.alias("features"))
 
-    emails = F.concat(*(propose(kind, pattern) for kind, pattern in GENERATORS if kind == "email"))
-    numbers = F.concat(*(propose(kind, pattern) for kind, pattern in GENERATORS if kind != "email"))
-    signs = F.lit(["@", "[at]", "(at)", "[AT]", "(AT)", " dot ", " DOT ", "[dot]", "(dot)"])
-    has_sign = F.exists(signs, lambda sign: text.contains(sign))
-    return F.transform(F.array_distinct(F.concat(only_if(has_sign, emails), only_if(_has_digit(text), numbers))), describe)
+    return F.transform(_search(text, GENERATORS), describe)
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -107,14 +97,29 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), worth), F.lit(0), lambda total, one: total + one)
 
 
-def _is_valid(kind: str, value: Column) -> Column:
-    if kind == "ip":
-        return F.forall(F.split(value, r"\."), lambda part: part.rlike(r"^0*+(?:\d?\d?|1\d\d|2[0-4]\d|25[0-5])$"))
-    if kind == "card":
-        return bind(_digits(value), lambda digits: F.length(digits).between(14, 19) & (luhn_sum(digits) % 10 == 0))
-    if kind == "phone":
-        return F.length(_digits(value)).between(10, 15)
-    return F.lit(True)
+def _search(text: Column, patterns: Sequence[tuple[str, str]]) -> Column:
+    """The matches of patterns, each with the ``rank`` of its kind. Quick tests spare most texts the searches."""
+    may_have_email = F.exists(F.lit(list(_EMAIL_SIGNS)), lambda sign: text.contains(sign))
+    ranks = F.lit([KINDS.index(kind) for kind, _ in patterns])
+
+    def search(has_digit: Column) -> Column:
+        conditions = [may_have_email if kind == "email" else has_digit for kind, _ in patterns]
+        return matches(text, [pattern for _, pattern in patterns], conditions)
+
+    return F.transform(bind(text.rlike("[0-9]"), search), lambda match: match.withField("rank", ranks[match["pattern"]]))
+
+
+def _is_valid(match: Column) -> Column:
+    def check(digits: Column) -> Column:
+        octets = F.forall(F.split(match["value"], r"\."), lambda part: F.coalesce(part.try_cast("int"), F.lit(256)) <= 255)
+        return (
+            F.when(match["rank"] == KINDS.index("ip"), octets)
+            .when(match["rank"] == KINDS.index("card"), F.length(digits).between(14, 19) & (luhn_sum(digits) % 10 == 0))
+            .when(match["rank"] == KINDS.index("phone"), F.length(digits).between(10, 15))
+            .otherwise(True)
+        )
+
+    return bind(_digits(match["value"]), check)
 
 
 def _features(match: Column, digits: Column) -> Column:
@@ -149,7 +154,3 @@ def _features(match: Column, digits: Column) -> Column:
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
-
-
-def _has_digit(text: Column) -> Column:
-    return text.rlike("[0-9]")

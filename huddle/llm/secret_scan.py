@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -88,10 +88,18 @@ def redact_secrets(docs: DataFrame, rule: EntropyRule = EntropyRule()) -> DataFr
 
 def secret_spans(text: Column, rule: EntropyRule = EntropyRule()) -> Column:
     """The spans of ``find_secrets`` for a text that is not null."""
-    known = F.concat(*(_format_spans(text, rank, kind) for rank, kind in enumerate(FORMATS)))
-    candidates = matches(text, rf"[A-Za-z0-9+/_-]{{{rule.window},}}={{0,2}}")
-    random = F.filter(candidates, lambda match: _is_random(match["value"], rule))
-    return add_uncovered(known, F.transform(random, lambda match: span(match, len(FORMATS), "entropy")))
+    patterns = [pattern for pattern, _, _ in FORMATS.values()] + [rf"[A-Za-z0-9+/_-]{{{rule.window},}}={{0,2}}"]
+
+    def is_random(match: Column) -> Column:
+        return (match["pattern"] == len(FORMATS)) & _is_random(match["value"], rule)
+
+    def spans_where(found: Column, accept: Callable[[Column], Column]) -> Column:
+        return F.transform(F.filter(found, accept), lambda match: span(match, match["pattern"], [*FORMATS, "entropy"]))
+
+    return bind(
+        matches(text, patterns),
+        lambda found: add_uncovered(spans_where(found, _has_known_format), spans_where(found, is_random)),
+    )
 
 
 def peak_entropy(candidate: Column, window: int) -> Column:
@@ -128,10 +136,12 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     return math.log2(window) - F.aggregate(bind(symbols, steps), empty, slide)["least"] / window
 
 
-def _format_spans(text: Column, rank: int, kind: str) -> Column:
-    pattern, group, least = FORMATS[kind]
-    found = F.filter(matches(text, pattern), lambda m: F.length(F.regexp_extract(m["value"], pattern, group)) >= least)
-    return F.transform(found, lambda match: span(match, rank, kind))
+def _has_known_format(match: Column) -> Column:
+    long_enough = (
+        F.when(match["pattern"] == number, F.length(F.regexp_extract(match["value"], pattern, group)) >= least)
+        for number, (pattern, group, least) in enumerate(FORMATS.values())
+    )
+    return F.coalesce(*long_enough, F.lit(False))
 
 
 def _is_random(candidate: Column, rule: EntropyRule) -> Column:

@@ -7,7 +7,9 @@ here is a projection of built-in functions: no shuffle, and no Python on the exe
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,17 +23,25 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches of a pattern, as ``start``, ``end``, ``value``, ``before`` and ``after``.
+def matches(text: Column, patterns: Sequence[str], conditions: Sequence[Column] = ()) -> Column:
+    """The leftmost non-overlapping matches of each pattern. One whose condition does not hold is not searched for.
 
-    The last two hold up to ``CONTEXT_CHARS`` of the text between the match and its neighbours.
+    A match has the number of its ``pattern``, its ``start``, ``end`` and ``value``, and in ``before`` and ``after``
+    up to ``CONTEXT_CHARS`` of the text between it and the pattern's other matches.
     """
 
-    def locate(values: Column, gaps: Column) -> Column:
+    def search(number: int, pattern: str) -> Column:
+        values = F.regexp_extract_all(text, F.lit(pattern), 0)
+        values = F.when(conditions[number], values) if conditions else values
+        return F.struct(F.lit(number).alias("number"), F.lit(pattern).alias("pattern"), values.alias("values"))
+
+    def locate(found: Column, gaps: Column) -> Column:
+        values = found["values"]
         strides = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         return F.transform(
             _scan(strides, lambda total, stride: total + stride),
             lambda passed, i: F.struct(
+                found["number"].alias("pattern"),
                 (passed + F.length(gaps[i])).alias("start"),
                 (passed + F.length(gaps[i]) + F.length(values[i])).alias("end"),
                 values[i].alias("value"),
@@ -40,21 +50,15 @@ def matches(text: Column, pattern: str) -> Column:
             ),
         )
 
-    def locate_any(values: Column) -> Column:
-        return only_if(F.size(values) > 0, bind(F.split(text, pattern), lambda gaps: locate(values, gaps)))
-
-    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
-
-
-def only_if(condition: Column, found: Column) -> Column:
-    """An array that is computed only where the condition holds, and is empty elsewhere."""
-    return F.when(condition, found).otherwise(F.array())
+    fruitful = F.filter(F.array(*starmap(search, enumerate(patterns))), lambda found: F.size(found["values"]) > 0)
+    located = F.transform(fruitful, lambda found: bind(F.split(text, found["pattern"]), partial(locate, found)))
+    return F.flatten(located)
 
 
-def span(match: Column, rank: int | Column, kind: str | Column, *more: Column) -> Column:
-    """The span of a match."""
+def span(match: Column, rank: Column, kinds: Sequence[str]) -> Column:
+    """The span of a match that is of the kind at ``rank``."""
     start, end = match["start"].alias("start"), match["end"].alias("end")
-    return F.struct(start, F.lit(rank).alias("rank"), end, F.lit(kind).alias("kind"), *more)
+    return F.struct(start, rank.alias("rank"), end, F.lit(list(kinds))[rank].alias("kind"))
 
 
 def count_of(spans: Column, kind: str) -> Column:
