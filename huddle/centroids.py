@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,13 +85,29 @@ class Centroids:
 
 
 def common_width(models: Iterable[Centroids]) -> int:
-    """The width of sets that are used in one pass. Together they must stay within the size limit of one."""
+    """The width of sets that are used on the same points."""
     models = list(models)
     if not models:
         raise ValueError("no centroid set was given")
     widths = {model.width for model in models}
     if len(widths) > 1:
         raise ValueError(f"the centroid sets have different widths: {sorted(widths)}")
-    if sum(model.vectors.size for model in models) > MAX_MODEL_VALUES:
-        raise ValueError(f"the centroid sets have more than {MAX_MODEL_VALUES:,} coordinates together")
     return widths.pop()
+
+
+def in_waves(models: Mapping[Hashable, Centroids]) -> list[dict[Hashable, Centroids]]:
+    """Divide sets into waves, each of which stays within the size limit of one set."""
+    waves, room = [], 0
+    for key, model in models.items():
+        if model.vectors.size > room:
+            waves.append({})
+            room = MAX_MODEL_VALUES
+        waves[-1][key] = model
+        room -= model.vectors.size
+    return waves
+
+
+def require_one_wave(models: Mapping[Hashable, Centroids]) -> None:
+    """Refuse sets that a task needs all at once, but that are too large for that."""
+    if len(in_waves(models)) > 1:
+        raise ValueError(f"the centroid sets have more than {MAX_MODEL_VALUES:,} coordinates together")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from huddle.centroids import MAX_MODEL_VALUES, Centroids, common_width
+from huddle.centroids import MAX_MODEL_VALUES, Centroids, common_width, require_one_wave
 from huddle.functions.columns import with_computed
 from huddle.functions.geometry import all_distances, locate, slices, to_matrix
 from huddle.functions.vectors import is_point
@@ -37,6 +37,7 @@ def members(points: DataFrame, centroids: Centroids) -> DataFrame:
 
 def with_labels(points: DataFrame, models: Mapping[str, Centroids]) -> DataFrame:
     """Add ``<prefix>cluster_id`` and ``<prefix>sq_dist`` for each prefix in ``models``, in one scan."""
+    require_one_wave(models)
     width = common_width(models.values())
     # Besides one term per centroid and coordinate, picking a winner takes one per centroid and reading two per axis.
     if sum(map(len, models.values())) * (width + 1) + 2 * width > MAX_CODEGEN_TERMS:

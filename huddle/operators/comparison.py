@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from huddle.centroids import Centroids
+from huddle.centroids import Centroids, require_one_wave
 from huddle.operators.blocks import Block, PointBlocks
 from huddle.operators.tallies import require_width
 from huddle.runtime import small_table
@@ -26,6 +26,7 @@ def overlaps(
 ) -> DataFrame:
     """For each pair ``model_a``, ``model_b``: the ``n`` points that ``cluster_a`` and ``cluster_b`` share, if any."""
     require_width(blocks, models.values())
+    require_one_wave(models)
 
     def count_cells(task_blocks: Iterator[Block]) -> Iterator[list]:
         for block in task_blocks:

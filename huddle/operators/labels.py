@@ -10,8 +10,9 @@ from huddle.centroids import MAX_MODEL_VALUES, Centroids
 from huddle.functions.columns import most_frequent
 from huddle.functions.vectors import mean_from_sum, vector_sum
 from huddle.operators.assignment import assign_from_table, members
+from huddle.operators.ordering import with_row_numbers
 from huddle.operators.points import usable
-from huddle.runtime import SMALL_TABLE_ROWS, broadcast_if_small, materialize, small_table
+from huddle.runtime import SMALL_TABLE_ROWS, broadcast_if_small, small_table
 
 
 def label_purity(points: DataFrame, centroids: Centroids, label_col: str) -> DataFrame:
@@ -27,7 +28,7 @@ def label_purity(points: DataFrame, centroids: Centroids, label_col: str) -> Dat
 def learn_label_centroids(points: DataFrame, width: int, label_col: str, few_labels: int | None = None) -> DataFrame:
     """One row per non-null ``label``: the ``centroid`` of its ``n`` usable rows, and a ``cluster_id`` in label order.
 
-    Up to ``few_labels`` are numbered on the spot, and more than that by a distributed sort, with gaps.
+    Ids count from 0. Up to ``few_labels`` get them on the spot, and more than that from a distributed sort.
     """
     few_labels = few_labels or min(SMALL_TABLE_ROWS, MAX_MODEL_VALUES // width)
     means = (
@@ -40,7 +41,7 @@ def learn_label_centroids(points: DataFrame, width: int, label_col: str, few_lab
     if fetched.num_rows == 0:
         raise ValueError(f"no usable row has a {label_col}")
     if fetched.num_rows > few_labels:
-        return materialize(means.orderBy("label").withColumn("cluster_id", F.monotonically_increasing_id()))
+        return with_row_numbers(means, [], ["label"], "cluster_id")
     rows = [(*row.values(), place) for place, row in enumerate(fetched.sort_by("label").to_pylist())]
     return small_table(points.sparkSession, rows, StructType([*means.schema, StructField("cluster_id", LongType())]))
 

@@ -14,20 +14,19 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from huddle.centroids import MAX_MODEL_VALUES, Centroids
+from huddle.centroids import Centroids
 from huddle.functions.draws import DEFAULT_SEED, uniform
-from huddle.functions.geometry import to_matrix, to_vectors
+from huddle.functions.geometry import to_vectors
 from huddle.operators.blocks import BLOCK_VALUES, Block, PointBlocks
 from huddle.operators.kmeans import Clustering
 from huddle.operators.lloyd import Fit, StopRule
 from huddle.operators.points import require_points
 from huddle.operators.seeding import as_centroids, require_valid_k
-from huddle.operators.summaries import sample_by_distance, search_centroids
+from huddle.operators.summaries import sample_by_distance, search_centroids, summary_for
 from huddle.operators.tallies import Tally, View, tally, tally_one
 
-_SEEDING_ROWS_PER_CLUSTER = 100
 _BLOCKS_PER_POOL_TASK = 4
-_POOL, _SEEDING, _BATCHES = range(3)
+_POOL, _BATCHES = range(2)
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,7 +71,8 @@ def minibatch_fit(
     """Fit k centroids from random batches, then measure them exactly on all points.
 
     There are five passes over all points: three to rate them, one to draw the pool that the batches come from, and
-    one to measure. ``tries`` starts learn from the same batches, and the one with the least error is returned.
+    one to measure. ``tries`` starts are found by k-means|| on the whole pool. They learn from the same batches, and
+    the one with the least error is returned.
     """
     require_valid_k(k, width)
     stop = StopRule(max_iterations=batches)
@@ -81,9 +81,8 @@ def minibatch_fit(
     with PointBlocks(points, width, id_col=id_col) as blocks:
         sampler = _Sampler.measure(blocks, k, seed)
         drawn = _rows_in(blocks, sampler.view(pool_rows, _POOL)).repartition(pool_tasks, "id")
-        with PointBlocks(drawn, width, id_col="id") as pool:
-            seeding_rows = min(_SEEDING_ROWS_PER_CLUSTER * k, MAX_MODEL_VALUES // width)
-            starts = _starts(pool, sampler.view(seeding_rows, _SEEDING, pool_rows=pool_rows), k, tries, seed)
+        with PointBlocks(drawn, width, id_col="id", weight_col="weight") as pool:
+            starts = _starts(pool, k, tries, seed)
             fits = _learn(pool, starts, [sampler.view(batch_rows, _BATCHES, n, pool_rows) for n in range(batches)])
         measured = tally(blocks, {number: fit.centroids for number, fit in fits.items()})
     best = Clustering(points.sparkSession, fits, measured, stop).best()
@@ -98,12 +97,9 @@ def _rows_in(blocks: PointBlocks, view: View) -> DataFrame:
     return blocks.to_rows(unpack, "id long, features array<double>, weight double")
 
 
-def _starts(pool: PointBlocks, sample: View, k: int, tries: int, seed: int) -> list[Centroids]:
-    """Different k-means++ starts from one sample of the pool, whose size depends on k alone."""
-    fetched = _rows_in(pool, sample).toArrow().sort_by("id")
-    vectors = to_matrix(fetched["features"].combine_chunks(), pool.width)
-    weights = fetched["weight"].to_numpy()
-    return [Centroids.of(search_centroids(vectors, weights, k, seed + number, restarts=1)) for number in range(tries)]
+def _starts(pool: PointBlocks, k: int, tries: int, seed: int) -> list[Centroids]:
+    cells = summary_for(pool, k, seed)
+    return [Centroids.of(search_centroids(cells.means.T, cells.n, k, seed + n, restarts=1)) for n in range(tries)]
 
 
 def _learn(pool: PointBlocks, starts: list[Centroids], batches: list[View]) -> dict[int, Fit]:

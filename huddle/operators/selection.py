@@ -16,7 +16,7 @@ from huddle.operators.kmeans import Clustering, sweep, sweep_blocks
 from huddle.operators.lloyd import StopRule, converge
 from huddle.operators.points import require_points
 from huddle.operators.profiles import measure_coordinates
-from huddle.operators.summaries import approximate_sweep, search_centroids
+from huddle.operators.summaries import search_centroids, summary_starts
 from huddle.operators.tallies import tally
 from huddle.runtime import small_table
 
@@ -24,9 +24,7 @@ from huddle.runtime import small_table
 RECOVERED_FROM = 0.75
 DISSOLVED_UP_TO = 0.5
 
-_NOISE_SAMPLE_ROWS = 2000
-_NOISE_TOLERANCE = 1e-3
-_NOISE_ITERATIONS = 20
+_NOISE_START_ROWS_PER_CLUSTER = 200
 
 
 def error_curve(clustering: Clustering) -> DataFrame:
@@ -52,33 +50,48 @@ def holdout_errors(
 
 
 def gap_statistic(
-    points: DataFrame, width: int, ks: Sequence[int], id_col: str, noise_sets: int = 5, seed: int = DEFAULT_SEED
+    points: DataFrame,
+    width: int,
+    ks: Sequence[int],
+    id_col: str,
+    stop: StopRule = StopRule(),
+    noise_sets: int = 5,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Compare each k's error with that on structureless data (Tibshirani, Walther and Hastie, 2001).
 
     A noise set has one uniform point within the data's ranges for every real point. It is computed from the ids
-    during each pass and never stored. One row per ``k``: ``log_sse``, the mean ``noise_log_sse``, their difference
-    ``gap`` and its ``gap_error``. ``is_chosen`` marks the smallest k whose gap is at least the next one's less its
-    error, or else the largest k. A k that leaves no error has a null gap, and no larger k is chosen.
+    during each pass and never stored. The real points and every noise set are fitted whole, in shared passes, until
+    ``stop``; ``converged`` tells whether all fits of a k met its tolerance.
+
+    One row per ``k``: ``log_sse``, the mean ``noise_log_sse``, their difference ``gap`` and its ``gap_error``.
+    ``is_chosen`` marks the smallest k whose gap is at least the next one's less its error, or else the largest k.
+    A k that leaves no error has a null gap, and no larger k is chosen.
     """
     ks = sorted(set(ks))
     low, high = measure_coordinates(points, width, "min_value", "max_value")
+    noises = [partial(_as_noise, low=low, high=high, stream=(seed, number)) for number in range(noise_sets)]
+    views = {(number, k): noise for number, noise in enumerate(noises) for k in ks}
+    even = {k: _even_start(low, high, k, seed) for k in ks}
     with PointBlocks(points, width, id_col=id_col) as blocks:
-        real = approximate_sweep(blocks, ks, seed=seed).tallies
-        noise_errors = _errors_on_noise(blocks, ks, low, high, noise_sets, seed)
+        starts = {("real", k): start for k, start in summary_starts(blocks, ks, seed=seed).items()}
+        fitted = sweep_blocks(blocks, starts | {(number, k): even[k] for number, k in views}, stop, views=views)
+    sides = ["real", *range(noise_sets)]
+    real_errors, *noise_errors = ([fitted.tallies[side, k].sse.sum() for k in ks] for side in sides)
+    converged = {k: all(stop.converged(fitted.fits[side, k]) for side in sides) for k in ks}
     with np.errstate(divide="ignore", invalid="ignore"):
-        real_logs = np.log([real[k].sse.sum() for k in ks])
+        real_logs = np.log(real_errors)
         noise_logs = np.log(noise_errors)
         gaps = noise_logs.mean(axis=0) - real_logs
         errors = noise_logs.std(axis=0) * np.sqrt(1 + 1 / noise_sets)
         enough = np.append(gaps[:-1] >= gaps[1:] - errors[1:], True) | np.isneginf(real_logs)
     figures = np.column_stack([real_logs, noise_logs.mean(axis=0), gaps, errors])
     rows = [
-        (k, *[value if np.isfinite(value) else None for value in row], k == ks[enough.argmax()])
+        (k, *[value if np.isfinite(value) else None for value in row], k == ks[enough.argmax()], converged[k])
         for k, row in zip(ks, figures)
     ]
     schema = "k int, log_sse double, noise_log_sse double, gap double, gap_error double, is_chosen boolean"
-    return small_table(points.sparkSession, rows, schema)
+    return small_table(points.sparkSession, rows, f"{schema}, converged boolean")
 
 
 def bootstrap_stability(
@@ -126,21 +139,10 @@ def bootstrap_stability(
     return small_table(points.sparkSession, rows, schema)
 
 
-def _errors_on_noise(
-    blocks: PointBlocks, ks: list[int], low: np.ndarray, high: np.ndarray, noise_sets: int, seed: int
-) -> list[list[float]]:
-    """The error of each k on each noise set. All sets look alike, so a fit to a small one is a close start."""
-    sample = np.random.default_rng(seed % 2**64).uniform(low, high, (_NOISE_SAMPLE_ROWS, len(low))).T
-    even = {k: Centroids.of(search_centroids(sample, np.ones(_NOISE_SAMPLE_ROWS), k, seed, restarts=3)) for k in ks}
-    starts, views = {}, {}
-    for number in range(noise_sets):
-        noise = partial(_as_noise, low=low, high=high, stream=(seed, number))
-        for k in ks:
-            starts[number, k] = even[k]
-            views[number, k] = noise
-    stop = StopRule(_NOISE_TOLERANCE * sample.var(axis=1).sum(), _NOISE_ITERATIONS)
-    found = sweep_blocks(blocks, starts, stop, views=views).tallies
-    return [[found[number, k].sse.sum() for k in ks] for number in range(noise_sets)]
+def _even_start(low: np.ndarray, high: np.ndarray, k: int, seed: int) -> Centroids:
+    """Centroids that are spread evenly over a box, from which a fit to any noise in it has little way to go."""
+    filling = np.random.default_rng(seed % 2**64).uniform(low, high, (_NOISE_START_ROWS_PER_CLUSTER * k, len(low)))
+    return Centroids.of(search_centroids(filling.T, np.ones(len(filling)), k, seed, restarts=3))
 
 
 def _stability_figures(scores: np.ndarray) -> list[float | None]:

@@ -28,11 +28,10 @@ _SAMPLING_PASSES = 5
 _CELLS_PER_CLUSTER = 15
 _MIN_SWEEP_CELLS = 300
 _RESTARTS = 6
-_SEARCH_ITERATIONS = 50
 
 
 class Cells(NamedTuple):
-    """The points nearest each anchor: their count, mean and standard deviation per coordinate."""
+    """The points nearest each anchor: their count (or weight), mean and standard deviation per coordinate."""
 
     anchors: list[Seed]
     n: np.ndarray
@@ -50,7 +49,7 @@ def sample_by_distance(blocks: PointBlocks, anchors: list[Seed], count: int, see
 
     def luck(block: Block) -> np.ndarray:
         weights = 1.0 if centroids is None else block.locate(centroids)[1]
-        return weights / -np.log(uniform(block.ids, *stream))
+        return block.weigh(weights) / -np.log(uniform(block.ids, *stream))
 
     return [drawn for drawn in top_points(blocks, luck, count) if drawn.score > 0]
 
@@ -74,7 +73,8 @@ def summarize(blocks: PointBlocks, size: int, seed: int = DEFAULT_SEED) -> Cells
     def add_block(block: Block, totals: list[np.ndarray]) -> None:
         positions = block.nearest(centres)
         offsets = block.points - centres.T.take(positions, axis=1)
-        totals[0] += sums_by_position([np.ones(block.size), *offsets, *np.square(offsets)], positions, len(centres))
+        moments = [block.weigh(values) for values in (np.ones(block.size), *offsets, *np.square(offsets))]
+        totals[0] += sums_by_position(moments, positions, len(centres))
 
     (totals,) = blocks.add_up(add_block, [(len(centres), 1 + 2 * blocks.width)])
     offsets, squares = np.hsplit(totals[:, 1:] / np.maximum(totals[:, :1], 1), 2)
@@ -120,9 +120,20 @@ def approximate_sweep(
 
     The models are searched for on a summary, from ``hints`` too if given, and then get one iteration on all points.
     """
-    cells = summarize(blocks, max(_MIN_SWEEP_CELLS, _CELLS_PER_CLUSTER * max(ks)), seed)
-    starts = {k: Centroids.of(search_centroids(cells.means.T, cells.n, k, seed, (hints or {}).get(k))) for k in ks}
-    return sweep_blocks(blocks, starts, StopRule(max_iterations=1))
+    return sweep_blocks(blocks, summary_starts(blocks, ks, hints, seed), StopRule(max_iterations=1))
+
+
+def summary_starts(
+    blocks: PointBlocks, ks: Sequence[int], hints: Mapping[int, Centroids] | None = None, seed: int = DEFAULT_SEED
+) -> dict[int, Centroids]:
+    """For every k, the best centroids found on one summary of the points."""
+    cells = summary_for(blocks, max(ks), seed)
+    return {k: Centroids.of(search_centroids(cells.means.T, cells.n, k, seed, (hints or {}).get(k))) for k in ks}
+
+
+def summary_for(blocks: PointBlocks, k: int, seed: int = DEFAULT_SEED) -> Cells:
+    """A summary that is fine enough to search for up to k centroids on."""
+    return summarize(blocks, max(_MIN_SWEEP_CELLS, _CELLS_PER_CLUSTER * k), seed)
 
 
 def search_centroids(
@@ -151,10 +162,10 @@ def _greedy_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.ra
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    for _ in range(_SEARCH_ITERATIONS):
+    """Iterate until the centroids come again: at the fixed point, or in a cycle that rounding keeps up."""
+    seen = set()
+    while (state := hash(centroids.tobytes())) not in seen:
+        seen.add(state)
         totals = sums_by_position([weights, *(points * weights)], nearest(points, centroids), len(centroids))
-        means = np.divide(totals[:, 1:], totals[:, :1], out=centroids.copy(), where=totals[:, :1] > 0)
-        if np.array_equal(means, centroids):
-            break
-        centroids = means
+        centroids = np.divide(totals[:, 1:], totals[:, :1], out=centroids.copy(), where=totals[:, :1] > 0)
     return centroids

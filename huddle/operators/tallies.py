@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from huddle.centroids import Centroids, common_width
+from huddle.centroids import Centroids, common_width, in_waves
 from huddle.functions.geometry import nearest, own_distances, sums_by_position
 from huddle.functions.tiles import worth_tiling
 from huddle.operators.blocks import Block, PointBlocks
@@ -44,7 +44,7 @@ class Tally(NamedTuple):
 
 
 def require_width(blocks: PointBlocks, models: Iterable[Centroids]) -> None:
-    """Refuse models that do not fit the points, or that are too large for one pass."""
+    """Refuse models that do not fit the points."""
     if common_width(models) != blocks.width:
         raise ValueError(f"the points have width {blocks.width}, which the centroids do not")
 
@@ -61,6 +61,8 @@ def tally(
 ) -> dict[Hashable, Tally]:
     """Assign the points under every model in one pass, and sum up each cluster.
 
+    Models that are too large to go to a task together take several passes.
+
     Args:
         blocks: the points.
         models: the centroids of each model.
@@ -71,6 +73,9 @@ def tally(
         tie: centroids within this relative distance of the nearest count as tied.
     """
     require_width(blocks, models.values())
+    if len(waves := in_waves(models)) > 1:
+        options = {"with_sse": with_sse, "earlier": earlier, "views": views, "by_group": by_group, "tie": tie}
+        return {key: found for wave in waves for key, found in tally(blocks, wave, **options).items()}
     earlier, views = earlier or {}, views or {}
     work = defaultdict(lambda: defaultdict(list))
     for number, (key, model) in enumerate(models.items()):

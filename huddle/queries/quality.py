@@ -166,7 +166,7 @@ FROM clusters LEFT JOIN materials USING (cluster_id) GROUP BY cluster_id, n
 def gap_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose among the listed k by how much better the readings cluster than uniform noise over the same ranges."""
     ks = k_values(read_table(spark, data_dir, "k_lines"))
-    return selection.gap_statistic(spread(inputs.points(spark, data_dir)), POINT_WIDTH, ks, "point_id")
+    return selection.gap_statistic(spread(inputs.points(spark, data_dir)), POINT_WIDTH, ks, "point_id", LOOSE)
 
 
 def bootstrap_stability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,7 @@ def test_many_labels_are_numbered_like_few(spark):
     rows = [(f"label {number % 37}", vector) for number, vector in enumerate(GRID)]
     points = small_table(spark, rows, "label string, features array<double>").coalesce(1)
     few, many = (learn_label_centroids(points, 2, "label", few_labels=limit) for limit in (100, 5))
+    assert sorted(rows_of(few.select("label", "cluster_id"))) == sorted(rows_of(many.select("label", "cluster_id")))
     assert sorted(rows_of(classify(points, 2, few))) == sorted(rows_of(classify(points, 2, many)))
     with pytest.raises(ValueError, match="no usable row"):
         learn_label_centroids(points, 3, "label")

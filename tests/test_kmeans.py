@@ -172,3 +172,10 @@ def test_the_sample_embeddings_give_their_known_clusters(spark, sample_dir):
     clusters = cluster_embeddings(spark, sample_dir).toPandas().sort_values("cluster_id")
     assert list(clusters.n) == [46, 47, 52, 43, 43, 52, 46, 58, 49, 64]
     assert set(clusters["rounds"]) == {9} and clusters.sse.sum() == pytest.approx(456.409539)
+
+
+def test_models_too_large_to_share_a_pass_are_fitted_in_waves(make_points, monkeypatch):
+    points, starts = make_points(BLOBS), {k: Centroids.of(BLOBS[:k]) for k in (1, 2, 3)}
+    together = rows_of(sweep(points, starts).clusters())
+    monkeypatch.setattr("huddle.centroids.MAX_MODEL_VALUES", 9)
+    assert is_close(rows_of(sweep(points, starts).clusters()), together)
