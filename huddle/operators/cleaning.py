@@ -15,6 +15,7 @@ from huddle.runtime import collect_small
 READING_FIELDS = (1, 2, 3)
 
 _MAX_UNROLLED_FIELDS = 8
+_LARGEST_INT = 2**31 - 1
 
 
 def project_fields(fields: Column | str, positions: Sequence[int] = READING_FIELDS) -> Column:
@@ -99,8 +100,12 @@ def vectorize(line: Column, separator: str = ",") -> Column:
 
 
 def parse_k_lines(lines: DataFrame) -> DataFrame:
-    """The non-blank lines of a list of cluster counts, with ``k``: null unless the line is a positive integer."""
-    k = F.col("line").try_cast("int")
+    """The non-blank lines of a list of cluster counts, with ``k``: null unless the line is a positive integer.
+
+    An integer too large for the column is given as the largest that fits.
+    """
+    has_only_digits = F.col("line").rlike(r"^[\x00-\x20]*\+?[0-9]+[\x00-\x20]*$")
+    k = F.coalesce(F.col("line").try_cast("int"), F.when(has_only_digits, _LARGEST_INT))
     return lines.where(~is_blank(F.col("line"))).withColumn("k", F.when(k > 0, k))
 
 
@@ -110,6 +115,8 @@ def k_values(lines: DataFrame) -> list[int]:
     ks = sorted({row["k"] for row in collect_small(counts, "cluster counts")})
     if not ks:
         raise ValueError("the list holds no cluster count")
+    if ks[-1] == _LARGEST_INT:
+        raise ValueError(f"the list holds a cluster count of {_LARGEST_INT:,} or more")
     return ks
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from huddle.runtime import broadcast_if_small, collect_small, materialize, small
 
 _BINS_PER_REFINEMENT = 4096
 _SORTABLE_VALUES = 1_000_000
+_MAX_BROADCAST_PAGE_ROWS = 1_000_000
 
 
 def in_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -26,13 +29,65 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     Rows are numbered within sorted chunks, and each piece of a group is then shifted by the size of those before.
     """
+    return _numbered(rows, keys, order, name)[0]
+
+
+def in_pages(rows: DataFrame, keys: Sequence[str], order: str, size: int) -> DataFrame:
+    """Cut each group, ordered by a unique column, into pages: the keys, ``page`` (from 0) and up to ``size`` ``rows``.
+
+    The pages come in order. They are put together in the sorted chunks, and only the rest of a page that crosses the
+    edge of a chunk moves again.
+    """
+    if size < 1:
+        raise ValueError(f"a page needs room for at least one row, not {size}")
+    numbered, is_in_order = _numbered(rows, keys, [order], "_place")
+    entries = numbered.select(*keys, "_place", F.struct(*rows.drop(*keys).columns).alias("rows"))
+
+    def pieces(opening: bool) -> DataFrame:
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for found in _pieces_of_pages(batches, size):
+                yield found.filter((found["_place"].to_numpy() % size == 0) == opening)
+
+        gathered = entries.mapInArrow(gather, entries.withColumn("rows", F.array("rows")).schema.toNullable())
+        return gathered.withColumn("page", F.expr(f"_place div {size}"))
+
+    in_a_row = F.flatten(F.sort_array(F.collect_list(F.struct("_place", "rows")))["rows"])
+    rests = pieces(opening=False).groupBy(*keys, "page").agg(in_a_row.alias("rest"))
+    side = broadcast_if_small(rests, _MAX_BROADCAST_PAGE_ROWS // size)
+    whole = F.concat("rows", F.coalesce("rest", F.array())).alias("rows")
+    pages = pieces(opening=True).join(side, [*keys, "page"], "left").select(*keys, "page", whole)
+    return pages if is_in_order and side is not rests else pages.orderBy(*keys, "page")
+
+
+def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> tuple[DataFrame, bool]:
+    """The numbered rows, and whether they are still in their sorted chunks, as they are after a broadcast join."""
     ordered = in_chunks(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
     stored = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
     pieces = stored.groupBy(*keys, "_chunk").agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
     before = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_chunk")) - F.col("_size")
     shifts = pieces.select(*keys, "_chunk", (before - F.col("_first")).alias("_shift"))
-    shifted = stored.join(broadcast_if_small(shifts), [*keys, "_chunk"])
-    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    side = broadcast_if_small(shifts)
+    shifted = stored.join(side, [*keys, "_chunk"])
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name)), side is not shifts
+
+
+def _pieces_of_pages(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Turn each run of rows that follow one another on a page into one row, which lists them."""
+
+    def as_lists(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+        listed = pa.ListArray.from_arrays(starts.astype(np.int32), rows["rows"])
+        return rows.drop_columns("rows").take(starts[:-1]).append_column("rows", listed)
+
+    open_run = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*open_run, batch])
+        *keys, places = (column.to_numpy(zero_copy_only=False) for column in rows.columns[:-1])
+        goes_on = [np.diff(places) == 1, places[1:] % size > 0, *(key[1:] == key[:-1] for key in keys)]
+        starts = np.flatnonzero(np.append(True, ~np.all(goes_on, axis=0)))
+        yield as_lists(rows, starts)
+        open_run = [rows[starts[-1] :]]
+    for rows in open_run:
+        yield as_lists(rows, np.array([0, len(rows)]))
 
 
 def exact_percentiles(

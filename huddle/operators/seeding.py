@@ -80,16 +80,24 @@ def draw_distinct(
     A few spare rows are drawn at once. Only if repeats use them up is there another draw, among the other vectors.
     """
     require_valid_k(k, width)
+    seeds = draw_distinct_up_to(points, width, k, id_col, seed)
+    if len(seeds) < k:
+        raise ValueError(f"k={k} is more than the {len(seeds)} distinct points")
+    return seeds
+
+
+def draw_distinct_up_to(
+    points: DataFrame, width: int, k: int, id_col: str | None = None, seed: int = DEFAULT_SEED
+) -> list[Seed]:
+    """``draw_distinct``, which gives all different vectors if there are fewer than k."""
     found: dict[tuple, Seed] = {}
     rows = rest = usable(points, width)
     while True:
         drawn = _draw(rest, _SPARE_DRAWS * k, id_col, seed if id_col else seed + len(found))
         for candidate in drawn:
             found.setdefault(tuple(candidate.features), candidate)
-        if len(found) >= k:
+        if len(found) >= k or len(drawn) < _SPARE_DRAWS * k:
             return list(found.values())[:k]
-        if len(drawn) < _SPARE_DRAWS * k:
-            raise ValueError(f"k={k} is more than the {len(found)} distinct points")
         taken = small_table(points.sparkSession, [(list(vector),) for vector in found], "features array<double>")
         rest = rows.join(F.broadcast(taken), "features", "left_anti")
 

@@ -11,7 +11,7 @@ from huddle.operators.kmeans import fit, sweep
 from huddle.operators.points import usable
 from huddle.queries import inputs, sql
 from huddle.queries.inputs import LOOSE, POINT_WIDTH, xyz
-from huddle.runtime import materialize, scratch_folder
+from huddle.runtime import scratch_folder
 from huddle.sources import reports
 from huddle.sources.tables import write_table
 
@@ -46,7 +46,7 @@ _ID_RANGE = {"first_id": "first_point_id", "last_id": "last_point_id"}
 
 def cluster_members(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the members of the model in service as text, in id order and 1,000 to a line."""
-    lines = materialize(reports.member_lines(inputs.live_members(spark, data_dir), "point_id"))
+    lines = reports.member_lines(inputs.live_members(spark, data_dir), "point_id")
     reports.write_member_lines(lines, output or scratch_folder(spark, "members"), reports.arrow_layout())
     return lines.withColumn("members", reports.joined_members()).drop("vectors").withColumnsRenamed(_ID_RANGE)
 
@@ -54,7 +54,7 @@ def cluster_members(spark: SparkSession, data_dir: str, output: str | None = Non
 def order_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which a sweep's member text comes: by k, cluster and line, with the ids that each line covers."""
     labelled = assign_each(inputs.points(spark, data_dir), inputs.starts_by_k(spark, data_dir))
-    return reports.member_lines(labelled, "point_id", ["k"]).drop("vectors").withColumnsRenamed(_ID_RANGE)
+    return reports.member_line_index(labelled, "point_id", ["k"]).withColumnsRenamed(_ID_RANGE)
 
 
 ORDER_CLUSTERS_SQL = f"""

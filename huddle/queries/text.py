@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huddle.centroids import MAX_MODEL_VALUES
 from huddle.functions import text
 from huddle.operators import cleaning
-from huddle.operators.profiles import count_distinct_points
+from huddle.operators.seeding import draw_distinct_up_to
 from huddle.plans.text_jobs import load_points
 from huddle.queries import inputs, sql
 from huddle.runtime import scratch_folder
@@ -110,13 +111,12 @@ FROM (SELECT *, CASE WHEN len(features) = 0 THEN 'empty'
 
 def scan_k_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the list of cluster counts before a sweep: how often each k is listed, and whether the points allow it."""
-    distinct = F.lit(count_distinct_points(inputs.points(spark, data_dir), inputs.POINT_WIDTH)).cast("long")
     listed = cleaning.parse_k_lines(read_table(spark, data_dir, "k_lines")).where(F.isnotnull("k"))
-    counted = listed.groupBy("k").agg(F.count("*").alias("times_listed"))
-    return counted.withColumns({"distinct_points": distinct, "is_feasible": F.col("k") <= distinct})
+    largest = listed.where(F.col("k") <= MAX_MODEL_VALUES // inputs.POINT_WIDTH).agg(F.max("k")).first()[0]
+    seeds = draw_distinct_up_to(inputs.points(spark, data_dir), inputs.POINT_WIDTH, largest or 1, "point_id")
+    return listed.groupBy("k").agg(F.count("*").alias("times_listed"), (F.col("k") <= len(seeds)).alias("is_feasible"))
 
 
 SCAN_K_VALUES_SQL = f"""
-SELECT k, times_listed, distinct_points, k <= distinct_points AS is_feasible
-FROM ({sql.K_LIST}), (SELECT count(DISTINCT features) AS distinct_points FROM ({sql.POINTS}))
+SELECT k, times_listed, k <= (SELECT count(DISTINCT features) FROM ({sql.POINTS})) AS is_feasible FROM ({sql.K_LIST})
 """

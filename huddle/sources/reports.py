@@ -5,12 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.centroids import Centroids
 from huddle.functions.vectors import format_vector
-from huddle.operators.ordering import with_row_numbers
+from huddle.operators.ordering import in_pages, with_row_numbers
 from huddle.runtime import collect_small
 from huddle.sources.tables import in_one_file
 from huddle.sources.text import read_lines, write_lines
@@ -47,22 +47,24 @@ def write_report(report: DataFrame, path: str, overwrite: bool = False) -> None:
 
 
 def read_report(spark: SparkSession, path: str) -> dict[int, Centroids]:
-    """The models of a written or printed report of either kind, by k. Other lines, as in a log, are skipped."""
+    """The models of a written or printed report of either kind, by k. Other lines, as in a log, are skipped.
+
+    A section that has an id twice, or not as many centroids as its heading says, is an error.
+    """
     lines = read_lines(spark, path).select(
         "line", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
     )
     relevant = collect_small(lines.where(F.col("line").rlike(f"{_HEADING_PATTERN}|{_CENTROID_PATTERN}")), "centroids")
-    sections: list[dict[int, list[float]]] = []
+    sections: list[tuple[str, list[re.Match]]] = []
     for row in sorted(relevant, key=lambda row: (row["file_path"], row["file_block_start"], row["row"])):
         centroid = re.match(_CENTROID_PATTERN, row["line"])
         if not centroid:
-            sections.append({})
+            sections.append((row["line"], []))
         elif sections:
-            cluster_id = len(sections[-1]) if centroid[1] is None else int(centroid[1])
-            sections[-1][cluster_id] = [float(value) for value in centroid[2].split(",")]
+            sections[-1][1].append(centroid)
     if not sections:
         raise ValueError(f"there is no centroid report in {path}")
-    return {len(section): Centroids.of(list(section.values()), section) for section in sections}
+    return {len(centroids): _model_of(heading, centroids) for heading, centroids in sections}
 
 
 def member_lines(
@@ -71,27 +73,31 @@ def member_lines(
     """Cut each cluster's members, in id order, into lines of at most ``per_line``.
 
     One row per ``keys``, ``cluster_id`` and ``line_no``, in that order, with ``n``, ``first_id``, ``last_id`` and the
-    formatted ``vectors``. No row and no task grows with the size of a cluster.
+    formatted ``vectors``. The members are shuffled once, and no row and no task grows with the size of a cluster.
     """
-    if per_line < 1:
-        raise ValueError(f"a line needs room for at least one member, not {per_line}")
     cluster = [*keys, "cluster_id"]
-    numbered = with_row_numbers(labelled.select(*cluster, id_col, "features"), cluster, [id_col], "_place")
-    listed = F.sort_array(F.collect_list(F.struct(id_col, format_vector(F.col("features")).alias("text"))))
-    return (
-        numbered.select(*cluster, id_col, "features", F.expr(f"_place div {per_line}").alias("line_no"))
-        .repartitionByRange(*cluster, "line_no")
-        .groupBy(*cluster, "line_no")
-        .agg(
-            F.count("*").alias("n"),
-            F.min(id_col).alias("first_id"),
-            F.max(id_col).alias("last_id"),
-            listed["text"].alias("vectors"),
-        )
-        .sortWithinPartitions(*cluster, "line_no")
+    members = labelled.select(*cluster, F.col(id_col).alias("_id"), "features")
+    return in_pages(members, cluster, "_id", per_line).select(
+        *cluster,
+        F.col("page").alias("line_no"),
+        F.size("rows").cast("long").alias("n"),
+        F.element_at("rows", 1)["_id"].alias("first_id"),
+        F.element_at("rows", -1)["_id"].alias("last_id"),
+        F.transform("rows.features", format_vector).alias("vectors"),
     )
 
 
+def member_line_index(
+    labelled: DataFrame, id_col: str, keys: Sequence[str] = (), per_line: int = MEMBERS_PER_LINE
+) -> DataFrame:
+    """``member_lines`` without the vectors, which are therefore neither shuffled nor stored."""
+    cluster = [*keys, "cluster_id"]
+    numbered = with_row_numbers(labelled.select(*cluster, id_col), cluster, [id_col], "_place")
+    lines = numbered.groupBy(*cluster, F.expr(f"_place div {per_line}").alias("line_no"))
+    ids = F.count("*").alias("n"), F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id")
+    return lines.agg(*ids).orderBy(*cluster, "line_no")
+
+
 def joined_members() -> Column:
     """The vectors of a member line as ``a | b``."""
     return F.array_join("vectors", ARROW_SEPARATOR)
@@ -115,6 +121,14 @@ def write_member_lines(
     text.write.partitionBy(*keys).mode("overwrite" if overwrite else "errorifexists").text(path)
 
 
+def _model_of(heading: str, centroids: list[re.Match]) -> Centroids:
+    promised = re.search(r"k=(\d+)", heading)
+    if promised and int(promised[1]) != len(centroids):
+        raise ValueError(f"the report's section for k={promised[1]} has {len(centroids)} centroids")
+    ids = [place if centroid[1] is None else int(centroid[1]) for place, centroid in enumerate(centroids)]
+    return Centroids.of([[float(value) for value in centroid[2].split(",")] for centroid in centroids], ids)
+
+
 def _under_heading(centroids: DataFrame, keys: list[str], heading: Column, line: Column) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("cluster_id", line.alias("line"))))["line"]
     sections = in_one_file(centroids).groupBy(*keys).agg(listed.alias("lines"))

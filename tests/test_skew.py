@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from huddle import Centroids, StopRule
 from huddle.operators.groups import fit_per_group, with_equal_group_weights
-from huddle.operators.ordering import exact_percentiles, in_chunks, with_row_numbers
+from huddle.operators.ordering import exact_percentiles, in_chunks, in_pages, with_row_numbers
 from huddle.operators.profiles import distinct_counts
 from huddle.operators.stays import stays
 from huddle.operators.trimming import trimmed_fit
-from huddle.queries import inputs, profiles
-from huddle.runtime import broadcast_if_small, small_table
+from huddle.queries import exports, inputs, profiles, text
+from huddle.runtime import broadcast_if_small, default_settings, small_table
 from huddle.sources.reports import arrow_layout, member_lines, write_member_lines
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, plan_of, rows_of, text_lines
@@ -41,6 +41,33 @@ def test_member_lines_are_bounded_complete_and_ordered(make_points, many_chunks)
     assert members == sorted(range(500), key=lambda number: (number % 50 == 0, number))
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 10_000])
+def test_pages_are_whole_across_chunks_and_batches(spark, many_chunks, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("huddle.operators.ordering._MAX_BROADCAST_PAGE_ROWS", max_broadcast_rows)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        pages = rows_of(
+            in_pages(spark.range(400).selectExpr("id div 390 AS key", "id"), ["key"], "id", 150).select("rows.id")
+        )
+    assert pages == [(list(range(*ends)),) for ends in [(0, 150), (150, 300), (300, 390), (390, 400)]]
+
+
+def test_sorted_members_are_not_shuffled_again(spark, odd_dir):
+    assert "partitioning(" not in plan_of(exports.cluster_members(spark, odd_dir))
+    index = plan_of(exports.order_clusters(spark, odd_dir))
+    assert index.rindex("partitioning(") < index.index("partial_count") and "features" not in index
+
+
+def test_checking_the_k_list_groups_no_vectors(spark, odd_dir, monkeypatch):
+    frame, grouped = type(spark.range(1)), []
+    for name in ("groupBy", "distinct", "dropDuplicates"):
+        original = getattr(frame, name)
+        monkeypatch.setattr(
+            frame, name, lambda rows, *by, call=original: grouped.extend(rows.columns) or call(rows, *by)
+        )
+    text.scan_k_values(spark, odd_dir)
+    assert set(grouped) == {"line", "k"}
+
+
 def test_member_text_stays_in_order_when_it_is_written_by_key(make_points, many_chunks, tmp_path):
     labelled = make_points(range(600)).selectExpr("*", "point_id % 2 AS k", "point_id % 13 AS cluster_id")
     write_member_lines(member_lines(labelled, "point_id", ["k"], per_line=5), f"{tmp_path}/text", arrow_layout(), ["k"])
