@@ -16,10 +16,11 @@ from huddle.centroids import Centroids, common_width
 from huddle.operators.blocks import PointBlocks
 from huddle.operators.kmeans import sweep_blocks
 from huddle.operators.lloyd import Fit, Step, StopRule, iterate
+from huddle.operators.tallies import tally_one
 from huddle.runtime import small_table
 from huddle.sources.folders import Journal
 from huddle.sources.tables import in_one_file
-from huddle.sources.versions import VersionedTable
+from huddle.sources.versions import KeyedTable, VersionedTable
 
 _VERSION_SCHEMA = "period date, cluster_id bigint, centroid array<double>, n bigint, sse double, rounds int"
 
@@ -69,27 +70,35 @@ def refit_by_period(
     """For each period with points, refit on everything up to and including it, starting from the model before.
 
     ``period`` gives a row's period as a date. Each model is added to a table of versions, and a rerun goes on after
-    the last complete one. Returns all versions: ``period``, ``cluster_id``, ``centroid``, ``n``, ``sse``, ``rounds``.
+    the last complete one. The last version is fitted again, and replaced, if its number of points has changed since.
+    Returns all versions: ``period``, ``cluster_id``, ``centroid``, ``n``, ``sse`` and ``rounds``.
     """
-    versions = VersionedTable(points.sparkSession, folder)
+    versions = KeyedTable(points.sparkSession, folder, ["period", "cluster_id"])
     setup = _setup({0: start}, stop)
     saved = versions.notes()
     _require_same_setup(saved, setup, folder)
-    model = Centroids.of(**saved["model"]) if saved else start
     dated = points.where(period.isNotNull()).withColumn("_day", F.unix_date(period))
     with PointBlocks(dated, start.width, group_col="_day") as blocks:
         days = blocks.groups()
-        for day in days:
-            if saved and day <= saved["day"]:
-                continue
+        model, due = _work_left(blocks, days, saved) if saved else (start, days)
+        for day in due:
             refitted = sweep_blocks(blocks.of_groups(days[0], day), {day: model}, stop, key="day int")
-            model = refitted.centroids
             clusters = refitted.clusters().withColumn("period", F.date_from_unix_date("day"))
-            version = clusters.select("period", "cluster_id", "centroid", "n", "sse", "rounds")
-            versions.append(in_one_file(version), day=day, model=model.to_json(), setup=setup)
+            version = in_one_file(clusters.select("period", "cluster_id", "centroid", "n", "sse", "rounds"))
+            models = {"opening": model.to_json(), "model": refitted.centroids.to_json()}
+            versions.upsert(version, day=day, points=int(refitted.tallies[day].n.sum()), setup=setup, **models)
+            model = refitted.centroids
     return versions.read() if saved or days else small_table(points.sparkSession, [], _VERSION_SCHEMA)
 
 
+def _work_left(blocks: PointBlocks, days: list[int], saved: dict) -> tuple[Centroids, list[int]]:
+    """The model to go on from, and the periods still to fit."""
+    last, model = saved["day"], Centroids.of(**saved["model"])
+    if last in days and tally_one(blocks.of_groups(days[0], last), model, with_sse=False).n.sum() != saved["points"]:
+        return Centroids.of(**saved["opening"]), days[days.index(last) :]
+    return model, [day for day in days if day > last]
+
+
 def _setup(starts: Mapping[int, Centroids], stop: StopRule) -> str:
     described = [{**asdict(stop), "tolerance": float(stop.tolerance)}, {k: s.to_json() for k, s in starts.items()}]
     return hashlib.sha256(json.dumps(described, sort_keys=True).encode()).hexdigest()

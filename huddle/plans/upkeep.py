@@ -39,7 +39,7 @@ class LabelTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ["point_id"])
+        self._table = KeyedTable(spark, path, ["point_id"], F.col("point_id"))
 
     @classmethod
     def create(cls, points: DataFrame, model: Centroids, path: str) -> LabelTable:
@@ -60,8 +60,8 @@ class LabelTable:
         return self._table.read().where(F.isnotnull("cluster_id")).drop("old_cluster_id", "old_sq_dist")
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply corrections, additions and withdrawals. Only the changed points are labelled and written."""
-        newer = newer_changes(changes, self._table.read())
+        """Apply corrections, additions and withdrawals. Only the id ranges with changes are read."""
+        newer = newer_changes(changes, self._table.read(around=changes.select("point_id")))
         self._table.upsert(assign(newer, self.model).withColumns(_without_old_label()))
 
     def relabel(self, model: Centroids) -> DataFrame:
@@ -82,7 +82,7 @@ class ClusterFigures:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._baseline = VersionedTable(spark, f"{path}/baseline")
-        self._changed = KeyedTable(spark, f"{path}/changed", ["point_id"])
+        self._changed = KeyedTable(spark, f"{path}/changed", ["point_id"], F.col("point_id"))
         self._figures = VersionedTable(spark, f"{path}/figures")
 
     @classmethod
@@ -103,7 +103,7 @@ class ClusterFigures:
     def apply(self, changes: DataFrame, original_points: DataFrame) -> None:
         """Bring the figures up to date. ``original_points`` are those of ``create``, to look the changed ones up."""
         model = self.model
-        applied = None if self._changed.notes() is None else self._changed.read()
+        applied = None if self._changed.notes() is None else self._changed.read(around=changes.select("point_id"))
         newer = assign(newer_changes(changes, applied), model)
         changed_ids = broadcast_keys(changes.select("point_id").distinct(), at_most=changes.count())
         touched = original_points.join(changed_ids, "point_id", "left_semi")

@@ -61,9 +61,12 @@ def _running(
     output: str | None,
     large_state: bool = False,
 ) -> DataFrame:
-    """Stream the labelled readings through an aggregate into a table, and read that table."""
+    """Stream the labelled readings through an aggregate into a table, and read that table.
+
+    ``large_state`` is for a first key that is an id, and so has ever more values.
+    """
     output = output or scratch_folder(points.sparkSession, "stream-figures")
-    table = KeyedTable(points.sparkSession, f"{output}/table", keys)
+    table = KeyedTable(points.sparkSession, f"{output}/table", keys, F.col(keys[0]) if large_state else None)
 
     def job(arrived: DataFrame) -> DataStreamWriter:
         return figures.upserting(aggregate(members(arrived, model)), table)

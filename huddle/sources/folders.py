@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _OWNER_MARK = "_HUDDLE"
+_RUNS = "_runs"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -17,7 +19,8 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """A folder's absolute path with its scheme, and with a slash at the end."""
     files, location = _locate(spark, path)
     return files.makeQualified(location).toString().rstrip("/") + "/"
 
@@ -28,11 +31,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its final path, in one step."""
+    files, target = _locate(spark, path)
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(_locate(spark, draft)[1], target):
+        raise OSError(f"could not publish {path}; is another writer at work?")
+
+
+def version_of(spark: SparkSession, path: str) -> str:
+    """A value that changes when a table's file is rewritten, or its folder gains or loses one."""
+    files, location = _locate(spark, path)
+    content, changed_at = files.getContentSummary(location), files.getFileStatus(location).getModificationTime()
+    return f"{qualified(spark, path)}:{content.getFileCount()}:{content.getLength()}:{changed_at}"
+
+
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse missing paths, and an output that would land in its input or replace it."""
     if not source or not output:
         raise ValueError("both an input and an output path are needed")
-    shorter, longer = sorted((_qualified(spark, path) for path in (source, output)), key=len)
+    shorter, longer = sorted((qualified(spark, path) for path in (source, output)), key=len)
     if longer.startswith(shorter):
         raise ValueError(f"the input {source} and the output {output} overlap")
 
@@ -53,6 +71,21 @@ def claim(spark: SparkSession, output: str, parts: Iterable[str]) -> None:
     files.createNewFile(mark)
 
 
+@contextmanager
+def replacing(spark: SparkSession, output: str, parts: Iterable[str]) -> Iterator[None]:
+    """``claim`` a folder, and record that it is unfinished until the ``with`` block has written all of its parts."""
+    claim(spark, output, parts)
+    runs = Journal(spark, f"{output}/{_RUNS}")
+    runs.append({"finished": False})
+    yield
+    runs.append({"finished": True})
+
+
+def is_unfinished(spark: SparkSession, output: str) -> bool:
+    """Whether a job is replacing the parts of a folder, or stopped doing so, so that they may not belong together."""
+    return Journal(spark, f"{output}/{_RUNS}").last() == {"finished": False}
+
+
 class Journal:
     """Numbered JSON entries in a folder, for one writer at a time.
 

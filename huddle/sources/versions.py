@@ -1,32 +1,45 @@
 """Parquet tables that change over time without readers ever seeing half a change.
 
-Each change is written to a folder of its own, and then named in a journal entry. Nothing is altered or removed in
-place, so a stopped writer leaves at most a folder that no entry names.
+Each change is written to folders of its own, which are then named in a journal entry. Nothing is altered or removed
+in place, so a stopped writer leaves at most a folder that no entry names.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from huddle.runtime import cached, collect_small, small_table
 from huddle.sources.folders import Journal
 from huddle.sources.tables import write_parquet
 
+RANGE_ROWS = 8_000_000
+
+_OUTGROWN_BY = 3
+_SPARE_BITS = 3
+_NO_ROWS = {"parts": [], "ends": [], "bits": 0}
+_NO_TABLE = _NO_ROWS | {"step": 0, "notes": {}}
+
 
 class VersionedTable:
     """A table that is appended to or replaced in single steps, by one writer at a time.
 
-    A few JSON ``notes`` are committed in the same step, and carry over until they are given again. The rows of each
-    step are stored in one folder per value of the ``by`` columns.
+    A table that grows is given an integer ``position``, such as an id, and is kept in ranges of it that are wide
+    enough for about ``RANGE_ROWS`` rows. A step adds one part to each range that it touches, with a folder per value
+    of the ``by`` columns. A part is merged with the newer ones of its range once they have outgrown it, so a range has
+    few parts and a row is rewritten only a few times. Only when the ranges have become far too full are all cut anew.
+
+    A few JSON ``notes`` are committed in the same step, and carry over until they are given again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = ()):
-        self._spark, self._path, self._by = spark, path, list(by)
+    def __init__(self, spark: SparkSession, path: str, position: Column | None = None, by: Sequence[str] = ()):
+        self._spark, self._data, self._by = spark, f"{path}/data", list(by)
+        self._position = (F.lit(0) if position is None else position).cast("long")
         self._journal = Journal(spark, f"{path}/journal")
 
     def notes(self) -> dict | None:
@@ -34,76 +47,117 @@ class VersionedTable:
         entry = self._journal.last()
         return entry and entry["notes"]
 
-    def append(self, rows: DataFrame, **notes) -> int:
-        """Add rows as a new layer, and return how many layers there are."""
-        return self._commit(rows, notes, keep_earlier=True)
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add rows."""
+        with cached(rows):
+            entry, fitting_bits = self._extended(self._journal.last() or _NO_TABLE, rows)
+        ranges = list(_by_range(entry).values())
+        if fitting_bits + _SPARE_BITS <= entry["bits"]:
+            entry = self._rewritten(entry | {"bits": fitting_bits}, ranges)
+        elif outgrown := list(filter(None, map(_outgrown, ranges))):
+            entry = self._rewritten(entry, outgrown)
+        self._journal.append(entry | {"notes": entry["notes"] | notes})
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, notes, keep_earlier=False)
-
-    def read(self, from_layer: int = 0) -> DataFrame:
-        """The table as it is now, or only its newer layers. Later changes do not affect the result."""
-        entry = self._current()
-        return self._scan(entry, entry["folders"][from_layer:])
-
-    def layers(self) -> list[DataFrame]:
-        """The rows of each step since the table was last replaced, oldest first."""
-        entry = self._current()
-        return [self._scan(entry, [folder]) for folder in entry["folders"]]
-
-    def _commit(self, rows: DataFrame, notes: dict, keep_earlier: bool) -> int:
-        earlier = self._journal.last() or {"folders": [], "notes": {}}
-        folder = f"_step=s{uuid.uuid4().hex}"
-        write_parquet(rows, f"{self._path}/data/{folder}", self._by)
-        folders = [*earlier["folders"], folder] if keep_earlier else [folder]
-        self._journal.append({"folders": folders, "schema": rows.schema.jsonValue(), "notes": earlier["notes"] | notes})
-        return len(folders)
-
-    def _current(self) -> dict:
-        entry = self._journal.last()
-        if entry is None:
-            raise ValueError(f"there is no table at {self._path} yet")
-        return entry
-
-    def _scan(self, entry: dict, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        base = f"{self._path}/data"
-        reader = self._spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
+        entry, _ = self._extended((self._journal.last() or _NO_TABLE) | _NO_ROWS, rows)
+        self._journal.append(entry | {"notes": entry["notes"] | notes})
 
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later changes do not affect the result.
 
-class KeyedTable:
-    """One row per non-null key, kept as a snapshot and the upserts since.
-
-    An upsert writes only its own rows. Reading overlays them on the snapshot, and every ``compact_after`` upserts
-    they are folded into a new one.
+        ``around`` limits it to the ranges that hold some positions (one column) or meet some intervals (two columns).
+        """
+        entry = self._journal.last()
+        if entry is None:
+            raise ValueError(f"there is no table at {self._data} yet")
+        ranges = _by_range(entry)
+        if around is not None and len(ranges) > 1:
+            ends = (F.shiftright(around[end].cast("long"), entry["bits"]) for end in (0, -1))
+            wanted = collect_small(around.select(*ends).toDF("low", "high").distinct(), "ranges")
+            ranges = {n: parts for n, parts in ranges.items() if any(row["low"] <= n <= row["high"] for row in wanted)}
+        return self._combine(entry, list(ranges.values()))
+
+    def _extended(self, entry: dict, rows: DataFrame) -> tuple[dict, int]:
+        """The entry with more rows, and the bits of range width that would suit it now.
+
+        Widths are powers of two, so ranges can be widened without splitting a part.
+        """
+        count, low, high = rows.agg(F.count("*"), F.min(self._position), F.max(self._position)).first()
+        entry = entry | {"schema": rows.schema.jsonValue()}
+        if not count:
+            return entry, entry["bits"]
+        first, last = min([low, *entry["ends"]]), max([high, *entry["ends"]])
+        n_ranges = (count + sum(part["rows"] for part in entry["parts"])) // RANGE_ROWS + 1
+        fitting_bits = min(((last - first) // n_ranges).bit_length(), 63)
+        bits = max(entry["bits"], fitting_bits)
+        sizes = [(low >> bits, count)] if low >> bits == high >> bits else None
+        return self._with_parts(entry | {"ends": [first, last], "bits": bits}, rows, sizes), fitting_bits
+
+    def _rewritten(self, entry: dict, ranges: list[list[dict]]) -> dict:
+        replaced = {part["folder"] for parts in ranges for part in parts}
+        rows = self._combine(entry, ranges).repartitionByRange(*self._by, self._position)
+        return self._with_parts(entry | {"parts": [p for p in entry["parts"] if p["folder"] not in replaced]}, rows)
+
+    def _with_parts(self, entry: dict, rows: DataFrame, sizes: Iterable | None = None) -> dict:
+        """Write rows. ``sizes`` are pairs of a range and its number of rows, if they are known already."""
+        step, bits = f"_step=s{entry['step']:012d}-{uuid.uuid4().hex}", entry["bits"]
+        placed = rows.withColumn("_range", F.shiftright(self._position, bits))
+        write_parquet(placed, f"{self._data}/{step}", ["_range", *self._by])
+        if sizes is None:
+            written = self._scan(entry, [{"folder": step}])
+            sizes = map(dict.values, collect_small(written.groupBy("_range").count(), "ranges"))
+        new = [{"folder": f"{step}/_range={number}", "start": number << bits, "rows": size} for number, size in sizes]
+        return entry | {"parts": entry["parts"] + new, "step": entry["step"] + 1}
+
+    def _combine(self, entry: dict, ranges: list[list[dict]]) -> DataFrame:
+        """The rows of some ranges, each given as its parts from old to new."""
+        return self._scan(entry, (part for parts in ranges for part in parts)).drop("_step", "_range")
+
+    def _scan(self, entry: dict, parts: Iterable[dict]) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"]).toNullable().add("_step", "string").add("_range", "long")
+        paths = [f"{self._data}/{part['folder']}" for part in parts]
+        reader = self._spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*paths).select(*schema.names) if paths else small_table(self._spark, [], schema)
+
+
+class KeyedTable(VersionedTable):
+    """One row per non-null key, of which the position has to be a function.
+
+    An upsert writes only its own rows. Reading overlays them on the oldest part of their range, and a range with just
+    one part is a plain scan.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
-        self._keys, self._compact_after = list(keys), compact_after
-        self._versions = VersionedTable(spark, path)
-
-    def notes(self) -> dict | None:
-        """The current notes, or ``None`` if nothing was written yet."""
-        return self._versions.notes()
-
-    def replace(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the whole table."""
-        self._versions.replace(rows, **notes)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], position: Column | None = None):
+        super().__init__(spark, path, position)
+        self._keys = list(keys)
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Add rows with distinct keys, each in place of the stored row with its key."""
-        if self._versions.append(rows, **notes) > self._compact_after:
-            self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the result."""
-        snapshot, *upserts = self._versions.layers()
-        if not upserts:
-            return snapshot
-        changes = reduce(DataFrame.unionByName, [rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(upserts)])
-        values = [F.min_by(name, "_age").alias(name) for name in snapshot.columns if name not in self._keys]
-        newest = changes.groupBy(*self._keys).agg(*values) if len(upserts) > 1 else upserts[0]
-        untouched = snapshot.join(changes.select(*self._keys), self._keys, "left_anti")
-        return untouched.unionByName(newest).select(*snapshot.columns)
+        self.append(rows, **notes)
+
+    def _combine(self, entry: dict, ranges: list[list[dict]]) -> DataFrame:
+        untouched = super()._combine(entry, [parts for parts in ranges if len(parts) == 1])
+        touched = [parts for parts in ranges if len(parts) > 1]
+        if not touched:
+            return untouched
+        oldest = super()._combine(entry, [parts[:1] for parts in touched])
+        changes = self._scan(entry, (part for parts in touched for part in parts[1:]))
+        newest = changes.groupBy(*self._keys).agg(F.max_by(F.struct(*oldest.columns), "_step").alias("row"))
+        unchanged = oldest.join(changes.select(*self._keys), self._keys, "left_anti")
+        return untouched.unionByName(unchanged).unionByName(newest.select("row.*"))
+
+
+def _by_range(entry: dict) -> dict[int, list[dict]]:
+    ranges = defaultdict(list)
+    for part in entry["parts"]:
+        ranges[part["start"] >> entry["bits"]].append(part)
+    return ranges
+
+
+def _outgrown(parts: list[dict]) -> list[dict]:
+    """The oldest part that the newer ones have outgrown, with those."""
+    for age, part in enumerate(parts):
+        if _OUTGROWN_BY * part["rows"] <= sum(newer["rows"] for newer in parts[age + 1 :]):
+            return parts[age:]
+    return []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from huddle.runtime import default_settings
+from huddle.sources.folders import Journal, exists, publish
 
 # RocksDB keeps state off the heap, and writes only its changes to the checkpoint.
 _STATE_ON_DISK = {
@@ -77,11 +79,28 @@ def replay(
     The rows reach ``<folder>/inbox`` in ``order_col`` order, in several deliveries. After each, the job is started
     from ``<folder>/checkpoint`` and runs until it has caught up, just as a scheduled run on live data would.
 
+    A delivery appears in the inbox whole and under a fixed name, so a replay that was stopped, or has finished, can be
+    run again and delivers no row twice. Running it again with another table is refused.
+
     Spark never coalesces state partitions, so there is one per core unless the session sets its shuffle partitions.
     """
     spark = table.sparkSession
-    inbox = f"{folder}/inbox"
+    _require_same_replay(table, order_col, folder, deliveries)
     with default_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
-        for delivery in split_by_range(table, order_col, deliveries):
-            delivery.write.parquet(inbox, mode="append")
-            catch_up(spark, job(read_arrivals(spark, inbox, table.schema)), f"{folder}/checkpoint", large_state)
+        for number, delivery in enumerate(split_by_range(table, order_col, deliveries)):
+            draft, delivered = f"{folder}/drafts/{uuid.uuid4().hex}", f"{folder}/inbox/delivery-{number}"
+            if not exists(spark, delivered):
+                delivery.write.parquet(draft)
+                publish(spark, draft, delivered)
+            arrivals = read_arrivals(spark, f"{folder}/inbox/*", table.schema)
+            catch_up(spark, job(arrivals), f"{folder}/checkpoint", large_state)
+
+
+def _require_same_replay(table: DataFrame, order_col: str, folder: str, deliveries: int) -> None:
+    extent = table.agg(F.count("*"), F.min(order_col).cast("string"), F.max(order_col).cast("string")).first()
+    plan = {"order": order_col, "deliveries": deliveries, "extent": list(extent)}
+    journal = Journal(table.sparkSession, f"{folder}/plan")
+    if journal.last() is None:
+        journal.append(plan)
+    elif journal.last() != plan:
+        raise ValueError(f"{folder} holds the replay of another table, or in other deliveries")

@@ -1,17 +1,18 @@
 """Episodes in which a sensor's readings fit no cluster.
 
 Spark's session windows drop whatever comes after the watermark. Here a reading of any age may extend an episode or
-join two, so the episodes live in a table, and each batch is merged with the stored episodes of its sensors.
+join two, so the episodes live in a table, and each batch is merged with the stored episodes that it touches.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from huddle.runtime import cached
 from huddle.sources.versions import KeyedTable
 from huddle.streaming.arrivals import batch_stamp
 
@@ -22,7 +23,7 @@ class EpisodeTable:
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         if gap <= timedelta(0):
             raise ValueError(f"the gap must be positive, not {gap}")
-        self._table = KeyedTable(spark, path, ["sensor_id", "started_at"])
+        self._table = KeyedTable(spark, path, ["sensor_id", "started_at"], _seconds("started_at"))
         self._gap = gap
 
     def following(self, labelled: DataFrame, far_from: float) -> DataStreamWriter:
@@ -32,7 +33,7 @@ class EpisodeTable:
 
     def read(self) -> DataFrame:
         """One row per episode: ``sensor_id``, ``started_at``, ``ended_at``, ``n`` and ``max_sq_dist``."""
-        return self._table.read().where(~F.col("absorbed")).drop("absorbed")
+        return _current(self._table.read())
 
     def merge(self, far: DataFrame, batch: int) -> None:
         """Add a batch of far readings, unless it is the last batch once more."""
@@ -40,14 +41,21 @@ class EpisodeTable:
         stamp = batch_stamp(far, batch)
         if notes and notes["batch"] == stamp:
             return
-        fresh = spans = self._spans(far).persist()
-        try:
-            if notes:
-                stored = self.read().join(fresh, "sensor_id", "left_semi")
-                spans = fresh.unionByName(stored.withColumn("is_new", F.lit(False)))
-            self._table.upsert(self._changes(spans), batch=stamp)
-        finally:
-            fresh.unpersist()
+        longest = notes["longest_seconds"] if notes else 0
+        with cached(self._spans(far)) as fresh:
+            spans = fresh.unionByName(self._touched_by(fresh, longest)) if notes else fresh
+            with cached(self._changes(spans)) as changes:
+                lasting = changes.agg(F.max(_seconds("ended_at") - _seconds("started_at"))).first()[0]
+                self._table.upsert(changes, batch=stamp, longest_seconds=max(longest, lasting or 0))
+
+    def _touched_by(self, fresh: DataFrame, longest: int) -> DataFrame:
+        """The stored episodes within the gap of a new span. Only the times at which one can have begun are read."""
+        gap = self._gap // timedelta(seconds=1) + 2
+        beginnings = fresh.select(_seconds("started_at") - gap - longest, _seconds("ended_at") + gap)
+        new = fresh.select("sensor_id", "started_at", "ended_at").toDF("sensor", "first", "last")
+        is_near = (F.col("started_at") <= F.col("last") + self._gap) & (F.col("first") <= F.col("ended_at") + self._gap)
+        stored = _current(self._table.read(around=beginnings)).withColumn("is_new", F.lit(False))
+        return stored.join(new, (F.col("sensor_id") == F.col("sensor")) & is_near, "left_semi")
 
     def _spans(self, far: DataFrame) -> DataFrame:
         """Readings in one slot of the gap's length always share an episode, so they are combined map-side.
@@ -85,3 +93,11 @@ class EpisodeTable:
             (F.bool_or("is_new").over(episode) & ~(F.col("absorbed") & F.col("is_new"))).alias("changes_table"),
         )
         return merged.where("changes_table").drop("changes_table")
+
+
+def _current(stored: DataFrame) -> DataFrame:
+    return stored.where(~F.col("absorbed")).drop("absorbed")
+
+
+def _seconds(time_col: str) -> Column:
+    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', CAST({time_col} AS TIMESTAMP_NTZ))")

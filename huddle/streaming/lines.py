@@ -6,7 +6,6 @@ state store. The output table already holds every id, and serves as that memory
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +24,12 @@ _LOWEST_ID = -(2**63)
 class OncePerLine:
     """An append-only table of what ``convert`` makes of each line, which takes every ``line_id`` once.
 
-    Ids above the highest so far are new for certain. Only the others are looked up, in the id column of the batches
-    that are recent enough to hold them. That also makes a batch that is repeated after a stop add nothing.
+    Ids above the highest so far are new for certain. Only the others are looked up, in the id column of the stored
+    ranges that they fall in. That also makes a batch that is repeated after a stop add nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, by: Sequence[str], convert: Callable[[DataFrame], DataFrame]):
-        self._table = VersionedTable(spark, path, by)
+        self._table = VersionedTable(spark, path, F.col("line_id"), by)
         self._convert = convert
 
     def following(self, lines: DataFrame) -> DataStreamWriter:
@@ -44,24 +43,17 @@ class OncePerLine:
     def append(self, lines: DataFrame) -> None:
         """Add the lines of one batch that are not in the table yet."""
         line_id = F.col("line_id")
-        highest_ids = (self._table.notes() or {}).get("highest_ids", [])
-        highest_so_far = highest_ids[-1] if highest_ids else _LOWEST_ID
+        notes = self._table.notes()
+        highest_so_far = F.lit(notes["highest_id"] if notes else _LOWEST_ID)
         may_be_known = line_id <= highest_so_far
-        suspects, lowest, highest = lines.agg(
-            F.count_if(may_be_known), F.min(line_id), F.greatest(F.max(line_id), F.lit(highest_so_far))
-        ).first()
+        suspects, highest = lines.agg(F.count_if(may_be_known), F.greatest(F.max(line_id), highest_so_far)).first()
         rows = self._convert(lines).dropDuplicates(["line_id"])
-        if suspects and highest_ids:
-            stored = self._table.read(from_layer=bisect_left(highest_ids, lowest)).select(line_id)
-            wanted = broadcast_keys(lines.where(may_be_known).select(line_id).distinct(), at_most=suspects)
-            known = stored.where(line_id >= lowest).join(wanted, "line_id", "left_semi")
+        if suspects and notes:
+            wanted = lines.where(may_be_known).select(line_id)
+            stored = self._table.read(around=wanted).select(line_id)
+            known = stored.join(broadcast_keys(wanted.distinct(), at_most=suspects), "line_id", "left_semi")
             rows = rows.join(broadcast_keys(known, at_most=suspects), "line_id", "left_anti")
-        self._table.append(rows, highest_ids=[*highest_ids, highest])
-
-    def compact(self) -> None:
-        """Rewrite the many small batches of a long-running stream as one, between two runs."""
-        rows = self.read()
-        self._table.replace(rows, highest_ids=self._table.notes()["highest_ids"][-1:])
+        self._table.append(rows, highest_id=highest)
 
 
 class CleanedLines(OncePerLine):

@@ -12,9 +12,11 @@ from huddle import Centroids
 from huddle.operators.assignment import members
 from huddle.queries import inputs, streams
 from huddle.runtime import small_table
+from huddle.sources import versions
+from huddle.sources.folders import Journal
 from huddle.sources.tables import read_table
 from huddle.sources.versions import KeyedTable
-from huddle.streaming import figures
+from huddle.streaming import arrivals, figures
 from huddle.streaming.arrivals import catch_up, read_arrivals, split_by_range
 from huddle.streaming.episodes import EpisodeTable
 from huddle.streaming.lines import CleanedLines
@@ -29,8 +31,8 @@ def rough_ride(spark, tmp_path):
 
     def feed(table, job) -> None:
         def run() -> None:
-            arrivals = read_arrivals(spark, f"{tmp_path}/inbox", table.schema, files_per_batch=1)
-            catch_up(spark, job(arrivals), f"{tmp_path}/checkpoint")
+            arrived = read_arrivals(spark, f"{tmp_path}/inbox", table.schema, files_per_batch=1)
+            catch_up(spark, job(arrived), f"{tmp_path}/checkpoint")
 
         table.repartition(3).write.parquet(f"{tmp_path}/inbox")
         with stopping_after_commit():
@@ -62,8 +64,61 @@ def test_repeats_are_found_in_batches_of_any_age_and_after_compaction(spark, tmp
     assert deliver(-5, 10, 10) == [-5, 10]
     assert deliver(20) == [-5, 10, 20]
     assert deliver(20, 15) == deliver(15, 10) == [-5, 10, 15, 20]
-    cleaned.compact()
-    assert deliver(-5, 15, 0, 21) == [-5, 0, 10, 15, 20, 21]
+    assert deliver(*range(30, 40)) == [-5, 10, 15, 20, *range(30, 40)]
+    assert len(Journal(spark, f"{tmp_path}/journal").last()["parts"]) == 2
+    assert deliver(-5, 15, 0, 21) == [-5, 0, 10, 15, 20, 21, *range(30, 40)]
+
+
+def test_an_old_repeat_in_every_batch_never_makes_a_batch_read_the_whole_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "RANGE_ROWS", 20)
+    files_read, read = [], versions.VersionedTable.read
+
+    def counting(table, around=None):
+        rows = read(table, around)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(versions.VersionedTable, "read", counting)
+    cleaned = CleanedLines(spark, str(tmp_path))
+    for first in range(0, 128, 8):
+        lines = [(number, "t,1,2,3") for number in (0, *range(first, first + 8))]
+        cleaned.append(small_table(spark, lines, "line_id long, line string").coalesce(1))
+    assert max(files_read) <= 3 and files_read[-8:] == [1] * 8
+    assert len(Journal(spark, f"{tmp_path}/journal").last()["parts"]) == 128 // 32
+    assert sorted(number for number, _ in rows_of(cleaned.kept())) == list(range(128))
+
+
+@pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
+def test_a_stream_query_that_was_stopped_gives_what_an_unbroken_run_gives(spark, odd_dir, tmp_path, monkeypatch, name):
+    query, publish, output = getattr(streams, name), arrivals.publish, str(tmp_path)
+
+    def stop_in_the_second_delivery(session, draft: str, path: str) -> None:
+        if path.endswith("-1"):
+            raise InterruptedError
+        publish(session, draft, path)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(arrivals, "publish", stop_in_the_second_delivery)
+        query(spark, odd_dir, output)
+    with stopping_after_commit():
+        query(spark, odd_dir, output)
+    result = query(spark, odd_dir, output)
+    if statement := getattr(streams, f"{name.upper()}_SQL", None):
+        assert_matches_sql(result, statement, odd_dir)
+    else:
+        assert_same_rows(result, rows_of(query(spark, odd_dir)))
+    finished = Journal(spark, f"{output}/table/journal").last()
+    query(spark, odd_dir, output)
+    assert Journal(spark, f"{output}/table/journal").last() == finished
+
+
+def test_a_replay_does_not_go_on_with_another_table(spark, tmp_path):
+    def replay(rows: int) -> None:
+        arrivals.replay(spark.range(rows), "id", lambda arrived: arrived.writeStream.format("noop"), str(tmp_path), 1)
+
+    replay(3)
+    with pytest.raises(ValueError, match="another table"):
+        replay(4)
 
 
 def test_running_aggregates_count_no_row_twice(spark, odd_dir, tmp_path, rough_ride):
@@ -101,6 +156,16 @@ def test_a_late_reading_joins_two_episodes_up_to_exactly_the_gap(spark, tmp_path
     assert merge(3, noon - gap) == [(noon - gap, noon + 2 * gap, 5, 1003), (beyond, beyond, 1, 1001)]
 
 
+def test_a_batch_reads_only_the_episodes_near_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "RANGE_ROWS", 4)
+    episodes, schema = EpisodeTable(spark, str(tmp_path)), "sensor_id long, captured_at timestamp_ntz, sq_dist double"
+    episodes.merge(small_table(spark, [(1, datetime(2024, month, 1), 1.0) for month in range(1, 13)], schema), 0)
+    fresh = episodes._spans(small_table(spark, [(1, datetime(2024, 7, 1, 0, 30), 1.0)], schema))
+    touched = episodes._touched_by(fresh, longest=0)
+    assert rows_of(touched.select("started_at")) == [(datetime(2024, 7, 1),)]
+    assert len(touched.inputFiles()) == 1 and len(episodes.read().inputFiles()) >= 4
+
+
 def test_the_online_model_keeps_a_month_open_across_batches_and_stops(spark, tmp_path):
     schema = "received_at timestamp_ntz, features array<double>"
 
@@ -108,8 +173,8 @@ def test_the_online_model_keeps_a_month_open_across_batches_and_stops(spark, tmp
         rows = [(datetime(2024, month, 1), [value]) for month, value in readings]
         small_table(spark, rows, schema).write.parquet(f"{tmp_path}/inbox", mode="append")
         online = OnlineModel(spark, f"{tmp_path}/table", Centroids.of([[0], [10]]))
-        arrivals = read_arrivals(spark, f"{tmp_path}/inbox", schema)
-        catch_up(spark, online.following(arrivals, "received_at"), f"{tmp_path}/checkpoint")
+        arrived = read_arrivals(spark, f"{tmp_path}/inbox", schema)
+        catch_up(spark, online.following(arrived, "received_at"), f"{tmp_path}/checkpoint")
         return online
 
     assert deliver().read().count() == 0
