@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from huddle.operators.cleaning import READING_FIELDS
+from huddle.plans.audit import audit_reports_job
 from huddle.plans.text_jobs import JobOptions, clean_and_cluster_job, clean_job, cluster_job, label_job, sweep_job
+from huddle.sources.folders import is_unfinished
 from huddle.sources.reports import read_report
 from huddle.sources.text import read_lines
 
@@ -35,6 +37,8 @@ def _fit(spark: SparkSession, given: Namespace) -> None:
 
 
 def _label(spark: SparkSession, given: Namespace) -> None:
+    if is_unfinished(spark, f"{given.report}/.."):
+        raise SystemExit(f"the job that writes {given.report} has not finished")
     models = read_report(spark, given.report)
     k = next(iter(models)) if given.k is None and len(models) == 1 else given.k
     if k not in models:
@@ -43,6 +47,10 @@ def _label(spark: SparkSession, given: Namespace) -> None:
     label_job(spark, given.input, models[k], given.output, options)
 
 
+def _audit(spark: SparkSession, given: Namespace) -> None:
+    audit_reports_job(spark, given.reports, given.input, given.output)
+
+
 def _width(text: str) -> int | None:
     return None if text == "auto" else int(text)
 
@@ -86,4 +94,10 @@ def _parser() -> ArgumentParser:
     label.add_argument("report", help="a job's report folder, or a log of what it printed")
     label.add_argument("output")
     label.add_argument("--k", type=int, help="which model, if the report has several")
+
+    audit = commands.add_parser("audit", help="check the models in saved console output against point lines")
+    audit.set_defaults(run=_audit)
+    audit.add_argument("reports", help="a folder with one file for each run")
+    audit.add_argument("input")
+    audit.add_argument("output")
     return parser

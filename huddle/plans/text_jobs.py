@@ -7,11 +7,13 @@ The clustering jobs fill these subfolders of their output, and replace what an e
 * ``member_lists``: the same as text, on request;
 * ``report``: the centroids as text;
 * ``centroids``: one row per cluster, written last.
+
+Until a run has written all of them, ``folders.is_unfinished`` says so.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -30,7 +32,7 @@ from huddle.operators.points import prevailing_width
 from huddle.operators.seeding import as_centroids, draw_distinct, draw_rows, nested_starts
 from huddle.runtime import refuse_any
 from huddle.sources import reports
-from huddle.sources.folders import Journal, claim, exists, require_apart, require_claimable
+from huddle.sources.folders import Journal, claim, exists, replacing, require_apart, require_claimable
 from huddle.sources.tables import write_model, write_parquet, write_table
 from huddle.sources.text import read_lines, read_lines_in_parallel, write_lines
 
@@ -111,16 +113,13 @@ def sweep_job(
         refuse_any(bad_k_lines, "bad line in the list of cluster counts")
     ks = k_values(k_lines)
     with _parsed_text(spark, source, options) as text:
-        seeds = draw_distinct(text.points, text.width, max(ks), seed=options.seed)
+        with _explaining_rejects(text):
+            seeds = draw_distinct(text.points, text.width, max(ks), seed=options.seed)
         clustering = sweep(text.points, nested_starts(seeds, ks, first_id=1), stop)
-        claim(spark, output, _MODEL_PARTS)
-        write_parquet(text.rejected, f"{output}/quarantine", overwrite=True)
-        write_parquet(bad_k_lines, f"{output}/k_quarantine", overwrite=True)
-        stored = write_table(clustering.label(text.points, "previous"), f"{output}/clusters", ["k"], overwrite=True)
-    _replace_member_lists(stored, output, reports.arrow_layout(), ["k"], options.member_lists)
-    clusters = clustering.clusters()
-    reports.write_report(reports.sweep_report(clusters), f"{output}/report", overwrite=True)
-    return write_model(clusters, f"{output}/centroids", overwrite=True)
+        with replacing(spark, output, _MODEL_PARTS):
+            write_parquet(bad_k_lines, f"{output}/k_quarantine", overwrite=True)
+            _write_members(text, clustering.label(text.points, "previous"), output, ["k"], options)
+            return _write_centroids(clustering.clusters(), reports.sweep_report, output)
 
 
 def clean_and_cluster_job(
@@ -150,12 +149,12 @@ def label_job(
 ) -> DataFrame:
     """Apply a model to point text without fitting. Returns the stored ``clusters``: every point with its label."""
     require_apart(spark, source, output)
+    require_claimable(spark, output, _MODEL_PARTS)
+    if exists(spark, f"{output}/centroids"):
+        raise ValueError(f"{output} holds a fitted model and its members; choose another output")
     with _parsed_text(spark, source, replace(options, width=model.width)) as text:
-        write_parquet(text.rejected, f"{output}/quarantine")
-        stored = write_table(members(text.points, model), f"{output}/clusters", ["cluster_id"])
-    if options.member_lists:
-        reports.write_member_lines(_member_lines(stored, []), f"{output}/member_lists", reports.list_layout())
-    return stored
+        with replacing(spark, output, _MODEL_PARTS):
+            return _write_members(text, members(text.points, model), output, [], options)
 
 
 def load_points(lines: DataFrame, output: str, width: int = 3, strict: bool = False) -> DataFrame:
@@ -175,16 +174,28 @@ def _cluster(
 ) -> DataFrame:
     require_claimable(spark, output, _MODEL_PARTS)
     with _parsed_text(spark, source, options) as text:
-        given = isinstance(k, Centroids)
-        start = k if given else as_centroids(draw_rows(text.points, text.width, k, seed=options.seed))
-        clustering = fit(text.points, start, stop)
-        claim(spark, output, _MODEL_PARTS)
-        write_parquet(text.rejected, f"{output}/quarantine", overwrite=True)
-        labelled = members(text.points, clustering.centroids)
-        stored = write_table(labelled, f"{output}/clusters", ["cluster_id"], overwrite=True)
-    _replace_member_lists(stored, output, reports.list_layout(), [], options.member_lists)
-    clusters = clustering.clusters()
-    reports.write_report(reports.cluster_report(clusters), f"{output}/report", overwrite=True)
+        with _explaining_rejects(text):
+            given = isinstance(k, Centroids)
+            start = k if given else as_centroids(draw_rows(text.points, text.width, k, seed=options.seed))
+            clustering = fit(text.points, start, stop)
+        with replacing(spark, output, _MODEL_PARTS):
+            _write_members(text, members(text.points, clustering.centroids), output, [], options)
+            return _write_centroids(clustering.clusters(), reports.cluster_report, output)
+
+
+def _write_members(
+    text: _PointText, labelled: DataFrame, output: str, keys: list[str], options: JobOptions
+) -> DataFrame:
+    """``keys`` tell the models of a sweep apart. A single model has none."""
+    write_parquet(text.rejected, f"{output}/quarantine", overwrite=True)
+    stored = write_table(labelled, f"{output}/clusters", keys or ["cluster_id"], overwrite=True)
+    layout = reports.arrow_layout() if keys else reports.list_layout()
+    _replace_member_lists(stored, output, layout, keys, options.member_lists)
+    return stored
+
+
+def _write_centroids(clusters: DataFrame, as_report: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
+    reports.write_report(as_report(clusters), f"{output}/report", overwrite=True)
     return write_model(clusters, f"{output}/centroids", overwrite=True)
 
 
@@ -229,6 +240,21 @@ def _parsed_text(spark: SparkSession, source: str, options: JobOptions) -> Itera
         parsed.unpersist()
 
 
+@contextmanager
+def _explaining_rejects(text: _PointText) -> Iterator[None]:
+    """When a job is refused, say how many lines were set aside and why, since a wrong width is the usual cause."""
+    try:
+        yield
+    except ValueError as refusal:
+        counts = dict(text.rejected.groupBy("status").count().collect())
+        if not counts:
+            raise
+        listed = ", ".join(f"{count:,} {status}" for status, count in sorted(counts.items()))
+        if "wrong_width" in counts:
+            listed += f". Points have {text.width} fields; for others use --width N or --width auto"
+        raise ValueError(f"{refusal}; lines set aside: {listed}") from refusal
+
+
 def _member_lines(stored: DataFrame, keys: list[str]) -> DataFrame:
     """Points from text have no id. Their place in the stored files serves, being the same in every scan."""
     return reports.member_lines(stored.withColumn("row", F.monotonically_increasing_id()), "row", keys)

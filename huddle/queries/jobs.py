@@ -1,16 +1,19 @@
-"""The folder-to-folder jobs, run on the tables. Text tables are first exported to ``<output>/input``."""
+"""The folder-to-folder jobs, run on the tables.
+
+Text tables are first exported to ``<output>/input``. A rerun uses a finished export again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from huddle.plans import resumable, text_jobs
+from huddle.plans import audit, resumable, text_jobs
 from huddle.queries import inputs, sql
-from huddle.queries.inputs import LOOSE, TIGHT, xyz
+from huddle.queries.inputs import LOOSE, TIGHT, without_noise, xyz
 from huddle.runtime import scratch_folder
-from huddle.sources.tables import read_table
-from huddle.sources.text import export_lines
+from huddle.sources.tables import read_table, table_path
+from huddle.sources.text import export_once, guarded_line
 
 PASSES_IN_FIRST_RUN = 5
 
@@ -18,7 +21,7 @@ PASSES_IN_FIRST_RUN = 5
 def clean_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the raw uploads into a folder of three-number lines, and return what that folder holds."""
     output = output or scratch_folder(spark, "clean")
-    source = export_lines(read_table(spark, data_dir, "raw_lines"), f"{output}/input")
+    source = export_once(spark, table_path(data_dir, "raw_lines"), f"{output}/input")
     return text_jobs.clean_job(spark, source, f"{output}/result")
 
 
@@ -28,7 +31,7 @@ CLEAN_JOB_SQL = f"SELECT cleaned FROM ({sql.KEPT_LINES})"
 def cluster_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit 20 clusters to the point text from randomly drawn rows, store the members and report the centroids."""
     output = output or scratch_folder(spark, "cluster")
-    source = export_lines(read_table(spark, data_dir, "point_lines"), f"{output}/input")
+    source = export_once(spark, table_path(data_dir, "point_lines"), f"{output}/input")
     clusters = text_jobs.cluster_job(spark, source, 20, LOOSE.tolerance, f"{output}/result")
     places = [*xyz("start", "start_"), *xyz("centroid")]
     return clusters.select("cluster_id", *places, "n", "sse", "rounds", "total_points")
@@ -37,8 +40,8 @@ def cluster_job(spark: SparkSession, data_dir: str, output: str | None = None) -
 def sweep_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit every listed k to the point text and store the members per k. ``n`` counts those of the last iteration."""
     output = output or scratch_folder(spark, "sweep")
-    source = export_lines(read_table(spark, data_dir, "point_lines"), f"{output}/input")
-    k_file = export_lines(read_table(spark, data_dir, "k_lines"), f"{output}/k")
+    source = export_once(spark, table_path(data_dir, "point_lines"), f"{output}/input")
+    k_file = export_once(spark, table_path(data_dir, "k_lines"), f"{output}/k")
     clusters = text_jobs.sweep_job(spark, source, k_file, TIGHT.tolerance, f"{output}/result")
     places = [*xyz("start", "start_"), *xyz("centroid")]
     n = F.col("n_last_round").alias("n")
@@ -48,7 +51,7 @@ def sweep_job(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def clean_and_cluster_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from the raw uploads to ten clusters and labelled points in one run, and count the dropped lines."""
     output = output or scratch_folder(spark, "clean-and-cluster")
-    source = export_lines(read_table(spark, data_dir, "raw_lines"), f"{output}/input")
+    source = export_once(spark, table_path(data_dir, "raw_lines"), f"{output}/input")
     start = inputs.start_for(spark, data_dir)
     clusters = text_jobs.clean_and_cluster_job(spark, source, start, TIGHT.tolerance, f"{output}/result")
     return clusters.select("cluster_id", *xyz("centroid"), "n", "sse", "rounds", "dropped_lines")
@@ -66,7 +69,7 @@ FROM clusters
 def label_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Label the point text with the model in service, without fitting, and quarantine the lines that are no point."""
     output = output or scratch_folder(spark, "label")
-    source = export_lines(read_table(spark, data_dir, "point_lines"), f"{output}/input")
+    source = export_once(spark, table_path(data_dir, "point_lines"), f"{output}/input")
     labelled = text_jobs.label_job(spark, source, inputs.model(spark, data_dir), f"{output}/result")
     return labelled.select(*xyz("features"), "cluster_id", "sq_dist")
 
@@ -77,6 +80,61 @@ FROM ({sql.nearest(sql.usable(f"({sql.LINE_VECTORS})", "line_id"), sql.LIVE)})
 """
 
 
+def audit_reports_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn saved console output into a table of models, flag the broken ones, and measure the others on the points."""
+    output = output or scratch_folder(spark, "audit")
+    source = export_once(spark, table_path(data_dir, "point_lines"), f"{output}/input")
+    place = F.row_number().over(Window.partitionBy("file").orderBy("line_no"))
+    saved = read_table(spark, data_dir, "report_lines")
+    lines = saved.withColumn("file", F.md5("report_name")).withColumn("place", place)
+    reports = scratch_folder(spark, "reports")
+    text = lines.sortWithinPartitions("file", "place").select("file", guarded_line(F.col("place") == 1))
+    text.write.partitionBy("file").text(reports)
+    sections = audit.audit_reports_job(spark, reports, source, f"{output}/result")
+    origin = {"file": F.regexp_extract("report", r"file=(\w+)", 1), "place": F.col("section")}
+    found = sections.withColumns(origin).join(lines, list(origin))
+    return found.select("report_name", "line_no", "centroids", "is_sound", "width", "n", "sse", without_noise("delta"))
+
+
+AUDIT_REPORTS_JOB_SQL = rf"""
+WITH headings AS (
+    SELECT report_name, line_no AS section,
+           regexp_extract(line, '^\*{{10}} Final centers computed for k=([0-9]+) \*{{10}}$', 1) AS k
+    FROM report_lines WHERE line = 'Final centers:' OR k <> ''),
+listed AS (
+    SELECT l.report_name, section,
+           if(k = '', row_number() OVER (PARTITION BY l.report_name, section ORDER BY line_no) - 1,
+              TRY_CAST(split_part(line, ' ', 1) AS BIGINT)) AS id,
+           list_transform(string_split(regexp_extract(line, '\((.*)\)$', 1), ','),
+                          lambda token: {sql.number("token")}) AS centroid
+    FROM report_lines l ASOF JOIN headings h ON l.report_name = h.report_name AND line_no > section
+    WHERE regexp_matches(line, if(k = '', '^', '^[0-9]+ -> ') || 'DenseVector\(')),
+judged AS (
+    SELECT report_name, section, count(centroid)::INT AS centroids,
+           coalesce(bool_and(len(list_filter(centroid, lambda v: isfinite(v))) = len(centroid))
+               AND min(len(centroid)) = max(len(centroid))
+               AND (k = '' OR TRY_CAST(k AS BIGINT) = centroids AND list(id ORDER BY id) = range(1, centroids + 1)),
+               false) AS is_sound,
+           if(is_sound, min(len(centroid)), NULL)::INT AS width
+    FROM headings LEFT JOIN listed USING (report_name, section) GROUP BY report_name, section, k),
+labelled AS (
+    SELECT report_name, section, id, centroid, features,
+           list_sum(list_transform(list_zip(features, centroid), lambda pair: (pair[1] - pair[2]) ** 2)) AS sq_dist
+    FROM judged JOIN listed USING (report_name, section) JOIN ({sql.LINE_VECTORS})
+        ON {sql.is_point("features", "width")}
+    QUALIFY row_number() OVER (PARTITION BY report_name, section, line_id ORDER BY sq_dist, id) = 1),
+errors AS (SELECT report_name, section, count(*) AS n, sum(sq_dist) AS sse FROM labelled GROUP BY ALL),
+moves AS (
+    SELECT report_name, section, sum(move) AS delta FROM (
+        SELECT report_name, section, id, dim, (avg(features[dim]) - min(centroid[dim])) ** 2 AS move
+        FROM (SELECT *, generate_subscripts(features, 1) AS dim FROM labelled) GROUP BY ALL)
+    GROUP BY ALL HAVING delta >= 1e-9)
+SELECT report_name, section AS line_no, centroids, is_sound, width, if(is_sound, coalesce(n, 0), NULL) AS n,
+       if(is_sound, coalesce(sse, 0), NULL) AS sse, if(is_sound, coalesce(delta, 0), NULL) AS delta
+FROM judged LEFT JOIN errors USING (report_name, section) LEFT JOIN moves USING (report_name, section)
+"""
+
+
 def resume_sweep_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit every k in two runs: one that stops after five passes, and one that goes on from its saved progress."""
     output = output or scratch_folder(spark, "resumable-sweep")

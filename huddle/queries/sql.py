@@ -40,7 +40,7 @@ def fields(line: str) -> str:
     return f"CASE WHEN rtrim({line}, ',') = '' THEN [] ELSE string_split(rtrim({line}, ','), ',') END"
 
 
-def is_point(vector: str, width: int = 3) -> str:
+def is_point(vector: str, width: int | str = 3) -> str:
     """Whether a vector is exactly ``width`` finite numbers."""
     return f"(len({vector}) = {width} AND len(list_filter({vector}, lambda v: isfinite(v))) = {width})"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from huddle.functions.columns import with_computed
 from huddle.functions.vectors import coordinates
-from huddle.operators import groups, sphere, summaries
+from huddle.operators import groups, merging, mixture, sphere, summaries
 from huddle.operators.bisecting import bisect
 from huddle.operators.kmeans import fit
 from huddle.operators.minibatch import minibatch_fit
@@ -111,3 +111,17 @@ def weighted_summary(spark: SparkSession, data_dir: str, output: str | None = No
     summary = summaries.weighted_summary(inputs.points(spark, data_dir), POINT_WIDTH, "point_id")
     rows = summary.select(*xyz("features"), "weight")
     return write_model(rows, output or scratch_folder(spark, "summary"))
+
+
+def merge_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Join the fine model's most similar clusters into 20 groups, and store the mapping for labels to be moved by."""
+    merged = merging.merge_clusters(inputs.points(spark, data_dir), inputs.model(spark, data_dir, "fine"), 20)
+    stored = write_model(merged, output or scratch_folder(spark, "cluster-groups"))
+    return stored.select("cluster_id", "n", "group_id", "group_n", *xyz("group_mean"), without_noise("group_sse"))
+
+
+def soft_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a Gaussian mixture out of the model in service, and give every reading a probability for its cluster."""
+    points = inputs.points(spark, data_dir)
+    fitted = mixture.fit_mixture(points, inputs.model(spark, data_dir))
+    return mixture.soft_labels(points, fitted, "point_id").withColumn("rounds", F.lit(fitted.rounds))

@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where the table ``name`` of a folder lies. It may be one file or a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """The table ``<name>.parquet`` of a folder."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def write_parquet(rows: DataFrame, path: str, by: Sequence[str] = (), overwrite: bool = False) -> None:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.runtime import has_few_splits, spread
+from huddle.sources.folders import Journal, exists, version_of
 
 _UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
 _BYTE_ORDER_MARK = "\N{BOM}"
@@ -34,11 +37,27 @@ def write_lines(
 
 
 def export_lines(lines: DataFrame, path: str) -> str:
-    """Write the ``line`` column of a table so that ``read_lines`` returns exactly those lines, and return the path.
-
-    Readers drop a byte-order mark at the start of a file, so a first line that begins with one gets a second.
-    """
+    """Write the ``line`` column of a table so that ``read_lines`` returns exactly those lines, and return the path."""
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_BITS) == 0
-    guard = F.when(F.col("opens_file") & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    write_lines(lines.withColumn("opens_file", opens_file).select(F.concat(guard, "line").alias("line")), path)
+    write_lines(lines.withColumn("opens_file", opens_file).select(guarded_line(F.col("opens_file"))), path)
     return path
+
+
+def export_once(spark: SparkSession, table: str, folder: str) -> str:
+    """``export_lines`` for a Parquet table, into a subfolder whose path is returned.
+
+    A finished export is used again as long as the table is unchanged. One that was stopped is never used.
+    """
+    journal, version = Journal(spark, f"{folder}/journal"), version_of(spark, table)
+    last = journal.last()
+    if not (last and last["version"] == version and exists(spark, f"{folder}/{last['lines']}")):
+        last = {"version": version, "lines": f"lines-{uuid.uuid4().hex}"}
+        export_lines(spark.read.parquet(table), f"{folder}/{last['lines']}")
+        journal.append(last)
+    return f"{folder}/{last['lines']}"
+
+
+def guarded_line(opens_file: Column) -> Column:
+    """Readers drop a byte-order mark at the start of a file, so a first ``line`` that begins with one gets a second."""
+    guard = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    return F.concat(guard, "line").alias("line")

@@ -16,6 +16,20 @@ ODD_READINGS = [
     "nan,inf,3", "1_000,2,3", "0x1F,2,3", '"1",2,3', "1,,3", "1,2,", "1,2, ", "1,2,3,,", "1,2,3,4", "٣,2,3",
     "1,\N{NBSP}2,3", "1;2;3", "x,y,z", "", ",,",
 ]
+_K2 = "********** Final centers computed for k=2 **********"
+_ODD_ENDINGS = ["1, 2", "NaN)", ")", "1,)", "1) ", "1,2,3,4,5)"]
+ODD_REPORTS = {
+    "run 1/a+b%": [
+        "DenseVector(9)", "Final centers:", "DenseVector(50, 8, 3e1)", "x DenseVector(1)", "DenseVector(0,0,0)"
+    ],
+    "Run": [_K2, "02 -> DenseVector(1, 2)", "", "1 -> DenseVector(1.0, 0x1p1)", "DenseVector(7)", _K2, _K2 + " "],
+    "run": [
+        _K2, "1 -> DenseVector(1)", _K2, *["1 -> DenseVector(1)"] * 2, _K2, "0 -> DenseVector(1)", "1 -> DenseVector(2)"
+    ],
+    "": [line for ending in _ODD_ENDINGS for line in ("Final centers:", f"DenseVector({ending}")],
+    "mixed": ["\N{BOM}Final centers:", "Final centers:", "DenseVector(1)", "DenseVector(1, 2)"],
+    "headless": ["1 -> DenseVector(1)"],
+}
 _TOWNS = [(50.0, 8.0), (-30.0, 20.0), (35.0, 139.0), (48.0, -95.0), (-13.0, -51.0)]
 
 
@@ -92,3 +106,5 @@ def write_odd_tables(folder: Path) -> None:
     write("embeddings", "vec_id embedding", list(enumerate(embeddings)), embedding=pa.list_(pa.float32()))
     order_lines = [tuple(vector) for vector in vectors if vector and len(vector) == 3]
     write("lineitem", "l_quantity l_extendedprice l_discount", order_lines)
+    reports = [(name, 3 * number - 4, line) for name, lines in ODD_REPORTS.items() for number, line in enumerate(lines)]
+    write("report_lines", "report_name line_no line", reports)

@@ -4,15 +4,18 @@ import numpy as np
 import pytest
 
 from huddle import Centroids, StopRule, sweep
+from huddle.functions.draws import DEFAULT_SEED, uniform
 from huddle.functions.vectors import coordinates
-from huddle.operators import comparison, scores, selection
+from huddle.operators import comparison, scores, selection, summaries
 from huddle.operators.bisecting import bisect
 from huddle.operators.blocks import PointBlocks
+from huddle.operators.merging import merge_clusters
 from huddle.operators.minibatch import minibatch_fit
-from huddle.operators.profiles import profile_points
+from huddle.operators.profiles import distance_quantiles, profile_points
 from huddle.operators.reseeding import reseeding_fit
 from huddle.operators.scaling import standardized_fit
 from huddle.operators.sphere import place_clusters, to_direction
+from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of
 
 CENTRES = np.array([(0.0, 0.0), (30.0, 5.0), (100.0, 60.0)])
@@ -35,6 +38,35 @@ def test_the_gap_statistic_stops_where_no_error_is_left(make_points):
     assert _chosen_k(make_points([(0, 0), (4, 4)] * 20)) == 2
 
 
+def test_both_sides_of_the_gap_are_fitted_until_they_settle(make_points):
+    vectors = np.random.default_rng(1).normal(size=(900, 2)) * 1e4
+    points, low, high = make_points(vectors), vectors.min(axis=0), vectors.max(axis=0)
+    found = selection.gap_statistic(points, 2, [5], "point_id", StopRule(0.5), noise_sets=2).first()
+
+    def log_error(data: np.ndarray, start: Centroids) -> float:
+        fitted = brute.lloyd(data, start.vectors, 0.5)
+        assert fitted.iterations > 2
+        return np.log(brute.cost(data, fitted.centroids))
+
+    real_start = summaries.summary_starts(PointBlocks(points, 2, id_col="point_id"), [5])[5]
+    draws = [[uniform(np.arange(900), DEFAULT_SEED, number, axis) for axis in (0, 1)] for number in (0, 1)]
+    noise_start = selection._even_start(low, high, 5, DEFAULT_SEED)
+    noise_logs = [log_error(low + (high - low) * np.transpose(draw), noise_start) for draw in draws]
+    assert (found.log_sse, found.noise_log_sse) == pytest.approx((log_error(vectors, real_start), np.mean(noise_logs)))
+    assert found.converged
+
+
+def test_of_equally_good_merges_the_one_with_the_lowest_ids_is_made(make_points):
+    merged = merge_clusters(make_points([0.1, 0.2, 0.3, 0.4]), Centroids.of([[0.4], [0.1], [9], [0.3], [0.2]]), 3)
+    assert sorted(rows_of(merged.select("cluster_id", "group_id"))) == [(0, 0), (1, 1), (2, None), (3, 0), (4, 4)]
+
+
+def test_quantiles_keep_their_rank_error_once_the_sketch_has_to_approximate(spark):
+    rows = spark.range(300_000).selectExpr("0L AS cluster_id", "double(id * 7919 % 300000 + 1) AS sq_dist")
+    misses = [abs(rank - 3000 * percent) for _, _, percent, rank in rows_of(distance_quantiles(rows, [50, 90, 99]))]
+    assert 0 < max(misses) <= 0.001 * 300_000
+
+
 def test_real_clusters_come_back_in_resamples_and_slices_of_one_do_not(make_points):
     start = Centroids.of([*CENTRES[1:], *THREE_BLOBS[:4], (1e6, 1e6)])
     result = selection.bootstrap_stability(make_points(THREE_BLOBS), start, "point_id").orderBy("cluster_id").collect()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from itertools import product
+from itertools import combinations, product
 from pathlib import Path
 
 import numpy as np
@@ -257,3 +257,41 @@ def test_bootstrap_stability_describes_the_fit_on_all_points(spark, odd_dir):
     centroids = brute.lloyd(points, start, 0.5).centroids
     assert np.allclose(result[XYZ], centroids) and (result.n == brute.sizes_and_errors(points, centroids)[0]).all()
     assert (result.mean_jaccard.between(0, 1) == (result.n > 0)).all()
+
+
+def test_merged_groups_are_those_of_trying_every_pair(spark, odd_dir):
+    def error(vectors: np.ndarray) -> float:
+        return np.square(vectors - vectors.mean(axis=0)).sum()
+
+    points = brute.load(odd_dir)[1]
+    ids, centroids = brute.centroid_sets(odd_dir, "model_centroids")["fine"]
+    clusters = ids[brute.assign(points, centroids)[0]]
+    groups = clusters.copy()
+    while len(errors := {group: error(points[groups == group]) for group in sorted(set(groups))}) > 20:
+        pairs = combinations(errors, 2)
+        rises = {(a, b): error(points[(groups == a) | (groups == b)]) - errors[a] - errors[b] for a, b in pairs}
+        first, second = min(rises, key=rises.get)
+        groups[groups == second] = first
+    expected = [(cluster_id, 0, *[None] * 6) for cluster_id in set(ids) - set(clusters)]
+    for cluster_id, group in set(zip(clusters, groups)):
+        own = points[groups == group]
+        expected.append((cluster_id, (clusters == cluster_id).sum(), group, len(own), *own.mean(axis=0), error(own)))
+    assert_same_rows(variants.merge_clusters(spark, odd_dir), expected)
+
+
+def test_soft_membership_equals_plain_expectation_maximization(spark, data_dir):
+    rows, points = brute.load(data_dir)
+    ids, centroids = brute.centroid_sets(data_dir, "model_centroids")["live"]
+    shares, scores = np.eye(len(ids))[brute.assign(points, centroids)[0]], [math.inf]
+    while len(scores) < 2 or abs(scores[-1] - scores[-2]) > 0.001:
+        ids, shares = ids[shares.sum(axis=0) > 0], shares[:, shares.sum(axis=0) > 0]
+        logs = []
+        for weights in shares.T:
+            squares = np.square(points - np.average(points, 0, weights))
+            variance = np.average(squares, 0, weights) + 0.001
+            logs.append(np.log(weights.mean()) - (squares / variance + np.log(2 * np.pi * variance)).sum(axis=1) / 2)
+        densities = np.logaddexp.reduce(logs)
+        shares = np.exp(logs - densities).T
+        scores.append(densities.mean())
+    labels = zip(rows.point_id, ids[shares.argmax(axis=1)], shares.max(axis=1), densities)
+    assert_same_rows(variants.soft_membership(spark, data_dir), [(*row, len(scores) - 1) for row in labels])

@@ -13,12 +13,13 @@ from huddle import Centroids, StopRule, sweep
 from huddle.operators import lloyd
 from huddle.plans.resumable import refit_by_period, resumable_sweep
 from huddle.plans.upkeep import ClusterFigures, LabelTable
-from huddle.queries import inputs, upkeep
-from huddle.runtime import scratch_folder, shared_folder, small_table
-from huddle.sources.folders import Journal
+from huddle.queries import inputs, jobs, upkeep
+from huddle.runtime import default_settings, scratch_folder, shared_folder, small_table
+from huddle.sources import versions
+from huddle.sources.folders import Journal, is_unfinished
 from huddle.sources.tables import read_table
-from huddle.sources.versions import KeyedTable, VersionedTable
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from huddle.sources.versions import KeyedTable
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.faults import stopping_before_commit
 
 CHANGES = "change_id long, point_id long, changed_at timestamp_ntz, is_deleted boolean, features array<double>"
@@ -51,13 +52,52 @@ def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(spark, t
 
 
 def test_upserts_are_compacted_without_changing_what_readers_see(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
     for step in range(6):
         rows = {step: step, step + 1: None, 0: -step}
         table.upsert(small_table(spark, rows.items(), "key long, value long"), step=step)
         expected |= rows
         assert sorted(rows_of(table.read())) == sorted(expected.items()) and table.notes() == {"step": step}
-        assert len(VersionedTable(spark, str(tmp_path)).layers()) <= 3
+    assert sum(part["rows"] for part in _parts(spark, tmp_path)) == 13 < 2 + 5 * 3
+
+
+def _parts(spark, folder) -> list[dict]:
+    return Journal(spark, f"{folder}/journal").last()["parts"]
+
+
+def test_untouched_key_ranges_are_neither_shuffled_nor_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "RANGE_ROWS", 128)
+    table = KeyedTable(spark, str(tmp_path), ["id"], F.col("id"))
+    table.replace(spark.range(1024, numPartitions=1).withColumn("value", F.lit(0)))
+    untouched = [part for part in _parts(spark, tmp_path) if part["start"] != 0]
+    for value in range(1, 5):
+        table.upsert(spark.range(128, numPartitions=1).withColumn("value", F.lit(value)))
+    assert len(untouched) == 7 and _parts(spark, tmp_path)[:-2] == untouched
+    assert sorted(rows_of(table.read())) == [(key, 4 * (key < 128)) for key in range(1024)]
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(table.read())
+    assert plan.index("(7 paths)") < plan.index("SortMergeJoin") < plan.index("Exchange")
+
+
+def test_ranges_that_have_become_too_full_are_cut_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "RANGE_ROWS", 100)
+    table = KeyedTable(spark, str(tmp_path), ["id"], F.col("id"))
+    table.upsert(spark.range(-1000, 1001, 1000).withColumn("value", F.lit("old")))
+    table.upsert(spark.range(-1000, 1000).withColumn("value", F.lit("new")))
+    assert max(part["rows"] for part in _parts(spark, tmp_path)) < 200
+    assert sorted(rows_of(table.read())) == [(key, "new") for key in range(-1000, 1000)] + [(1000, "old")]
+
+
+@pytest.mark.parametrize("name", ["cluster_job", "sweep_job", "clean_and_cluster_job", "label_job"])
+def test_a_job_can_be_run_again_after_a_stop_and_after_its_end(spark, odd_dir, tmp_path, name):
+    job, output = getattr(jobs, name), str(tmp_path)
+    with stopping_before_commit():
+        job(spark, odd_dir, output)
+    first = rows_of(job(spark, odd_dir, output))
+    reused = set(tmp_path.glob("input/*/part-*")) | set(tmp_path.glob("result/cleaned/part-*"))
+    assert_same_rows(job(spark, odd_dir, output), first)
+    assert reused == set(tmp_path.glob("input/*/part-*")) | set(tmp_path.glob("result/cleaned/part-*"))
+    assert not is_unfinished(spark, f"{output}/result")
 
 
 def test_a_stopped_sweep_goes_on_from_its_last_complete_save(make_points, tmp_path, monkeypatch):
@@ -96,6 +136,16 @@ def test_refits_go_on_after_the_last_version_and_store_none_twice(make_points, t
         assert_same_rows(versions, [(date(2020 + year, 1, 1), [2.0 * year], year + 1) for year in range(3)])
 
 
+def test_a_period_that_was_still_open_is_fitted_again_when_it_has_grown(spark, odd_dir, tmp_path):
+    def refit(points, folder: str):
+        quarter = F.trunc(F.to_date("received_at"), "quarter")
+        return refit_by_period(points, inputs.model(spark, odd_dir), quarter, f"{tmp_path}/{folder}", StopRule(0.5))
+
+    year = inputs.points(spark, odd_dir)
+    refit(year.where("month(received_at) = 1"), "grown")
+    assert_same_rows(refit(year, "grown"), rows_of(refit(year, "at-once")))
+
+
 def _scrambled_changes(spark, data_dir: str) -> list:
     changes = read_table(spark, data_dir, "point_changes")
     late = changes.where("month(changed_at) > 6")

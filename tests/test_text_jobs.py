@@ -13,10 +13,12 @@ from huddle.cli import main
 from huddle.plans import text_jobs
 from huddle.plans.text_jobs import JobOptions, clean_and_cluster_job, clean_job, cluster_job, load_points, sweep_job
 from huddle.runtime import small_table
+from huddle.sources.folders import is_unfinished
 from huddle.sources.reports import cluster_report, read_report, write_report
 from huddle.sources.text import export_lines, read_lines
 from tests import brute_force as brute
 from tests.compare import rows_of, text_lines
+from tests.faults import stopping_before_commit
 
 POINT_TEXT = ["0,0,0", "0,2,0,", "x,y,z", "10,10,10", "1e1,12,10"]
 START = Centroids.of([(0, 0, 0), (0, 2, 0)])
@@ -186,3 +188,52 @@ def test_data_that_no_job_wrote_is_never_replaced(spark, folder_of, output):
     with pytest.raises(ValueError, match="no earlier run wrote"):
         cluster_job(spark, folder_of(POINT_TEXT), START, 1000, output)
     assert notes.read_text() == "keep me"
+
+
+def test_a_half_replaced_output_can_be_told_from_a_finished_one(spark, folder_of, output):
+    source = folder_of(POINT_TEXT)
+    cluster_job(spark, source, START, 1000, output)
+    assert not is_unfinished(spark, output)
+    with pytest.raises(ValueError, match="holds a fitted model"):
+        main(["label", source, f"{output}/report", output])
+    with stopping_before_commit(after=1):
+        cluster_job(spark, source, START, 1000, output)
+    assert is_unfinished(spark, output)
+    with pytest.raises(SystemExit, match="has not finished"):
+        main(["label", source, f"{output}/report", f"{output}-labels"])
+
+
+def test_points_of_another_width_are_explained(spark, folder_of, output):
+    with pytest.raises(ValueError, match="0 usable points.*1 not_numeric, 3 wrong_width.*--width auto"):
+        cluster_job(spark, folder_of(["x,y", "1,2", "3,4", "5,6"]), 2, 0.5, output)
+
+
+def test_a_cluster_count_beyond_32_bits_is_refused_and_not_skipped(spark, folder_of, output):
+    with pytest.raises(ValueError, match="2,147,483,647 or more"):
+        sweep_job(spark, folder_of(POINT_TEXT), folder_of(["2", " 99999999999"], "k"), 0.5, output)
+
+
+@pytest.mark.parametrize(("ids", "complaint"), [((1, 2), "k=3 has 2 centroids"), ((1, 2, 2), "id of its own")])
+def test_a_cut_or_garbled_section_is_refused(spark, tmp_path, ids, complaint):
+    lines = ["********** Final centers computed for k=3 **********", *(f"{n} -> DenseVector(1.0)" for n in ids)]
+    (tmp_path / "log").write_text("\n".join(lines))
+    with pytest.raises(ValueError, match=complaint):
+        read_report(spark, str(tmp_path / "log"))
+
+
+def test_the_audit_stores_sound_models_and_quarantines_the_others(spark, folder_of, output, tmp_path):
+    log = tmp_path / "saved runs" / "May+June" / "run 1%.log"
+    log.parent.mkdir(parents=True)
+    sound = ["Final centers:", "DenseVector(0.0, 0.0, 0.0)", "DenseVector(10.0, 11.0, 10.0)"]
+    log.write_text("\n".join(["starting", *sound, "Final centers:", "DenseVector(1.0, 2"]))
+    main(["audit", str(tmp_path / "saved runs"), folder_of(POINT_TEXT), output])
+
+    def stored(part: str) -> list[tuple]:
+        table = spark.read.parquet(f"{output}/{part}")
+        return sorted(rows_of(table.where(table.report == "May+June/run 1%.log").drop("report")))
+
+    assert stored("sections") == [(2, 2, True, 3, 4, 6.0, 1.0), (5, 1, False, None, None, None, None)]
+    assert stored("centroids") == [(2, 0, [0, 0, 0]), (2, 1, [10, 11, 10])]
+    assert stored("quarantine") == [
+        (5, 5, "Final centers:", "bad_centroid"), (5, 6, "DenseVector(1.0, 2", "bad_centroid")
+    ]
