@@ -64,7 +64,7 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def sort_order(keys: np.ndarray) -> np.ndarray:
-    """``argsort`` of non-negative integers. Keys that leave room for their index are sorted with it, stably and fast."""
+    """``argsort`` of non-negative integers. It is fast and stable if a key and its index fit in 63 bits."""
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + bits > 63:
         return np.argsort(keys)

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from huddle.llm.arrays import offsets_of, sized_batches
 from huddle.llm.tables import shares, texts_of
@@ -52,7 +53,7 @@ class LeakRule:
 
 
 def split_last_sentence(items: DataFrame) -> DataFrame:
-    """For items that are one running ``text``: the last of several sentences is the ``answer``, the rest the ``question``."""
+    """Split items that are one running ``text``: the last of several sentences becomes the ``answer``."""
     answer = F.reverse(F.regexp_extract(F.reverse("text"), r"(?s)^(\s*+\S.*?)\s[.?!]", 1))
     question = F.left("text", F.length("text") - F.length(answer))
     return items.select("item_id", question.alias("question"), answer.alias("answer"))
@@ -71,7 +72,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), i
     items = items.select(F.col("item_id").cast("long"), *parts).dropna().distinct()
     n_indexes = shares(items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 16)).first()[0], index_bytes)
     texts, index_of = texts_of(docs).dropna(), F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))
-    hits = (_scan(texts, _Benchmark.of(items.filter(index_of == number).toArrow(), rule)) for number in range(n_indexes))
+    benchmarks = (_Benchmark.of(items.filter(index_of == number).toArrow(), rule) for number in range(n_indexes))
+    hits = (_scan(texts, benchmark) for benchmark in benchmarks)
     best = (F.max(name).alias(name) for name in _HITS.names[2:])
     return reduce(DataFrame.union, hits).groupBy("doc_id", "item_id").agg(*best)
 
@@ -84,7 +86,7 @@ def _scan(texts: DataFrame, benchmark: _Benchmark) -> DataFrame:
             if hits:
                 yield pa.record_batch(list(zip(*hits)), schema=_HITS)
 
-    return texts.mapInArrow(scan, "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
+    return texts.mapInArrow(scan, from_arrow_schema(_HITS))
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,8 @@ def encode(values: np.ndarray) -> np.ndarray:
     """
     largest = int(values[-1]) if len(values) else 0
     width = min(max((largest // max(len(values), 1)).bit_length() - 1, 0), 56)
-    bits = np.unpackbits(values.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, count=width or 1, bitorder="little")
+    octets = values.astype("<i8").view(np.uint8).reshape(-1, 8)
+    bits = np.unpackbits(octets, axis=1, count=width or 1, bitorder="little")
     highs = np.zeros((largest >> width) + len(values) + 1, bool)
     highs[(values >> width) + np.arange(len(values))] = True
     header = np.array([len(values), width], "<i8").view(np.uint8)

@@ -52,7 +52,8 @@ class Fragments(NamedTuple):
         at, eights = ranges(offsets[:-1], counts), eight_bytes(data)
         anchors = hash_rows(*(mix(eights[at + shift]) for shift in (length - 8, *range(0, length - 8, 8))))
         places = np.repeat(self.doc_ids, counts), ranges(self.starts, counts)
-        return Fragments(cut_out(data, at, np.full(len(at), length)), anchors.view(np.int64), *places, np.zeros(len(at), bool))
+        windows = cut_out(data, at, np.full(len(at), length))
+        return Fragments(windows, anchors.view(np.int64), *places, periodic=np.zeros(len(at), bool))
 
     def packed(self) -> bytes:
         return pack(bytes_of(self.texts)[0], self.periodic, self.sizes, self.anchors, self.doc_ids, self.starts)

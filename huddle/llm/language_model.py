@@ -124,7 +124,8 @@ def _frequent_grams(corpus: DataFrame, tries: Tries) -> DataFrame:
         return pa.Table.from_batches(rows)
 
     counted = corpus.select("content").mapInArrow(count_blocks, "shard long, parcel binary, order long")
-    return counted.groupBy("order", "shard").applyInArrow(add_up, "shard long, parcel binary, order long, is_context long")
+    addressed = "shard long, parcel binary, order long, is_context long"
+    return counted.groupBy("order", "shard").applyInArrow(add_up, addressed)
 
 
 def _write_tries(frequent: DataFrame, tries: Tries) -> None:
@@ -133,9 +134,11 @@ def _write_tries(frequent: DataFrame, tries: Tries) -> None:
     def write(shard: pa.Table) -> pa.Table:
         order, number = shard["order"][0].as_py(), shard["shard"][0].as_py()
         *grams, counts = _records(shard, 0) or [np.empty(0, np.int64)] * (order + 1)
-        totals = tries.words.of(grams[0]) if order == 2 or not len(counts) else _totals_of(grams[:-1], _records(shard, 1))
+        contexts = _records(shard, 1)
+        totals = _totals_of(grams[:-1], contexts) if contexts else tries.words.of(grams[0])
+        chances = (counts - tries.settings.discount) / totals
         by_words = sort_order(lexical_keys(*grams))
-        data = build_trie([column[by_words] for column in grams], ((counts - tries.settings.discount) / totals)[by_words])
+        data = build_trie([column[by_words] for column in grams], chances[by_words])
         write_trie(data, tries.path(order, number))
         return pa.table({"path": [tries.path(order, number)], "n_grams": [len(counts)], "n_bytes": [len(data)]})
 
@@ -194,7 +197,8 @@ def _interpolate(row: pa.Table, answers: pa.Table, tries: Tries) -> pa.Table:
     for grams, gram_at in block.grams(tries.settings.order):
         asked = sort_order(shard_of(tries.n_shards, *grams[:-1]))
         own, backoffs = (np.full(len(asked) + 1, code, np.uint8) for code in (IMPOSSIBLE, CERTAIN))
-        own[asked], backoffs[asked] = unpack_all(answers["parcel"].filter(pc.equal(answers["order"], len(grams))), np.uint8, np.uint8)
+        replies = answers["parcel"].filter(pc.equal(answers["order"], len(grams)))
+        own[asked], backoffs[asked] = unpack_all(replies, np.uint8, np.uint8)
         chances *= PROBABILITIES[backoffs[gram_at]]
         chances += PROBABILITIES[own[gram_at]]
     return pa.table(scores | {"score": np.add.reduceat(np.log10(chances), starts)})

@@ -19,7 +19,8 @@ def shingle_sets(texts: pa.Array, size: int) -> Hashes:
     words = blank_separated_words(texts)
     missing = np.where(words.lengths > 0, np.maximum(size - words.lengths, 0), 0)
     if missing.any():
-        words = Hashes(np.insert(words.values, np.repeat(words.offsets[1:], missing), 0), offsets_of(words.lengths + missing))
+        padded = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
+        words = Hashes(padded, offsets_of(words.lengths + missing))
     shingles = words.grams(*range(size))
     for text in range(len(shingles)):
         shingles.of(text).sort()

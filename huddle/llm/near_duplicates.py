@@ -66,7 +66,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     members = _bucket_members(sets)
     involved = stored(only_ids(texts, members), "candidates")
     by_hub = connected_components(_verify_pairs(_hub_pairs(members, similarity), involved, similarity))
-    placed = to_roots(members.select("bucket", "doc_id", "size", F.col("doc_id").alias("component")), "component", by_hub)
+    alone = members.select("bucket", "doc_id", "size", F.col("doc_id").alias("component"))
+    placed = to_roots(alone, "component", by_hub)
     by_tile = connected_components(_remaining_links(placed, involved, similarity))
 
     firsts = sets.select("digest", "size", F.col("doc_id").alias("first"))
@@ -115,7 +116,8 @@ def _verify_pairs(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, _BATCH_BYTES):
             hubs = pc.dictionary_encode(batch["hub_text"])
-            own, theirs = (shingle_sets(column, similarity.shingle_words) for column in (batch["text"], hubs.dictionary))
+            own = shingle_sets(batch["text"], similarity.shingle_words)
+            theirs = shingle_sets(hubs.dictionary, similarity.shingle_words)
             hub_of = hubs.indices.to_numpy()
             common = [len(np.intersect1d(own.of(row), theirs.of(hub), True)) for row, hub in enumerate(hub_of)]
             linked = similarity.is_met(np.array(common), own.lengths, theirs.lengths[hub_of])
@@ -134,7 +136,8 @@ def _remaining_links(placed: DataFrame, texts: DataFrame, similarity: Similarity
     left = unsettled.select("doc_id", "size", "component", F.col("component").alias("group")).distinct()
     tiles = _tiles(stored(to_roots(left, "group", groups), "groups"), similarity.tile_shingles)
     filled = tiles.join(docs.select("doc_id", "text"), "doc_id").select("*", F.inline("tiles")).drop("tiles")
-    return filled.groupBy("group", "low", "high").applyInArrow(lambda tile: _link_tile(tile, similarity), "a long, b long")
+    by_tile = filled.groupBy("group", "low", "high")
+    return by_tile.applyInArrow(lambda tile: _link_tile(tile, similarity), "a long, b long")
 
 
 def _in_mixed_buckets(placed: DataFrame) -> DataFrame:
@@ -174,7 +177,8 @@ def _cleared(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     parcels = docs.mapInArrow(send, "shard long, parcel binary")
     counts = parcels.groupBy("shard").applyInArrow(count_private, "doc_id long, private long")
-    totals = counts.groupBy("doc_id").agg(F.sum("private").alias("private")).join(docs.select("doc_id", "size"), "doc_id")
+    private = counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
+    totals = docs.select("doc_id", "size").join(private, "doc_id")
     shared = F.col("size") - F.col("private")
     return totals.filter(~similarity.is_met(shared, F.col("size"), shared)).select("doc_id")
 
@@ -195,7 +199,9 @@ def _tiles(docs: DataFrame, block_shingles: int) -> DataFrame:
     in_core, draw, n_rest = F.col("component") == F.col("core"), F.xxhash64("doc_id"), F.col("n_rest")
     block = F.when(in_core, n_rest + F.pmod(draw, "n_core")).otherwise(F.pmod(draw, n_rest))
     partners = F.sequence(F.lit(0), F.when(in_core, n_rest).otherwise(n_rest + F.col("n_core")) - 1)
-    tiles = F.transform(partners, lambda b: F.struct(F.least(b, block).alias("low"), F.greatest(b, block).alias("high")))
+    tiles = F.transform(
+        partners, lambda other: F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
+    )
     laid_out = docs.join(stored(layouts, "layouts"), "group")
     return laid_out.select("doc_id", "group", "component", block.alias("block"), tiles.alias("tiles"))
 

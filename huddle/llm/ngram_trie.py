@@ -39,7 +39,8 @@ def build_trie(grams: Sequence[np.ndarray], probabilities: np.ndarray) -> np.nda
         words, n_children = column[is_node], np.bincount(parents[is_node], minlength=1)
         pointers = offsets_of(n_children)
         bases = offsets_of(np.append(0, words + 1)[pointers[1:]])[:-1]
-        sections += elias_fano.encode(pointers), elias_fano.encode(np.append(0, np.repeat(bases, n_children) + words + 1))
+        ascending = np.append(0, np.repeat(bases, n_children) + words + 1)
+        sections += elias_fano.encode(pointers), elias_fano.encode(ascending)
         contexts, parents = parents, np.cumsum(is_node) - 1
     sections += quantize(1 - np.bincount(contexts, probabilities)), quantize(probabilities)
     header = np.array([len(sections), *map(len, sections)], "<i8")

@@ -20,13 +20,15 @@ STRICT_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
+_LOCAL_PART = r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]{1,64}+"
+_DOMAIN_PART = r"[\p{L}\d-]{1,63}+"
 _AT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 _EMAIL_SIGNS = ("@", "[at]", "(at)", "[AT]", "(AT)", " dot ", " DOT ", "[dot]", "(dot)")
 
 # The generators, each with the kind that it proposes. They overlap on purpose.
 GENERATORS = (
-    ("email", rf"(?i)(?<![\p{{L}}\w.%+-])[\p{{L}}\w.%+-]{{1,64}}+{_AT}[\p{{L}}\d-]{{1,63}}+(?:{_DOT}[\p{{L}}\d-]{{1,63}}+){{1,6}}"),
+    ("email", rf"(?i){_LOCAL_PART}{_AT}{_DOMAIN_PART}(?:{_DOT}{_DOMAIN_PART}){{1,6}}"),
     ("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
     ("card", r"(?<!\d)\d{12,19}(?!\d)"),
     ("card", r"(?<!\d)\d{4}(?:[ .-]\d{4,6}){2,3}(?!\d)"),
@@ -106,12 +108,14 @@ def _search(text: Column, patterns: Sequence[tuple[str, str]]) -> Column:
         conditions = [may_have_email if kind == "email" else has_digit for kind, _ in patterns]
         return matches(text, [pattern for _, pattern in patterns], conditions)
 
-    return F.transform(bind(text.rlike("[0-9]"), search), lambda match: match.withField("rank", ranks[match["pattern"]]))
+    found = bind(text.rlike("[0-9]"), search)
+    return F.transform(found, lambda match: match.withField("rank", ranks[match["pattern"]]))
 
 
 def _is_valid(match: Column) -> Column:
     def check(digits: Column) -> Column:
-        octets = F.forall(F.split(match["value"], r"\."), lambda part: F.coalesce(part.try_cast("int"), F.lit(256)) <= 255)
+        parts = F.split(match["value"], r"\.")
+        octets = F.forall(parts, lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
         return (
             F.when(match["rank"] == KINDS.index("ip"), octets)
             .when(match["rank"] == KINDS.index("card"), F.length(digits).between(14, 19) & (luhn_sum(digits) % 10 == 0))
@@ -133,7 +137,7 @@ def _features(match: Column, digits: Column) -> Column:
         "length": F.length(value),
         "digits": F.length(digits),
         "distinct_digits": F.least(F.size(F.array_distinct(F.split(digits, ""))), F.lit(3)),
-        "first_digit": F.coalesce(F.translate(F.left(digits, F.lit(1)), "0123456789", "0123333777").try_cast("int"), F.lit(-1)),
+        "first_digit": F.coalesce(F.left(digits, F.lit(1)).try_cast("int"), F.lit(-1)),
         "first_group": F.length(F.regexp_extract(value, r"\d+", 0)),
         "last_group": F.length(F.regexp_extract(value, r"\d+$", 0)),
         "spaces": count(" "),

@@ -34,7 +34,14 @@ _CLEAR = {
     "email": ("????? [at] ?????? [dot] com", "???.????(at)?????(dot)org", "???? at ????? dot net", "???ü?@??????.de"),
     "ip": ("2001:%%%:%%%%:%%:%%%%:%%%:%%%%:%%%%", "2a0%:%%%%:%%%::%%%%", "2001:%%%::%%%%:%%%:%%%%"),
     "card": ("4##############!", "5### #### #### ###!", "4###.####.####.###!", "37##-######-####!", "4###########!"),
-    "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+## ### ######", "+# (###) ###-####", "0# ## ## ## ##"),
+    "phone": (
+        "(###) ###-####",
+        "###-###-####",
+        "###.###.####",
+        "+## ### ######",
+        "+# (###) ###-####",
+        "0# ## ## ## ##",
+    ),
     "national_id": ("###-##-####",),
     "iban": ("DE## #### #### #### #### ##", "GB##ABCD##############", "FR#########################"),
 }
@@ -99,7 +106,7 @@ def synthetic_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) -
 
 
 def _recipe(kind: str | None, layouts: Sequence[str], leads: Sequence[str]) -> Column:
-    def choices(texts: Sequence[str]) -> Column:
-        return F.split(F.lit("\t".join(texts)), "\t")
-
-    return F.struct(F.lit(kind).cast("string").alias("kind"), choices(layouts).alias("layouts"), choices(leads).alias("leads"))
+    """Each list is sent as one string, since every literal costs a call to the JVM."""
+    lists = {"layouts": layouts, "leads": leads}
+    arrays = (F.split(F.lit("\t".join(texts)), "\t").alias(name) for name, texts in lists.items())
+    return F.struct(F.lit(kind).cast("string").alias("kind"), *arrays)

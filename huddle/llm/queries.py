@@ -94,7 +94,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product, in steps of 1/1024."""
-    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize(F.col("embedding"), 1024).alias("vector"))
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 1024).alias("vector"))
     return top_k_inner_products(vectors.filter("vec_id % 100 = 0"), vectors, 10)
 
 
@@ -119,7 +120,8 @@ def checked_piece_ids(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids``, and ``round_trip``: whether decoding gives the text back."""
     coded = encode_pieces(texts_of(docs).withColumn("digest", F.xxhash64("text")), PIECE_MODEL)
     round_trip = (F.xxhash64("text") == F.col("digest")).alias("round_trip")
-    return decode_pieces(coded, PIECE_MODEL).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return decode_pieces(coded, PIECE_MODEL).select("doc_id", n_tokens, "ids", round_trip)
 
 
 def _in_fold(fold: int, of: int) -> Column:

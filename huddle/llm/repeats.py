@@ -19,7 +19,7 @@ from huddle.llm.arrays import binaries, bytes_of, changes, lists, offsets_of, ow
 from huddle.llm.difference_cover import repeated_starts
 from huddle.llm.fragments import Fragments, cut_out, find_runs
 from huddle.llm.parcels import by_shard, deal, parcel_rows, shard_of, unpack_all
-from huddle.llm.tables import one_per_id, shares, stored, texts_of
+from huddle.llm.tables import one_per_id, shares, stored
 from huddle.runtime import broadcast_if_small
 
 _BATCH_BYTES = 8 << 20
@@ -44,11 +44,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, max_anchor_bytes: int = 3
     """
     if length < 8:
         raise ValueError(f"strings must be 8 bytes or longer, not {length}")
-    texts = one_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text")))
+    as_bytes = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    texts = one_per_id(docs.select(F.col("doc_id").cast("long"), as_bytes))
     runs = stored(_runs_in_company(texts, length), "runs")
     crowded = runs.filter(F.col("anchor_bytes") > max_anchor_bytes).select("anchor", F.lit(True).alias("crowded"))
     marked = runs.join(broadcast_if_small(crowded.distinct()), "anchor", "left").fillna(False)
-    by_doc = marked.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor", "periodic", "crowded")).alias("runs"))
+    run = F.struct("start", "size", "anchor", "periodic", "crowded")
+    by_doc = marked.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
 
     n_shards = shares(runs.agg(F.sum("size")).first()[0], _SHARD_BYTES)
     shards = _send_fragments(texts.join(by_doc, "doc_id"), length, n_shards).groupBy("shard")
@@ -100,7 +102,8 @@ def _send_fragments(docs: DataFrame, length: int, n_shards: int) -> DataFrame:
     def parcels(fragments: Fragments) -> Iterator[pa.RecordBatch]:
         firsts, copies = fragments.firsts_and_copies()
         yield deal(shard_of(n_shards, copies.doc_ids) + n_shards, *_whole_spans(copies))
-        yield parcel_rows({shard: firsts.take(rows).packed() for shard, rows in by_shard(shard_of(n_shards, firsts.anchors))})
+        shards = by_shard(shard_of(n_shards, firsts.anchors))
+        yield parcel_rows({shard: firsts.take(rows).packed() for shard, rows in shards})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, _BATCH_BYTES):
@@ -117,7 +120,8 @@ def _send_fragments(docs: DataFrame, length: int, n_shards: int) -> DataFrame:
             for _, some in by_shard(np.cumsum(firsts.sizes - length + 1) // _WINDOWS_TOGETHER):
                 yield from parcels(firsts.take(some).single_windows(length))
 
-    return docs.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS).withColumn("settled", F.col("shard") >= n_shards)
+    sent = docs.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS)
+    return sent.withColumn("settled", F.col("shard") >= n_shards)
 
 
 def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:

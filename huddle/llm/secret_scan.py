@@ -118,7 +118,7 @@ def peak_entropy(candidate: Column, window: int) -> Column:
         counts, entering, leaving = before["counts"], step["entering"], step["leaving"]
         lost = F.when(leaving >= 0, gain[counts[leaving] - 1]).otherwise(0.0)
         mass = before["mass"] - lost + gain[counts[entering] - (entering == leaving).cast("int")]
-        updated = F.transform(counts, lambda n, i: F.when(i == entering, n + 1).otherwise(n) - (i == leaving).cast("int"))
+        updated = F.transform(counts, lambda n, i: n + (i == entering).cast("int") - (i == leaving).cast("int"))
         return state(updated, mass, F.when(step["full"], F.least(before["least"], mass)))
 
     def steps(symbols: Column) -> Column:

@@ -127,9 +127,11 @@ def _scan(numbers: Column, combine: Callable[[Column, Column], Column]) -> Colum
     Appending to an array copies it, so long arrays are scanned in parts, each from the total of the parts before it.
     """
 
+    def extend(seen: Column, number: Column) -> Column:
+        return F.array_append(seen, combine(F.element_at(seen, -1), number))
+
     def scan_from(first: Column, part: Column) -> Column:
-        grown = F.aggregate(part, F.array(first), lambda seen, x: F.array_append(seen, combine(F.element_at(seen, -1), x)))
-        return F.slice(grown, 1, F.size(part))
+        return F.slice(F.aggregate(part, F.array(first), extend), 1, F.size(part))
 
     def in_parts(array: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(_SCAN_PART))

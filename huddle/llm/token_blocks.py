@@ -21,6 +21,7 @@ from huddle.operators.ordering import with_row_numbers
 
 _END = 0
 _HASHED_TOGETHER_BYTES = 1 << 19
+_MAX_HASHED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class WordCounts:
 
 @dataclass(frozen=True)
 class Block:
-    """Documents as ``tokens``, which index the block's ascending word ``ids``. Each document ends with the end token."""
+    """Documents as ``tokens``, which index the block's ascending word ``ids``. Each ends with the end token."""
 
     is_training: np.ndarray
     tokens: np.ndarray
@@ -91,7 +92,8 @@ def hashed_blocks(docs: DataFrame, is_training: Column, block_bytes: int) -> Dat
             rows = {name: lists(values, np.array([0, len(values)])) for name, values in columns.items()}
             yield pa.record_batch(rows | {"tokens": [pack(trains, tokens, lengths)]})
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text(), F.coalesce(is_training, F.lit(False)).alias("is_training"))
+    learns = F.coalesce(is_training, F.lit(False)).alias("is_training")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text(), learns)
     blocks = texts.mapInArrow(hash_block, "doc_ids array<long>, words array<long>, counts array<long>, tokens binary")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
@@ -107,16 +109,22 @@ def count_words(hashed: DataFrame) -> tuple[DataFrame, WordCounts]:
 
 
 def with_word_ids(hashed: DataFrame, vocabulary: DataFrame, unknown: int) -> DataFrame:
-    """Rows of ``block``, ``doc_ids`` and ``content``, a packed ``Block``."""
+    """Rows of ``block``, ``doc_ids`` and ``content``, a packed ``Block``. ``unknown`` is the id after the last word's.
+
+    The join saves its sort if a partition of the vocabulary is small enough for a hash table.
+    """
 
     def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
         is_training, tokens, lengths = unpack(block["tokens"][0].as_py(), bool, np.int32)
         id_of_slot = np.full(tokens.max() + 1, unknown)
         id_of_slot[known["slot"].to_numpy()] = known["id"].to_numpy()
         ids, index_of_slot = dense_ranks(id_of_slot)
-        return block.drop_columns("tokens").append_column("content", [[pack(is_training, index_of_slot[tokens], lengths, ids)]])
+        content = pack(is_training, index_of_slot[tokens], lengths, ids)
+        return block.drop_columns("tokens").append_column("content", [[content]])
 
     slots = hashed.select(F.col("block").alias("owner"), F.posexplode("words").alias("slot", "word"))
-    known = slots.join(vocabulary.hint("shuffle_hash"), "word").select("owner", "slot", "id").groupBy("owner")
+    if unknown <= _MAX_HASHED_WORDS * int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        vocabulary = vocabulary.hint("shuffle_hash")
+    known = slots.join(vocabulary, "word").select("owner", "slot", "id").groupBy("owner")
     blocks = hashed.select("block", "doc_ids", "tokens").groupBy("block")
     return blocks.cogroup(known).applyInArrow(renumber, "block long, doc_ids array<long>, content binary")

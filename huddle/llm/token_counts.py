@@ -120,7 +120,8 @@ def _marks(encoding: Encoding, origin: int, first: int, last: int) -> list[tuple
     marks = []
     for at in range(np.searchsorted(places, first), np.searchsorted(places, last) - _AGREEING_STRETCHES):
         until = at + _AGREEING_STRETCHES
-        evidence = places[at : until + 1].tobytes() + encoding.ids[encoding.tokens[at] : encoding.tokens[until]].tobytes()
+        ids = encoding.ids[encoding.tokens[at] : encoding.tokens[until]]
+        evidence = places[at : until + 1].tobytes() + ids.tobytes()
         marks.append((xxhash.xxh3_64_intdigest(evidence) >> 1, int(encoding.tokens[at])))
     return marks
 
@@ -132,4 +133,5 @@ def _splice(encoded: DataFrame) -> DataFrame:
     up_to_next = F.try_element_at("tail", F.col("mark")) - F.try_element_at("next_head", F.col("mark"))
     share = F.when(F.col("next_head").isNull(), F.col("n_tokens")).otherwise(up_to_next)
     seams = encoded.withColumn("next_head", next_head).withColumn("mark", mark).withColumn("share", share)
-    return seams.groupBy("doc_id", "n_bytes").agg(F.when(F.count("share") == F.count("*"), F.sum("share")).alias("n_tokens"))
+    total = F.when(F.count("share") == F.count("*"), F.sum("share"))
+    return seams.groupBy("doc_id", "n_bytes").agg(total.alias("n_tokens"))

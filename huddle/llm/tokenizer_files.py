@@ -51,7 +51,8 @@ class JsonTokenizer:
         self._library.no_truncation()
         self._library.no_padding()
         self._library.post_processor = None
-        self.margin = max((len(token.content) for token in self._library.get_added_tokens_decoder().values()), default=1)
+        added = self._library.get_added_tokens_decoder().values()
+        self.margin = max((len(token.content) for token in added), default=1)
         self._ignores_blanks = self._probe_blanks()
 
     def encode(self, text: str) -> Encoding:

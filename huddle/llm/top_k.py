@@ -42,7 +42,8 @@ def top_k_inner_products(
     if k < 1:
         raise ValueError(f"k must be 1 or more, not {k}")
     queries, candidates = _usable(queries), _usable(candidates)
-    n_rows, n_columns = (shares(side.agg(F.sum(F.size("vector") + 1)).first()[0], block_values) for side in (queries, candidates))
+    sizes = (side.agg(F.sum(F.size("vector") + 1)).first()[0] for side in (queries, candidates))
+    n_rows, n_columns = (shares(size, block_values) for size in sizes)
     across = _in_tiles(queries, "row", n_rows, "column", n_columns)
     down = _in_tiles(candidates, "column", n_columns, "row", n_rows)
     shortlists = across.cogroup(down).applyInArrow(
@@ -61,7 +62,8 @@ def _in_tiles(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int
     """Group the vectors by tile: each is in one block of its own side, which meets every block of the other."""
     block = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own)
     partners = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
-    return vectors.select(F.col("vec_id").alias("id"), F.col("vector").alias("values"), block, partners).groupBy("row", "column")
+    renamed = vectors.select(F.col("vec_id").alias("id"), F.col("vector").alias("values"), block, partners)
+    return renamed.groupBy("row", "column")
 
 
 @dataclass(frozen=True)

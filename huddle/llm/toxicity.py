@@ -148,7 +148,8 @@ def _draw_labels(labels: DataFrame, max_per_label: int) -> DataFrame:
 def _learn_shard(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
     """The features that occur are numbered anew, which keeps the state of the learner small."""
     examples, occurs = [], np.zeros(N_FEATURES + 1, bool)
-    for batch in sized_batches(shard.sort_by([("draw", "ascending"), ("text", "ascending")]).to_batches(), _BATCH_BYTES):
+    in_drawn_order = shard.sort_by([("draw", "ascending"), ("text", "ascending")])
+    for batch in sized_batches(in_drawn_order.to_batches(), _BATCH_BYTES):
         rows, features, values = hashed_features(batch["text"])
         ends = np.searchsorted(rows, np.arange(len(batch)), side="right")
         features = np.insert(features, ends, INTERCEPT).astype(np.int32)

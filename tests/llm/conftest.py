@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from huddle.runtime import small_table
 
 # Names that the operators use for their own columns.
-CLASHING_COLUMNS = ("score", "spans", "size", "bucket", "shard", "start", "block", "toxic", "n_tokens", "n_bytes", "ids")
+CLASHING_COLUMNS = (
+    "score", "spans", "size", "bucket", "shard", "start", "block", "toxic", "n_tokens", "n_bytes", "ids"
+)
 
 
 @pytest.fixture

@@ -90,7 +90,9 @@ def test_empty_tables_have_no_leaks(spark, make_docs):
 
 
 def test_the_last_sentence_is_the_answer(spark):
-    items = small_table(spark, enumerate(["One. Two?\nIt is 3.5. ", "Only one.", "", None]), "item_id long, text string")
+    items = small_table(
+        spark, enumerate(["One. Two?\nIt is 3.5. ", "Only one.", "", None]), "item_id long, text string"
+    )
     found = [tuple(row)[1:] for row in split_last_sentence(items).collect()]
     assert found == [("One. Two?\n", "It is 3.5. "), ("Only one.", ""), ("", ""), (None, None)]
 

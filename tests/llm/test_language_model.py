@@ -83,7 +83,8 @@ def test_a_stored_trie_is_compact(tmp_path):
     grams = list(np.unique(np.random.default_rng(0).integers(0, 100, (100_000, 3)), axis=0).T)
     write_trie(build_trie(grams, np.full(len(grams[0]), 0.01)), str(tmp_path / "new" / "trie"))
     assert (tmp_path / "new" / "trie").stat().st_size < 2 * len(grams[0])
-    assert PROBABILITIES[open_trie((tmp_path / "new" / "trie").as_uri()).look_up(grams)[0]] == pytest.approx(0.01, rel=0.05)
+    codes, _ = open_trie((tmp_path / "new" / "trie").as_uri()).look_up(grams)
+    assert PROBABILITIES[codes] == pytest.approx(0.01, rel=0.05)
 
 
 def test_the_smoothing_gives_distributions_and_one_byte_is_close_enough():

@@ -31,7 +31,9 @@ def all_pairs_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]
 
 def awkward_corpus() -> dict[int, str | None]:
     rng = random.Random(1)
-    texts = [None, None, "", " \t\n", "one two", "ONE\ttwo ", "one two three", "É", "é", "la " * 50, "la " * 5, "la " * 4]
+    texts = [
+        None, None, "", " \t\n", "one two", "ONE\ttwo ", "one two three", "É", "é", "la " * 50, "la " * 5, "la " * 4
+    ]
     borderline = prose(rng, 44).split()
     texts += [" ".join(borderline[:size]) for size in (44, 34, 26)]
     chain = [prose(rng, 100)]
@@ -75,4 +77,6 @@ def test_components_are_found_when_no_task_may_hold_all_links(spark):
     path = random.Random(2).sample(range(100, 130), 30)
     links = [*zip(path, path[1:]), *((60, leaf) for leaf in range(20)), (7, 7), (60, 3)]
     found = connected_components(small_table(spark, links, "a long, b long"), links_per_task=5)
-    assert sorted(found.collect()) == [(node, 0) for node in (*range(1, 20), 60)] + [(node, 100) for node in range(101, 130)]
+    assert sorted(found.collect()) == [(node, 0) for node in (*range(1, 20), 60)] + [
+        (node, 100) for node in range(101, 130)
+    ]

@@ -19,7 +19,9 @@ def write_tables(folder, texts: list[tuple], labels: dict[int, int], items: list
     tables = {
         "documents": pa.Table.from_pylist(documents, DOCUMENTS),
         "labels": pa.table({"doc_id": pa.array(labels, pa.int64()), "toxic": pa.array(labels.values(), pa.int32())}),
-        "benchmark": pa.table({"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())}),
+        "benchmark": pa.table(
+            {"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())}
+        ),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -29,11 +31,14 @@ def write_tables(folder, texts: list[tuple], labels: dict[int, int], items: list
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     rng = random.Random(11)
     item = f"{prose(rng, 25)}? {prose(rng, 6)}."
-    clean = {doc_id: prose(rng, 80) for doc_id in range(10, 150)} | {150: None, 151: "", 152: "", 153: prose(rng, 30_000)}
+    clean = {doc_id: prose(rng, 80) for doc_id in range(10, 150)} | {
+        150: None, 151: "", 152: "", 153: prose(rng, 30_000)
+    }
     toxic = {doc_id: f"{prose(rng, 40)} nitwit {prose(rng, 40)}" for doc_id in range(200, 260)}
     # The password is made up. The toxic near copy has the smallest id of its group, but is gone before groups are made.
-    others = [(1, f"{clean[140]} nitwit"), (300, clean[20]), (301, edited(rng, clean[21], 1)), (302, f"{prose(rng, 90)} {item}")]
-    others += [(303, "my password: hunter2-hunter2 ok"), (None, "nameless"), (30, clean[30])]
+    others = [(1, f"{clean[140]} nitwit"), (300, clean[20]), (301, edited(rng, clean[21], 1))]
+    others += [(302, f"{prose(rng, 90)} {item}"), (303, "my password: hunter2-hunter2 ok")]
+    others += [(None, "nameless"), (30, clean[30])]
     labels = dict.fromkeys(range(10, 130), 0) | dict.fromkeys(range(200, 250), 1)
     folder = write_tables(tmp_path, [*clean.items(), *toxic.items(), *others], labels, [item])
 

@@ -68,9 +68,12 @@ def test_the_query_digests_what_is_kept(spark, sample_dir, sample_texts):
         doc_id: (size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
         for doc_id, (size, runs, kept) in by_every_window(sample_texts, 100).items()
     }
-    assert by_id(queries.repeated_passages(spark, sample_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    found = queries.repeated_passages(spark, sample_dir)
+    assert by_id(found, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", "tiny"]])
 def test_tables_without_a_window_lose_nothing(make_docs, texts):
-    assert by_id(remove_repeats(make_docs(texts)), "n_bytes", "removed", "kept") == by_every_window(dict(enumerate(texts)), 100)
+    assert by_id(remove_repeats(make_docs(texts)), "n_bytes", "removed", "kept") == by_every_window(
+        dict(enumerate(texts)), 100
+    )

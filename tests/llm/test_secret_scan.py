@@ -22,17 +22,25 @@ KEY = "q7Zp3XvB9tLm2RwK8cYd5HsN4gJf6TuE"
 def known_formats(text: str | None) -> list[tuple[str, int, int]]:
     assignment = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
-    found = [(kind, *m.span()) for kind, rule, group, least in rules for m in re.finditer(rule, text or "") if len(m[group]) >= least]
+    found = [
+        (kind, *match.span())
+        for kind, rule, group, least in rules
+        for match in re.finditer(rule, text or "")
+        if len(match[group]) >= least
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
 def spans_by_id(docs, *rule) -> dict[int, list[tuple[str, int, int]]]:
-    return {i: [(s.kind, s.start, s.end) for s in spans] for i, spans in by_id(find_secrets(docs, *rule), "spans").items()}
+    return {
+        i: [(s.kind, s.start, s.end) for s in spans] for i, spans in by_id(find_secrets(docs, *rule), "spans").items()
+    }
 
 
 def test_known_formats_equal_plain_patterns(make_docs):
     rng = random.Random(7)
-    bits = ["token", "API_key", "PassWd", "ſecret", "=", ": ", '"', " ", "AKIA", "XY12345", "deadbeef", "0123", "é", "🙂", "\n"]
+    bits = ["token", "API_key", "PassWd", "ſecret", "=", ": ", '"', " "]
+    bits += ["AKIA", "XY12345", "deadbeef", "0123", "é", "🙂", "\n"]
     texts = [None, "", "token=token: abcdefghijklmnop", "f" * 300_000, "🙂 0123456789abcdef " * 700]
     texts += ["".join(rng.choices(bits, k=rng.randint(1, 80))) for _ in range(400)]
     found = {i: [span for span in spans if span[0] != "entropy"] for i, spans in spans_by_id(make_docs(texts)).items()}
@@ -44,7 +52,9 @@ def test_incremental_entropy_equals_counting_each_window(make_docs):
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
     rng = random.Random(8)
-    texts = ["".join(rng.choices(string.ascii_letters[: rng.randint(1, 52)] + "=", k=rng.randint(8, 90))) for _ in range(60)]
+    texts = [
+        "".join(rng.choices(string.ascii_letters[: rng.randint(1, 52)] + "=", k=rng.randint(8, 90))) for _ in range(60)
+    ]
     found = by_id(make_docs([*texts, "short"]).withColumn("peak", peak_entropy(F.col("text"), 8)), "peak")
     expected = [pytest.approx(max(entropy(text[i : i + 8]) for i in range(len(text) - 7))) for text in texts]
     assert found == dict(enumerate([*expected, None]))
@@ -52,7 +62,9 @@ def test_incremental_entropy_equals_counting_each_window(make_docs):
 
 def test_random_keys_of_every_class_are_found(make_docs):
     rng = random.Random(9)
-    alphabets = ["0123456789ABCDEF", string.ascii_uppercase + string.digits, string.ascii_letters + string.digits + "+/"]
+    alphabets = [
+        "0123456789ABCDEF", string.ascii_uppercase + string.digits, string.ascii_letters + string.digits + "+/"
+    ]
     found = spans_by_id(make_docs([f"é {''.join(rng.choices(alphabet, k=40))}." for alphabet in alphabets * 60]))
     assert sum(spans == [("entropy", 2, 42)] for spans in found.values()) >= 176
 
@@ -78,7 +90,8 @@ def test_the_allow_list_never_hides_a_known_format(make_docs):
 
 
 def test_redaction_merges_overlaps_and_leaves_the_rest(make_docs):
-    rows = [(1, f'🙂 token = "{"ab12" * 8}" é {KEY}'), (2, None), (3, ""), (4, "clean"), (4, "clean"), (None, f"{KEY} " * 600)]
+    rows = [(1, f'🙂 token = "{"ab12" * 8}" é {KEY}'), (2, None), (3, "")]
+    rows += [(4, "clean"), (4, "clean"), (None, f"{KEY} " * 600)]
     docs = make_docs(rows)
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
@@ -94,5 +107,7 @@ def test_the_query_is_one_projection_with_a_digest(spark, sample_dir, sample_tex
         return *(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")), digest
 
     found = queries.secret_spans(spark, sample_dir)
-    assert by_id(found, "n_assign", "n_access", "n_hex", "base_sha256") == {i: report(t) for i, t in sample_texts.items()}
+    assert by_id(found, "n_assign", "n_access", "n_hex", "base_sha256") == {
+        i: report(t) for i, t in sample_texts.items()
+    }
     assert not re.search("Exchange|Python|Arrow", plan_of(found))

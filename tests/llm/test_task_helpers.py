@@ -48,5 +48,7 @@ def test_folding_ignores_case_and_punctuation_in_any_script():
 
 def test_batches_do_not_depend_on_how_rows_arrive():
     rows = pa.record_batch({"text": ["x" * size for size in (0, 50, 500, 3, 3, 3, 90, 0)]})
-    sizes = [[len(b) for b in sized_batches((rows[i : i + step] for i in range(0, 8, step)), 100)] for step in (1, 3, 8)]
+    sizes = [
+        [len(b) for b in sized_batches((rows[i : i + step] for i in range(0, 8, step)), 100)] for step in (1, 3, 8)
+    ]
     assert sizes == [[3, 4, 1]] * 3

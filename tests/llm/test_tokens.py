@@ -39,7 +39,7 @@ def write_model(folder, pieces: list[tuple[str, float, int]], model_type: int) -
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
-    listed = (field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]) for text, score, kind in pieces)
+    listed = (field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in pieces)
     specs = field(2, bytes([0x18, model_type])) + field(3, field(1, b"identity"))
     (folder / "own.model").write_bytes(b"".join(field(1, piece) for piece in listed) + specs)
     return "own.model"
@@ -101,9 +101,13 @@ def test_each_shared_prefix_is_worked_out_once():
 def test_odd_ids_decode_as_documented(spark):
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL))
     hello, lone_byte = library.encode("Hello you"), library.piece_to_id("<0xE2>")
-    rows = small_table(spark, enumerate([None, [1, *hello, None, 2], [0], [-1], [lone_byte]]), "doc_id long, ids array<int>")
+    rows = small_table(
+        spark, enumerate([None, [1, *hello, None, 2], [0], [-1], [lone_byte]]), "doc_id long, ids array<int>"
+    )
     unknown = library.decode([0])
-    assert by_id(decode_pieces(rows, queries.PIECE_MODEL), "text") == {0: "", 1: "Hello you", 2: unknown, 3: unknown, 4: "�"}
+    assert by_id(decode_pieces(rows, queries.PIECE_MODEL), "text") == {
+        0: "", 1: "Hello you", 2: unknown, 3: unknown, 4: "�"
+    }
 
 
 def test_user_defined_pieces_are_refused(make_docs, tmp_path):
@@ -114,7 +118,9 @@ def test_user_defined_pieces_are_refused(make_docs, tmp_path):
 def test_empty_tables_repeated_rows_and_null_ids(make_docs):
     assert count_tokens(make_docs([]), queries.WORD_TOKENIZER).collect() == []
     assert queries.checked_piece_ids(make_docs([])).collect() == []
-    found = queries.checked_piece_ids(make_docs([(1, "a"), (1, "a"), (None, None)])).select("doc_id", "n_tokens", "round_trip")
+    found = queries.checked_piece_ids(make_docs([(1, "a"), (1, "a"), (None, None)])).select(
+        "doc_id", "n_tokens", "round_trip"
+    )
     assert found.orderBy("doc_id").collect() == [(None, 0, True), (1, 1, True), (1, 1, True)]
 
 
