@@ -63,11 +63,11 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def sort_order(keys: np.ndarray) -> np.ndarray:
-    """``argsort`` of non-negative integers. It is fast and stable if a key and its index fit in 63 bits."""
+def sort_order(keys: np.ndarray, stable: bool = False) -> np.ndarray:
+    """``argsort`` of non-negative integers. It is fastest if a key and its index fit in 63 bits."""
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + bits > 63:
-        return np.argsort(keys)
+        return np.argsort(keys, stable=stable)
     tagged = keys.astype(np.int64) << bits
     tagged |= np.arange(len(keys))
     tagged.sort()

@@ -7,7 +7,6 @@ Neighbouring suffixes mostly share their anchor, and travel together as one stre
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from huddle.llm.arrays import GOLDEN, binaries, bytes_of, changes, eight_bytes, hash_rows, mix, offsets_of, ranges
-from huddle.llm.parcels import pack, unpack_all
 
 _SLICE_WINDOWS = 1 << 14
 
@@ -55,14 +53,6 @@ class Fragments(NamedTuple):
         windows = cut_out(data, at, np.full(len(at), length))
         return Fragments(windows, anchors.view(np.int64), *places, periodic=np.zeros(len(at), bool))
 
-    def packed(self) -> bytes:
-        return pack(bytes_of(self.texts)[0], self.periodic, self.sizes, self.anchors, self.doc_ids, self.starts)
-
-    @classmethod
-    def unpacked(cls, parcels: Iterable[pa.Scalar]) -> Fragments:
-        data, periodic, sizes, *places = unpack_all(parcels, np.uint8, bool)
-        return cls(binaries(data, offsets_of(sizes)), *places, periodic)
-
 
 def cut_out(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Copy stretches of a byte array, which may overlap, into an Arrow array."""

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from huddle.llm.arrays import lexical_keys, offsets_of, sort_order
 from huddle.llm.ngram_trie import CERTAIN, IMPOSSIBLE, PROBABILITIES, build_trie, open_trie, write_trie
-from huddle.llm.parcels import deal, pack, shard_of, tagged, unpack, unpack_all
+from huddle.llm.parcels import Route, pooled, side_by_side, unpack_all
 from huddle.llm.tables import shares, stored, stored_briefly
 from huddle.llm.token_blocks import Block, WordCounts, count_words, hashed_blocks, with_word_ids
 from huddle.runtime import scratch_folder
 
+_LOOKED_UP_TOGETHER_BYTES = 1 << 17
+_PARCELS = "shard long, parcel binary, order long"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -45,12 +47,12 @@ class NgramSettings:
 
 @dataclass(frozen=True)
 class Tries:
-    """What tasks need to know of a model: for each order from 2, ``n_shards`` tries lie in ``folder``."""
+    """What tasks need to know of a model: ``folder`` holds a trie for each order from 2 and each shard."""
 
     settings: NgramSettings
     words: WordCounts
     folder: str
-    n_shards: int
+    route: Route
 
     def path(self, order: int, shard: int) -> str:
         return f"{self.folder}/{order}-grams-{shard:06d}.trie"
@@ -90,8 +92,8 @@ def fit_language_model(
     with stored_briefly(hashed_blocks(docs, is_training, settings.block_bytes), "hashed") as hashed:
         vocabulary, words = count_words(hashed)
         corpus = stored(with_word_ids(hashed, vocabulary, words.n_words), "blocks")
-    n_shards = shares(words.n_tokens, settings.shard_tokens)
-    tries = Tries(settings, words, scratch_folder(docs.sparkSession, "ngrams"), n_shards)
+    route = Route(shares(words.n_tokens, settings.shard_tokens))
+    tries = Tries(settings, words, scratch_folder(docs.sparkSession, "ngrams"), route)
     _write_tries(_frequent_grams(corpus, tries), tries)
     return LanguageModel(tries, vocabulary, corpus)
 
@@ -102,7 +104,7 @@ def _frequent_grams(corpus: DataFrame, tries: Tries) -> DataFrame:
     Each one that is kept is addressed to the trie of its context, and also, as a context with its total, to a trie
     of the next order.
     """
-    settings, n_shards = tries.settings, tries.n_shards
+    settings, route = tries.settings, tries.route
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (Block.unpacked(content) for batch in batches for content in batch["content"]):
@@ -110,7 +112,7 @@ def _frequent_grams(corpus: DataFrame, tries: Tries) -> DataFrame:
             for grams, gram_at in block.grams(settings.order):
                 counts = np.bincount(gram_at[learns] + 1, minlength=len(grams[0]) + 1)[1:]
                 seen = [column[counts > 0] for column in grams]
-                yield tagged(deal(shard_of(n_shards, *seen), *seen, counts[counts > 0]), order=len(grams))
+                yield route.deal(route.shard_of(*seen), *seen, counts[counts > 0], order=len(grams))
 
     def add_up(shard: pa.Table) -> pa.Table:
         records = pa.table({str(position): column for position, column in enumerate(unpack_all(shard["parcel"]))})
@@ -118,14 +120,13 @@ def _frequent_grams(corpus: DataFrame, tries: Tries) -> DataFrame:
         totals = records.group_by(positions, use_threads=False).aggregate([(count, "sum")])
         kept = totals.filter(pc.greater_equal(totals[f"{count}_sum"], settings.min_count))
         *grams, counts = (kept[name].to_numpy() for name in (*positions, f"{count}_sum"))
-        rows = [tagged(deal(shard_of(n_shards, *grams[:-1]), *grams, counts), order=len(grams), is_context=0)]
+        rows = [route.deal(route.shard_of(*grams[:-1]), *grams, counts, order=len(grams), is_context=0)]
         if len(grams) < settings.order:
-            rows.append(tagged(deal(shard_of(n_shards, *grams), *grams, counts), order=len(grams) + 1, is_context=1))
+            rows.append(route.deal(route.shard_of(*grams), *grams, counts, order=len(grams) + 1, is_context=1))
         return pa.Table.from_batches(rows)
 
-    counted = corpus.select("content").mapInArrow(count_blocks, "shard long, parcel binary, order long")
-    addressed = "shard long, parcel binary, order long, is_context long"
-    return counted.groupBy("order", "shard").applyInArrow(add_up, addressed)
+    counted = route.deliver(corpus.select("content").mapInArrow(count_blocks, _PARCELS))
+    return route.deliver(counted.groupBy("order", "shard").applyInArrow(add_up, f"{_PARCELS}, is_context long"))
 
 
 def _write_tries(frequent: DataFrame, tries: Tries) -> None:
@@ -143,8 +144,8 @@ def _write_tries(frequent: DataFrame, tries: Tries) -> None:
         return pa.table({"path": [tries.path(order, number)], "n_grams": [len(counts)], "n_bytes": [len(data)]})
 
     orders = F.explode(F.sequence(F.lit(2), F.lit(tries.settings.order))).alias("order")
-    every_trie = frequent.sparkSession.range(tries.n_shards, numPartitions=1).select(F.col("id").alias("shard"), orders)
-    shards = frequent.unionByName(every_trie, allowMissingColumns=True).groupBy("order", "shard")
+    numbers = frequent.sparkSession.range(tries.route.n_shards, numPartitions=1).toDF("shard")
+    shards = frequent.unionByName(numbers.select("shard", orders), allowMissingColumns=True).groupBy("order", "shard")
     stored(shards.applyInArrow(write, "path string, n_grams long, n_bytes long"), "trie-list")
 
 
@@ -160,30 +161,29 @@ def _totals_of(wanted: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarr
 
 
 def _score_blocks(blocks: DataFrame, tries: Tries) -> DataFrame:
+    there, back = tries.route, Route(blocks.count())
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, content in (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["content"])):
             for grams, _ in Block.unpacked(content).grams(tries.settings.order):
-                yield tagged(deal(shard_of(tries.n_shards, *grams[:-1]), *grams), order=len(grams), asker=number)
+                yield there.deal(there.shard_of(*grams[:-1]), *grams, np.full(len(grams[0]), number), order=len(grams))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mapped, trie = None, None
-        for batch in batches:
-            replies = []
-            for *shard, parcel in zip(batch["order"].to_pylist(), batch["shard"].to_pylist(), batch["parcel"]):
-                if shard != mapped:
-                    mapped, trie = shard, open_trie(tries.path(*shard))
-                replies.append(pack(*trie.look_up(unpack(parcel.as_py()))))
-            yield batch.set_column(1, "parcel", pa.array(replies, pa.binary()))
-
-    questions = blocks.select("block", "content").mapInArrow(ask, "shard long, parcel binary, order long, asker long")
-    by_trie = questions.hint("rebalance", "order", "shard").sortWithinPartitions("order", "shard")
-    answers = stored(by_trie.mapInArrow(answer, questions.schema), "answers")
-    together = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
+        for address, (*grams, askers) in pooled(batches, _LOOKED_UP_TOGETHER_BYTES):
+            if address != mapped:
+                mapped, trie = address, open_trie(tries.path(**address))
+            senders = np.full(len(askers), address["shard"], np.int32)
+            yield back.deal(askers, *trie.look_up(grams), senders, order=address["order"])
+
+    questions = there.deliver(blocks.select("block", "content").mapInArrow(ask, _PARCELS))
+    answers = stored(back.deliver(side_by_side(questions).mapInArrow(answer, _PARCELS)), "answers")
+    together = blocks.groupBy("block").cogroup(answers.groupBy("shard"))
     return together.applyInArrow(lambda block, replies: _interpolate(block, replies, tries), _SCORES)
 
 
 def _interpolate(row: pa.Table, answers: pa.Table, tries: Tries) -> pa.Table:
-    """The answers come in the order in which the block asked, so they need not name their n-grams."""
+    """A shard's answers come in the order in which the block asked, so they need not name their n-grams."""
     block, words = Block.unpacked(row["content"][0]), tries.words
     counts, starts = words.of(block.ids), offsets_of(block.lengths)[:-1]
     chances = ((counts + 1) / (words.n_tokens + words.n_words + 1))[block.tokens]
@@ -193,12 +193,11 @@ def _interpolate(row: pa.Table, answers: pa.Table, tries: Tries) -> pa.Table:
         "n_known": np.add.reduceat((counts > 0)[block.tokens], starts, dtype=np.int64),
         "unigram_score": np.add.reduceat(np.log10(chances), starts),
     }
-    answers = answers.sort_by("shard")
     for grams, gram_at in block.grams(tries.settings.order):
-        asked = sort_order(shard_of(tries.n_shards, *grams[:-1]))
+        asked = sort_order(tries.route.shard_of(*grams[:-1]), stable=True)
         own, backoffs = (np.full(len(asked) + 1, code, np.uint8) for code in (IMPOSSIBLE, CERTAIN))
-        replies = answers["parcel"].filter(pc.equal(answers["order"], len(grams)))
-        own[asked], backoffs[asked] = unpack_all(replies, np.uint8, np.uint8)
+        *codes, senders = unpack_all(answers["parcel"].filter(pc.equal(answers["order"], len(grams))))
+        own[asked], backoffs[asked] = np.take(codes, np.argsort(senders, stable=True), axis=1)
         chances *= PROBABILITIES[backoffs[gram_at]]
         chances += PROBABILITIES[own[gram_at]]
     return pa.table(scores | {"score": np.add.reduceat(np.log10(chances), starts)})

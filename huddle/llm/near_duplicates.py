@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from huddle.llm.arrays import changes, lists, mix, offsets_of, owners, ranges, run_sums, sized_batches
 from huddle.llm.components import connected_components, to_roots
 from huddle.llm.minhash import band_keys, shingle_sets
-from huddle.llm.parcels import deal, shard_of, unpack_all
+from huddle.llm.parcels import Route, unpack_all
 from huddle.llm.tables import one_per_id, only_ids, shares, stored, texts_of
 
 _BATCH_BYTES = 1 << 19
@@ -152,7 +152,7 @@ def _cleared(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     A shingle that a task meets very often is sent once and taken not to be private, so that it is no hot key.
     """
-    n_shards = shares(docs.agg(F.sum("size")).first()[0], _CENSUS_SHARD_SHINGLES)
+    route = Route(shares(docs.agg(F.sum("size")).first()[0], _CENSUS_SHARD_SHINGLES))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, _CENSUS_BATCH_BYTES):
@@ -164,7 +164,7 @@ def _cleared(docs: DataFrame, similarity: Similarity) -> DataFrame:
             is_common = np.repeat(holders > _MAX_HOLDERS_SENT, holders)
             sent = is_first | ~is_common
             holder = (batch[name].to_numpy()[rows[sent]] for name in ("doc_id", "component"))
-            yield deal(shard_of(n_shards, shingles[sent]), shingles[sent], is_common[sent], *holder)
+            yield route.deal(route.shard_of(shingles[sent]), shingles[sent], is_common[sent], *holder)
 
     def count_private(shard: pa.Table) -> pa.Table:
         records = unpack_all(shard["parcel"])
@@ -175,7 +175,7 @@ def _cleared(docs: DataFrame, similarity: Similarity) -> DataFrame:
         is_shared = np.bincount(shingle, is_common | (changes(components) & ~is_first)) > 0
         return pa.table(list(np.unique(doc_ids[~is_shared[shingle]], return_counts=True)), names=["doc_id", "private"])
 
-    parcels = docs.mapInArrow(send, "shard long, parcel binary")
+    parcels = route.deliver(docs.mapInArrow(send, "shard long, parcel binary"))
     counts = parcels.groupBy("shard").applyInArrow(count_private, "doc_id long, private long")
     private = counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
     totals = docs.select("doc_id", "size").join(private, "doc_id")

@@ -1,4 +1,4 @@
-"""Parcels: many small integer records in one binary value.
+"""Parcels: many small records in one binary value.
 
 A Spark row costs more than a record of two or three numbers is worth. So a task shuffles one parcel for each
 destination, and the shuffle moves a few bytes per record.
@@ -7,76 +7,141 @@ destination, and the shuffle moves a few bytes per record.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
-from huddle.llm.arrays import changes, hash_rows, sort_order
+from huddle.llm.arrays import binaries, bytes_of, changes, hash_rows, sized_batches, sort_order
 
-_COLUMN_HEADER = "<IB?"
+FAN_OUT = 512
 
+_RELAYED_TOGETHER_BYTES = 8 << 20
+_ARRAY_HEADER = "<IBc?8s"
+_OFFSETS = b"o"
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer columns of any lengths, byte plane by byte plane. Ascending ones are stored as differences."""
+Values = np.ndarray | pa.Array
+"""A column of records: integers or booleans in numpy, or binaries in Arrow."""
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of records to about ``n_shards`` shards.
+
+    A batch that is dealt to very many shards would leave a record or two in each parcel. So it is never dealt more
+    than ``FAN_OUT`` ways. Beyond that, records first go to groups of shards, where they are pooled and dealt again.
+    """
+
+    n_shards: int
+
+    def shard_of(self, *keys: np.ndarray) -> np.ndarray:
+        """An evenly spread shard for each row of key columns."""
+        return _spread(self.n_shards, *keys)
+
+    def deal(self, shards: np.ndarray, *columns: Values, **tags: int) -> pa.RecordBatch:
+        """Records as rows of ``shard``, ``parcel`` and the ``tags``, which have to pass through ``deliver``.
+
+        The records that one call sends to one shard arrive side by side and in their order.
+        """
+        return self._deal(FAN_OUT, shards, columns, tags)
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Pass dealt parcels on until each holds the records of one shard. With few shards they do so already."""
+        n_groups = FAN_OUT
+        while n_groups < self.n_shards:
+            n_groups *= FAN_OUT
+            parcels = self._relay(parcels, n_groups)
+        return parcels
+
+    def _relay(self, parcels: DataFrame, n_groups: int) -> DataFrame:
+        def deal_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for address, (*columns, shards) in pooled(batches, _RELAYED_TOGETHER_BYTES):
+                del address["shard"]
+                yield self._deal(n_groups, shards, columns, address)
+
+        return side_by_side(parcels).mapInArrow(deal_again, parcels.schema)
+
+    def _deal(self, n_groups: int, shards: np.ndarray, columns: Iterable[Values], tags: dict) -> pa.RecordBatch:
+        if n_groups < self.n_shards:
+            shards, columns = _spread(n_groups, shards), (*columns, shards)
+        parcels = {shard: pack(*(column.take(rows) for column in columns)) for shard, rows in by_shard(shards)}
+        dealt = {"shard": pa.array(parcels, pa.int64()), "parcel": pa.array(parcels.values(), pa.binary())}
+        return pa.record_batch(dealt | {name: np.full(len(parcels), tag, np.int64) for name, tag in tags.items()})
+
+
+def side_by_side(parcels: DataFrame) -> DataFrame:
+    """Shuffle parcels so that those with the same address are neighbours. A busy address is split among tasks."""
+    address = parcels.drop("parcel").columns
+    return parcels.hint("rebalance", *address).sortWithinPartitions(*address)
+
+
+def pooled(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[dict[str, int], list[Values]]]:
+    """The address and the records of neighbouring parcels that share one, about ``size`` bytes of them at a time."""
+    for batch in sized_batches(batches, size, "parcel"):
+        addresses = batch.drop_columns("parcel")
+        starts = np.flatnonzero(changes(*(column.to_numpy() for column in addresses.columns)))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield addresses[start : start + 1].to_pylist()[0], unpack_all(batch["parcel"][start:end])
+
+
+def by_shard(shards: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each shard that occurs, in ascending order, with the ascending indices of its records."""
+    order = sort_order(shards, stable=True)
+    starts = np.flatnonzero(changes(shards[order]))
+    return list(zip(shards[order[starts]].tolist(), np.split(order, starts[1:])))
+
+
+def pack(*columns: Values) -> bytes:
+    """Compress columns of any lengths, byte plane by byte plane. Ascending integers are stored as differences."""
     settings = zstandard.ZstdCompressionParameters(compression_level=1, window_log=17, hash_log=8, min_match=7)
     stream = zstandard.ZstdCompressor(compression_params=settings).compressobj()
-    header, body = [bytes([len(columns)])], []
-    for column in columns:
-        values = np.ascontiguousarray(column)
+    headers, body = [], []
+    for values, kind in _arrays_of(columns):
+        first = values[:1]
         ascending = values.itemsize == 8 and not (values[1:] < values[:-1]).any()
         if ascending:
-            values = np.diff(values, prepend=values.dtype.type(0))
+            values = np.diff(values, prepend=first)
         width = -(-int(values.view(f"u{values.itemsize}").max(initial=0)).bit_length() // 8)
-        header.append(struct.pack(_COLUMN_HEADER, len(values), width, ascending))
+        headers.append(struct.pack(_ARRAY_HEADER, len(values), width, kind, ascending, first.tobytes()))
         for plane in values.view(np.uint8).reshape(-1, values.itemsize).T[:width]:
             body += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*header, *body, stream.flush()])
+    return b"".join([bytes([len(headers)]), *headers, *body, stream.flush()])
 
 
-def unpack(parcel: bytes, *types: type) -> list[np.ndarray]:
-    """The columns of a parcel: the first ones of the given types, and the rest as 64-bit integers."""
-    body_at = 1 + parcel[0] * struct.calcsize(_COLUMN_HEADER)
+def unpack(parcel: bytes) -> list[Values]:
+    """The columns of a parcel."""
+    body_at = 1 + parcel[0] * struct.calcsize(_ARRAY_HEADER)
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(parcel[body_at:]), np.uint8)
     columns = []
-    for length, width, ascending in struct.iter_unpack(_COLUMN_HEADER, parcel[1:body_at]):
-        values = np.zeros(length, types[len(columns)] if len(columns) < len(types) else np.int64)
+    for length, width, kind, ascending, first in struct.iter_unpack(_ARRAY_HEADER, parcel[1:body_at]):
+        values = np.zeros(length, np.int64 if kind == _OFFSETS else kind.decode())
         for plane in values.view(np.uint8).reshape(-1, values.itemsize).T[:width]:
             plane[:], planes = planes[:length], planes[length:]
-        columns.append(values.cumsum(out=values) if ascending else values)
+        if ascending:
+            values[:1] = np.frombuffer(first, values.dtype)
+            values.cumsum(out=values)
+        columns.append(binaries(columns.pop(), values) if kind == _OFFSETS else values)
     return columns
 
 
-def unpack_all(parcels: Iterable[pa.Scalar], *types: type) -> list[np.ndarray]:
+def unpack_all(parcels: Iterable[pa.Scalar]) -> list[Values]:
     """The records of a column of parcels, end to end."""
-    return [np.concatenate(parts) for parts in zip(*(unpack(parcel.as_py(), *types) for parcel in parcels))]
-
-
-def shard_of(n_shards: int, *keys: np.ndarray) -> np.ndarray:
-    """An evenly spread shard for each row of key columns."""
-    return ((hash_rows(*keys) >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
+    columns = zip(*(unpack(parcel.as_py()) for parcel in parcels))
+    return [pa.concat_arrays(parts) if isinstance(parts[0], pa.Array) else np.concatenate(parts) for parts in columns]
 
 
-def by_shard(shards: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """Each shard that occurs, in ascending order, with the ascending indices of its records."""
-    order = sort_order(shards)
-    starts = np.flatnonzero(changes(shards[order]))
-    return list(zip(shards[order[starts]].tolist(), np.split(order, starts[1:])))
-
-
-def deal(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """Records as rows of ``shard`` and ``parcel``. Within a parcel they keep their order."""
-    return parcel_rows({shard: pack(*(column[chosen] for column in columns)) for shard, chosen in by_shard(shards)})
-
-
-def parcel_rows(parcels: dict[int, bytes]) -> pa.RecordBatch:
-    """Parcels by shard as rows of ``shard`` and ``parcel``."""
-    return pa.record_batch({"shard": pa.array(parcels, pa.int64()), "parcel": pa.array(parcels.values(), pa.binary())})
+def _arrays_of(columns: Iterable[Values]) -> Iterator[tuple[np.ndarray, bytes]]:
+    for column in columns:
+        if isinstance(column, pa.Array):
+            yield from zip(bytes_of(column), (b"B", _OFFSETS))
+        else:
+            yield np.ascontiguousarray(column), column.dtype.char.encode()
 
 
-def tagged(rows: pa.RecordBatch, **tags: int) -> pa.RecordBatch:
-    """The rows with further columns, each of one integer."""
-    for name, value in tags.items():
-        rows = rows.append_column(name, pa.array(np.full(len(rows), value, np.int64)))
-    return rows
+def _spread(count: int, *keys: np.ndarray) -> np.ndarray:
+    """Hashes scaled down to ``count`` values. Rows that share one of many values also share one of a divisor."""
+    return ((hash_rows(*keys) >> 32) * np.uint64(count) >> 32).view(np.int64)

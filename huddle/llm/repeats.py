@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from huddle.llm.arrays import binaries, bytes_of, changes, lists, offsets_of, owners, ranges, run_sums, sized_batches
 from huddle.llm.difference_cover import repeated_starts
 from huddle.llm.fragments import Fragments, cut_out, find_runs
-from huddle.llm.parcels import by_shard, deal, parcel_rows, shard_of, unpack_all
+from huddle.llm.parcels import Route, by_shard, unpack_all
 from huddle.llm.tables import one_per_id, shares, stored
 from huddle.runtime import broadcast_if_small
 
@@ -27,7 +27,6 @@ _CENSUS_SHARD_BYTES = 24 << 20
 _SHARD_BYTES = 16 << 20
 _SORTED_TOGETHER_BYTES = 1 << 17
 _WINDOWS_TOGETHER = 1 << 17
-_PARCELS = "shard long, parcel binary"
 _SPANS = ("doc_id", "start", "end")
 
 
@@ -52,8 +51,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, max_anchor_bytes: int = 3
     run = F.struct("start", "size", "anchor", "periodic", "crowded")
     by_doc = marked.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
 
-    n_shards = shares(runs.agg(F.sum("size")).first()[0], _SHARD_BYTES)
-    shards = _send_fragments(texts.join(by_doc, "doc_id"), length, n_shards).groupBy("shard")
+    route = Route(shares(runs.agg(F.sum("size")).first()[0], _SHARD_BYTES))
+    shards = _send_fragments(texts.join(by_doc, "doc_id"), length, route).groupBy("shard", "settled")
     spans = shards.applyInArrow(lambda shard: _repeats_in_shard(shard, length), "doc_id long, start long, end long")
     removed = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeats")
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -66,24 +65,24 @@ def _runs_in_company(texts: DataFrame, length: int) -> DataFrame:
     Of the fragments with one anchor, a batch sends only the first to the anchor's shard, with the bytes of all. The
     others are known to have company and go to any shard. The rows are sorted so that a repeated task does the same.
     """
-    n_shards = shares(texts.agg(F.sum(F.length("text"))).first()[0], _CENSUS_SHARD_BYTES)
+    route = Route(shares(texts.agg(F.sum(F.length("text"))).first()[0], _CENSUS_SHARD_BYTES))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, _BATCH_BYTES):
             rows, starts, windows, anchors, periodic = find_runs(*bytes_of(batch["text"]), length)
             doc_ids, sizes = batch["doc_id"].to_numpy()[rows], windows + length - 1
             weights = _totals_at_first(anchors, sizes)
-            shards = np.where(weights > 0, shard_of(n_shards, anchors), shard_of(n_shards, doc_ids))
-            yield deal(shards, periodic, doc_ids, starts, sizes, anchors, weights)
+            shards = np.where(weights > 0, route.shard_of(anchors), route.shard_of(doc_ids, starts >> 16))
+            yield route.deal(shards, periodic, doc_ids, starts, sizes, anchors, weights)
 
     def sift(shard: pa.Table) -> pa.Table:
-        periodic, doc_ids, starts, sizes, anchors, weights = unpack_all(shard["parcel"], bool)
+        periodic, doc_ids, starts, sizes, anchors, weights = unpack_all(shard["parcel"])
         numbers = pa.array(anchors).dictionary_encode().indices.to_numpy()
         totals = np.bincount(numbers, weights).astype(np.int64)[numbers]
         found = {"doc_id": doc_ids, "start": starts, "size": sizes, "anchor": anchors, "anchor_bytes": totals}
         return pa.table(found | {"periodic": periodic}).filter((weights == 0) | (totals > sizes) | periodic)
 
-    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS)
+    parcels = route.deliver(texts.sortWithinPartitions("doc_id").mapInArrow(send, "shard long, parcel binary"))
     schema = "doc_id long, start long, size long, anchor long, anchor_bytes long, periodic boolean"
     return parcels.groupBy("shard").applyInArrow(sift, schema)
 
@@ -96,39 +95,45 @@ def _totals_at_first(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _send_fragments(docs: DataFrame, length: int, n_shards: int) -> DataFrame:
+def _send_fragments(docs: DataFrame, length: int, route: Route) -> DataFrame:
     """Parcels of fragments by anchor. Later copies within a batch are ``settled``, and go as bare spans."""
 
-    def parcels(fragments: Fragments) -> Iterator[pa.RecordBatch]:
+    def settle(copies: Fragments) -> pa.RecordBatch:
+        return route.deal(route.shard_of(copies.doc_ids), *_whole_spans(copies), settled=1)
+
+    def send(fragments: Fragments) -> Iterator[pa.RecordBatch]:
         firsts, copies = fragments.firsts_and_copies()
-        yield deal(shard_of(n_shards, copies.doc_ids) + n_shards, *_whole_spans(copies))
-        shards = by_shard(shard_of(n_shards, firsts.anchors))
-        yield parcel_rows({shard: firsts.take(rows).packed() for shard, rows in shards})
+        yield settle(copies)
+        yield route.deal(route.shard_of(firsts.anchors), *firsts, settled=0)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, _BATCH_BYTES):
-            data, offsets = bytes_of(batch["text"])
-            rows = owners(offsets_of(batch["runs"].value_lengths().to_numpy()))
-            fields = [field.to_numpy(zero_copy_only=False) for field in batch["runs"].flatten().flatten()]
-            order = np.argsort(offsets[rows] + fields[0])
-            starts, sizes, anchors, periodic, crowded = (field[order] for field in fields)
-            doc_ids = batch["doc_id"].to_numpy()[rows]
-            found = Fragments(cut_out(data, offsets[rows] + starts, sizes), anchors, doc_ids, starts, periodic)
-            yield from parcels(found.take(np.flatnonzero(~crowded)))
+    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, crowded in map(_fragments_of, sized_batches(batches, _BATCH_BYTES)):
+            yield from send(found.take(np.flatnonzero(~crowded)))
             firsts, copies = found.take(np.flatnonzero(crowded)).firsts_and_copies()
-            yield deal(shard_of(n_shards, copies.doc_ids) + n_shards, *_whole_spans(copies))
+            yield settle(copies)
             for _, some in by_shard(np.cumsum(firsts.sizes - length + 1) // _WINDOWS_TOGETHER):
-                yield from parcels(firsts.take(some).single_windows(length))
+                yield from send(firsts.take(some).single_windows(length))
+
+    in_order = docs.sortWithinPartitions("doc_id")
+    return route.deliver(in_order.mapInArrow(send_all, "shard long, parcel binary, settled long"))
+
 
-    sent = docs.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS)
-    return sent.withColumn("settled", F.col("shard") >= n_shards)
+def _fragments_of(docs: pa.RecordBatch) -> tuple[Fragments, np.ndarray]:
+    """The fragments that the ``runs`` of sorted documents name, in corpus order, and which of them are crowded."""
+    data, offsets = bytes_of(docs["text"])
+    rows = owners(offsets_of(docs["runs"].value_lengths().to_numpy()))
+    fields = [field.to_numpy(zero_copy_only=False) for field in docs["runs"].flatten().flatten()]
+    order = np.argsort(offsets[rows] + fields[0])
+    starts, sizes, anchors, periodic, crowded = (field[order] for field in fields)
+    texts = cut_out(data, offsets[rows] + starts, sizes)
+    return Fragments(texts, anchors, docs["doc_id"].to_numpy()[rows], starts, periodic), crowded
 
 
 def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     """Anchors are independent of one another, so they are sorted a cache-sized portion at a time."""
     if shard["settled"][0].as_py():
         return pa.table(unpack_all(shard["parcel"]), names=_SPANS)
-    firsts, copies = Fragments.unpacked(shard["parcel"]).in_corpus_order().firsts_and_copies()
+    firsts, copies = Fragments(*unpack_all(shard["parcel"])).in_corpus_order().firsts_and_copies()
     anchor = pa.array(firsts.anchors).dictionary_encode().indices.to_numpy()
     comparable = np.flatnonzero((np.bincount(anchor)[anchor] > 1) | firsts.periodic)
     firsts, anchor = firsts.take(comparable), anchor[comparable]

@@ -57,7 +57,7 @@ class Block:
 
     @classmethod
     def unpacked(cls, parcel: pa.Scalar) -> Block:
-        return cls(*unpack(parcel.as_py(), bool, np.int32))
+        return cls(*unpack(parcel.as_py()))
 
     def grams(self, order: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
         """For each n from 2 to ``order``: the sorted distinct n-grams, and for each token the one that ends there.
@@ -115,7 +115,7 @@ def with_word_ids(hashed: DataFrame, vocabulary: DataFrame, unknown: int) -> Dat
     """
 
     def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
-        is_training, tokens, lengths = unpack(block["tokens"][0].as_py(), bool, np.int32)
+        is_training, tokens, lengths = unpack(block["tokens"][0].as_py())
         id_of_slot = np.full(tokens.max() + 1, unknown)
         id_of_slot[known["slot"].to_numpy()] = known["id"].to_numpy()
         ids, index_of_slot = dense_ranks(id_of_slot)

@@ -95,8 +95,9 @@ def test_the_smoothing_gives_distributions_and_one_byte_is_close_enough():
     assert PlainModel(texts).score(texts[5])[3].expected == pytest.approx(exact.score(texts[5])[3].expected, rel=0.005)
 
 
-@pytest.mark.parametrize("order, min_count", [(3, 2), (4, 1)])
-def test_scores_equal_a_plain_model(make_docs, order, min_count):
+@pytest.mark.parametrize("order, min_count, fan_out", [(3, 2, 512), (4, 1, 3)])
+def test_scores_equal_a_plain_model(make_docs, monkeypatch, order, min_count, fan_out):
+    monkeypatch.setattr("huddle.llm.parcels.FAN_OUT", fan_out)
     texts = awkward_texts(1)
     small_parts = NgramSettings(order, min_count, block_bytes=2_000, shard_tokens=4_000)
     model = fit_language_model(make_docs(texts), F.col("doc_id") % 4 != 0, small_parts)

@@ -58,6 +58,7 @@ def test_removal_equals_a_check_of_every_window(make_docs, length, max_anchor_by
 def test_many_shards_and_batches_give_the_same(make_docs, monkeypatch, many_chunks):
     for size in ("_BATCH_BYTES", "_CENSUS_SHARD_BYTES", "_SHARD_BYTES", "_SORTED_TOGETHER_BYTES"):
         monkeypatch.setattr(f"huddle.llm.repeats.{size}", 9_000)
+    monkeypatch.setattr("huddle.llm.parcels.FAN_OUT", 10)
     texts = awkward_corpus()
     found = remove_repeats(make_docs(texts.items()), max_anchor_bytes=5_000)
     assert by_id(found, "n_bytes", "removed", "kept") == by_every_window(texts, 100)

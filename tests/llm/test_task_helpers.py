@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from huddle.llm.arrays import lexical_keys, sized_batches, sort_order
-from huddle.llm.parcels import deal, pack, unpack
+from huddle.llm.parcels import Route, pack, unpack, unpack_all
 from huddle.llm.words import blank_separated_words, folded_words
 from tests.llm.plain import blank_separated
 
@@ -14,15 +14,21 @@ LONGS = st.lists(st.integers(-(2**63), 2**63 - 1))
 
 
 @settings(deadline=None)
-@given(LONGS, LONGS.map(sorted), st.binary())
-def test_a_parcel_gives_back_its_columns(any_order, ascending, data):
-    parcel = pack(np.frombuffer(data, np.uint8), np.array(any_order, np.int64), np.array(ascending, np.int64))
-    assert [column.tolist() for column in unpack(parcel, np.uint8)] == [list(data), any_order, ascending]
-
-
-def test_dealt_records_keep_their_order():
-    rows = deal(np.array([5, 0, 5, 0]), np.array([9, 8, 7, 6])).to_pylist()
-    assert [(row["shard"], unpack(row["parcel"])[0].tolist()) for row in rows] == [(0, [8, 6]), (5, [9, 7])]
+@given(LONGS, LONGS.map(sorted), st.lists(st.booleans()), st.lists(st.binary()))
+def test_a_parcel_gives_back_its_columns(any_order, ascending, flags, texts):
+    numbers = np.array(any_order, np.int64), np.array(ascending, np.int64)
+    parcel = pack(np.array(flags, bool), pa.array(texts, pa.binary()), *numbers)
+    assert [column.tolist() for column in unpack(parcel)] == [flags, texts, any_order, ascending]
+
+
+def test_relayed_records_arrive_in_order_and_no_batch_is_dealt_many_ways(spark, monkeypatch):
+    monkeypatch.setattr("huddle.llm.parcels.FAN_OUT", 4)
+    route, values = Route(50), np.arange(3_000)[::-1]
+    dealt = route.deal(values % 50, values, tag=7)
+    assert len(dealt) <= 4
+    arrived = route.deliver(spark.createDataFrame(pa.table(dealt))).toArrow().sort_by("shard")
+    assert arrived.select(["shard", "tag"]).to_pylist() == [{"shard": shard, "tag": 7} for shard in range(50)]
+    assert unpack_all(arrived["parcel"])[0].tolist() == sorted(values, key=lambda value: value % 50)
 
 
 @settings(deadline=None)
