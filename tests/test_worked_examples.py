@@ -9,7 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from huddle import Centroids
+from huddle.operators.labels import label_purity
 from huddle.queries import anomalies, profiles, quality
+from huddle.runtime import small_table
 from tests.compare import assert_same_rows
 
 LIVE = {1: [0.0, 0.0, 0.0], 2: [10.0, 0.0, 0.0]}
@@ -88,3 +91,10 @@ def test_distance_outliers(spark, tables_of):
     readings = [(7, 1, [0.0, 0.0, float(level)]) for level in range(1, 201)] + [(8, 1, [999.0, 0.0, 0.0])]
     expected = [(198, 7, 1, 199.0**2, 198.0**2), (199, 7, 1, 200.0**2, 198.0**2)]
     assert_same_rows(anomalies.distance_outliers(spark, tables_of(readings)), expected)
+
+
+def test_label_purity(spark):
+    labelled = [("zinc", [0.0]), ("iron", [1.0]), (None, [1.0]), ("zinc", [9.0]), ("zinc", [8.0]), ("iron", [7.0])]
+    points = small_table(spark, [*labelled, (None, [50.0]), ("iron", [nan])], "label string, features array<double>")
+    expected = [(0, 2, "iron", 1 / 2), (1, 3, "zinc", 2 / 3)]
+    assert_same_rows(label_purity(points, Centroids.of([[0], [9], [50]]), "label"), expected)
