@@ -110,7 +110,9 @@ def test_wide_lines_are_parsed_like_narrow_ones(make_lines):
 
 
 def test_the_k_list_is_trimmed_and_made_distinct(make_lines):
-    assert k_values(make_lines(["2", "", " 1", "2 ", "0", "-3", "4.0", "x", "99999999999"])) == [1, 2]
+    assert k_values(make_lines(["2", "", " 1", "2 ", "0", "-3", "4.0", "x", "-99999999999"])) == [1, 2]
+    with pytest.raises(ValueError, match="or more"):
+        k_values(make_lines(["2", "99999999999"]))
     with pytest.raises(ValueError, match="no cluster count"):
         k_values(make_lines(["", "x"]))
 
