@@ -57,10 +57,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that are used several times for the length of a ``with`` block."""
-    rows.persist()
-    try:
+    """Keep rows that are used several times for the length of a ``with`` block, unless they are cached already."""
+    if rows.is_cached:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, position: Column | None = None, by: Sequence[str] = ()):
         self._spark, self._data, self._by = spark, f"{path}/data", list(by)
-        self._position = (F.lit(0) if position is None else position).cast("long")
+        self._has_ranges = position is not None
+        self._position = F.coalesce(F.lit(position), F.lit(0)).cast("long")
         self._journal = Journal(spark, f"{path}/journal")
 
     def notes(self) -> dict | None:
@@ -49,7 +51,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add rows."""
-        with cached(rows):
+        with cached(rows) if self._has_ranges else nullcontext():
             entry, fitting_bits = self._extended(self._journal.last() or _NO_TABLE, rows)
         ranges = list(_by_range(entry).values())
         if fitting_bits + _SPARE_BITS <= entry["bits"]:
@@ -74,7 +76,7 @@ class VersionedTable:
         ranges = _by_range(entry)
         if around is not None and len(ranges) > 1:
             ends = (F.shiftright(around[end].cast("long"), entry["bits"]) for end in (0, -1))
-            wanted = collect_small(around.select(*ends).toDF("low", "high").distinct(), "ranges")
+            wanted = collect_small(around.select(*ends).toDF("low", "high").dropna().distinct(), "ranges")
             ranges = {n: parts for n, parts in ranges.items() if any(row["low"] <= n <= row["high"] for row in wanted)}
         return self._combine(entry, list(ranges.values()))
 
@@ -83,8 +85,10 @@ class VersionedTable:
 
         Widths are powers of two, so ranges can be widened without splitting a part.
         """
-        count, low, high = rows.agg(F.count("*"), F.min(self._position), F.max(self._position)).first()
         entry = entry | {"schema": rows.schema.jsonValue()}
+        if not self._has_ranges:
+            return self._with_parts(entry, rows), entry["bits"]
+        count, low, high = rows.agg(F.count("*"), F.min(self._position), F.max(self._position)).first()
         if not count:
             return entry, entry["bits"]
         first, last = min([low, *entry["ends"]]), max([high, *entry["ends"]])
