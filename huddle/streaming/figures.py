@@ -17,7 +17,12 @@ from huddle.sources.versions import KeyedTable
 
 def upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write the rows of an aggregate that each batch changes. They are totals, so a repeated batch does no harm."""
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        # The generator sheds the sort order of the state, with which Spark 4.1 fails to read a batch from its cache.
+        table.upsert(changed.select(F.inline(F.array(F.struct(*changed.columns)))))
+
+    return aggregate.writeStream.outputMode("update").foreachBatch(upsert)
 
 
 def daily_figures(labelled: DataFrame, peak: Column, late_after: timedelta = timedelta(hours=24)) -> DataFrame:
