@@ -124,6 +124,7 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 def sized_batches(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end with the row at which they reach ``size`` bytes, however they came."""
     waiting, room = [], size
+    release_memory()
     for batch in batches:
         filled = offsets_of(pc.binary_length(batch[column]).to_numpy() + 16)
         start = 0
@@ -135,4 +136,10 @@ def sized_batches(batches: Iterable[pa.RecordBatch], size: int, column: str = "t
             waiting.append(batch[start:])
             room -= filled[-1] - filled[start]
     if waiting:
-        yield pa.concat_batches(waiting)
+        yield pa.concat_batches(waiting) if len(waiting) > 1 else waiting[0]
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would otherwise hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

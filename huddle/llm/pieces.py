@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +25,12 @@ _PIECES, _PIECE_TYPE, _USER_DEFINED, _UNUSED = 1, 3, 4, 5
 _TRAINER, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
 
 
-def encode_pieces(docs: DataFrame, model: str, folder: str | None = None) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, folder: str | None = None, verify: bool = False) -> DataFrame:
     """The same rows with ``ids``, the piece ids that the ``sentencepiece`` library gives, in the place of ``text``.
 
     A task normalizes a batch of texts, cuts them into marked words and segments each distinct word once. A null or
-    empty text has no ids. All other columns and repeated rows are passed through, but an old ``ids`` is replaced.
+    empty text has no ids. With ``verify``, the ids are decoded on the spot, and ``round_trip`` tells whether that
+    gives the text back. Other columns and repeated rows are passed through, but namesakes of the results are replaced.
     Models with user-defined or unused pieces are refused.
     """
     content = read_tokenizer_file(model, folder)
@@ -36,15 +38,24 @@ def encode_pieces(docs: DataFrame, model: str, folder: str | None = None) -> Dat
     shipped = docs.sparkSession.sparkContext.broadcast(content)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = decoder = None
         for rows in sized_batches(batches, _TRIE_BYTES):
-            encoder = encoder or _Encoder(shipped.value, lattice)
+            encoder = encoder or _Encoder(_Vocabulary(shipped.value), lattice)
             parts = list(sized_batches([rows], _BATCH_BYTES))
-            encoded = encoder.encode([part["text"] for part in parts])
-            yield from (part.append_column("ids", ids).drop_columns("text") for part, ids in zip(parts, encoded))
-
-    texts = docs.drop("ids").withColumn("text", whole_text())
-    return texts.mapInArrow(encode, texts.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema)
+            for part, ids in zip(parts, encoder.encode([part["text"] for part in parts])):
+                part = part.append_column("ids", ids)
+                if verify:
+                    decoder = decoder or _Decoder(encoder.vocabulary)
+                    part = part.append_column("round_trip", pc.equal(decoder.decode(ids), part["text"]))
+                yield part.drop_columns("text")
+        if encoder:
+            # The lattice's automaton is full of cycles, which would otherwise linger into the worker's next task.
+            del encoder
+            gc.collect()
+
+    results = {"ids": F.lit(None).cast("array<int>")} | ({"round_trip": F.lit(None).cast("boolean")} if verify else {})
+    texts = docs.drop(*results).withColumn("text", whole_text())
+    return texts.mapInArrow(encode, texts.drop("text").withColumns(results).schema)
 
 
 def decode_pieces(rows: DataFrame, model: str, folder: str | None = None) -> DataFrame:
@@ -58,7 +69,7 @@ def decode_pieces(rows: DataFrame, model: str, folder: str | None = None) -> Dat
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = None
         for batch in batches:
-            decoder = decoder or _Decoder(shipped.value)
+            decoder = decoder or _Decoder(_Vocabulary(shipped.value))
             for start in range(0, len(batch), _DECODED_TOGETHER):
                 part = batch[start : start + _DECODED_TOGETHER]
                 yield part.append_column("text", decoder.decode(part["ids"]))
@@ -78,17 +89,24 @@ class _Vocabulary:
         ids = list(range(len(library)))
         self.pieces = library.id_to_piece(ids)
         self.byte_ids = {int(self.pieces[i][1:-1], 16): i for i, is_byte in zip(ids, library.is_byte(ids)) if is_byte}
-        reserved = {library.unk_id(), *self.byte_ids.values(), *np.flatnonzero(library.is_control(ids)).tolist()}
+        self.unknown = library.unk_id()
+        reserved = {self.unknown, *self.byte_ids.values(), *np.flatnonzero(library.is_control(ids)).tolist()}
         self.ids = {self.pieces[i]: i for i in ids if i not in reserved}
 
+    def ids_of(self, piece: str) -> list[int]:
+        """A character that is no piece falls back to its bytes, if the model has pieces for bytes."""
+        if piece in self.ids or not self.byte_ids:
+            return [self.ids.get(piece, self.unknown)]
+        return [self.byte_ids[byte] for byte in piece.encode()]
 
-class _Encoder(_Vocabulary):
-    def __init__(self, content: bytes, lattice: type[Lattice]):
-        super().__init__(content)
-        self._lattice = lattice(dict(zip(self.ids, self.library.get_score(list(self.ids.values())))))
-        self._spans_words = any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in self.ids)
+
+class _Encoder:
+    def __init__(self, vocabulary: _Vocabulary, lattice: type[Lattice]):
+        self.vocabulary, ids = vocabulary, vocabulary.ids
+        self._lattice = lattice(dict(zip(ids, vocabulary.library.get_score(list(ids.values())))))
+        self._spans_words = any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in ids)
         self._never_joined = np.tile((np.arange(256) & 0xC0) != 0x80, 256)
-        self._never_joined[_byte_pairs(np.frombuffer(b"\xff".join(map(str.encode, self.ids)), np.uint8))] = False
+        self._never_joined[_byte_pairs(np.frombuffer(b"\xff".join(map(str.encode, ids)), np.uint8))] = False
 
     def encode(self, batches: list[pa.Array]) -> Iterator[pa.Array]:
         """The ids of each batch of texts. The words of all batches make one trie."""
@@ -100,11 +118,11 @@ class _Encoder(_Vocabulary):
         for word_numbers, firsts in zip(numbers, first_words):
             by_word = segmented.take(word_numbers)
             ids, offsets = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[firsts]
-            yield lists(ids, offsets) if self.byte_ids else self._join_unknowns(ids, offsets)
+            yield lists(ids, offsets) if self.vocabulary.byte_ids else self._join_unknowns(ids, offsets)
 
     def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and the offsets of each text's words among them."""
-        marked = [self.library.normalize(text) for text in texts.cast(pa.binary()).to_pylist()]
+        marked = [self.vocabulary.library.normalize(text) for text in texts.cast(pa.binary()).to_pylist()]
         data, offsets = bytes_of(pa.array(marked, pa.binary()))
         cuts = self._word_cuts(data, offsets)
         return binaries(data, cuts), np.searchsorted(cuts, offsets)
@@ -127,43 +145,40 @@ class _Encoder(_Vocabulary):
             pieces += of_word
             ends.append(len(pieces))
         coded = pa.array(pieces, pa.string()).dictionary_encode()
-        by_piece = pa.array(map(self._ids_of, coded.dictionary.to_pylist()), pa.list_(pa.int32())).take(coded.indices)
+        ids = map(self.vocabulary.ids_of, coded.dictionary.to_pylist())
+        by_piece = pa.array(ids, pa.list_(pa.int32())).take(coded.indices)
         return lists(by_piece.flatten(), by_piece.offsets.to_numpy()[ends]).take(np.argsort(order.to_numpy()))
 
-    def _ids_of(self, piece: str) -> list[int]:
-        if piece in self.ids or not self.byte_ids:
-            return [self.ids.get(piece, self.library.unk_id())]
-        return [self.byte_ids[byte] for byte in piece.encode()]
-
     def _join_unknowns(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Without byte pieces, a run of unknown characters is one unknown piece."""
-        unknown = ids == self.library.unk_id()
+        unknown = ids == self.vocabulary.unknown
         repeats = np.zeros(len(ids) + 1, bool)
         repeats[1:-1] = unknown[1:] & unknown[:-1]
         repeats[offsets] = False
         return lists(ids[~repeats[:-1]], offsets_of(run_sums(~repeats[:-1], offsets)))
 
 
-class _Decoder(_Vocabulary):
-    def __init__(self, content: bytes):
-        super().__init__(content)
-        unknown = self.library.unk_id()
-        spellings = {i: piece.replace(WORD_MARK, " ").encode() for piece, i in self.ids.items()}
-        spellings |= {i: bytes([byte]) for byte, i in self.byte_ids.items()}
-        spellings[unknown] = self.library.decode([unknown]).encode()
-        inside = [spellings.get(i, b"") for i in range(len(self.pieces))]
-        adds_mark = self.library.normalize("a").startswith(WORD_MARK)
-        opening = [text[adds_mark and piece[0] == WORD_MARK :] for piece, text in zip(self.pieces, inside)]
+class _Decoder:
+    """Each piece has two spellings: one within a text, and one that opens it, without the space added in encoding."""
+
+    def __init__(self, vocabulary: _Vocabulary):
+        self._size, self._unknown = len(vocabulary.pieces), vocabulary.unknown
+        spellings = {i: piece.replace(WORD_MARK, " ").encode() for piece, i in vocabulary.ids.items()}
+        spellings |= {i: bytes([byte]) for byte, i in vocabulary.byte_ids.items()}
+        spellings[self._unknown] = vocabulary.library.decode([self._unknown]).encode()
+        inside = [spellings.get(i, b"") for i in range(self._size)]
+        adds_mark = vocabulary.library.normalize("a").startswith(WORD_MARK)
+        opening = [text[adds_mark and piece[0] == WORD_MARK :] for piece, text in zip(vocabulary.pieces, inside)]
         self._spellings = pa.array(inside + opening, pa.binary())
         self._is_silent = np.array([not text for text in inside])
 
     def decode(self, coded: pa.Array) -> pa.Array:
         offsets = offsets_of(coded.value_lengths().fill_null(0).to_numpy())
         ids = coded.flatten().fill_null(0).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self.pieces)), ids, self.library.unk_id())
+        ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown)
         spoken = ~self._is_silent[ids] & coded.flatten().is_valid().to_numpy(zero_copy_only=False)
         ids, offsets = ids[spoken], offsets_of(run_sums(spoken, offsets))
-        ids[offsets[:-1][np.diff(offsets) > 0]] += len(self.pieces)
+        ids[offsets[:-1][np.diff(offsets) > 0]] += self._size
         data, starts = bytes_of(self._spellings.take(ids))
         return binaries(data, starts[offsets])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from huddle.llm.decontamination import find_leaks, split_last_sentence
 from huddle.llm.language_model import fit_language_model
 from huddle.llm.near_duplicates import near_duplicates
-from huddle.llm.pieces import decode_pieces, encode_pieces
+from huddle.llm.pieces import encode_pieces
 from huddle.llm.pii import find_pii, fit_pii
 from huddle.llm.pii_candidates import STRICT_PATTERNS
 from huddle.llm.pii_examples import synthetic_examples
@@ -118,10 +118,8 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def checked_piece_ids(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids``, and ``round_trip``: whether decoding gives the text back."""
-    coded = encode_pieces(texts_of(docs).withColumn("digest", F.xxhash64("text")), PIECE_MODEL)
-    round_trip = (F.xxhash64("text") == F.col("digest")).alias("round_trip")
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return decode_pieces(coded, PIECE_MODEL).select("doc_id", n_tokens, "ids", round_trip)
+    coded = encode_pieces(texts_of(docs), PIECE_MODEL, verify=True)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 
 def _in_fold(fold: int, of: int) -> Column:

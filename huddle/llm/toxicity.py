@@ -21,14 +21,17 @@ from huddle.runtime import broadcast_keys
 # The feature families, as the steps from a word to the words of its gram, with the scale of their values. Longer
 # grams count less, so that they get past the L1 penalty only on repeated evidence.
 FAMILIES = (((0,), 1.0), ((0, 1), 0.25), ((0, 1, 2), 0.125), ((0, 2), 0.25))
-FAMILY_BITS = 22
+FAMILY_BITS = 21
 N_FEATURES = len(FAMILIES) << FAMILY_BITS
 INTERCEPT = N_FEATURES
 
 _SATURATION = 0.01
 _INTERCEPT_VALUE = 0.05
-_BATCH_BYTES = 1 << 20
-_SHARD_BYTES = 24 << 20
+_BATCH_BYTES = 1 << 19
+_SHARD_BYTES = 16 << 20
+
+Example = tuple[np.ndarray, np.ndarray, int, float]
+"""Features, their values, a label and an importance."""
 
 
 @dataclass(frozen=True)
@@ -41,18 +44,20 @@ class Ftrl:
     l2: float = 1e-4
     epochs: int = 5
 
-    def learn(self, examples: list[tuple[np.ndarray, np.ndarray, int, float]], width: int) -> np.ndarray:
-        """The weights after ``epochs`` passes over examples of features, their values, a label and an importance."""
-        pulls, squares = np.zeros(width), np.zeros(width)
+    def learn(self, examples: list[Example], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The features whose weight is not 0 after ``epochs`` passes over the examples, and those weights."""
+        pulls, squares = np.zeros((width, 2), np.float32).T
         for _ in range(self.epochs):
             for features, values, label, importance in examples:
+                features, values = features.astype(np.intp), values.astype(np.float32)
                 pull, square = pulls[features], squares[features]
                 root = np.sqrt(square)
                 weights = self._weights(pull, root)
                 gradient = importance * (_sigmoid(weights @ values) - label) * values
                 squares[features] = square = square + gradient * gradient
                 pulls[features] = pull + gradient - (np.sqrt(square) - root) / self.alpha * weights
-        return self._weights(pulls, np.sqrt(squares))
+        active = np.flatnonzero((pulls > self.l1) | (pulls < -self.l1))
+        return active, self._weights(pulls[active], np.sqrt(squares[active])).astype(np.float64)
 
     def _weights(self, pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         """The proximal step. A weight is exactly 0 as long as the pull on it is within the L1 penalty."""
@@ -146,24 +151,17 @@ def _draw_labels(labels: DataFrame, max_per_label: int) -> DataFrame:
 
 
 def _learn_shard(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
-    """The features that occur are numbered anew, which keeps the state of the learner small."""
-    examples, occurs = [], np.zeros(N_FEATURES + 1, bool)
+    examples = []
     in_drawn_order = shard.sort_by([("draw", "ascending"), ("text", "ascending")])
     for batch in sized_batches(in_drawn_order.to_batches(), _BATCH_BYTES):
         rows, features, values = hashed_features(batch["text"])
         ends = np.searchsorted(rows, np.arange(len(batch)), side="right")
         features = np.insert(features, ends, INTERCEPT).astype(np.int32)
-        values = np.insert(values, ends, _INTERCEPT_VALUE).astype(np.float32)
-        occurs[features] = True
+        values = np.insert(values, ends, _INTERCEPT_VALUE).astype(np.float16)
         cuts = ends[:-1] + np.arange(1, len(batch))
         facts = batch["toxic"].to_pylist(), batch["importance"].to_pylist()
         examples += zip(np.split(features, cuts), np.split(values, cuts), *facts)
-    number = np.cumsum(occurs, dtype=np.int32)
-    for features, *_ in examples:
-        features[:] = number[features] - 1
-    del number
-    weights = ftrl.learn(examples, np.count_nonzero(occurs))
-    return pa.table({"feature": np.flatnonzero(occurs)[weights != 0], "weight": weights[weights != 0]})
+    return pa.table(list(ftrl.learn(examples, N_FEATURES + 1)), names=["feature", "weight"])
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -43,7 +43,9 @@ def test_ftrl_follows_the_published_update():
             n[i] += g * g
     expected = [weight(i) for i in range(30)]
     assert 0 < expected.count(0) < 30
-    assert rule.learn(examples, 30) == pytest.approx(expected)
+    features, weights = rule.learn(examples, 30)
+    assert features.tolist() == np.flatnonzero(expected).tolist()
+    assert weights == pytest.approx([weight for weight in expected if weight], abs=1e-6)
 
 
 def test_a_sparse_model_from_several_shards_is_right_on_held_out_texts(spark, make_docs, monkeypatch):
