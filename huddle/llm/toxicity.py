@@ -30,15 +30,15 @@ _INTERCEPT_VALUE = 0.05
 _BATCH_BYTES = 1 << 19
 _SHARD_BYTES = 16 << 20
 
-Example = tuple[np.ndarray, np.ndarray, int, float]
-"""Features, their values, a label and an importance."""
+Example = tuple[np.ndarray, np.ndarray, int]
+"""Features, their values and a label."""
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """The settings of FTRL-proximal. A coordinate's rate is ``alpha / (beta + sqrt(its summed squared gradients))``."""
 
-    alpha: float = 25.0
+    alpha: float = 60.0
     beta: float = 0.3
     l1: float = 0.3
     l2: float = 1e-4
@@ -48,12 +48,12 @@ class Ftrl:
         """The features whose weight is not 0 after ``epochs`` passes over the examples, and those weights."""
         pulls, squares = np.zeros((width, 2), np.float32).T
         for _ in range(self.epochs):
-            for features, values, label, importance in examples:
+            for features, values, label in examples:
                 features, values = features.astype(np.intp), values.astype(np.float32)
                 pull, square = pulls[features], squares[features]
                 root = np.sqrt(square)
                 weights = self._weights(pull, root)
-                gradient = importance * (_sigmoid(weights @ values) - label) * values
+                gradient = (_sigmoid(weights @ values) - label) * values
                 squares[features] = square = square + gradient * gradient
                 pulls[features] = pull + gradient - (np.sqrt(square) - root) / self.alpha * weights
         active = np.flatnonzero((pulls > self.l1) | (pulls < -self.l1))
@@ -76,8 +76,8 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_label: int = 10_000, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
     """Learn from the documents to which ``labels`` (``doc_id``, ``toxic``) gives 0 or 1.
 
-    Of each label, at most ``max_per_label`` documents are drawn by a hash of their id, and weighted to stand for the
-    rest. They are dealt to shards of bounded size, each shard learns on its own, and the weights are averaged.
+    Of each label, at most ``max_per_label`` documents are drawn by a hash of their id, which also evens out a large
+    and lopsided set. They are dealt to shards of bounded size, each learns on its own, and the weights are averaged.
     The model does not depend on partitioning. Null labels are ignored, a document labelled both ways counts as
     toxic, and without any example every score is 0.5.
     """
@@ -136,16 +136,11 @@ def hashed_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[
 
 
 def _draw_labels(labels: DataFrame, max_per_label: int) -> DataFrame:
+    """``draw`` orders the examples. They are chosen by a second hash, so both labels are spread over that order."""
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().filter("toxic IN (0, 1)")
     decided = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("draw", F.xxhash64("doc_id"))
-    counts = decided.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first()
-    stands_for = [max(1.0, count / max_per_label) for count in counts]
     clean, toxic = (
-        decided.filter(F.col("toxic") == label)
-        .orderBy(F.xxhash64("draw"))
-        .limit(max_per_label)
-        .withColumn("importance", F.lit(stands_for[label] / min(stands_for)))
-        for label in (0, 1)
+        decided.filter(F.col("toxic") == label).orderBy(F.xxhash64("draw")).limit(max_per_label) for label in (0, 1)
     )
     return clean.union(toxic)
 
@@ -159,8 +154,7 @@ def _learn_shard(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
         features = np.insert(features, ends, INTERCEPT).astype(np.int32)
         values = np.insert(values, ends, _INTERCEPT_VALUE).astype(np.float16)
         cuts = ends[:-1] + np.arange(1, len(batch))
-        facts = batch["toxic"].to_pylist(), batch["importance"].to_pylist()
-        examples += zip(np.split(features, cuts), np.split(values, cuts), *facts)
+        examples += zip(np.split(features, cuts), np.split(values, cuts), batch["toxic"].to_pylist())
     return pa.table(list(ftrl.learn(examples, N_FEATURES + 1)), names=["feature", "weight"])
 
 

@@ -28,17 +28,17 @@ def made_up_corpus(size: int) -> tuple[list[str], list[int]]:
 
 def test_ftrl_follows_the_published_update():
     rng, rule = np.random.default_rng(0), Ftrl(alpha=0.5, beta=1.0, l1=0.8, l2=0.1, epochs=2)
-    examples = [(rng.permutation(30)[:4], rng.random(4), int(rng.integers(2)), 1.0 + i % 2) for i in range(60)]
+    examples = [(rng.permutation(30)[:4], rng.random(4), int(rng.integers(2))) for _ in range(60)]
     z, n = [0.0] * 30, [0.0] * 30
 
     def weight(i: int) -> float:
         shrunk = math.copysign(max(abs(z[i]) - rule.l1, 0), -z[i])
         return shrunk / ((rule.beta + math.sqrt(n[i])) / rule.alpha + rule.l2)
 
-    for features, values, label, importance in examples * rule.epochs:
+    for features, values, label in examples * rule.epochs:
         chance = 1 / (1 + math.exp(-sum(weight(i) * x for i, x in zip(features, values))))
         for i, x in zip(features, values):
-            g = importance * (chance - label) * x
+            g = (chance - label) * x
             z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / rule.alpha * weight(i)
             n[i] += g * g
     expected = [weight(i) for i in range(30)]
