@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of Parquet tables, each with the settings used in production.
 
 The tables are ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``toxic``), ``benchmark`` (``item_id``,
-``text``) and ``embeddings`` (``vec_id``, ``embedding``).
+``text``) and ``embeddings`` (``vec_id``, ``embedding``). A constant beside a job states its result for DuckDB.
 """
 
 from __future__ import annotations
@@ -39,6 +39,28 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE
+split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS MATERIALIZED (
+    SELECT doc_id, unnest(list_distinct(list_transform(
+        range(greatest(len(words) - 4, 1)), lambda i: array_to_string(words[i + 1:i + 5], ' ')))) AS shingle
+    FROM split WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS MATERIALIZED (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle)
+          GROUP BY ALL)
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b WHERE 100 * common >= 75 * (x.n + y.n - common)),
+reached AS (SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity. A third of the labels is held out, to measure the classifier on."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=3)
@@ -99,6 +121,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k_inner_products(vectors.filter("vec_id % 100 = 0"), vectors, 10)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding))
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM (SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+      FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id)
+QUALIFY rank <= 10
+"""
+
+
 def pii_spans(spark: SparkSession, folder: str) -> DataFrame:
     """List the personal data in every document, with counts and a digest of what has a strict format."""
     found = find_pii(read_table(spark, folder, "documents"), fit_pii(synthetic_examples(spark)))

@@ -12,6 +12,7 @@ from huddle.llm.minhash import band_keys, signatures
 from huddle.llm.near_duplicates import Similarity, near_duplicates
 from huddle.llm.words import Hashes
 from huddle.runtime import small_table
+from tests.compare import assert_matches_sql
 from tests.llm.plain import blank_separated, by_id, edited, prose
 
 
@@ -53,9 +54,8 @@ def test_groups_equal_those_from_all_pairs(make_docs, tile_shingles):
     assert by_id(found, "n_shingles", "component_id") == all_pairs_groups(texts)
 
 
-def test_the_query_keeps_the_first_of_each_group(spark, sample_dir, sample_texts):
-    expected = {doc_id: (size, root, doc_id == root) for doc_id, (size, root) in all_pairs_groups(sample_texts).items()}
-    assert by_id(queries.near_duplicate_groups(spark, sample_dir), "n_shingles", "component_id", "kept") == expected
+def test_the_query_keeps_the_first_of_each_group(spark, sample_dir):
+    assert_matches_sql(queries.near_duplicate_groups(spark, sample_dir), queries.NEAR_DUPLICATE_GROUPS_SQL, sample_dir)
 
 
 def test_an_empty_table_has_no_groups(make_docs):

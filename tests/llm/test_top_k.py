@@ -3,7 +3,6 @@ from __future__ import annotations
 import math
 import random
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from huddle.llm import queries
 from huddle.llm.top_k import quantize, top_k_inner_products
 from huddle.runtime import small_table
+from tests.compare import assert_matches_sql
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -53,8 +53,5 @@ def test_quantizing_rounds_down_and_rejects_bad_vectors(spark):
     assert [row[0] for row in found] == [[512, -1], None, None, None, None, []]
 
 
-def test_the_query_searches_for_every_hundredth_embedding(spark, sample_dir):
-    rows = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()
-    vectors = {row["vec_id"]: [math.floor(1024 * x) for x in row["embedding"]] for row in rows}
-    expected = by_scoring_all([i for i in vectors if i % 100 == 0], vectors, 10)
-    assert sorted(queries.nearest_embeddings(spark, sample_dir).collect()) == expected
+def test_the_query_searches_for_every_hundredth_embedding(spark, data_dir):
+    assert_matches_sql(queries.nearest_embeddings(spark, data_dir), queries.NEAREST_EMBEDDINGS_SQL, data_dir)
