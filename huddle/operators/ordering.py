@@ -14,6 +14,7 @@ from huddle.runtime import broadcast_if_small, collect_small, materialize, small
 _BINS_PER_REFINEMENT = 4096
 _SORTABLE_VALUES = 1_000_000
 _MAX_BROADCAST_PAGE_ROWS = 1_000_000
+_ROW_NUMBERS = 1 << 33
 
 
 def in_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -43,19 +44,20 @@ def in_pages(rows: DataFrame, keys: Sequence[str], order: str, size: int) -> Dat
     numbered, is_in_order = _numbered(rows, keys, [order], "_place")
     entries = numbered.select(*keys, "_place", F.struct(*rows.drop(*keys).columns).alias("rows"))
 
-    def pieces(opening: bool) -> DataFrame:
+    def pieces(among: DataFrame, opening: bool) -> DataFrame:
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for found in _pieces_of_pages(batches, size):
                 yield found.filter((found["_place"].to_numpy() % size == 0) == opening)
 
-        gathered = entries.mapInArrow(gather, entries.withColumn("rows", F.array("rows")).schema.toNullable())
+        gathered = among.mapInArrow(gather, among.withColumn("rows", F.array("rows")).schema.toNullable())
         return gathered.withColumn("page", F.expr(f"_place div {size}"))
 
     in_a_row = F.flatten(F.sort_array(F.collect_list(F.struct("_place", "rows")))["rows"])
-    rests = pieces(opening=False).groupBy(*keys, "page").agg(in_a_row.alias("rest"))
+    near_edges = entries.where(F.monotonically_increasing_id() % _ROW_NUMBERS < size) if is_in_order else entries
+    rests = pieces(near_edges, opening=False).groupBy(*keys, "page").agg(in_a_row.alias("rest"))
     side = broadcast_if_small(rests, _MAX_BROADCAST_PAGE_ROWS // size)
     whole = F.concat("rows", F.coalesce("rest", F.array())).alias("rows")
-    pages = pieces(opening=True).join(side, [*keys, "page"], "left").select(*keys, "page", whole)
+    pages = pieces(entries, opening=True).join(side, [*keys, "page"], "left").select(*keys, "page", whole)
     return pages if is_in_order and side is not rests else pages.orderBy(*keys, "page")
 
 
