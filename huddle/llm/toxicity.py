@@ -79,10 +79,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_label: int = 10_000
     Of each label, at most ``max_per_label`` documents are drawn by a hash of their id, which also evens out a large
     and lopsided set. They are dealt to shards of bounded size, each learns on its own, and the weights are averaged.
     The model does not depend on partitioning. Null labels are ignored, a document labelled both ways counts as
-    toxic, and without any example every score is 0.5.
+    toxic, a repeated id counts once, with its greatest text, and without any example every score is 0.5.
     """
     sample = broadcast_keys(_draw_labels(labels, max_per_label), 2 * max_per_label)
-    examples = stored(texts_of(docs).join(sample, "doc_id"), "toxicity-examples")
+    drawn = texts_of(docs).join(sample, "doc_id").groupBy(*sample.columns).agg(F.max("text").alias("text"))
+    examples = stored(drawn, "toxicity-examples")
     n_shards = shares(examples.agg(F.sum(F.octet_length("text"))).first()[0], _SHARD_BYTES)
     learnt = (
         examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
@@ -147,8 +148,7 @@ def _draw_labels(labels: DataFrame, max_per_label: int) -> DataFrame:
 
 def _learn_shard(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
     examples = []
-    in_drawn_order = shard.sort_by([("draw", "ascending"), ("text", "ascending")])
-    for batch in sized_batches(in_drawn_order.to_batches(), _BATCH_BYTES):
+    for batch in sized_batches(shard.sort_by("draw").to_batches(), _BATCH_BYTES):
         rows, features, values = hashed_features(batch["text"])
         ends = np.searchsorted(rows, np.arange(len(batch)), side="right")
         features = np.insert(features, ends, INTERCEPT).astype(np.int32)
