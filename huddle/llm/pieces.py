@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gc
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,9 @@ from huddle.llm.tables import whole_text
 from huddle.llm.tokenizer_files import WORD_MARK, read_tokenizer_file
 from huddle.llm.viterbi import Lattice, MergeLattice, UnigramLattice
 
-_TRIE_BYTES = 16 << 20
+_TRIE_BYTES = 12 << 20
 _BATCH_BYTES = 1 << 20
+_WORDS_TOGETHER = 4096
 _DECODED_TOGETHER = 256
 
 # Field numbers and values in SentencePiece's model file.
@@ -140,8 +143,10 @@ class _Encoder:
 
     def _segment(self, words: pa.Array) -> pa.Array:
         order = pc.sort_indices(words)
-        pieces, ends = [], [0]
-        for of_word in self._lattice.segment(words.take(order).to_numpy(zero_copy_only=False)):
+        in_order = words.take(order)
+        parts = (in_order[at : at + _WORDS_TOGETHER].to_pylist() for at in range(0, len(words), _WORDS_TOGETHER))
+        pieces, ends = [], array("i", [0])
+        for of_word in self._lattice.segment(chain.from_iterable(parts)):
             pieces += of_word
             ends.append(len(pieces))
         coded = pa.array(pieces, pa.string()).dictionary_encode()

@@ -46,13 +46,13 @@ class Lattice(ABC):
 
     def __init__(self, scores: dict[str, float]):
         self._scores = scores
-        self._prefixes = {piece[:end] for piece in scores for end in range(len(piece) + 1)} | {""}
-        self._moves = _Memo(lambda state: _Memo(lambda char: self._move_to(state + char)))
-        self._step_scores = _Memo(self._step_score)
+        self._prefixes = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
+        self._states = _Memo(self._state)
+        self._endings = _Memo(lambda piece: (intern(piece), -len(piece), self._step_score(piece)))
 
     def segment(self, sorted_words: Iterable[str]) -> Iterator[list[str]]:
         """The pieces of each word. Sorted words are the trie in depth-first order, and ``path`` is the walk's stack."""
-        path: list[Cell] = [(self._moves[""], "", 0.0)]
+        path: list[Cell] = [(self._states[""][0], "", 0.0)]
         previous, best_step = "", self._best_step
         for word in sorted_words:
             depth = 0
@@ -73,11 +73,13 @@ class Lattice(ABC):
             yield pieces
             previous = word
 
-    def _move_to(self, text: str) -> tuple[_Memo, list[Ending]]:
-        """The moves from the state after a text, and the pieces that the text ends with, longest first."""
-        ends = [intern(text[start:]) for start in range(len(text) + 1)]
-        endings = [(end, -len(end), self._step_scores[end]) for end in ends if len(end) == 1 or self._is_usable(end)]
-        return self._moves[next(end for end in ends if end in self._prefixes)], endings
+    def _state(self, text: str) -> tuple[_Memo, list[Ending]]:
+        """The state that each character leads to from a text, and the pieces that the text ends with, longest first."""
+
+        def move(char: str) -> tuple[_Memo, list[Ending]]:
+            return self._states[next((end for end in _ends_of(text + char) if end in self._prefixes), char)]
+
+        return _Memo(move), [self._endings[end] for end in _ends_of(text) if len(end) == 1 or self._is_usable(end)]
 
     def _is_usable(self, piece: str) -> bool:
         return piece in self._scores
@@ -152,3 +154,7 @@ class MergeLattice(Lattice):
                 return stages
             at = priorities.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+
+
+def _ends_of(text: str) -> list[str]:
+    return [text[start:] for start in range(len(text))]
