@@ -1,6 +1,8 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
 The learning rule is that of McMahan et al., "Ad click prediction: a view from the trenches" (KDD 2013).
+While it learns, features are scaled by their log-count ratios, as in Wang and Manning, "Baselines and bigrams" (ACL
+2012). With that, and with stems beside the words, a few hundred labels are enough for a useful model.
 """
 
 from __future__ import annotations
@@ -15,18 +17,22 @@ from pyspark.sql import functions as F
 
 from huddle.llm.arrays import GOLDEN, owners, sized_batches
 from huddle.llm.tables import shares, stored, texts_of
-from huddle.llm.words import folded_words
+from huddle.llm.words import folded_words_and_stems
 from huddle.runtime import broadcast_keys
 
 # The feature families, as the steps from a word to the words of its gram, with the scale of their values. Longer
 # grams count less, so that they get past the L1 penalty only on repeated evidence.
 FAMILIES = (((0,), 1.0), ((0, 1), 0.25), ((0, 1, 2), 0.125), ((0, 2), 0.25))
+# Words cut to so many bytes join the first family, so that the inflected forms of a word learn from one another.
+STEM_BYTES = (4, 6)
 FAMILY_BITS = 21
 N_FEATURES = len(FAMILIES) << FAMILY_BITS
 INTERCEPT = N_FEATURES
 
 _SATURATION = 0.01
 _INTERCEPT_VALUE = 0.05
+_PRIOR_EXAMPLES = 4
+_HALF_TRUSTED_CHI_SQUARE = 9
 _BATCH_BYTES = 1 << 19
 _SHARD_BYTES = 16 << 20
 
@@ -38,9 +44,9 @@ Example = tuple[np.ndarray, np.ndarray, int]
 class Ftrl:
     """The settings of FTRL-proximal. A coordinate's rate is ``alpha / (beta + sqrt(its summed squared gradients))``."""
 
-    alpha: float = 60.0
+    alpha: float = 40.0
     beta: float = 0.3
-    l1: float = 0.3
+    l1: float = 0.1
     l2: float = 1e-4
     epochs: int = 5
 
@@ -123,10 +129,10 @@ def hashed_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[
     A value is the root of the gram's share of the text's words, which saturates at one in a hundred. So a text
     scores the same when it is doubled, and no common word outweighs the others.
     """
-    words = folded_words(texts)
+    words, stems = folded_words_and_stems(texts, STEM_BYTES)
+    by_family = [*enumerate(words.grams(*steps) for steps, _ in FAMILIES), *((0, cut) for cut in stems)]
     cells = []
-    for family, (steps, _) in enumerate(FAMILIES):
-        grams = words.grams(*steps)
+    for family, grams in by_family:
         features = (grams.values * GOLDEN >> 64 - FAMILY_BITS).view(np.int64) + (family << FAMILY_BITS)
         found = owners(grams.offsets) * N_FEATURES + features
         cells.append(found if wanted is None else found[wanted[features]])
@@ -147,6 +153,39 @@ def _draw_labels(labels: DataFrame, max_per_label: int) -> DataFrame:
 
 
 def _learn_shard(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
+    """The scales are folded into the weights, so scoring does not need them."""
+    examples = _examples_of(shard)
+    features, scales = _log_count_ratios(examples)
+    places = np.full(N_FEATURES + 1, -1, np.int32)
+    places[features] = np.arange(len(features))
+    for number, (own, values, label) in enumerate(examples):
+        place = places[own]
+        known = place >= 0
+        examples[number] = place[known], (values[known] * scales[place[known]]).astype(np.float16), label
+    active, weights = ftrl.learn(examples, len(features))
+    return pa.table({"feature": features[active], "weight": weights * scales[active]})
+
+
+def _log_count_ratios(examples: list[Example]) -> tuple[np.ndarray, np.ndarray]:
+    """The features worth a weight, and how far each moves the log odds of the label. The intercept comes last.
+
+    The odds are smoothed towards those of all features, and a ratio shrinks the more easily chance explains it. A
+    feature that a single example holds is left out, since it could only memorize that example.
+    """
+    holders = np.zeros((2, N_FEATURES + 1), np.min_scalar_type(len(examples)))
+    for features, _, label in examples:
+        holders[label, features] += 1
+    repeated = np.flatnonzero((holders[0] + holders[1])[:INTERCEPT] > 1)
+    counts, totals = holders[:, repeated], holders.sum(axis=1, keepdims=True) + 1
+    priors = totals / totals.sum()
+    clean, toxic = np.log(counts / priors + _PRIOR_EXAMPLES)
+    expected = priors * counts.sum(axis=0)
+    chi_square = ((counts - expected) ** 2 / expected).sum(axis=0)
+    trust = chi_square / (chi_square + _HALF_TRUSTED_CHI_SQUARE)
+    return np.append(repeated, INTERCEPT), np.append(trust * np.abs(toxic - clean), 1.0)
+
+
+def _examples_of(shard: pa.Table) -> list[Example]:
     examples = []
     for batch in sized_batches(shard.sort_by("draw").to_batches(), _BATCH_BYTES):
         rows, features, values = hashed_features(batch["text"])
@@ -155,7 +194,7 @@ def _learn_shard(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
         values = np.insert(values, ends, _INTERCEPT_VALUE).astype(np.float16)
         cuts = ends[:-1] + np.arange(1, len(batch))
         examples += zip(np.split(features, cuts), np.split(values, cuts), batch["toxic"].to_pylist())
-    return pa.table(list(ftrl.learn(examples, N_FEATURES + 1)), names=["feature", "weight"])
+    return examples
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 import unicodedata
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,13 +46,23 @@ class Hashes:
 
 def blank_separated_words(texts: pa.Array) -> Hashes:
     """Whatever stands between ASCII white space, with A to Z lower-cased."""
-    return _hash_runs(*bytes_of(pc.ascii_lower(texts)), _NOT_BLANK)
+    return _Runs.of(*bytes_of(pc.ascii_lower(texts)), _NOT_BLANK).whole()
 
 
 def folded_words(texts: pa.Array) -> Hashes:
     """Runs of letters and digits in any script, whatever their case and the punctuation around them."""
+    return _folded_runs(texts).whole()
+
+
+def folded_words_and_stems(texts: pa.Array, sizes: Sequence[int]) -> tuple[Hashes, list[Hashes]]:
+    """``folded_words``, and for each size up to 8 the first so many bytes of every word that has them."""
+    runs = _folded_runs(texts)
+    return runs.whole(), [runs.stems(size) for size in sizes]
+
+
+def _folded_runs(texts: pa.Array) -> _Runs:
     data, offsets = bytes_of(pc.ascii_lower(texts))
-    return _hash_runs(_fold_wide_characters(data), offsets, _ALPHANUMERIC)
+    return _Runs.of(_fold_wide_characters(data), offsets, _ALPHANUMERIC)
 
 
 def _fold_wide_characters(data: np.ndarray) -> np.ndarray:
@@ -74,14 +85,31 @@ def _fold(encoded: bytes) -> bytes:
     return folded if len(folded) == len(encoded) else encoded
 
 
-def _hash_runs(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Hashes:
-    inside = in_word.take(data)
-    goes_on = np.zeros(len(data) + 1, bool)
-    goes_on[1:-1] = inside[1:] & inside[:-1]
-    goes_on[offsets] = False
-    starts = np.flatnonzero(inside & ~goes_on[:-1])
-    ends = np.flatnonzero(inside & ~goes_on[1:]) + 1
-    return Hashes(_hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets))
+@dataclass(frozen=True)
+class _Runs:
+    """Where the words lie in the bytes of adjoining texts, which begin at ``offsets``."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> _Runs:
+        inside = in_word.take(data)
+        goes_on = np.zeros(len(data) + 1, bool)
+        goes_on[1:-1] = inside[1:] & inside[:-1]
+        goes_on[offsets] = False
+        starts = np.flatnonzero(inside & ~goes_on[:-1])
+        ends = np.flatnonzero(inside & ~goes_on[1:]) + 1
+        return cls(data, offsets, starts, ends - starts)
+
+    def whole(self) -> Hashes:
+        return Hashes(_hash_spans(self.data, self.starts, self.lengths), np.searchsorted(self.starts, self.offsets))
+
+    def stems(self, size: int) -> Hashes:
+        starts = self.starts[self.lengths >= size]
+        return Hashes(mix(eight_bytes(self.data)[starts] & _LOW_BYTES[size]), np.searchsorted(starts, self.offsets))
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

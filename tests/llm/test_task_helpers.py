@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from huddle.llm.arrays import lexical_keys, sized_batches, sort_order
 from huddle.llm.parcels import Route, pack, unpack, unpack_all
-from huddle.llm.words import blank_separated_words, folded_words
+from huddle.llm.words import blank_separated_words, folded_words, folded_words_and_stems
 from tests.llm.plain import blank_separated
 
 LONGS = st.lists(st.integers(-(2**63), 2**63 - 1))
@@ -52,6 +52,13 @@ def test_folding_ignores_case_and_punctuation_in_any_script():
     assert words.of(0).tolist() == words.of(1).tolist() != words.of(2).tolist()
 
 
+def test_words_that_begin_alike_share_a_stem_and_short_ones_have_none():
+    words, (four, six) = folded_words_and_stems(pa.array(["Walking", "", "a walk, WALKED", "of it"]), (4, 6))
+    assert four.lengths.tolist() == [1, 0, 2, 0] and len(set(four.values)) == 1
+    assert six.lengths.tolist() == [1, 0, 1, 0] and len(set(six.values)) == 2
+    assert not set(four.values) & set(words.values)
+
+
 def test_batches_do_not_depend_on_how_rows_arrive():
     rows = pa.record_batch({"text": ["x" * size for size in (0, 50, 500, 3, 3, 3, 90, 0)]})
     sizes = [

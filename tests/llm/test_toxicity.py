@@ -60,6 +60,24 @@ def test_a_sparse_model_from_several_shards_is_right_on_held_out_texts(spark, ma
     assert "Exchange" not in plan_of(scored)
 
 
+def test_few_labels_are_enough_to_catch_unseen_forms_of_an_insult(spark, make_docs):
+    rng = random.Random(11)
+    # The insult is made up for the test. No two texts have it with the same ending.
+    labels = [int(number % 8 == 0) for number in range(400)]
+    texts = [f"{prose(rng, 40)} {f'grübbel{i} ' * label}{prose(rng, 40)}" for i, label in enumerate(labels)]
+    docs = make_docs(texts)
+    model = fit_toxicity(docs, small_table(spark, enumerate(labels[:120]), LABELS))
+    scores = by_id(score_toxicity(docs, model), "score")
+    assert [int(scores[i] >= 0.7) for i in range(120, 400)] == labels[120:]
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_examples_of_one_label_give_that_label_to_every_text(spark, make_docs, label):
+    docs = make_docs(made_up_corpus(60)[0])
+    model = fit_toxicity(docs, small_table(spark, [(doc_id, label) for doc_id in range(40)], LABELS))
+    assert {round(score) for score in by_id(score_toxicity(docs, model), "score").values()} == {label}
+
+
 def test_odd_rows_are_scored_and_partitioning_does_not_matter(spark, make_docs):
     texts, labels = made_up_corpus(300)
     docs = make_docs([*enumerate(texts), (300, None), (301, ""), (None, "nitwit"), (0, texts[0])])
