@@ -7,6 +7,8 @@ Only connectivity is wanted, so the pairs of a bucket are never listed. Instead:
 3. In buckets that still hold several components, a document is cleared if too few of its shingles occur outside its
    own component for any further link. That empties the buckets which only a common passage has filled.
 4. Whatever is left is compared exactly, in tiles of bounded size. So no candidate is ever dropped.
+
+A shingle set, bucket, hub or group may be shared by much of the corpus, so the joins on them are salted.
 """
 
 from __future__ import annotations
@@ -17,19 +19,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.llm.arrays import changes, lists, mix, offsets_of, owners, ranges, run_sums, sized_batches
 from huddle.llm.components import connected_components, to_roots
 from huddle.llm.minhash import band_keys, shingle_sets
 from huddle.llm.parcels import Route, unpack_all
-from huddle.llm.tables import one_per_id, only_ids, shares, stored, texts_of
+from huddle.llm.tables import one_per_id, only_ids, salted_join, shares, stored, texts_of
 
 _BATCH_BYTES = 1 << 19
 _CENSUS_BATCH_BYTES = 4 << 20
 _CENSUS_SHARD_SHINGLES = 1_000_000
 _MAX_HOLDERS_SENT = 8
+_IDS_PER_SALT = 250_000
+_TEXTS_PER_SALT = 2_000
 
 
 @dataclass(frozen=True)
@@ -60,23 +64,27 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """
     texts = one_per_id(texts_of(docs))
     sketches = stored(_sketch(texts, similarity), "sketches")
-    first_of_set = F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
-    sets = stored(sketches.filter("size > 0").groupBy("digest", "size").agg(*first_of_set), "sets")
+    first_of_set = F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"), _count()
+    sets = stored(sketches.groupBy("digest", "size").agg(*first_of_set), "sets")
 
-    members = _bucket_members(sets)
+    members = _bucket_members(sets.filter("size > 0"))
     involved = stored(only_ids(texts, members), "candidates")
     by_hub = connected_components(_verify_pairs(_hub_pairs(members, similarity), involved, similarity))
     alone = members.select("bucket", "doc_id", "size", F.col("doc_id").alias("component"))
     placed = to_roots(alone, "component", by_hub)
     by_tile = connected_components(_remaining_links(placed, involved, similarity))
 
-    firsts = sets.select("digest", "size", F.col("doc_id").alias("first"))
-    found = sketches.join(firsts, ["digest", "size"], "left").select(
+    firsts = sets.select("digest", "size", "count", F.when(F.col("size") > 0, F.col("doc_id")).alias("first"))
+    found = salted_join(sketches, firsts, ["digest", "size"], _IDS_PER_SALT).select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id")
     )
     return to_roots(to_roots(found, "component_id", by_hub), "component_id", by_tile)
 
 
+def _count() -> Column:
+    return F.count("*").alias("count")
+
+
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, _BATCH_BYTES):
@@ -100,16 +108,17 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     entries = sets.select("doc_id", "size", F.explode("buckets").alias("bucket"))
     shared = stored(entries.groupBy("bucket").count().filter("count > 1"), "buckets")
     company = F.sum("count").over(Window.partitionBy("doc_id")).alias("company")
-    return stored(entries.join(shared, "bucket").select("bucket", "doc_id", "size", company), "members")
+    members = salted_join(entries, shared, ["bucket"], _IDS_PER_SALT)
+    return stored(members.select("bucket", "doc_id", "size", company), "members")
 
 
 def _hub_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """A bucket's hub is its member with the most company. Each document is paired with the hub it meets most often."""
     hub = F.max(F.struct("company", (-F.col("size")).alias("brevity"), "doc_id"))
-    hubs = members.groupBy("bucket").agg(hub["doc_id"].alias("hub"), (-hub["brevity"]).alias("hub_size"))
+    hubs = members.groupBy("bucket").agg(hub["doc_id"].alias("hub"), (-hub["brevity"]).alias("hub_size"), _count())
     could_link = similarity.is_met(F.least("size", "hub_size"), F.col("size"), F.col("hub_size"))
-    met = members.join(stored(hubs, "hubs"), "bucket").filter((F.col("doc_id") != F.col("hub")) & could_link)
-    return met.groupBy("doc_id").agg(F.mode("hub", deterministic=True).alias("hub"))
+    met = salted_join(members, stored(hubs, "hubs"), ["bucket"], _IDS_PER_SALT).filter("doc_id != hub")
+    return stored(met.filter(could_link).groupBy("doc_id").agg(F.mode("hub", deterministic=True).alias("hub")), "pairs")
 
 
 def _verify_pairs(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -123,7 +132,8 @@ def _verify_pairs(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
             linked = similarity.is_met(np.array(common), own.lengths, theirs.lengths[hub_of])
             yield batch.select(["doc_id", "hub"]).filter(linked)
 
-    both = pairs.join(texts, "doc_id").join(texts.toDF("hub", "hub_text"), "hub")
+    hubs = pairs.groupBy("hub").count().join(texts.toDF("hub", "hub_text"), "hub")
+    both = salted_join(pairs.join(texts, "doc_id"), hubs, ["hub"], _TEXTS_PER_SALT)
     return both.mapInArrow(verify, "doc_id long, hub long")
 
 
@@ -143,8 +153,9 @@ def _remaining_links(placed: DataFrame, texts: DataFrame, similarity: Similarity
 def _in_mixed_buckets(placed: DataFrame) -> DataFrame:
     """The members of the buckets that hold several components, each with its bucket's ``lowest`` component."""
     placed = stored(placed, "placed")
-    spans = placed.groupBy("bucket").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
-    return stored(placed.join(stored(spans.filter("lowest < highest").drop("highest"), "mixed"), "bucket"), "placed")
+    ends = F.min("component").alias("lowest"), F.max("component").alias("highest")
+    mixed = stored(placed.groupBy("bucket").agg(*ends, _count()).filter("lowest < highest").drop("highest"), "mixed")
+    return stored(salted_join(placed, mixed, ["bucket"], _IDS_PER_SALT).drop("count"), "placed")
 
 
 def _cleared(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -189,12 +200,13 @@ def _tiles(docs: DataFrame, block_shingles: int) -> DataFrame:
     If a group's largest component fills more than a block, it gets the last blocks to itself. They need not meet one
     another, so a huge group of copies costs in proportion to its size.
     """
-    weights = docs.groupBy("group", "component").agg(F.sum("size").alias("weight"))
+    weights = docs.groupBy("group", "component").agg(F.sum("size").alias("weight"), _count())
     core_weight = F.when(F.max("weight") > block_shingles, F.max("weight")).otherwise(0)
     layouts = weights.groupBy("group").agg(
         F.when(core_weight > 0, F.max(F.struct("weight", "component"))["component"]).alias("core"),
         F.ceil(core_weight / block_shingles).alias("n_core"),
         F.ceil((F.sum("weight") - core_weight) / block_shingles).alias("n_rest"),
+        F.sum("count").alias("count"),
     )
     in_core, draw, n_rest = F.col("component") == F.col("core"), F.xxhash64("doc_id"), F.col("n_rest")
     block = F.when(in_core, n_rest + F.pmod(draw, "n_core")).otherwise(F.pmod(draw, n_rest))
@@ -202,7 +214,7 @@ def _tiles(docs: DataFrame, block_shingles: int) -> DataFrame:
     tiles = F.transform(
         partners, lambda other: F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
     )
-    laid_out = docs.join(stored(layouts, "layouts"), "group")
+    laid_out = salted_join(docs, stored(layouts, "layouts"), ["group"], _IDS_PER_SALT)
     return laid_out.select("doc_id", "group", "component", block.alias("block"), tiles.alias("tiles"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from huddle.runtime import broadcast_keys, default_settings, scratch_folder
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MAX_SALTED_KEYS = 100_000
 
 
 def whole_text() -> Column:
@@ -75,6 +76,24 @@ def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(broadcast_keys(keys, keys.count()), docs["doc_id"] == keys["doc_id"], how)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], per_salt: int) -> DataFrame:
+    """Join rows to a table that has one row per key, and in ``count`` the number of rows that share the key.
+
+    The rows of a frequent key are dealt by their ``doc_id`` to salts of about ``per_salt`` rows, and each salt gets a
+    copy of the key's row. Only the most frequent keys are salted. That bounds the list of them, which is broadcast,
+    and leaves no other key more than a hundred-thousandth of the rows.
+    """
+    frequent = lookup.filter(F.col("count") > per_salt).select(*keys, F.ceil(F.col("count") / per_salt).alias("_salts"))
+    listed = frequent.orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS).toArrow()
+    if not len(listed):
+        return rows.join(lookup, keys)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(listed, frequent.schema))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64("doc_id"), salts))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"]).drop("_salt", "_salts")
+
+
 def shares(total: int | None, each: int) -> int:
     """Into how many parts, one at least, a total must be cut for a part to hold ``each`` at most."""
     return max(1, -(-(total or 0) // each))

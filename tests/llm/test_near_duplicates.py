@@ -10,8 +10,9 @@ from huddle.llm import queries
 from huddle.llm.components import connected_components
 from huddle.llm.minhash import band_keys, signatures
 from huddle.llm.near_duplicates import Similarity, near_duplicates
+from huddle.llm.tables import salted_join
 from huddle.llm.words import Hashes
-from huddle.runtime import small_table
+from huddle.runtime import default_settings, small_table
 from tests.compare import assert_matches_sql
 from tests.llm.plain import blank_separated, by_id, edited, prose
 
@@ -46,14 +47,27 @@ def awkward_corpus() -> dict[int, str | None]:
     return dict(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts))
 
 
-@pytest.mark.parametrize("tile_shingles", [250_000, 1_500])
-def test_groups_equal_those_from_all_pairs(make_docs, tile_shingles):
+@pytest.mark.parametrize(("tile_shingles", "per_salt"), [(250_000, 2_000), (1_500, 3)])
+def test_groups_equal_those_from_all_pairs(make_docs, monkeypatch, tile_shingles, per_salt):
+    for name in ("_IDS_PER_SALT", "_TEXTS_PER_SALT"):
+        monkeypatch.setattr(f"huddle.llm.near_duplicates.{name}", per_salt)
     texts = awkward_corpus()
     rows = [*texts.items(), *list(texts.items())[::7], (None, "one two")]
     found = near_duplicates(make_docs(rows), Similarity(tile_shingles=tile_shingles))
     assert by_id(found, "n_shingles", "component_id") == all_pairs_groups(texts)
 
 
+def test_a_key_with_a_third_of_the_rows_is_joined_on_many_tasks(spark, many_chunks):
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, id DIV 2) AS hub")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(rows, rows.groupBy("hub").count(), ["hub"], per_salt=100)
+        found = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert joined.columns == ["hub", "doc_id", "count"]
+    assert sorted(found["doc_id"]) == list(range(30_000))
+    assert (found["count"] == found.groupby("hub")["hub"].transform("size")).all()
+    assert found["task"].value_counts().max() < 5_000
+
+
 def test_the_query_keeps_the_first_of_each_group(spark, sample_dir):
     assert_matches_sql(queries.near_duplicate_groups(spark, sample_dir), queries.NEAR_DUPLICATE_GROUPS_SQL, sample_dir)
 
