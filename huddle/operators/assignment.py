@@ -8,7 +8,7 @@ the lowest cluster id wins a tie, and rows without a usable vector get nulls.
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +39,8 @@ def with_labels(points: DataFrame, models: Mapping[str, Centroids]) -> DataFrame
     """Add ``<prefix>cluster_id`` and ``<prefix>sq_dist`` for each prefix in ``models``, in one scan."""
     require_one_wave(models)
     width = common_width(models.values())
-    # Besides one term per centroid and coordinate, picking a winner takes one per centroid and reading two per axis.
-    if sum(map(len, models.values())) * (width + 1) + 2 * width > MAX_CODEGEN_TERMS:
-        return _label_in_numpy(points, models, width)
-    return _label_in_codegen(points, models, width)
+    label = _label_in_codegen if _fits_codegen(sum(map(len, models.values())), width) else _label_in_numpy
+    return label(points, models, width)
 
 
 def assign_each(points: DataFrame, models: Mapping[Hashable, Centroids], key: str = "k") -> DataFrame:
@@ -85,6 +83,36 @@ def assign_two_nearest(points: DataFrame, centroids: Centroids) -> DataFrame:
     if len(centroids) == 1:
         nothing = {"second_cluster_id": F.lit(None).cast("long"), "second_sq_dist": F.lit(None).cast("double")}
         return assign(rows, centroids).withColumns(nothing)
+    label = _two_nearest_in_codegen if _fits_codegen(len(centroids), centroids.width) else _two_nearest_in_numpy
+    return label(rows, centroids)
+
+
+def _fits_codegen(n_centroids: int, width: int) -> bool:
+    """Besides a term per centroid and coordinate, picking a winner takes one per centroid, and an axis takes two."""
+    return n_centroids * (width + 1) + 2 * width <= MAX_CODEGEN_TERMS
+
+
+def _two_nearest_in_codegen(rows: DataFrame, centroids: Centroids) -> DataFrame:
+    """The distances go into an array, which loops search, so that the code is no longer than that for one winner."""
+    axes, ids = _axes(centroids.width), f"array({', '.join(f'{cluster_id}L' for cluster_id in centroids.ids)})"
+    after_winner = f"_winner + array_position(slice(_distances, _winner + 1, {len(centroids)}), _ranked[0])"
+    runner_up = f"if(_ranked[0] = _ranked[1], {after_winner}, array_position(_distances, _ranked[1]))"
+    layers = [
+        axes,
+        {"_distances": f"array({', '.join(_distance(axes, vector) for vector in centroids.vectors.tolist())})"},
+        {"_ranked": "sort_array(_distances)"},
+        {"_winner": "int(array_position(_distances, _ranked[0]))"},
+    ]
+    labels = {
+        "cluster_id": f"element_at({ids}, _winner)",
+        "sq_dist": "_ranked[0]",
+        "second_cluster_id": f"element_at({ids}, int({runner_up}))",
+        "second_sq_dist": "_ranked[1]",
+    }
+    return _with_formulas(rows, layers, labels)
+
+
+def _two_nearest_in_numpy(rows: DataFrame, centroids: Centroids) -> DataFrame:
     ids, vectors = centroids.ids, centroids.vectors
 
     @F.arrow_udf("cluster_id bigint, sq_dist double, second_cluster_id bigint, second_sq_dist double")
@@ -105,22 +133,37 @@ def assign_two_nearest(points: DataFrame, centroids: Centroids) -> DataFrame:
 
 
 def _label_in_codegen(points: DataFrame, models: Mapping[str, Centroids], width: int) -> DataFrame:
-    # SQL text is parsed in one call to the JVM, where a Column tree of this size would take hundreds.
-    axes = {f"_axis{axis}": f"coalesce(double(get(features, {axis})), 0D)" for axis in range(width)}
-    distances, minima, labels = {}, {}, {}
+    axes, distances, minima, labels = _axes(width), {}, {}, {}
     for number, (prefix, model) in enumerate(models.items()):
         names = [f"_distance{number}_{position}" for position in range(len(model))]
         least = f"_least{number}"
         for name, vector in zip(names, model.vectors.tolist()):
-            distances[name] = " + ".join(f"({a} - {c!r}D) * ({a} - {c!r}D)" for a, c in zip(axes, vector))
+            distances[name] = _distance(axes, vector)
         minima[least] = f"least(double('Infinity'), {', '.join(names)})"
         winner = " ".join(f"WHEN {name} THEN {cluster_id}L" for name, cluster_id in zip(names, model.ids))
-        labels[f"{prefix}cluster_id"] = F.expr(f"if(_usable, CASE {least} {winner} END, NULL)")
-        labels[f"{prefix}sq_dist"] = F.expr(f"if(_usable, {least}, NULL)")
+        labels[f"{prefix}cluster_id"] = f"if(_usable, CASE {least} {winner} END, NULL)"
+        labels[f"{prefix}sq_dist"] = f"if(_usable, {least}, NULL)"
     rows = points.withColumn("_usable", is_point("features", width))
-    for layer in (axes, distances, minima):
+    return _with_formulas(rows, [axes, distances, minima], labels).drop("_usable")
+
+
+def _axes(width: int) -> dict[str, str]:
+    return {f"_axis{axis}": f"coalesce(double(get(features, {axis})), 0D)" for axis in range(width)}
+
+
+def _distance(axes: Iterable[str], centroid: list[float]) -> str:
+    return " + ".join(f"({a} - {c!r}D) * ({a} - {c!r}D)" for a, c in zip(axes, centroid))
+
+
+def _with_formulas(rows: DataFrame, layers: list[dict[str, str]], results: dict[str, str]) -> DataFrame:
+    """Add ``results``, by way of layers of helper columns.
+
+    SQL text is parsed in one call to the JVM, where a Column tree of this size would take hundreds.
+    """
+    for layer in layers:
         rows = rows.selectExpr("*", *[f"{formula} AS {name}" for name, formula in layer.items()])
-    return with_computed(rows, labels, dropping=["_usable", *axes, *distances, *minima])
+    helpers = [name for layer in layers for name in layer]
+    return with_computed(rows, {name: F.expr(formula) for name, formula in results.items()}, dropping=helpers)
 
 
 def _label_in_numpy(points: DataFrame, models: Mapping[str, Centroids], width: int) -> DataFrame:

@@ -38,13 +38,26 @@ def test_both_ways_of_labelling_agree_to_the_bit(make_points, monkeypatch, codeg
     assert _labels(assign(make_points(BAD), model)) == [(None, None)] * len(BAD)
 
 
-def test_the_runner_up_follows_the_same_tie_rule(make_points):
+@pytest.mark.parametrize("codegen_terms", [0, 1000])
+def test_the_runner_up_follows_the_same_tie_rule(make_points, monkeypatch, codegen_terms):
+    monkeypatch.setattr(assignment, "MAX_CODEGEN_TERMS", codegen_terms)
     model = Centroids.of([*GRID[:9], GRID[0]], ids=range(-6, 24, 3))
     expected = []
     for number, (vector, distances) in enumerate(zip(GRID, brute.distances(GRID, model.vectors))):
         (least, winner), (second, runner_up) = sorted(zip(distances, model.ids))[:2]
         expected.append((number, list(vector), winner, least, runner_up, second))
     assert sorted(rows_of(assignment.assign_two_nearest(make_points([*GRID, *BAD]), model))) == expected
+    beyond_doubles = assignment.assign_two_nearest(make_points([(1e200, 0)]), model)
+    assert rows_of(beyond_doubles.drop("features")) == [(0, -6, inf, -3, inf)]
+
+
+def test_doubtful_points_of_a_small_model_are_found_in_compiled_code(spark, sample_dir, capsys):
+    doubtful = doubtful_points(inputs.points(spark, sample_dir), inputs.model(spark, sample_dir))
+    doubtful.explain("codegen")
+    (size,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    plan = plan_of(doubtful)
+    assert int(size) < 8000 and plan.count("sort_array(") == 1
+    assert not any(node in plan for node in ("Exchange", "Join", "Python"))
 
 
 @pytest.mark.parametrize("width", [1, 3, 8, 15, 23, 31])
