@@ -59,6 +59,12 @@ def clean_lines(
     return classify_lines(lines, positions, separator).where(is_kept(finite_only))
 
 
+def line_outcomes(lines: DataFrame, positions: Sequence[int] = READING_FIELDS, separator: str = ",") -> DataFrame:
+    """Every row with its ``outcome``. Only dropped rows keep their ``line``, which makes the table cheap to cache."""
+    classified = classify_lines(lines, positions, separator).drop("cleaned", "features")
+    return classified.withColumn("line", F.when(~is_kept(), F.col("line")))
+
+
 def outcome_report(classified: DataFrame, period: Column, sender_col: str, id_col: str) -> DataFrame:
     """Account for classified lines per ``period`` and outcome: ``n``, distinct ``senders`` and the ``first_id``."""
     return (

@@ -11,7 +11,7 @@ from huddle.operators import cleaning
 from huddle.operators.seeding import draw_distinct_up_to
 from huddle.plans.text_jobs import load_points
 from huddle.queries import inputs, sql
-from huddle.runtime import scratch_folder
+from huddle.runtime import cached, materialize, scratch_folder
 from huddle.sources.tables import read_table, write_parquet
 from huddle.sources.text import export_lines, read_lines, write_lines
 
@@ -64,12 +64,13 @@ SINK_CLEANED_SQL = f"SELECT cleaned FROM ({sql.CLASSIFIED_LINES}) WHERE outcome
 
 
 def clean_reject_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Account for every raw line by day and outcome, and quarantine the dropped lines unchanged in ``output``."""
-    lines = read_table(spark, data_dir, "raw_lines")
-    classified = cleaning.classify_lines(lines)
-    dropped = classified.where(~cleaning.is_kept()).select(*lines.columns, "outcome")
-    write_parquet(dropped, output or scratch_folder(spark, "quarantine"))
-    report = cleaning.outcome_report(classified, F.to_date("received_at"), "sensor_id", "line_id")
+    """Account for every raw line by day and outcome, and quarantine the dropped lines unchanged in ``output``.
+
+    The text is read and parsed once for both.
+    """
+    with cached(cleaning.line_outcomes(read_table(spark, data_dir, "raw_lines"))) as outcomes:
+        write_parquet(outcomes.where(~cleaning.is_kept()), output or scratch_folder(spark, "quarantine"))
+        report = materialize(cleaning.outcome_report(outcomes, F.to_date("received_at"), "sensor_id", "line_id"))
     return report.withColumnsRenamed({"period": "received_day", "senders": "sensors", "first_id": "first_line_id"})
 
 
