@@ -18,6 +18,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -227,10 +228,14 @@ class _PointText(NamedTuple):
 
 @contextmanager
 def _parsed_text(spark: SparkSession, source: str, options: JobOptions) -> Iterator[_PointText]:
-    """The points and the rejected lines of a folder, parsed once for the length of a ``with`` block."""
+    """The points and the rejected lines of a folder, parsed once for the length of a ``with`` block.
+
+    They are read only before and after the fit, so they wait on disk and leave the memory to the fit's own cache.
+    """
     lines = read_lines_in_parallel(spark, source)
     width = options.width or prevailing_width(with_computed(lines, {"features": vectorize(F.col("line"))}))
-    parsed = parse_points(lines, width).select("features", "status", _text_if_bad().alias("line")).persist()
+    parsed = parse_points(lines, width).select("features", "status", _text_if_bad().alias("line"))
+    parsed.persist(StorageLevel.DISK_ONLY)
     try:
         rejected = parsed.where(F.col("status") != "ok").select("line", "status")
         if options.strict:
