@@ -2,13 +2,15 @@
 
 Probabilities are absolutely discounted and interpolated down to add-one unigrams. The model is a folder of
 Elias-Fano tries, sharded by context. It never moves: each block of text sends its distinct n-grams to the shards and
-gets two bytes back for each, so a task maps one shard at a time, however large the model grows.
+gets two bytes back for each, so a task maps one shard at a time, however large the model grows. The orders are
+counted and looked up one after the other, so that only the shuffle files of one are on disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.arrays import lexical_keys, offsets_of, sort_order
+from huddle.llm.arrays import changes, lexical_keys, offsets_of, sort_order
 from huddle.llm.ngram_trie import CERTAIN, IMPOSSIBLE, PROBABILITIES, build_trie, open_trie, write_trie
 from huddle.llm.parcels import Route, pooled, side_by_side, unpack_all
 from huddle.llm.tables import shares, stored, stored_briefly
@@ -30,12 +32,13 @@ _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """N-grams up to ``order`` are all counted. Those seen ``min_count`` times are stored, less ``discount``, and the
-    rest of a context's probability goes to the next lower order. The two sizes do not affect the scores.
+    """N-grams up to ``order`` are all counted and stored, less ``discount``, and the rest of a context's
+    probability goes to the next lower order. A ``min_count`` above 1 leaves out rarer n-grams, which then score as if
+    never seen. The two sizes do not affect the scores.
     """
 
     order: int = 3
-    min_count: int = 2
+    min_count: int = 1
     discount: float = 0.75
     block_bytes: int = 8 << 20
     shard_tokens: int = 1_500_000
@@ -94,79 +97,75 @@ def fit_language_model(
         corpus = stored(with_word_ids(hashed, vocabulary, words.n_words), "blocks")
     route = Route(shares(words.n_tokens, settings.shard_tokens))
     tries = Tries(settings, words, scratch_folder(docs.sparkSession, "ngrams"), route)
-    _write_tries(_frequent_grams(corpus, tries), tries)
+    for order in range(2, settings.order + 1):
+        _write_tries(_counted_grams(corpus, route, order), tries, order)
     return LanguageModel(tries, vocabulary, corpus)
 
 
-def _frequent_grams(corpus: DataFrame, tries: Tries) -> DataFrame:
-    """Count all n-grams, by block and then by a hash of the whole n-gram, so that none is a hot key.
+def _counted_grams(corpus: DataFrame, route: Route, order: int) -> DataFrame:
+    """Count the n-grams of one order, by block and then by a hash of the whole n-gram, so that none is a hot key.
 
-    Each one that is kept is addressed to the trie of its context, and also, as a context with its total, to a trie
-    of the next order.
+    Each is then addressed to the trie of its context.
     """
-    settings, route = tries.settings, tries.route
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (Block.unpacked(content) for batch in batches for content in batch["content"]):
             learns = np.repeat(block.is_training, block.lengths)
-            for grams, gram_at in block.grams(settings.order):
-                counts = np.bincount(gram_at[learns] + 1, minlength=len(grams[0]) + 1)[1:]
-                seen = [column[counts > 0] for column in grams]
-                yield route.deal(route.shard_of(*seen), *seen, counts[counts > 0], order=len(grams))
+            *_, (grams, gram_at) = block.grams(order)
+            counts = np.bincount(gram_at[learns] + 1, minlength=len(grams[0]) + 1)[1:]
+            seen = [column[counts > 0] for column in grams]
+            yield route.deal(route.shard_of(*seen), *seen, counts[counts > 0], order=order)
 
     def add_up(shard: pa.Table) -> pa.Table:
         records = pa.table({str(position): column for position, column in enumerate(unpack_all(shard["parcel"]))})
         *positions, count = records.column_names
         totals = records.group_by(positions, use_threads=False).aggregate([(count, "sum")])
-        kept = totals.filter(pc.greater_equal(totals[f"{count}_sum"], settings.min_count))
-        *grams, counts = (kept[name].to_numpy() for name in (*positions, f"{count}_sum"))
-        rows = [route.deal(route.shard_of(*grams[:-1]), *grams, counts, order=len(grams), is_context=0)]
-        if len(grams) < settings.order:
-            rows.append(route.deal(route.shard_of(*grams), *grams, counts, order=len(grams) + 1, is_context=1))
-        return pa.Table.from_batches(rows)
+        *grams, counts = (totals[name].to_numpy() for name in (*positions, f"{count}_sum"))
+        return pa.Table.from_batches([route.deal(route.shard_of(*grams[:-1]), *grams, counts, order=order)])
 
     counted = route.deliver(corpus.select("content").mapInArrow(count_blocks, _PARCELS))
-    return route.deliver(counted.groupBy("order", "shard").applyInArrow(add_up, f"{_PARCELS}, is_context long"))
+    return route.deliver(counted.groupBy("shard").applyInArrow(add_up, _PARCELS))
 
 
-def _write_tries(frequent: DataFrame, tries: Tries) -> None:
-    """Empty tries are written too, so that a missing file is always an error."""
+def _write_tries(counted: DataFrame, tries: Tries, order: int) -> None:
+    """A shard has all n-grams of its contexts, and so their totals.
+
+    Empty tries are written too, so that a missing file is always an error.
+    """
 
     def write(shard: pa.Table) -> pa.Table:
-        order, number = shard["order"][0].as_py(), shard["shard"][0].as_py()
-        *grams, counts = _records(shard, 0) or [np.empty(0, np.int64)] * (order + 1)
-        contexts = _records(shard, 1)
-        totals = _totals_of(grams[:-1], contexts) if contexts else tries.words.of(grams[0])
-        chances = (counts - tries.settings.discount) / totals
-        by_words = sort_order(lexical_keys(*grams))
-        data = build_trie([column[by_words] for column in grams], chances[by_words])
-        write_trie(data, tries.path(order, number))
-        return pa.table({"path": [tries.path(order, number)], "n_grams": [len(counts)], "n_bytes": [len(data)]})
-
-    orders = F.explode(F.sequence(F.lit(2), F.lit(tries.settings.order))).alias("order")
-    numbers = frequent.sparkSession.range(tries.route.n_shards, numPartitions=1).toDF("shard")
-    shards = frequent.unionByName(numbers.select("shard", orders), allowMissingColumns=True).groupBy("order", "shard")
+        path = tries.path(order, shard["shard"][0].as_py())
+        records = unpack_all(shard["parcel"].drop_null()) or [np.empty(0, np.int64)] * (order + 1)
+        by_words = sort_order(lexical_keys(*records[:-1]))
+        *grams, counts = records = [column[by_words] for column in records]
+        contexts = np.cumsum(changes(*grams[:-1])) - 1
+        chances = (counts - tries.settings.discount) / np.bincount(contexts, counts)[contexts]
+        if tries.settings.min_count > 1:
+            *grams, chances = (column[counts >= tries.settings.min_count] for column in (*grams, chances))
+        data = build_trie(grams, chances)
+        write_trie(data, path)
+        return pa.table({"path": [path], "n_grams": [len(chances)], "n_bytes": [len(data)]})
+
+    numbers = counted.sparkSession.range(tries.route.n_shards, numPartitions=1).toDF("shard")
+    shards = counted.unionByName(numbers, allowMissingColumns=True).groupBy("shard")
     stored(shards.applyInArrow(write, "path string, n_grams long, n_bytes long"), "trie-list")
 
 
-def _records(shard: pa.Table, is_context: int) -> list[np.ndarray]:
-    return unpack_all(shard["parcel"].filter(pc.equal(shard["is_context"], is_context)))
-
-
-def _totals_of(wanted: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarray:
-    """The counts of some contexts. A context is at least as frequent as its n-grams, so none is missing."""
-    *words, counts = contexts
-    keys = lexical_keys(*map(np.concatenate, zip(words, wanted)))
-    return counts[pc.index_in(keys[len(counts) :], pa.array(keys[: len(counts)])).to_numpy()]
+def _score_blocks(blocks: DataFrame, tries: Tries) -> DataFrame:
+    back = Route(blocks.count())
+    answers = (_look_up(blocks, tries, back, order) for order in range(2, tries.settings.order + 1))
+    together = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("shard"))
+    return together.applyInArrow(lambda block, replies: _interpolate(block, replies, tries), _SCORES)
 
 
-def _score_blocks(blocks: DataFrame, tries: Tries) -> DataFrame:
-    there, back = tries.route, Route(blocks.count())
+def _look_up(blocks: DataFrame, tries: Tries, back: Route, order: int) -> DataFrame:
+    """What the tries of one order hold for the n-grams of each block, addressed to the block."""
+    there = tries.route
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, content in (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["content"])):
-            for grams, _ in Block.unpacked(content).grams(tries.settings.order):
-                yield there.deal(there.shard_of(*grams[:-1]), *grams, np.full(len(grams[0]), number), order=len(grams))
+            *_, (grams, _) = Block.unpacked(content).grams(order)
+            yield there.deal(there.shard_of(*grams[:-1]), *grams, np.full(len(grams[0]), number), order=order)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mapped, trie = None, None
@@ -177,9 +176,7 @@ def _score_blocks(blocks: DataFrame, tries: Tries) -> DataFrame:
             yield back.deal(askers, *trie.look_up(grams), senders, order=address["order"])
 
     questions = there.deliver(blocks.select("block", "content").mapInArrow(ask, _PARCELS))
-    answers = stored(back.deliver(side_by_side(questions).mapInArrow(answer, _PARCELS)), "answers")
-    together = blocks.groupBy("block").cogroup(answers.groupBy("shard"))
-    return together.applyInArrow(lambda block, replies: _interpolate(block, replies, tries), _SCORES)
+    return stored(back.deliver(side_by_side(questions).mapInArrow(answer, _PARCELS)), "answers")
 
 
 def _interpolate(row: pa.Table, answers: pa.Table, tries: Tries) -> pa.Table:

@@ -107,11 +107,18 @@ def test_scores_equal_a_plain_model(make_docs, monkeypatch, order, min_count, fa
 
 
 def test_a_model_scores_other_rows_as_they_are(make_docs):
-    model, plain = fit_language_model(make_docs(awkward_texts(2))), PlainModel(awkward_texts(2))
+    model, plain = fit_language_model(make_docs(awkward_texts(2))), PlainModel(awkward_texts(2), min_count=1)
     rows = [(None, "w1 w2 w1"), (7, "w1 news"), (7, "w1 news")]
     assert model.score(make_docs(rows)).orderBy("doc_id").collect() == [(i, *plain.score(text)) for i, text in rows]
 
 
+def test_n_grams_seen_once_raise_the_score(make_docs):
+    model = fit_language_model(make_docs(["one two three four"]))
+    scores = by_id(model.score(), "unigram_score", "score")
+    assert scores[0][1] > scores[0][0] + 1
+    assert scores == {0: PlainModel(["one two three four"], min_count=1).score("one two three four")[2:]}
+
+
 def test_a_model_of_nothing_scores_zero(make_docs):
     model = fit_language_model(make_docs([]))
     assert model.score().collect() == []
@@ -120,7 +127,7 @@ def test_a_model_of_nothing_scores_zero(make_docs):
 
 def test_the_query_holds_out_a_seventh(spark, sample_dir, sample_texts):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in sample_texts}
-    plain = PlainModel([text for doc_id, text in sample_texts.items() if not held_out[doc_id]])
+    plain = PlainModel([text for doc_id, text in sample_texts.items() if not held_out[doc_id]], min_count=1)
     found = queries.language_model_scores(spark, sample_dir)
     assert by_id(found, "held_out", "train_tokens", "n_tokens", "n_known", "base_score", "score") == {
         doc_id: (held_out[doc_id], plain.totals[()], *plain.score(text)) for doc_id, text in sample_texts.items()
