@@ -1,7 +1,8 @@
 """Benchmark items that have leaked into training documents.
 
 Every passage of every document is a query to a BM25 index of the items. Each item that it retrieves is then verified
-by how much of its question and of its answer stands, in order, around the passage.
+by how much of its question and of its answer stands, in order, around the passage. A long verbatim run can be too
+small a share of its item for any useful BM25 threshold, so such runs are also looked up directly.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from huddle.llm.arrays import offsets_of, sized_batches
+from huddle.llm.arrays import changes, offsets_of, owners, ranges, sized_batches
 from huddle.llm.tables import shares, texts_of
 from huddle.llm.wand import Bm25Index
 from huddle.llm.words import Hashes, folded_words
@@ -43,6 +44,8 @@ class LeakRule:
     passage gives it ``min_score`` of its own BM25 score. The overlap of a question or answer is the share of its
     words that lie in runs of ``run_words`` found in the document. Parts with ``min_overlap`` are evidence, and a leak
     needs ``min_words`` matching words of evidence. Shorter items cannot be told from chance and are never reported.
+
+    ``long_run_words`` consecutive words of an item are a leak by themselves, whatever their score and overlap.
     """
 
     min_score: float = 0.3
@@ -50,6 +53,7 @@ class LeakRule:
     min_words: int = 8
     run_words: int = 4
     entry_words: int = 64
+    long_run_words: int = 13
 
 
 def split_last_sentence(items: DataFrame) -> DataFrame:
@@ -97,33 +101,62 @@ class _Benchmark:
     answers: Hashes
     index: Bm25Index
     item_of_entry: np.ndarray
+    long_runs: np.ndarray
+    item_of_run: np.ndarray
 
     @classmethod
     def of(cls, items: pa.Table, rule: LeakRule) -> _Benchmark:
         question, answer = (items[name].combine_chunks() for name in ("question", "answer"))
         questions, answers = folded_words(question), folded_words(answer)
+        wholes = folded_words(pc.binary_join_element_wise(question, answer, " "))
         entries, item_of_entry = [np.empty(0, np.uint64)], []
-        for words in (folded_words(pc.binary_join_element_wise(question, answer, " ")), questions, answers):
+        for words in (wholes, questions, answers):
             for item in np.flatnonzero(words.lengths >= rule.min_words):
                 cut = np.array_split(words.of(item), shares(len(words.of(item)), rule.entry_words))
                 entries += cut
                 item_of_entry += [item] * len(cut)
         joined = Hashes(np.concatenate(entries), offsets_of(np.array([len(entry) for entry in entries[1:]], np.int64)))
         index = Bm25Index.of(joined.grams(0, 1))
-        return cls(rule, items["item_id"].to_numpy(), questions, answers, index, np.array(item_of_entry))
+        runs = wholes.grams(*range(rule.long_run_words))
+        by_hash = np.argsort(runs.values, stable=True)
+        hashes, holders = runs.values[by_hash], owners(runs.offsets)[by_hash]
+        long_runs = (column[changes(hashes, holders)] for column in (hashes, holders))
+        return cls(rule, items["item_id"].to_numpy(), questions, answers, index, np.array(item_of_entry), *long_runs)
 
     def leaks_in(self, words: Hashes) -> Iterator[tuple[int, int, float, float, float]]:
         """Text, item id, score and the two overlaps, for each passage and item that it is verified to hold."""
         stride, rule = self.rule.entry_words, self.rule
-        for (text, passage, item), score in self._retrieve(words).items():
+        scores, verbatim = self._retrieve(words), self._with_long_run(words)
+        for text, passage, item in verbatim - scores.keys():
+            scores[text, passage, item] = self._score(words.of(text)[passage * stride :][: 2 * stride + 1], item)
+        for (text, passage, item), score in scores.items():
             parts = self.questions.of(item), self.answers.of(item)
             reach = sum(map(len, parts))
             around = words.of(text)[max(passage * stride - reach, 0) : (passage + 2) * stride + reach]
             matched = [_matching_words(part, around, rule.run_words) for part in parts]
             overlaps = [count / max(len(part), 1) for count, part in zip(matched, parts)]
-            if sum(count for count, overlap in zip(matched, overlaps) if overlap >= rule.min_overlap) >= rule.min_words:
+            evidence = sum(count for count, overlap in zip(matched, overlaps) if overlap >= rule.min_overlap)
+            if evidence >= rule.min_words or (text, passage, item) in verbatim:
                 yield text, self.item_ids[item], score, *overlaps
 
+    def _with_long_run(self, words: Hashes) -> set[tuple[int, int, int]]:
+        """Text, passage of the text and item, wherever a long run of the item begins in the passage's first stride."""
+        runs = words.grams(*range(self.rule.long_run_words))
+        firsts = np.searchsorted(self.long_runs, runs.values)
+        at = np.flatnonzero(firsts < len(self.long_runs))
+        at = at[self.long_runs[firsts[at]] == runs.values[at]]
+        n_items = np.searchsorted(self.long_runs, runs.values[at], side="right") - firsts[at]
+        items, at = self.item_of_run[ranges(firsts[at], n_items)], np.repeat(at, n_items)
+        texts = np.searchsorted(runs.offsets, at, side="right") - 1
+        passages = (at - runs.offsets[texts]) // self.rule.entry_words
+        return set(zip(texts.tolist(), passages.tolist(), items.tolist()))
+
+    def _score(self, passage: np.ndarray, item: int) -> float:
+        """The best score that the words of a passage give an entry of one item, however low."""
+        _, terms = self.index.look_up(Hashes(passage, np.array([0, len(passage)])).grams(0, 1).values)
+        entries, scores = self.index.scores(np.unique(terms))
+        return scores[self.item_of_entry[entries] == item].max(initial=0.0)
+
     def _retrieve(self, words: Hashes) -> dict[tuple[int, int, int], float]:
         """The best score by text, passage of the text and item. Passage ``p`` spans the strides ``p`` and ``p + 1``."""
         pairs = words.grams(0, 1)

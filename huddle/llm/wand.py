@@ -84,6 +84,12 @@ class Bm25Index:
         known = self.terms[numbers] == hashes[maybe]
         return maybe[known], numbers[known]
 
+    def scores(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every entry that has one of some distinct terms, and its score."""
+        postings = ranges(self.offsets[terms], self.offsets[terms + 1] - self.offsets[terms])
+        entries, entry_of = np.unique(self.entries[postings], return_inverse=True)
+        return entries, np.bincount(entry_of, self.weights[postings])
+
     def search_many(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
         """Query, entry and score of all hits, given pairs of a query and a term of it.
 

@@ -80,9 +80,23 @@ def test_planted_items_are_found_and_nothing_else(spark, make_docs, index_bytes)
         number["question"]: (1, 1.0, 0.0),
         number["edited"]: (1, pytest.approx(0.85, abs=0.12), 1.0),
         number["long"]: (2, 1.0, 1.0),
+        number["fragment"]: (2, 30 / 400, 0.0),
     } | {number[shift]: (3, 1.0, 0.0) for shift in range(135)}
 
 
+def test_every_long_verbatim_run_is_a_leak_of_each_item_that_has_it(spark, make_docs):
+    rng, words = random.Random(5), [f"w{i}" for i in range(460)]
+    question, answer = " ".join(words[:400]), " ".join(words[400:])
+    items = small_table(spark, [(1, question, answer), (2, question, None)], ITEMS)
+    starts = range(len(words) - 12)
+    excerpts = [" ".join(words[start : start + size]) for size in (13, 12) for start in starts]
+    docs = make_docs([f"{prose(rng, rng.randrange(140))} {excerpt} {prose(rng, 3)}" for excerpt in excerpts])
+    leaks = find_leaks(docs, items).collect()
+    expected = [(1, start) for start in starts] + [(2, start) for start in range(400 - 12)]
+    assert sorted((leak.item_id, leak.doc_id) for leak in leaks) == expected
+    assert all(0.09 < leak.score < 0.3 for leak in leaks)
+
+
 def test_empty_tables_have_no_leaks(spark, make_docs):
     text = prose(random.Random(0), 20)
     assert find_leaks(make_docs([text]), small_table(spark, [], ITEMS)).collect() == []
