@@ -24,7 +24,7 @@ _LOCAL_PART = r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]{1,64}+"
 _DOMAIN_PART = r"[\p{L}\d-]{1,63}+"
 _AT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
-_EMAIL_SIGNS = ("@", "[at]", "(at)", "[AT]", "(AT)", " dot ", " DOT ", "[dot]", "(dot)")
+_EMAIL_MIDDLE = rf"(?i){_AT}{_DOMAIN_PART}{_DOT}"
 
 # The generators, each with the kind that it proposes. They overlap on purpose.
 GENERATORS = (
@@ -76,7 +76,7 @@ FEATURES = (
 
 def strict_spans(text: Column) -> Column:
     """The sorted matches of the strict formats that pass their checks."""
-    found = F.filter(_search(text, list(STRICT_PATTERNS.items())), _is_valid)
+    found = F.filter(_search(text, list(STRICT_PATTERNS.items()), text.contains("@")), _is_valid)
     return F.sort_array(F.transform(found, lambda match: span(match, match["rank"], KINDS)))
 
 
@@ -87,7 +87,7 @@ def proposals(text: Column) -> Column:
         features = bind(_digits(match["value"]), lambda digits: _features(match, digits))
         return F.struct(span(match, match["rank"], KINDS).alias("span"), features.alias("features"))
 
-    return F.transform(_search(text, GENERATORS), describe)
+    return F.transform(_search(text, GENERATORS, text.rlike(_EMAIL_MIDDLE)), describe)
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -99,9 +99,8 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), worth), F.lit(0), lambda total, one: total + one)
 
 
-def _search(text: Column, patterns: Sequence[tuple[str, str]]) -> Column:
+def _search(text: Column, patterns: Sequence[tuple[str, str]], may_have_email: Column) -> Column:
     """The matches of patterns, each with the ``rank`` of its kind. Quick tests spare most texts the searches."""
-    may_have_email = F.exists(F.lit(list(_EMAIL_SIGNS)), lambda sign: text.contains(sign))
     ranks = F.lit([KINDS.index(kind) for kind, _ in patterns])
 
     def search(has_digit: Column) -> Column:

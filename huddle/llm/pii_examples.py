@@ -31,7 +31,14 @@ _CUED = {
 
 # Layouts that are personal wherever they stand.
 _CLEAR = {
-    "email": ("????? [at] ?????? [dot] com", "???.????(at)?????(dot)org", "???? at ????? dot net", "???ü?@??????.de"),
+    "email": (
+        "????? [at] ?????? [dot] com",
+        "???.????(at)?????(dot)org",
+        "???? at ????? dot net",
+        "???ü?@??????.de",
+        "?? [At] ????.com",
+        "???????(at)???.?????????.org",
+    ),
     "ip": ("2001:%%%:%%%%:%%:%%%%:%%%:%%%%:%%%%", "2a0%:%%%%:%%%::%%%%", "2001:%%%::%%%%:%%%:%%%%"),
     "card": ("4##############!", "5### #### #### ###!", "4###.####.####.###!", "37##-######-####!", "4###########!"),
     "phone": (
@@ -48,6 +55,7 @@ _CLEAR = {
 
 # Layouts that are personal only after a word that says so.
 _AMBIGUOUS = {
+    "email": ("?? at ????.com", "???? at ???????.org", "???? at ???.??????.net", "????????? at ????????????.com"),
     "card": ("################", "#### #### #### ####", "####-####-####-####"),
     "phone": ("##########", "###-####", "0### #######", "0##/#######"),
     "national_id": ("#########", "### ## ####"),

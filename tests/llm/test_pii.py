@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from huddle.llm import queries
 from huddle.llm.boosting import Pattern, boost, calibrate, threshold_for
 from huddle.llm.pii import find_pii, fit_pii, redact_pii
+from huddle.llm.pii_candidates import proposals
 from huddle.llm.pii_examples import synthetic_examples
 from huddle.runtime import small_table
 from tests.llm.plain import by_id, plan_of
@@ -81,6 +82,20 @@ def test_format_and_context_decide_what_is_redacted(make_docs, model):
     ]
 
 
+def test_every_spelling_of_an_email_is_proposed_on_its_own(make_docs):
+    ats, dots = ["@", " @ ", " at ", " AT ", " [At] ", "(aT)", "[at)"], [".", " Dot ", " [DOT] ", "(dot)"]
+    texts = [f"jo{at}example{dot}com" for at in ats for dot in dots]
+    found = by_id(make_docs(texts).withColumn("found", proposals(F.col("text"))["span"]), "found")
+    assert [plain(found[i]) for i in range(len(texts))] == [[("email", 0, len(text))] for text in texts]
+
+
+def test_context_tells_a_spelled_out_email_from_a_web_site(make_docs, model):
+    personal = {"Email: jo at example.com": "Email: [EMAIL]", "jo [At] example.com": "[EMAIL]"}
+    harmless = ["It is available at example.com", "have a look at www.example.org"]
+    redacted = by_id(redact_pii(make_docs([*personal, *harmless]), model), "text")
+    assert redacted == dict(enumerate([*personal.values(), *harmless]))
+
+
 def test_precision_and_recall_on_examples_never_seen(spark, model):
     examples = synthetic_examples(spark, 1_500, seed=1).withColumn("doc_id", F.monotonically_increasing_id())
 
