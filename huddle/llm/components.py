@@ -12,21 +12,16 @@ from pyspark.sql import functions as F
 from huddle.llm.tables import stored
 
 
-def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 10_000) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches, for each node of a two-column table that is no root.
 
     Every node hooks onto its smallest neighbour, the trees that arise are flattened by pointer doubling, and the
     graph is contracted to their roots. That halves the nodes at least every second time, and no step gathers the
-    neighbours of a node. Once ``links_per_task`` or fewer links are left, one task takes the remaining steps.
+    neighbours of a node. Spark takes the first step at every size. Once it has contracted the graph to
+    ``links_per_task`` links or fewer, one task takes the remaining steps.
     """
-    ends = [F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")]
-    edges = stored(links.select(*ends).filter("high != low"), "links")
-    if edges.count() <= links_per_task:
-        return stored(edges.coalesce(1).mapInArrow(_contract_in_task, "node long, root long"), "components")
-    edges = stored(edges.distinct(), "links")
-    roots = _flatten(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
-    above = connected_components(to_roots(to_roots(edges, "high", roots), "low", roots), links_per_task)
-    return stored(to_roots(roots, "root", above).union(above), "components")
+    edges = _edges_of(links)
+    return edges.toDF("node", "root") if edges.isEmpty() else _contract(edges, links_per_task)
 
 
 def to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -35,6 +30,23 @@ def to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_root", column)).drop("_node", "_root")
 
 
+def _edges_of(links: DataFrame) -> DataFrame:
+    ends = [F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")]
+    return stored(links.select(*ends).filter("high != low").distinct(), "links")
+
+
+def _contract(edges: DataFrame, links_per_task: int) -> DataFrame:
+    roots = _flatten(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
+    left = _edges_of(to_roots(to_roots(edges, "high", roots), "low", roots))
+    if not (n_left := left.count()):
+        return roots
+    if n_left <= links_per_task:
+        above = stored(left.coalesce(1).mapInArrow(_contract_in_task, "node long, root long"), "components")
+    else:
+        above = _contract(left, links_per_task)
+    return stored(to_roots(roots, "root", above).union(above), "components")
+
+
 def _flatten(parents: DataFrame) -> DataFrame:
     parents = stored(parents, "parents")
     while True:

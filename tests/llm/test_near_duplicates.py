@@ -87,6 +87,18 @@ def test_signatures_estimate_jaccard_as_independent_permutations_would():
     assert (keys[::2] == keys[1::2]).any(axis=1).all()
 
 
+def test_a_single_task_gets_only_the_contracted_links_of_a_small_graph(spark, monkeypatch):
+    def contract_one_link(batches):
+        (batch,) = batches
+        assert batch.to_pylist() == [{"high": 1, "low": 0}]
+        yield batch.rename_columns(["node", "root"])
+
+    monkeypatch.setattr("huddle.llm.components._contract_in_task", contract_one_link)
+    links = [*((leaf % 2, leaf) for leaf in range(2, 20)), (18, 19)]
+    found = connected_components(small_table(spark, links, "a long, b long"))
+    assert sorted(found.collect()) == [(node, 0) for node in range(1, 20)]
+
+
 def test_components_are_found_when_no_task_may_hold_all_links(spark):
     path = random.Random(2).sample(range(100, 130), 30)
     links = [*zip(path, path[1:]), *((60, leaf) for leaf in range(20)), (7, 7), (60, 3)]
