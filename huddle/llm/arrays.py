@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_CACHED_ROWS = 1 << 15
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a permutation of the 64-bit integers in which every bit depends on every other."""
@@ -63,22 +65,86 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def cache_slices(count: int) -> Iterator[slice]:
+    """``count`` rows in slices so short that the intermediate results for one stay in the processor's cache.
+
+    All but the last hold a multiple of 8 rows, so that their packed bits can be joined.
+    """
+    return (slice(start, start + _CACHED_ROWS) for start in range(0, count, _CACHED_ROWS))
+
+
 def sort_order(keys: np.ndarray, stable: bool = False) -> np.ndarray:
     """``argsort`` of non-negative integers. It is fastest if a key and its index fit in 63 bits."""
     bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + bits > 63:
+    if _width(keys) + bits > 63:
         return np.argsort(keys, stable=stable)
-    tagged = keys.astype(np.int64) << bits
-    tagged |= np.arange(len(keys))
-    tagged.sort()
+    tagged = _sorted_rows([keys, _indices(keys)], bits)
     tagged &= (1 << bits) - 1
     return tagged
 
 
+def sorted_with_order(keys: np.ndarray, stable: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in ascending order, and their ``sort_order``."""
+    bits = len(keys).bit_length()
+    if _width(keys) + bits > 63:
+        order = np.argsort(keys, stable=stable)
+        return keys[order], order
+    tagged = _sorted_rows([keys, _indices(keys)], bits)
+    order = tagged & (1 << bits) - 1
+    tagged >>= bits
+    return tagged, order
+
+
+def lexical_order(*columns: np.ndarray) -> np.ndarray:
+    """The order of rows of non-negative integers. Rows too wide for one key are sorted from their last columns on."""
+    if sum(map(_width, columns)) <= 63:
+        return sort_order(lexical_keys(*columns))
+    order = lexical_order(*columns[1:])
+    return order.take(sort_order(columns[0].take(order), stable=True))
+
+
+def sum_by_row(columns: Sequence[np.ndarray], values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of non-negative integers in ascending order, and the total value of each."""
+    order = lexical_order(*columns)
+    columns = [column.take(order) for column in columns]
+    starts = np.flatnonzero(changes(*columns))
+    return [column[starts] for column in columns], np.add.reduceat(values.take(order), starts, dtype=np.int64)
+
+
+def count_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of non-negative integers in ascending order, and how often each occurs."""
+    bits = max(map(_width, columns))
+    if bits * len(columns) > 63:
+        return sum_by_row(columns, np.ones(len(columns[0]), np.int8))
+    rows = _sorted_rows(columns, bits)
+    starts = np.flatnonzero(changes(rows))
+    distinct, counts = rows[starts], np.diff(starts, append=len(rows))
+    return [distinct >> bits * place & (1 << bits) - 1 for place in reversed(range(len(columns)))], counts
+
+
+def _sorted_rows(columns: Sequence[np.ndarray], bits: int) -> np.ndarray:
+    """Each row as one integer, with ``bits`` for every column after the first, in ascending order."""
+    rows = np.empty(len(columns[0]), np.int64)
+    for some in cache_slices(len(rows)):
+        rows[some] = columns[0][some]
+        for column in columns[1:]:
+            rows[some] <<= bits
+            rows[some] |= column[some]
+    rows.sort()
+    return rows
+
+
+def _indices(values: np.ndarray) -> np.ndarray:
+    return np.arange(len(values), dtype=np.min_scalar_type(-len(values) - 1))
+
+
+def _width(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
 def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of non-negative integers in ascending order, and each key's place among them."""
-    order = sort_order(keys)
-    ordered = keys[order]
+    ordered, order = sorted_with_order(keys)
     is_new = changes(ordered)
     ranks = np.empty(len(keys), np.int32)
     ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from huddle.llm.arrays import cache_slices
+
 _HEADER_BYTES = 16
 
 
@@ -14,13 +16,14 @@ def encode(values: np.ndarray) -> np.ndarray:
     """
     largest = int(values[-1]) if len(values) else 0
     width = min(max((largest // max(len(values), 1)).bit_length() - 1, 0), 56)
-    octets = values.astype("<i8").view(np.uint8).reshape(-1, 8)
-    bits = np.unpackbits(octets, axis=1, count=width or 1, bitorder="little")
-    highs = np.zeros((largest >> width) + len(values) + 1, bool)
-    highs[(values >> width) + np.arange(len(values))] = True
+    lows, highs = [], np.zeros((largest >> width) + len(values) + 1, bool)
+    for some in cache_slices(len(values)):
+        octets = values[some].astype("<i8").view(np.uint8).reshape(-1, 8)
+        if width:
+            lows.append(np.packbits(np.unpackbits(octets, axis=1, count=width, bitorder="little"), bitorder="little"))
+        highs[some.start :][(values[some] >> width) + np.arange(len(octets))] = True
     header = np.array([len(values), width], "<i8").view(np.uint8)
-    lows = np.packbits(bits[:, :width], bitorder="little")
-    return np.concatenate([header, lows, np.zeros(8, np.uint8), np.packbits(highs)])
+    return np.concatenate([header, *lows, np.zeros(8, np.uint8), np.packbits(highs)])
 
 
 class EliasFano:
@@ -42,14 +45,17 @@ class EliasFano:
         """The values at some indices."""
         return (self._ones[indices] - indices) << self._width | self._low(indices)
 
-    def successor(self, values: np.ndarray) -> np.ndarray:
+    def successor(self, values: np.ndarray, within: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
         """For each non-negative value, the index of the first one that is no smaller, or the length if there is none.
 
         Two zeros enclose the values with the same high bits, and a binary search of the low bits does the rest.
+        ``within`` clips each result to a first and a last index, and spares the search outside them.
         """
         highs = np.minimum(values >> self._width, len(self._zeros) - 2)
         lows = values - (highs << self._width)
         found, ends = self._zeros[highs] + 1 - highs, self._zeros[highs + 1] - highs
+        if within:
+            found, ends = (np.minimum(np.maximum(bound, within[0]), within[1]) for bound in (found, ends))
         searching = np.flatnonzero(found < ends)
         while len(searching):
             first, end = found[searching], ends[searching]

@@ -18,14 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.arrays import changes, lexical_keys, offsets_of, sort_order
+from huddle.llm.arrays import changes, lexical_order, offsets_of, sort_order, sum_by_row
 from huddle.llm.ngram_trie import CERTAIN, IMPOSSIBLE, PROBABILITIES, build_trie, open_trie, write_trie
 from huddle.llm.parcels import Route, pooled, side_by_side, unpack_all
 from huddle.llm.tables import shares, stored, stored_briefly
 from huddle.llm.token_blocks import Block, WordCounts, count_words, hashed_blocks, with_word_ids
 from huddle.runtime import scratch_folder
 
-_LOOKED_UP_TOGETHER_BYTES = 1 << 17
+_SORTED_TOGETHER_BYTES = 4 << 20
 _PARCELS = "shard long, parcel binary, order long"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -110,17 +110,12 @@ def _counted_grams(corpus: DataFrame, route: Route, order: int) -> DataFrame:
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (Block.unpacked(content) for batch in batches for content in batch["content"]):
-            learns = np.repeat(block.is_training, block.lengths)
-            *_, (grams, gram_at) = block.grams(order)
-            counts = np.bincount(gram_at[learns] + 1, minlength=len(grams[0]) + 1)[1:]
-            seen = [column[counts > 0] for column in grams]
-            yield route.deal(route.shard_of(*seen), *seen, counts[counts > 0], order=order)
+            grams, counts = block.counted_grams(order, only_training=True)
+            yield route.deal(route.shard_of(*grams), *grams, counts, order=order)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        records = pa.table({str(position): column for position, column in enumerate(unpack_all(shard["parcel"]))})
-        *positions, count = records.column_names
-        totals = records.group_by(positions, use_threads=False).aggregate([(count, "sum")])
-        *grams, counts = (totals[name].to_numpy() for name in (*positions, f"{count}_sum"))
+        *grams, counts = unpack_all(shard["parcel"])
+        grams, counts = sum_by_row(grams, counts)
         return pa.Table.from_batches([route.deal(route.shard_of(*grams[:-1]), *grams, counts, order=order)])
 
     counted = route.deliver(corpus.select("content").mapInArrow(count_blocks, _PARCELS))
@@ -136,8 +131,8 @@ def _write_tries(counted: DataFrame, tries: Tries, order: int) -> None:
     def write(shard: pa.Table) -> pa.Table:
         path = tries.path(order, shard["shard"][0].as_py())
         records = unpack_all(shard["parcel"].drop_null()) or [np.empty(0, np.int64)] * (order + 1)
-        by_words = sort_order(lexical_keys(*records[:-1]))
-        *grams, counts = records = [column[by_words] for column in records]
+        by_words = lexical_order(*records[:-1])
+        *grams, counts = records = [column.take(by_words) for column in records]
         contexts = np.cumsum(changes(*grams[:-1])) - 1
         chances = (counts - tries.settings.discount) / np.bincount(contexts, counts)[contexts]
         if tries.settings.min_count > 1:
@@ -164,12 +159,12 @@ def _look_up(blocks: DataFrame, tries: Tries, back: Route, order: int) -> DataFr
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, content in (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["content"])):
-            *_, (grams, _) = Block.unpacked(content).grams(order)
+            grams, _ = Block.unpacked(content).counted_grams(order)
             yield there.deal(there.shard_of(*grams[:-1]), *grams, np.full(len(grams[0]), number), order=order)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mapped, trie = None, None
-        for address, (*grams, askers) in pooled(batches, _LOOKED_UP_TOGETHER_BYTES):
+        for address, (*grams, askers) in pooled(batches, _SORTED_TOGETHER_BYTES):
             if address != mapped:
                 mapped, trie = address, open_trie(tries.path(**address))
             senders = np.full(len(askers), address["shard"], np.int32)

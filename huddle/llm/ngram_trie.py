@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from huddle.llm import elias_fano
-from huddle.llm.arrays import changes, offsets_of
+from huddle.llm.arrays import cache_slices, changes, lexical_order, offsets_of
 
 # What the 256 codes stand for: probabilities from 1 down to 10^-14, closer together near 1, and last 0.
 PROBABILITIES = np.append(10 ** (-14 * np.linspace(0, 1, 255) ** 2), 0.0)
@@ -58,7 +58,18 @@ class Trie:
         self._levels = list(zip(sequences[::2], sequences[1::2]))
 
     def look_up(self, grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of each n-gram's probability, which is 0 if it is absent, and of its context's backoff weight."""
+        """The codes of each n-gram's probability, which is 0 if it is absent, and of its context's backoff weight.
+
+        The n-grams are taken in the trie's own order. It is then read from front to back, and those that begin alike
+        share the search for their beginning.
+        """
+        order = lexical_order(*grams)
+        probabilities, backoffs = np.empty((2, len(order)), np.uint8)
+        for rows in (order[some] for some in cache_slices(len(order))):
+            probabilities[rows], backoffs[rows] = self._walk([column.take(rows) for column in grams])
+        return probabilities, backoffs
+
+    def _walk(self, grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         rows = np.arange(len(grams[0]))
         probabilities, backoffs = np.full(len(rows), IMPOSSIBLE, np.uint8), np.full(len(rows), CERTAIN, np.uint8)
         nodes = np.zeros(len(rows), np.int64)
@@ -73,13 +84,14 @@ class Trie:
     def _children(self, level: int, parents: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which parents have a child for their word, and those children. Equal neighbours are looked up once."""
         pointers, words = self._levels[level]
-        is_new = changes(parents)
-        distinct, which = parents[is_new], np.cumsum(is_new) - 1
-        targets = words.at(pointers.at(distinct))[which] + wanted + 1
-        found = words.successor(targets)
-        inside = np.flatnonzero(found <= pointers.at(distinct + 1)[which])
-        present = inside[words.at(found[inside]) == targets[inside]]
-        return present, found[present] - 1
+        is_new = changes(parents, wanted)
+        distinct, which = np.flatnonzero(is_new), np.cumsum(is_new) - 1
+        parents, wanted = parents[distinct], wanted[distinct]
+        before, last = pointers.at(parents), pointers.at(parents + 1)
+        targets = words.at(before) + wanted + 1
+        found = words.successor(targets, within=(before + 1, last))
+        present = np.flatnonzero((words.at(found) == targets)[which])
+        return present, found[which[present]] - 1
 
 
 def write_trie(data: np.ndarray, uri: str) -> None:

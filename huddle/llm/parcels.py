@@ -16,7 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from huddle.llm.arrays import binaries, bytes_of, changes, hash_rows, sized_batches, sort_order
+from huddle.llm.arrays import binaries, bytes_of, cache_slices, changes, hash_rows, sized_batches, sorted_with_order
 
 FAN_OUT = 512
 
@@ -68,7 +68,10 @@ class Route:
     def _deal(self, n_groups: int, shards: np.ndarray, columns: Iterable[Values], tags: dict) -> pa.RecordBatch:
         if n_groups < self.n_shards:
             shards, columns = _spread(n_groups, shards), (*columns, shards)
-        parcels = {shard: pack(*(column.take(rows) for column in columns)) for shard, rows in by_shard(shards)}
+        rows_of = dict(by_shard(shards))
+        # Column by column, so that one stays in the processor's cache while all shards take their rows from it.
+        parts = [[column.take(rows) for rows in rows_of.values()] for column in columns]
+        parcels = {shard: pack(*records) for shard, *records in zip(rows_of, *parts)}
         dealt = {"shard": pa.array(parcels, pa.int64()), "parcel": pa.array(parcels.values(), pa.binary())}
         return pa.record_batch(dealt | {name: np.full(len(parcels), tag, np.int64) for name, tag in tags.items()})
 
@@ -90,9 +93,9 @@ def pooled(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[dict[
 
 def by_shard(shards: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """Each shard that occurs, in ascending order, with the ascending indices of its records."""
-    order = sort_order(shards, stable=True)
-    starts = np.flatnonzero(changes(shards[order]))
-    return list(zip(shards[order[starts]].tolist(), np.split(order, starts[1:])))
+    ordered, order = sorted_with_order(shards, stable=True)
+    starts = np.flatnonzero(changes(ordered))
+    return list(zip(ordered[starts].tolist(), np.split(order, starts[1:])))
 
 
 def pack(*columns: Values) -> bytes:
@@ -102,7 +105,7 @@ def pack(*columns: Values) -> bytes:
     headers, body = [], []
     for values, kind in _arrays_of(columns):
         first = values[:1]
-        ascending = values.itemsize == 8 and not (values[1:] < values[:-1]).any()
+        ascending = values.itemsize >= 4 and not (values[1:] < values[:-1]).any()
         if ascending:
             values = np.diff(values, prepend=first)
         width = -(-int(values.view(f"u{values.itemsize}").max(initial=0)).bit_length() // 8)
@@ -122,8 +125,8 @@ def unpack(parcel: bytes) -> list[Values]:
         for plane in values.view(np.uint8).reshape(-1, values.itemsize).T[:width]:
             plane[:], planes = planes[:length], planes[length:]
         if ascending:
-            values[:1] = np.frombuffer(first, values.dtype)
-            values.cumsum(out=values)
+            values[:1] = np.frombuffer(first, values.dtype, 1)
+            values.cumsum(dtype=values.dtype, out=values)
         columns.append(binaries(columns.pop(), values) if kind == _OFFSETS else values)
     return columns
 
@@ -144,4 +147,7 @@ def _arrays_of(columns: Iterable[Values]) -> Iterator[tuple[np.ndarray, bytes]]:
 
 def _spread(count: int, *keys: np.ndarray) -> np.ndarray:
     """Hashes scaled down to ``count`` values. Rows that share one of many values also share one of a divisor."""
-    return ((hash_rows(*keys) >> 32) * np.uint64(count) >> 32).view(np.int64)
+    spread = np.empty(len(keys[0]), np.uint64)
+    for rows in cache_slices(len(spread)):
+        spread[rows] = (hash_rows(*(key[rows].astype(np.int64) for key in keys)) >> 32) * np.uint64(count) >> 32
+    return spread.view(np.int64)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.arrays import dense_ranks, lists, ranges, sized_batches
+from huddle.llm.arrays import count_rows, dense_ranks, lists, offsets_of, ranges, sized_batches
 from huddle.llm.parcels import pack, unpack
 from huddle.llm.tables import stored, whole_text
 from huddle.llm.words import blank_separated_words
@@ -64,10 +64,9 @@ class Block:
 
         The end token also stands before each document. A token too near the start for an n-gram gets the index -1.
         """
-        places = np.minimum(ranges(0, self.lengths), order).astype(np.int8)
         grams, gram_at = [self.ids], self.tokens
         for n in range(2, order + 1):
-            fits = places >= n - 2
+            fits = self._ends_gram(n)
             keys, ranks = dense_ranks((np.roll(gram_at, 1).astype(np.int64) * len(self.ids) + self.tokens)[fits])
             prefixes = keys // len(self.ids)
             grams = [*(column[prefixes] for column in grams), self.ids[keys - prefixes * len(self.ids)]]
@@ -76,6 +75,19 @@ class Block:
             del keys, ranks, prefixes
             yield grams, gram_at
 
+    def counted_grams(self, order: int, only_training: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
+        """The sorted distinct n-grams of one order, and their counts. Unlike ``grams``, this needs no lower order."""
+        chosen = self._ends_gram(order)
+        if only_training:
+            chosen &= np.repeat(self.is_training, self.lengths)
+        grams, counts = count_rows([np.roll(self.tokens, back)[chosen] for back in reversed(range(order))])
+        return [self.ids.take(column) for column in grams], counts.astype(np.int32)
+
+    def _ends_gram(self, order: int) -> np.ndarray:
+        fits = np.ones(len(self.tokens), bool)
+        fits[ranges(offsets_of(self.lengths)[:-1], np.minimum(self.lengths, order - 2))] = False
+        return fits
+
 
 def hashed_blocks(docs: DataFrame, is_training: Column, block_bytes: int) -> DataFrame:
     """Blocks whose tokens index their own distinct ``words``, which are hashes, with the words' training ``counts``."""
@@ -113,13 +125,14 @@ def with_word_ids(hashed: DataFrame, vocabulary: DataFrame, unknown: int) -> Dat
 
     The join saves its sort if a partition of the vocabulary is small enough for a hash table.
     """
+    id_type = np.int32 if unknown < np.iinfo(np.int32).max else np.int64
 
     def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
         is_training, tokens, lengths = unpack(block["tokens"][0].as_py())
         id_of_slot = np.full(tokens.max() + 1, unknown)
         id_of_slot[known["slot"].to_numpy()] = known["id"].to_numpy()
         ids, index_of_slot = dense_ranks(id_of_slot)
-        content = pack(is_training, index_of_slot[tokens], lengths, ids)
+        content = pack(is_training, index_of_slot[tokens], lengths, ids.astype(id_type))
         return block.drop_columns("tokens").append_column("content", [[content]])
 
     slots = hashed.select(F.col("block").alias("owner"), F.posexplode("words").alias("slot", "word"))

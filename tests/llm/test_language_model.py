@@ -79,6 +79,33 @@ def test_a_trie_knows_just_its_n_grams_and_contexts(grams):
         assert backoff == (quantize(1 - taken) if taken else CERTAIN)
 
 
+def test_a_trie_searches_once_for_n_grams_that_begin_alike(monkeypatch):
+    grams = np.indices((5, 5, 5)).reshape(3, -1)
+    chances = np.linspace(0.001, 0.1, 125)
+    trie = Trie(build_trie(list(grams), chances))
+    successor, searched = elias_fano.EliasFano.successor, []
+
+    def counted(sequence, values, **bounds):
+        searched.append(len(values))
+        return successor(sequence, values, **bounds)
+
+    monkeypatch.setattr(elias_fano.EliasFano, "successor", counted)
+    asked = np.random.default_rng(0).integers(0, 125, 10_000)
+    codes, _ = trie.look_up(list(grams[:, asked]))
+    assert codes.tolist() == quantize(chances[asked]).tolist()
+    assert sum(searched) == 5 + 25 + 125
+
+
+def test_a_large_trie_of_large_word_ids_answers_in_the_order_asked():
+    rng = np.random.default_rng(0)
+    words = np.append(rng.integers(0, 2**31 - 2, 59), 2**31 - 2).astype(np.int32)
+    grams, asked = np.unique(rng.choice(words, (100_000, 3)), axis=0), rng.choice(words, (100_000, 3))
+    chances = rng.uniform(1e-6, 0.01, len(grams))
+    stored = dict(zip(map(tuple, grams.tolist()), quantize(chances).tolist()))
+    codes, _ = Trie(build_trie(list(grams.T), chances)).look_up(list(asked.T))
+    assert codes.tolist() == [stored.get(tuple(gram), IMPOSSIBLE) for gram in asked.tolist()]
+
+
 def test_a_stored_trie_is_compact(tmp_path):
     grams = list(np.unique(np.random.default_rng(0).integers(0, 100, (100_000, 3)), axis=0).T)
     write_trie(build_trie(grams, np.full(len(grams[0]), 0.01)), str(tmp_path / "new" / "trie"))

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from huddle.llm.arrays import lexical_keys, sized_batches, sort_order
+from huddle.llm.arrays import count_rows, lexical_keys, sized_batches, sort_order, sum_by_row
 from huddle.llm.parcels import Route, pack, unpack, unpack_all
 from huddle.llm.words import blank_separated_words, folded_words, folded_words_and_stems
 from tests.llm.plain import blank_separated
@@ -21,6 +23,13 @@ def test_a_parcel_gives_back_its_columns(any_order, ascending, flags, texts):
     assert [column.tolist() for column in unpack(parcel)] == [flags, texts, any_order, ascending]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(-(2**31), 2**31 - 1)))
+def test_a_parcel_gives_back_narrow_integers(values):
+    columns = unpack(pack(np.array(values, np.int32), np.array(sorted(values), np.int32)))
+    assert [(column.dtype, column.tolist()) for column in columns] == [(np.int32, values), (np.int32, sorted(values))]
+
+
 def test_relayed_records_arrive_in_order_and_no_batch_is_dealt_many_ways(spark, monkeypatch):
     monkeypatch.setattr("huddle.llm.parcels.FAN_OUT", 4)
     route, values = Route(50), np.arange(3_000)[::-1]
@@ -37,6 +46,17 @@ def test_lexical_keys_sort_like_rows(rows):
     assert [rows[i] for i in sort_order(lexical_keys(*np.array(rows).T))] == sorted(rows)
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.integers(0, 3)] * 4)), st.sampled_from([1, 2**13, 2**14, 2**61]))
+def test_rows_of_any_width_are_counted_and_summed(rows, scale):
+    table = np.array(rows, np.int64).reshape(-1, 4) * scale
+    expected = sorted(Counter(map(tuple, table.tolist())).items())
+    distinct, counts = count_rows(list(table.T))
+    assert list(zip(zip(*distinct), counts)) == expected
+    distinct, totals = sum_by_row(list(table.T), np.full(len(table), 2**30, np.int32))
+    assert list(zip(zip(*distinct), totals)) == [(row, count * 2**30) for row, count in expected]
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aAb\0Éé \t\x0b\x1c\xa0", max_size=40)))
 def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
