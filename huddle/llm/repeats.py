@@ -96,10 +96,11 @@ def _totals_at_first(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _send_fragments(docs: DataFrame, length: int, route: Route) -> DataFrame:
-    """Parcels of fragments by anchor. Later copies within a batch are ``settled``, and go as bare spans."""
+    """Parcels of fragments by anchor. Later copies within a batch are ``settled``, and go as merged spans."""
 
     def settle(copies: Fragments) -> pa.RecordBatch:
-        return route.deal(route.shard_of(copies.doc_ids), *_whole_spans(copies), settled=1)
+        spans = _merged(*_whole_spans(copies))
+        return route.deal(route.shard_of(spans[0]), *spans, settled=1)
 
     def send(fragments: Fragments) -> Iterator[pa.RecordBatch]:
         firsts, copies = fragments.firsts_and_copies()
@@ -130,16 +131,27 @@ def _fragments_of(docs: pa.RecordBatch) -> tuple[Fragments, np.ndarray]:
 
 
 def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
-    """Anchors are independent of one another, so they are sorted a cache-sized portion at a time."""
+    """Anchors are independent of one another, so they are sorted a cache-sized portion at a time.
+
+    Spans are merged before they become rows. Otherwise a passage dealt out by windows would give a row per byte.
+    """
     if shard["settled"][0].as_py():
-        return pa.table(unpack_all(shard["parcel"]), names=_SPANS)
+        return pa.table(_merged(*unpack_all(shard["parcel"])), names=_SPANS)
     firsts, copies = Fragments(*unpack_all(shard["parcel"])).in_corpus_order().firsts_and_copies()
     anchor = pa.array(firsts.anchors).dictionary_encode().indices.to_numpy()
     comparable = np.flatnonzero((np.bincount(anchor)[anchor] > 1) | firsts.periodic)
     firsts, anchor = firsts.take(comparable), anchor[comparable]
     portions = offsets_of(np.bincount(anchor, firsts.sizes).astype(np.int64))[anchor] // _SORTED_TOGETHER_BYTES
     spans = [_whole_spans(copies), *(_repeated_spans(firsts.take(rows), length) for _, rows in by_shard(portions))]
-    return pa.table(list(np.hstack(spans)), names=_SPANS)
+    return pa.table(_merged(*np.hstack(spans)), names=_SPANS)
+
+
+def _merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """The maximal runs that spans cover, by document and start. Spans that touch or overlap become one."""
+    order = np.lexsort((starts, docs))
+    docs, starts, ends = docs[order], starts[order], ends[np.lexsort((ends, docs))]
+    opens = changes(docs) | (starts > np.roll(ends, 1))
+    return [docs[opens], starts[opens], ends[np.roll(opens, -1)]]
 
 
 def _whole_spans(fragments: Fragments) -> np.ndarray:
@@ -161,9 +173,8 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sized_batches(batches, _BATCH_BYTES):
         data, offsets = bytes_of(batch["text"])
         rows = owners(offsets_of(batch["spans"].value_lengths().fill_null(0).to_numpy()))
-        starts, ends = (np.sort(field.to_numpy() + offsets[rows]) for field in batch["spans"].flatten().flatten())
-        opens = changes(rows) | (starts > np.roll(ends, 1))
-        rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
+        starts, ends = (field.to_numpy() + offsets[rows] for field in batch["spans"].flatten().flatten())
+        rows, starts, ends = _merged(rows, starts, ends)
         by_row = offsets_of(np.bincount(rows, minlength=len(batch)))
         removed = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
         resumes = np.append(0, ends)

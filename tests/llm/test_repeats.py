@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from huddle.llm import queries
 from huddle.llm.difference_cover import suffix_array
 from huddle.llm.repeats import remove_repeats
+from huddle.llm.tables import stored
 from tests.llm.plain import by_id, edited, prose
 
 
@@ -64,6 +65,21 @@ def test_many_shards_and_batches_give_the_same(make_docs, monkeypatch, many_chun
     assert by_id(found, "n_bytes", "removed", "kept") == by_every_window(texts, 100)
 
 
+@pytest.mark.parametrize("passage", ["to and fro " * 100, prose(random.Random(4), 200)], ids=["periodic", "prose"])
+def test_a_common_passage_gives_a_few_spans_per_document(make_docs, monkeypatch, passage):
+    tables = {}
+
+    def remembered(rows, purpose):
+        tables[purpose] = stored(rows, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr("huddle.llm.repeats.stored", remembered)
+    texts = {number: f"{number}: {passage[number:]} ({number})" for number in range(100)}
+    found = remove_repeats(make_docs(texts.items()), max_anchor_bytes=2_000)
+    assert by_id(found, "n_bytes", "removed", "kept") == by_every_window(texts, 100)
+    assert max(len(row.spans) for row in tables["repeats"].collect()) <= 3
+
+
 def test_the_query_digests_what_is_kept(spark, sample_dir, sample_texts):
     expected = {
         doc_id: (size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
