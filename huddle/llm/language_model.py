language_model_scores: shuffle most n-grams once

Symptom: Fitting and scoring 0.51 GB of documents wrote and read 3,551 MB of shuffle, 6.97 times the input.
Evidence: 1,938 MB of that were the same n-grams moving three times: to be counted, to reach their trie and to be looked up.
Fix: Training n-grams go straight to their trie's task, which counts, stores and looks them up. Contexts with many successors are still added up first, so none is a hot key. A block of only empty texts is now scored instead of failing.
Effect: at 0.6 GB of input CPU 721 -> 752 s, shuffle 3.83 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.56 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 8044 -> 7489 s, shuffle 67.33 -> 41.64 GB, spill 0.00 -> 0.00 GB, read 30.11 -> 35.66 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 386 -> 392 s, shuffle 1.09 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,13 +2,14 @@
 
 Probabilities are absolutely discounted and interpolated down to add-one unigrams. The model is a folder of
 Elias-Fano tries, sharded by context. It never moves: each block of text sends its distinct n-grams to the shards and
-gets two bytes back for each, so a task maps one shard at a time, however large the model grows. The orders are
+gets two bytes back for each, so a task maps one shard at a time, however large the model grows. Most n-grams of the
+training text make that trip only once: the task that counts them into a trie also looks them up in it. The orders are
 counted and looked up one after the other, so that only the shuffle files of one are on disk at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,6 +27,8 @@ from huddle.llm.token_blocks import Block, WordCounts, count_words, hashed_block
 from huddle.runtime import scratch_folder
 
 _SORTED_TOGETHER_BYTES = 4 << 20
+_MIN_CONTEXTS_PER_SHARD = 8
+_NO_BLOCK = -1
 _PARCELS = "shard long, parcel binary, order long"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -56,18 +59,30 @@ class Tries:
     words: WordCounts
     folder: str
     route: Route
+    n_blocks: int
 
     def path(self, order: int, shard: int) -> str:
         return f"{self.folder}/{order}-grams-{shard:06d}.trie"
 
+    def is_direct(self, grams: Sequence[np.ndarray], counts: np.ndarray) -> np.ndarray:
+        """Which of a block's sorted n-grams, given their training counts, go straight to their trie in the fit.
+
+        Those do whose context has so few successors in the block that all ``n_blocks`` of the corpus together could
+        fill only a small part of a shard with it. One successor is always few: any common n-gram is in every block.
+        """
+        few = shares(self.settings.shard_tokens, _MIN_CONTEXTS_PER_SHARD * max(self.n_blocks, 1))
+        contexts, is_counted = np.cumsum(changes(*grams[:-1])) - 1, counts > 0
+        return is_counted & (np.bincount(contexts, is_counted) <= few)[contexts]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model, with the blocks of the corpus that it was given."""
+    """A fitted model, with the blocks of the corpus that it was given and the ``answers`` to their direct n-grams."""
 
     tries: Tries
     vocabulary: DataFrame
     corpus: DataFrame
+    answers: Sequence[DataFrame]
 
     def score(self, docs: DataFrame | None = None) -> DataFrame:
         """Score every row of ``docs``, or of the whole table that was given for fitting.
@@ -77,10 +92,10 @@ class LanguageModel:
         end token. Repeated rows and null ids are passed through.
         """
         if docs is None:
-            return _score_blocks(self.corpus, self.tries)
+            return _score_blocks(self.corpus, self.tries, Route(self.tries.n_blocks), self.answers)
         with stored_briefly(hashed_blocks(docs, F.lit(False), self.tries.settings.block_bytes), "hashed") as hashed:
             blocks = stored(with_word_ids(hashed, self.vocabulary, self.tries.words.n_words), "blocks")
-        return _score_blocks(blocks, self.tries)
+        return _score_blocks(blocks, self.tries, Route(blocks.count()))
 
 
 def fit_language_model(
@@ -96,70 +111,85 @@ def fit_language_model(
         vocabulary, words = count_words(hashed)
         corpus = stored(with_word_ids(hashed, vocabulary, words.n_words), "blocks")
     route = Route(shares(words.n_tokens, settings.shard_tokens))
-    tries = Tries(settings, words, scratch_folder(docs.sparkSession, "ngrams"), route)
-    for order in range(2, settings.order + 1):
-        _write_tries(_counted_grams(corpus, route, order), tries, order)
-    return LanguageModel(tries, vocabulary, corpus)
+    tries = Tries(settings, words, scratch_folder(docs.sparkSession, "ngrams"), route, corpus.count())
+    orders = range(2, settings.order + 1)
+    answers = [_write_tries(_counted_grams(corpus, tries, order), tries, order) for order in orders]
+    return LanguageModel(tries, vocabulary, corpus, answers)
 
 
-def _counted_grams(corpus: DataFrame, route: Route, order: int) -> DataFrame:
-    """Count the n-grams of one order, by block and then by a hash of the whole n-gram, so that none is a hot key.
+def _counted_grams(corpus: DataFrame, tries: Tries, order: int) -> DataFrame:
+    """The n-grams of one order, each with a count and the block that it is from, addressed to the trie of its context.
 
-    Each is then addressed to the trie of its context.
+    Those that are not direct are first added up by a hash of the whole n-gram, so that no context is a hot key.
     """
+    route = tries.route
 
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (Block.unpacked(content) for batch in batches for content in batch["content"]):
+    def count_blocks(batches: Iterator[pa.RecordBatch], direct: bool) -> Iterator[pa.RecordBatch]:
+        n_keys = order - 1 if direct else order
+        for number, block in _numbered_blocks(batches):
             grams, counts = block.counted_grams(order, only_training=True)
-            yield route.deal(route.shard_of(*grams), *grams, counts, order=order)
+            *grams, counts = _rows_where(tries.is_direct(grams, counts) == direct, *grams, counts)
+            yield route.deal(route.shard_of(*grams[:n_keys]), *grams, counts, np.full(len(counts), number), order=order)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        *grams, counts = unpack_all(shard["parcel"])
+        *grams, counts = unpack_all(shard["parcel"])[:-1]
         grams, counts = sum_by_row(grams, counts)
-        return pa.Table.from_batches([route.deal(route.shard_of(*grams[:-1]), *grams, counts, order=order)])
+        totals = route.deal(route.shard_of(*grams[:-1]), *grams, counts, np.full(len(counts), _NO_BLOCK), order=order)
+        return pa.Table.from_batches([totals])
 
-    counted = route.deliver(corpus.select("content").mapInArrow(count_blocks, _PARCELS))
-    return route.deliver(counted.groupBy("shard").applyInArrow(add_up, _PARCELS))
+    blocks = corpus.select("block", "content")
+    direct = blocks.mapInArrow(lambda batches: count_blocks(batches, direct=True), _PARCELS)
+    spread = route.deliver(blocks.mapInArrow(lambda batches: count_blocks(batches, direct=False), _PARCELS))
+    return route.deliver(direct.union(spread.groupBy("shard").applyInArrow(add_up, _PARCELS)))
 
 
-def _write_tries(counted: DataFrame, tries: Tries, order: int) -> None:
-    """A shard has all n-grams of its contexts, and so their totals.
+def _write_tries(counted: DataFrame, tries: Tries, order: int) -> DataFrame:
+    """Write the tries of one order, and return what they hold for the direct n-grams, addressed to their blocks.
 
-    Empty tries are written too, so that a missing file is always an error.
+    A shard has all n-grams of its contexts, and so their totals. Empty tries are written too, so that a missing file
+    is always an error.
     """
+    back = Route(tries.n_blocks)
 
-    def write(shard: pa.Table) -> pa.Table:
-        path = tries.path(order, shard["shard"][0].as_py())
-        records = unpack_all(shard["parcel"].drop_null()) or [np.empty(0, np.int64)] * (order + 1)
-        by_words = lexical_order(*records[:-1])
-        *grams, counts = records = [column.take(by_words) for column in records]
+    def build(parcels: pa.ChunkedArray) -> np.ndarray:
+        *grams, counts = unpack_all(parcels)[:-1] or [np.empty(0, np.int64)] * (order + 1)
+        grams, counts = sum_by_row(grams, counts)
         contexts = np.cumsum(changes(*grams[:-1])) - 1
         chances = (counts - tries.settings.discount) / np.bincount(contexts, counts)[contexts]
         if tries.settings.min_count > 1:
-            *grams, chances = (column[counts >= tries.settings.min_count] for column in (*grams, chances))
-        data = build_trie(grams, chances)
-        write_trie(data, path)
-        return pa.table({"path": [path], "n_grams": [len(chances)], "n_bytes": [len(data)]})
+            *grams, chances = _rows_where(counts >= tries.settings.min_count, *grams, chances)
+        return build_trie(grams, chances)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.Table.from_batches(batches)
+        number, shard = shard["shard"][0].as_py(), shard.drop_null()
+        write_trie(build(shard["parcel"]), tries.path(order, number))
+        trie = open_trie(tries.path(order, number))
+        for _, (*grams, _, askers) in pooled(shard.to_batches(), _SORTED_TOGETHER_BYTES):
+            *grams, askers = _rows_where(askers != _NO_BLOCK, *grams, askers)
+            senders = np.full(len(askers), _sender(number, is_direct=True), np.int32)
+            yield back.deal(askers, *trie.look_up(grams), senders, order=order)
 
     numbers = counted.sparkSession.range(tries.route.n_shards, numPartitions=1).toDF("shard")
     shards = counted.unionByName(numbers, allowMissingColumns=True).groupBy("shard")
-    stored(shards.applyInArrow(write, "path string, n_grams long, n_bytes long"), "trie-list")
+    return stored(back.deliver(shards.applyInArrow(write, _PARCELS)), "answers")
 
 
-def _score_blocks(blocks: DataFrame, tries: Tries) -> DataFrame:
-    back = Route(blocks.count())
-    answers = (_look_up(blocks, tries, back, order) for order in range(2, tries.settings.order + 1))
+def _score_blocks(blocks: DataFrame, tries: Tries, back: Route, answered: Sequence[DataFrame] = ()) -> DataFrame:
+    answers = [*answered, *(_look_up(blocks, tries, back, order) for order in range(2, tries.settings.order + 1))]
     together = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("shard"))
     return together.applyInArrow(lambda block, replies: _interpolate(block, replies, tries), _SCORES)
 
 
 def _look_up(blocks: DataFrame, tries: Tries, back: Route, order: int) -> DataFrame:
-    """What the tries of one order hold for the n-grams of each block, addressed to the block."""
+    """What the tries of one order hold for those n-grams of each block that are not direct, addressed to the block."""
     there = tries.route
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, content in (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["content"])):
-            grams, _ = Block.unpacked(content).counted_grams(order)
+        for number, block in _numbered_blocks(batches):
+            grams, counts = block.counted_grams(order)
+            grams = _rows_where(~tries.is_direct(grams, counts), *grams)
+            del counts
             yield there.deal(there.shard_of(*grams[:-1]), *grams, np.full(len(grams[0]), number), order=order)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +197,7 @@ def _look_up(blocks: DataFrame, tries: Tries, back: Route, order: int) -> DataFr
         for address, (*grams, askers) in pooled(batches, _SORTED_TOGETHER_BYTES):
             if address != mapped:
                 mapped, trie = address, open_trie(tries.path(**address))
-            senders = np.full(len(askers), address["shard"], np.int32)
+            senders = np.full(len(askers), _sender(address["shard"], is_direct=False), np.int32)
             yield back.deal(askers, *trie.look_up(grams), senders, order=address["order"])
 
     questions = there.deliver(blocks.select("block", "content").mapInArrow(ask, _PARCELS))
@@ -175,7 +205,7 @@ def _look_up(blocks: DataFrame, tries: Tries, back: Route, order: int) -> DataFr
 
 
 def _interpolate(row: pa.Table, answers: pa.Table, tries: Tries) -> pa.Table:
-    """A shard's answers come in the order in which the block asked, so they need not name their n-grams."""
+    """A sender's answers come in the order in which the block asked, so they need not name their n-grams."""
     block, words = Block.unpacked(row["content"][0]), tries.words
     counts, starts = words.of(block.ids), offsets_of(block.lengths)[:-1]
     chances = ((counts + 1) / (words.n_tokens + words.n_words + 1))[block.tokens]
@@ -186,10 +216,27 @@ def _interpolate(row: pa.Table, answers: pa.Table, tries: Tries) -> pa.Table:
         "unigram_score": np.add.reduceat(np.log10(chances), starts),
     }
     for grams, gram_at in block.grams(tries.settings.order):
-        asked = sort_order(tries.route.shard_of(*grams[:-1]), stable=True)
+        if not len(grams[0]):
+            break
+        senders = _sender(tries.route.shard_of(*grams[:-1]), tries.is_direct(grams, block.training_counts(gram_at)))
+        asked = sort_order(senders, stable=True)
         own, backoffs = (np.full(len(asked) + 1, code, np.uint8) for code in (IMPOSSIBLE, CERTAIN))
         *codes, senders = unpack_all(answers["parcel"].filter(pc.equal(answers["order"], len(grams))))
         own[asked], backoffs[asked] = np.take(codes, np.argsort(senders, stable=True), axis=1)
         chances *= PROBABILITIES[backoffs[gram_at]]
         chances += PROBABILITIES[own[gram_at]]
     return pa.table(scores | {"score": np.add.reduceat(np.log10(chances), starts)})
+
+
+def _sender(shard: int | np.ndarray, is_direct: bool | np.ndarray) -> int | np.ndarray:
+    """A shard answers a block twice, under two numbers: for the direct n-grams in the fit, and later for the rest."""
+    return 2 * shard + is_direct
+
+
+def _numbered_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+    for batch in batches:
+        yield from zip(batch["block"].to_pylist(), map(Block.unpacked, batch["content"]))
+
+
+def _rows_where(chosen: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    return [column[chosen] for column in columns]

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.arrays import count_rows, dense_ranks, lists, offsets_of, ranges, sized_batches
+from huddle.llm.arrays import count_rows, dense_ranks, lists, offsets_of, ranges, sized_batches, sum_by_row
 from huddle.llm.parcels import pack, unpack
 from huddle.llm.tables import stored, whole_text
 from huddle.llm.words import blank_separated_words
@@ -76,13 +76,22 @@ class Block:
             yield grams, gram_at
 
     def counted_grams(self, order: int, only_training: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
-        """The sorted distinct n-grams of one order, and their counts. Unlike ``grams``, this needs no lower order."""
-        chosen = self._ends_gram(order)
+        """The sorted distinct n-grams of one order, and how often each occurs in the training documents.
+
+        Unlike ``grams``, this needs no lower order.
+        """
+        chosen, trains = self._ends_gram(order), np.repeat(self.is_training, self.lengths)
         if only_training:
-            chosen &= np.repeat(self.is_training, self.lengths)
-        grams, counts = count_rows([np.roll(self.tokens, back)[chosen] for back in reversed(range(order))])
+            chosen &= trains
+        columns = [np.roll(self.tokens, back)[chosen] for back in reversed(range(order))]
+        grams, counts = count_rows(columns) if only_training else sum_by_row(columns, trains[chosen])
         return [self.ids.take(column) for column in grams], counts.astype(np.int32)
 
+    def training_counts(self, gram_at: np.ndarray) -> np.ndarray:
+        """How often each n-gram of a step of ``grams`` occurs in the training documents."""
+        trains = np.repeat(self.is_training, self.lengths)
+        return np.bincount(gram_at[trains & (gram_at >= 0)], minlength=gram_at.max() + 1)
+
     def _ends_gram(self, order: int) -> np.ndarray:
         fits = np.ones(len(self.tokens), bool)
         fits[ranges(offsets_of(self.lengths)[:-1], np.minimum(self.lengths, order - 2))] = False

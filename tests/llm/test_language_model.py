@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from huddle.llm import elias_fano, queries
+from huddle.llm import elias_fano, language_model, queries
 from huddle.llm.language_model import NgramSettings, fit_language_model
 from huddle.llm.ngram_trie import CERTAIN, IMPOSSIBLE, PROBABILITIES, Trie, build_trie, open_trie, quantize, write_trie
+from huddle.llm.parcels import unpack, unpack_all
 from tests.llm.plain import blank_separated, by_id
 
 END = " end "
@@ -133,6 +134,40 @@ def test_scores_equal_a_plain_model(make_docs, monkeypatch, order, min_count, fa
     assert by_id(model.score(), *columns) == {number: plain.score(text) for number, text in enumerate(texts)}
 
 
+def test_scoring_asks_only_for_the_n_grams_that_the_fit_has_not_answered(make_docs, monkeypatch):
+    asked, side_by_side = [], language_model.side_by_side
+
+    def counting(questions):
+        asked.append(len(unpack_all(questions.toArrow()["parcel"])[0]))
+        return side_by_side(questions)
+
+    monkeypatch.setattr(language_model, "side_by_side", counting)
+    texts = [" ".join(f"w{number}" for number in range(500)), "w9 w7 w5"]
+    scores = fit_language_model(make_docs(texts), F.col("doc_id") == 0).score()
+    plain = PlainModel(texts[:1], min_count=1)
+    assert scores.orderBy("doc_id").collect() == [(number, *plain.score(text)) for number, text in enumerate(texts)]
+    assert asked == [4, 3]
+
+
+def test_a_context_with_many_successors_is_added_up_before_it_reaches_its_trie(make_docs):
+    texts = [" ".join(f"the w{number}" for number in range(100))] * 20 + ["the w1 " * 200]
+    model = fit_language_model(make_docs(texts), settings=NgramSettings(block_bytes=500, shard_tokens=400))
+    received = Counter()
+    for shard, parcel, _ in language_model._counted_grams(model.corpus, model.tries, 2).collect():
+        received[shard] += len(unpack(parcel)[0])
+    assert max(received.values()) <= 400
+    plain = PlainModel(texts, min_count=1)
+    assert model.score().orderBy("doc_id").collect() == [(i, *plain.score(text)) for i, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 1_000])
+def test_a_corpus_with_null_repeated_and_empty_rows_is_scored_as_it_is(make_docs, block_bytes):
+    rows = [(None, "a b c"), (1, None), (2, ""), (3, "a b d"), (3, "a b d"), (4, "b d a b"), (5, "a b news")]
+    model = fit_language_model(make_docs(rows), F.col("doc_id") < 5, NgramSettings(block_bytes=block_bytes))
+    plain = PlainModel([text for _, text in rows[1:-1]], min_count=1)
+    assert model.score().orderBy("doc_id").collect() == [(i, *plain.score(text)) for i, text in rows]
+
+
 def test_a_model_scores_other_rows_as_they_are(make_docs):
     model, plain = fit_language_model(make_docs(awkward_texts(2))), PlainModel(awkward_texts(2), min_count=1)
     rows = [(None, "w1 w2 w1"), (7, "w1 news"), (7, "w1 news")]
