@@ -10,6 +10,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from contextlib import nullcontext
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,8 +161,14 @@ def _by_range(entry: dict) -> dict[int, list[dict]]:
 
 
 def _outgrown(parts: list[dict]) -> list[dict]:
-    """The oldest part that the newer ones have outgrown, with those."""
-    for age, part in enumerate(parts):
-        if _OUTGROWN_BY * part["rows"] <= sum(newer["rows"] for newer in parts[age + 1 :]):
-            return parts[age:]
+    """The parts of the oldest step that the newer ones have outgrown, with those.
+
+    A range that was widened can hold several parts of one step. They weigh as one, or a sliver at a former border
+    would have the whole range rewritten.
+    """
+    steps = [list(same) for _, same in groupby(parts, lambda part: part["folder"].partition("/")[0])]
+    sizes = [sum(part["rows"] for part in step) for step in steps]
+    for age, size in enumerate(sizes):
+        if _OUTGROWN_BY * size <= sum(sizes[age + 1 :]):
+            return [part for step in steps[age:] for part in step]
     return []

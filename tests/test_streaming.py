@@ -19,7 +19,7 @@ from huddle.sources.versions import KeyedTable
 from huddle.streaming import arrivals, figures
 from huddle.streaming.arrivals import catch_up, read_arrivals, split_by_range
 from huddle.streaming.episodes import EpisodeTable
-from huddle.streaming.lines import CleanedLines
+from huddle.streaming.lines import CleanedLines, LabelledLines
 from huddle.streaming.online import OnlineModel
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import stopping_after_commit, stopping_before_commit
@@ -88,6 +88,21 @@ def test_an_old_repeat_in_every_batch_never_makes_a_batch_read_the_whole_table(s
     assert sorted(number for number, _ in rows_of(cleaned.kept())) == list(range(128))
 
 
+def test_a_few_rows_beyond_a_former_range_border_do_not_have_the_table_rewritten(spark, tmp_path):
+    labelled = LabelledLines(spark, str(tmp_path), Centroids.of([(0, 0, 0)]))
+
+    def deliver(ids: range) -> set[str]:
+        rows = [(number, None, "t,1,2,3") for number in ids]
+        labelled.append(small_table(spark, rows, "line_id long, sensor_id long, line string"))
+        return set(labelled.read().inputFiles())
+
+    first = deliver(range(31, 51))
+    assert len(Journal(spark, f"{tmp_path}/journal").last()["parts"]) == 2
+    assert first < deliver(range(51, 71)) < deliver(range(71, 91))
+    assert first.isdisjoint(deliver(range(91, 111)))
+    assert sorted(rows_of(labelled.read().select("line_id", "sensor_id"))) == [(n, None) for n in range(31, 111)]
+
+
 @pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
 def test_a_stream_query_that_was_stopped_gives_what_an_unbroken_run_gives(spark, odd_dir, tmp_path, monkeypatch, name):
     query, publish, output = getattr(streams, name), arrivals.publish, str(tmp_path)
