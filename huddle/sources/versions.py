@@ -50,10 +50,12 @@ class VersionedTable:
         entry = self._journal.last()
         return entry and entry["notes"]
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, highest_as: str | None = None, **notes) -> None:
+        """Add rows. ``highest_as`` names a note for the highest position so far, once there is one."""
         with cached(rows) if self._has_ranges else nullcontext():
             entry, fitting_bits = self._extended(self._journal.last() or _NO_TABLE, rows)
+        if highest_as and entry["ends"]:
+            notes[highest_as] = max(entry["ends"])
         ranges = list(_by_range(entry).values())
         if fitting_bits + _SPARE_BITS <= entry["bits"]:
             entry = self._rewritten(entry | {"bits": fitting_bits}, ranges)
@@ -105,12 +107,15 @@ class VersionedTable:
         return self._with_parts(entry | {"parts": [p for p in entry["parts"] if p["folder"] not in replaced]}, rows)
 
     def _with_parts(self, entry: dict, rows: DataFrame, sizes: Iterable | None = None) -> dict:
-        """Write rows. ``sizes`` are pairs of a range and its number of rows, if they are known already."""
+        """Write rows. ``sizes`` are pairs of a range and its number of rows, if they are known already.
+
+        Otherwise cached rows are counted in the cache, and others in the new files.
+        """
         step, bits = f"_step=s{entry['step']:012d}-{uuid.uuid4().hex}", entry["bits"]
         placed = rows.withColumn("_range", F.shiftright(self._position, bits))
         write_parquet(placed, f"{self._data}/{step}", ["_range", *self._by])
         if sizes is None:
-            written = self._scan(entry, [{"folder": step}])
+            written = placed if rows.is_cached else self._scan(entry, [{"folder": step}])
             sizes = map(dict.values, collect_small(written.groupBy("_range").count(), "ranges"))
         new = [{"folder": f"{step}/_range={number}", "start": number << bits, "rows": size} for number, size in sizes]
         return entry | {"parts": entry["parts"] + new, "step": entry["step"] + 1}

@@ -7,6 +7,7 @@ state store. The output table already holds every id, and serves as that memory
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from huddle.centroids import Centroids
 from huddle.operators.assignment import assign
 from huddle.operators.cleaning import classify_lines, clean_lines, is_kept
-from huddle.runtime import broadcast_keys
+from huddle.runtime import broadcast_keys, cached
 from huddle.sources.versions import VersionedTable
 
-_LOWEST_ID = -(2**63)
-
 
 class OncePerLine:
     """An append-only table of what ``convert`` makes of each line, which takes every ``line_id`` once.
@@ -41,19 +40,25 @@ class OncePerLine:
         return self._table.read()
 
     def append(self, lines: DataFrame) -> None:
-        """Add the lines of one batch that are not in the table yet."""
-        line_id = F.col("line_id")
-        notes = self._table.notes()
-        highest_so_far = F.lit(notes["highest_id"] if notes else _LOWEST_ID)
-        may_be_known = line_id <= highest_so_far
-        suspects, highest = lines.agg(F.count_if(may_be_known), F.greatest(F.max(line_id), highest_so_far)).first()
+        """Add the lines of one batch that are not in the table yet.
+
+        The ids that may be known take a scan of their own, so that stored lines drop out before the rest is sorted.
+        """
         rows = self._convert(lines).dropDuplicates(["line_id"])
-        if suspects and notes:
-            wanted = lines.where(may_be_known).select(line_id)
-            stored = self._table.read(around=wanted).select(line_id)
-            known = stored.join(broadcast_keys(wanted.distinct(), at_most=suspects), "line_id", "left_semi")
-            rows = rows.join(broadcast_keys(known, at_most=suspects), "line_id", "left_anti")
-        self._table.append(rows, highest_id=highest)
+        with ExitStack() as caches:
+            if notes := self._table.notes():
+                may_be_known = F.col("line_id") <= notes["highest_id"]
+                wanted = caches.enter_context(cached(lines.where(may_be_known).select("line_id")))
+                rows = self._without_stored(rows, wanted)
+            self._table.append(rows, highest_as="highest_id")
+
+    def _without_stored(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        suspects = wanted.count()
+        if not suspects:
+            return rows
+        stored = self._table.read(around=wanted).select("line_id")
+        known = stored.join(broadcast_keys(wanted.distinct(), at_most=suspects), "line_id", "left_semi")
+        return rows.join(broadcast_keys(known, at_most=suspects), "line_id", "left_anti")
 
 
 class CleanedLines(OncePerLine):

@@ -103,6 +103,39 @@ def test_a_few_rows_beyond_a_former_range_border_do_not_have_the_table_rewritten
     assert sorted(rows_of(labelled.read().select("line_id", "sensor_id"))) == [(n, None) for n in range(31, 111)]
 
 
+def test_the_search_for_repeats_takes_one_scan_of_a_batch_and_none_of_the_first(spark, tmp_path):
+    cleaned, reads = CleanedLines(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    def read_line(number: int) -> tuple[int, str]:
+        reads.add(1)
+        return number, "t,1,2,3"
+
+    for ids, scans in ((range(10), 1), (range(5, 15), 2)):
+        reads.value = 0
+        lines = spark.sparkContext.parallelize(ids, 1).map(read_line)
+        cleaned.append(spark.createDataFrame(lines, "line_id long, line string"))
+        assert reads.value == scans * len(ids)
+    assert sorted(number for number, _ in rows_of(cleaned.kept())) == list(range(15))
+
+
+def test_new_lines_in_several_ranges_are_not_read_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions.VersionedTable, "_scan", lambda *_: pytest.fail("the table was read"))
+    CleanedLines(spark, str(tmp_path)).append(spark.range(31, 51).selectExpr("id line_id", "'t,1,2,3' line"))
+    parts = Journal(spark, f"{tmp_path}/journal").last()["parts"]
+    assert {part["start"]: part["rows"] for part in parts} == {0: 1, 32: 19}
+
+
+def test_null_and_empty_lines_are_stored_once_and_a_null_id_once_per_batch(spark, tmp_path):
+    cleaned = CleanedLines(spark, str(tmp_path))
+    # Broken uploads, made up for the test.
+    lines = [(None, "t,1,2,3"), (None, "t,1,2,3"), (-7, None), (-6, ""), (-5, "t,4,5,6"), (-5, "t,4,5,6")]
+    for batch in (lines, lines, lines[2:], []):
+        cleaned.append(small_table(spark, batch, "line_id long, line string"))
+    assert cleaned.kept().orderBy("line_id").collect() == [(None, "1,2,3"), (None, "1,2,3"), (-5, "4,5,6")]
+    assert sorted(rows_of(cleaned.quarantined())) == [(-7, None, "blank"), (-6, "", "blank")]
+    assert sum(part["rows"] for part in Journal(spark, f"{tmp_path}/journal").last()["parts"]) == 5
+
+
 @pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
 def test_a_stream_query_that_was_stopped_gives_what_an_unbroken_run_gives(spark, odd_dir, tmp_path, monkeypatch, name):
     query, publish, output = getattr(streams, name), arrivals.publish, str(tmp_path)
